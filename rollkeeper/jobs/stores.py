@@ -1,0 +1,54 @@
+"""The store that holds the status tables."""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollkeeper.plans.scratch import scratch_path
+from rollkeeper.schemas import KEY
+from rollkeeper.sources.store import Receipt, Run, Store
+from rollkeeper.sources.tables import Table
+
+CURRENT = "current"
+HISTORY = "history"
+ARCHIVE = "archive"
+
+
+def status_store(
+    spark: SparkSession,
+    folder: str,
+    *,
+    current: Table | None = None,
+    history: Table | None = None,
+    by_sponsor: bool = False,
+) -> Store:
+    """The status tables and their journal, all below ``folder`` unless a table is given.
+
+    Choose ``by_sponsor`` where sponsors run one at a time: a run then lists and reads only its own
+    sponsor's files. A job over all sponsors gains nothing from it and saves a shuffle without.
+    """
+    tables = {
+        CURRENT: replace(current or Table(f"{folder}/{CURRENT}", by_sponsor=by_sponsor), key=KEY),
+        HISTORY: history or Table(f"{folder}/{HISTORY}"),
+        ARCHIVE: Table(f"{folder}/{ARCHIVE}"),
+    }
+    return Store(spark, f"{folder}/journal", tables)
+
+
+def import_tables(store: Store, **contents: DataFrame) -> Receipt:
+    """Fill a new store with copies of existing tables. Calling it again changes nothing."""
+
+    def copy(run: Run) -> None:
+        if run.snapshot.version.number:
+            raise ValueError(f"{store.journal} is in use; tables can be imported only into a new store")
+        run.add_all(contents)
+
+    return store.apply("import", copy)
+
+
+def working_copy(spark: SparkSession, *, by_sponsor: bool = False, **contents: DataFrame) -> Store:
+    """A new status store in scratch space, on which a job can run without touching the originals."""
+    store = status_store(spark, scratch_path(spark, "status-store"), by_sponsor=by_sponsor)
+    if contents:
+        import_tables(store, **contents)
+    return store

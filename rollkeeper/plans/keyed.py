@@ -1,0 +1,60 @@
+"""Joins and per-key reductions in which no key's rows have to meet in one task."""
+
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def lookup(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "left", *, nulls_match: bool = False
+) -> DataFrame:
+    """Join ``rows``, in which any key may be hot, to ``facts``, which has one row per key.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. Facts
+    that were just aggregated by the key would keep their partitioning and silently rule the split
+    out. Joining on the key's hash as well gives each side a shuffle of its own, and gives the sort
+    a cheap leading column. There is no broadcast hint: Spark broadcasts facts that measure small.
+    """
+    renamed = {name: f"_fact_{name}" for name in on}
+    equal = F.equal_null if nulls_match else operator.eq
+    condition = [F.xxhash64(*on) == F.xxhash64(*renamed.values())]
+    condition += [equal(F.col(name), F.col(other)) for name, other in renamed.items()]
+    return rows.join(facts.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Column, *aggregates: Column) -> DataFrame:
+    """For each key the whole row with the least ``order``, followed by any further aggregates."""
+    values = [name for name in rows.columns if name not in key]
+    winners = rows.groupBy(*key).agg(F.min_by(F.struct(*values), order).alias("_first"), *aggregates)
+    extras = winners.columns[len(key) + 1 :]
+    return winners.select(*key, "_first.*", *extras).select(*rows.columns, *extras)
+
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], size: int) -> DataFrame:
+    """The first ``size`` rows of each group, with their ``position`` and the whole ``group_size``.
+
+    Spark applies the limit in every map task before the shuffle, and the sizes are counted apart,
+    so a large group is never gathered.
+    """
+    largest = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if not 0 < size <= largest:
+        raise ValueError(f"size must lie between 1 and {largest}, not {size}")
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    top = rows.withColumn("position", position).where(F.col("position") <= size)
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("group_size"))
+    return lookup(top, sizes, group, "inner", nulls_match=True)
+
+
+def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], *aggregates: Column) -> DataFrame:
+    """Aggregate at each named grain, finest first. Columns outside a row's ``grain`` are null.
+
+    Unlike ``rollup``, a grain without columns gives its row even if there is no input.
+    """
+    levels = (
+        rows.groupBy(*columns).agg(*aggregates).select(F.lit(name).alias("grain"), "*")
+        for name, columns in grains.items()
+    )
+    return reduce(lambda finer, wider: finer.unionByName(wider, allowMissingColumns=True), levels)

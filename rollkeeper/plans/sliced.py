@@ -1,0 +1,189 @@
+"""Ordered window functions for keys that are too large for one task.
+
+A plain window sends all rows of a key to one task. Here a sample finds the large keys and picks cut
+points along their order. The window runs within each slice between two cuts, and one summary row
+per slice carries over what came before or after it. The sample only decides how the work is
+divided: results are exact for any cuts, and without large keys the plan is a plain window.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from rollkeeper.functions.literals import number_array
+
+SLICE_ROWS_SETTING = "spark.rollkeeper.sliceRows"
+DEFAULT_SLICE_ROWS = 100_000
+
+# Beyond this many cuts, slices grow instead of multiplying. That bounds the sample, the list of cuts
+# and the broadcast summaries (at most three per cut), whatever the size of the data.
+MAX_CUTS = 20_000
+SAMPLES_PER_SLICE = 20
+
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+@dataclass(frozen=True)
+class Scan:
+    """A window function in four parts, so that it can run slice by slice."""
+
+    within_slice: Callable[[WindowSpec], Column]
+    slice_summary: Callable[[Column], Column]
+    across_slices: Callable[[str, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def previous(name: str) -> Scan:
+    """The nearest non-null value of a column among the key's earlier rows."""
+    return _nearest(name, "lag", F.max_by)
+
+
+def following(name: str) -> Scan:
+    """The nearest non-null value of a column among the key's later rows."""
+    return _nearest(name, "lead", F.min_by)
+
+
+def _nearest(name: str, direction: str, outermost: Callable[[str, Column], Column]) -> Scan:
+    def neighbour(column: str, window: WindowSpec) -> Column:
+        return F.expr(f"{direction}(`{column}`) IGNORE NULLS").over(window)
+
+    return Scan(
+        within_slice=lambda window: neighbour(name, window),
+        slice_summary=lambda position: outermost(name, F.when(F.col(name).isNotNull(), position)),
+        across_slices=neighbour,
+        combine=F.coalesce,
+    )
+
+
+def running_total(amount: Column) -> Scan:
+    """The sum of ``amount`` over the key's rows up to and including this one."""
+    start = Window.unboundedPreceding
+    return Scan(
+        within_slice=lambda window: F.sum(amount).over(window.rowsBetween(start, 0)),
+        slice_summary=lambda position: F.sum(amount),
+        across_slices=lambda summary, window: F.sum(summary).over(window.rowsBetween(start, -1)),
+        combine=lambda local, carried: local + F.coalesce(carried, F.lit(0)),
+    )
+
+
+@dataclass(frozen=True)
+class Slices:
+    """Where to cut the large keys of a table that is ordered by ``position`` within ``key``."""
+
+    key: Sequence[str]
+    position: Column
+    large_keys: Sequence[int] = ()
+    cuts: Column | None = None
+    cut_count: int = 0
+
+    @classmethod
+    def sample(cls, rows: DataFrame, key: Sequence[str], position: Column, at_least: int = 1) -> "Slices":
+        """Choose cuts from a sample of ``rows``; a table that fits into one slice is only counted.
+
+        ``rows`` need only be distributed like the rows to be scanned, so pass the plain table from
+        which those derive. No slice is meant to hold more than 1/``at_least`` of it.
+        """
+        total = rows.count()
+        wanted = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        slice_rows = max(min(wanted, total // at_least), total // MAX_CUTS, 1)
+        if total <= slice_rows:
+            return cls(key, position)
+
+        spacing = min(SAMPLES_PER_SLICE, slice_rows)
+        points = rows.sample(spacing / slice_rows, seed=0).select(_point(key, position).alias("point"))
+        place = F.row_number().over(Window.partitionBy("point.key").orderBy("point.position"))
+        chosen = points.withColumn("place", place).where(F.col("place") % spacing == 0)
+        cuts = set(chosen.select("point.key", F.to_json("point", _EXACT_TIMES)).collect())
+        if not cuts:
+            return cls(key, position)
+        text = F.lit("[" + ",".join(point for _, point in cuts) + "]")
+        literal = F.sort_array(F.from_json(text, ArrayType(points.schema["point"].dataType), _EXACT_TIMES))
+        return cls(key, position, sorted({key_hash for key_hash, _ in cuts}), literal, len(cuts))
+
+    def resample(self, rows: DataFrame, position: Column) -> "Slices":
+        """Slices for the same keys along another position; free if no key is large."""
+        return Slices.sample(rows, self.key, position) if self.cut_count else Slices(self.key, position)
+
+    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
+        """``rows`` with one more column per scan.
+
+        Rows of a key may share a position, in any number, provided that they only read: their
+        scanned values must be null and their amounts zero.
+        """
+        if not self.cut_count:
+            window = Window.partitionBy(*self.key).orderBy(self.position)
+            return rows.withColumns({name: scan.within_slice(window) for name, scan in scans.items()})
+
+        window = Window.partitionBy(*self.key, "_slice", "_lane").orderBy(self.position)
+        local = self.assign(rows).withColumns({name: scan.within_slice(window) for name, scan in scans.items()})
+        joined = local.join(F.broadcast(self._carried(rows, scans)), [*self.key, "_slice"], "left")
+        results = (scan.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items())
+        return joined.select(*rows.columns, *results)
+
+    def _carried(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """For each slice of a large key, what each scan takes over from the key's other slices."""
+        summaries = (
+            rows.where(self._is_large())
+            .groupBy(*self.key, self.number().alias("_slice"))
+            .agg(*(scan.slice_summary(self.position).alias(name) for name, scan in scans.items()))
+        )
+        window = Window.partitionBy(*self.key).orderBy("_slice")
+        carried = (scan.across_slices(name, window).alias(f"_carried_{name}") for name, scan in scans.items())
+        return summaries.select(*self.key, "_slice", *carried)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``_slice`` and ``_lane``.
+
+        Rows that lie exactly on a cut are tied, so no cut could part them; they keep the task they
+        came from as their lane, which spreads them as widely as they were.
+        """
+        is_on_cut = F.col("_slice") % 2 == 1
+        lane = F.when(is_on_cut, F.spark_partition_id()).otherwise(0)
+        return rows.withColumn("_slice", self.number()).withColumn("_lane", lane)
+
+    def number(self) -> Column:
+        """A row's slice, rising with its position: odd on a cut, even between cuts, 0 for small keys."""
+        if not self.cut_count:
+            return F.lit(0)
+        point = _point(self.key, self.position)
+
+        def advance(number: Column, step: Column) -> Column:
+            candidate = number + step
+            cut = F.get(self.cuts, F.shiftright(candidate - 1, 1))
+            is_reached = F.when(candidate % 2 == 1, cut <= point).otherwise(cut < point)
+            return F.when(is_reached, candidate).otherwise(number)
+
+        halving_steps = F.lit([1 << bit for bit in reversed(range((2 * self.cut_count).bit_length()))])
+        return F.when(self._is_large(), F.aggregate(halving_steps, F.lit(0), advance)).otherwise(0)
+
+    def _is_large(self) -> Column:
+        return _key_hash(self.key).isin(*self.large_keys)
+
+
+def _key_hash(key: Sequence[str]) -> Column:
+    return F.xxhash64(*key) if key else F.lit(0)
+
+
+def _point(key: Sequence[str], position: Column) -> Column:
+    return F.struct(_key_hash(key).alias("key"), position.alias("position"))
+
+
+def sorted_with_rank(rows: DataFrame, name: str, rank_name: str, values: DataFrame | None = None) -> DataFrame:
+    """``rows`` in the global order of one column, nulls first, preceded by their rank; in one shuffle.
+
+    ``values`` may name a cheaper table that holds exactly the same values in that column.
+    """
+    values = rows if values is None else values
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    slices = Slices.sample(values, (), F.col(name), at_least=4 * tasks)
+    sizes = dict(values.select(slices.number().alias("_slice")).groupBy("_slice").count().collect())
+    rows_before = accumulate((sizes.get(number, 0) for number in range(2 * slices.cut_count)), initial=0)
+
+    offset = F.get(number_array(rows_before, "long"), "_slice")
+    rank = offset + F.rank().over(Window.partitionBy("_slice", "_lane").orderBy(name))
+    ranked = slices.assign(rows).repartitionByRange("_slice", "_lane").withColumn(rank_name, rank)
+    return ranked.sortWithinPartitions("_slice", "_lane", name).select(rank_name, *rows.columns)

@@ -76,21 +76,29 @@ def flag_counts() -> Column:
     )
 
 
-def member_changes(flags: Column, stored: Column) -> Column:
-    """The distinct changes among a member's records, from their ``flag_counts``.
+def _possible_changes(flags: Column, stored: Column) -> list[tuple[Column, Column]]:
+    """The three statuses that can be a change, in order of precedence, each with whether it is one.
 
-    They come in the order terminated, unclaimed, null, and a run stores the first. An active record
-    confirms a known status, so it is news only for a new member or one with an unknown status.
+    An active record confirms a known status, so it is news only for a new member (unclaimed) or for one
+    with an unknown status (null).
     """
     is_active = flags["active"] > 0
-    candidates = [
+    occurring = [
         (F.lit(TERMINATED), flags["terminating"] > 0),
         (F.lit(UNCLAIMED), is_active & stored.isNull()),
         (F.lit(None).cast("string"), (flags["unflagged"] > 0) | (is_active & continued_status(stored).isNull())),
     ]
-    return F.concat(
-        *(
-            F.when(occurs & is_change(status, stored), F.array(status)).otherwise(F.array())
-            for status, occurs in candidates
-        )
-    )
+    return [(status, occurs & is_change(status, stored)) for status, occurs in occurring]
+
+
+def member_changes(flags: Column, stored: Column) -> Column:
+    """The distinct changes among a member's records, from their ``flag_counts``: terminated, unclaimed, null."""
+    changes = _possible_changes(flags, stored)
+    return F.concat(*(F.when(holds, F.array(status)).otherwise(F.array()) for status, holds in changes))
+
+
+def stored_after(flags: Column, stored: Column) -> Column:
+    """What is stored once a run has applied the member's records: their first change, if there is one."""
+    for status, holds in reversed(_possible_changes(flags, stored)):
+        stored = F.when(holds, F.struct(status.alias("status"))).otherwise(stored)
+    return stored

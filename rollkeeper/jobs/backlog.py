@@ -9,23 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.jobs.stores import CURRENT, HISTORY
-from rollkeeper.operators.backlog import batch_stamp, final_changes, replay_changes
+from rollkeeper.operators.backlog import batch_history_rows, batch_stamp, latest_batch_first
 from rollkeeper.operators.feed import conform_feed
-from rollkeeper.operators.rows import current_rows, history_rows
-from rollkeeper.operators.status import fan_out
-from rollkeeper.schemas import KEY
+from rollkeeper.operators.rows import current_rows, one_change_per_member
 from rollkeeper.sources.store import Receipt, Run, Snapshot, Store
 
 log = logging.getLogger(__name__)
 
-BATCH_CHANGES = "batch_changes"
+BATCH_ROWS = "batch_rows"
 
 # A longer backlog is applied in several runs. That bounds the list that is folded for each member.
 DATES_PER_RUN = 64
 
 
 def replay_backlog(store: Store, backlog: DataFrame, dates_per_run: int = DATES_PER_RUN) -> list[Receipt]:
-    """Apply each ``batch_date`` that the store hasn't seen, oldest first, to both tables."""
+    """Apply each ``batch_date`` that the store hasn't seen, oldest first, to both tables.
+
+    Each receipt's saved ``batch_rows`` are the added history rows with the date of their run.
+    """
     return apply_new_batches(store, backlog, _write_tables, dates_per_run)
 
 
@@ -53,11 +54,6 @@ def apply_new_batches(
     return [store.apply(" ".join(map(_label, group)), partial(apply, group=group)) for group in groups]
 
 
-def batch_history_rows(backlog: DataFrame, changes: DataFrame) -> DataFrame:
-    """The history rows, and their ``batch_date``, that follow from the result of ``replay_changes``."""
-    return history_rows(fan_out(backlog, changes, [*KEY, "batch_date"]), batch_stamp(), keep=["batch_date"])
-
-
 def _label(batch_date: date) -> str:
     return f"batch-{batch_date}"
 
@@ -68,7 +64,6 @@ def _unapplied(snapshot: Snapshot, dates: Sequence[date]) -> list[date]:
 
 
 def _write_tables(run: Run, backlog: DataFrame) -> None:
-    changes = run.stage(BATCH_CHANGES, replay_changes(backlog, run.read(CURRENT)))
-    run.add_all(
-        {HISTORY: batch_history_rows(backlog, changes), CURRENT: current_rows(final_changes(changes), batch_stamp())}
-    )
+    added = run.stage(BATCH_ROWS, batch_history_rows(backlog, run.read(CURRENT)))
+    final_rows = current_rows(one_change_per_member(added, latest_batch_first()), batch_stamp())
+    run.add_all({HISTORY: added, CURRENT: final_rows})

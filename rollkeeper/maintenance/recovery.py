@@ -9,7 +9,7 @@ from rollkeeper.functions.ordering import latest_first, nulls_last
 from rollkeeper.functions.times import instant
 from rollkeeper.jobs.stores import CURRENT, HISTORY
 from rollkeeper.plans.keyed import first_per_key
-from rollkeeper.schemas import ACCOUNT_COLUMNS, KEY
+from rollkeeper.schemas import AUDIT_COLUMNS, KEY
 from rollkeeper.sources.store import Receipt, Run, Store
 
 
@@ -19,8 +19,7 @@ def latest_rows(history: DataFrame) -> DataFrame:
     Ties go by status precedence, then member id and group. The audit columns settle what is left, so
     that a retried task picks the same row.
     """
-    audit_columns = ("created_by", *ACCOUNT_COLUMNS, "event_id", "solr_query")
-    return first_per_key(history, KEY, F.struct(latest_first(), nulls_last("member_id", "sub_client"), *audit_columns))
+    return first_per_key(history, KEY, F.struct(latest_first(), nulls_last("member_id", "sub_client"), *AUDIT_COLUMNS))
 
 
 def reconcile(current: DataFrame, history: DataFrame) -> DataFrame:

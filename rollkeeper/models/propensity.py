@@ -7,6 +7,7 @@ same for a million members as for a billion.
 """
 
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ TEST_ID_ENDINGS = ("0", "1", "2")
 UNKNOWN_BIRTH_DATE = "1900-01-01"
 
 HASHED_FEATURES = 1 << 14
+MEMBERS_PER_TASK = 100_000
 YEARS_PER_AGE_BAND = 5
 
 # How far, in log-odds squared, one category is expected to lie from the average.
@@ -101,6 +103,9 @@ def _fit(training: DataFrame, terms: list[str]) -> Column:
     if size == 0:
         return F.lit(0.5)
     merged = training.groupBy(*terms, "label").count().withColumn("terms", F.array(*terms))
+    # A layout that depends on the training rows alone keeps held-out rows from swaying even the last digits.
+    tasks = min(math.ceil(size / MEMBERS_PER_TASK), training.sparkSession.sparkContext.defaultParallelism)
+    merged = merged.repartition(tasks, *terms).sortWithinPartitions(*terms, "label")
     regression = LogisticRegression(
         family="binomial", weightCol="count", standardization=False, regParam=1 / (PRIOR_VARIANCE * size), tol=1e-4
     )

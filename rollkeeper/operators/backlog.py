@@ -7,15 +7,12 @@ member's deliveries are summarized and then folded in date order: one pass for t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.functions.ordering import least_attributes
-from rollkeeper.functions.status import has_key, member_changes
+from rollkeeper.functions.status import has_key, member_changes, stored_after
 from rollkeeper.operators.feed import conform_feed, summarize_members
-from rollkeeper.operators.rows import Stamp
-from rollkeeper.plans.keyed import first_per_key
+from rollkeeper.operators.rows import Stamp, history_rows
+from rollkeeper.operators.status import fan_out
 from rollkeeper.schemas import KEY
 
-_STEPS = "array<struct<stored: struct<status: string>, changes: array<string>>>"
-
 
 def batch_stamp() -> Stamp:
     """The run of a ``batch_date``: its event id is 'ev-' and the date, its time that day's start."""
@@ -23,36 +20,46 @@ def batch_stamp() -> Stamp:
     return Stamp(F.concat(F.lit("ev-"), day.cast("string")), day.cast("timestamp_ntz"))
 
 
-def replay_changes(backlog: DataFrame, current: DataFrame) -> DataFrame:
-    """One row for each member and ``batch_date`` on which the member changes.
+def judge_batches(backlog: DataFrame, current: DataFrame) -> DataFrame:
+    """For each member and ``batch_date`` that lists it: what is ``stored`` before that run, and its ``changes``.
 
-    It has ``stored``, the state before that run; the run's ``changes``; and the ``status``,
-    ``member_id`` and ``sub_client`` that it stores. A member's list holds one small summary per
-    date, whatever the number of its records.
+    A member's list holds three counts per date, whatever the number of its records.
     """
-    records = conform_feed(backlog, ["batch_date"]).where(has_key())
-    batches = summarize_members(records, least_attributes().alias("least"), per=["batch_date"])
-    batch = F.struct("batch_date", "flags", "least.member_id", "least.sub_client")
-    members = batches.groupBy(*KEY).agg(F.sort_array(F.collect_list(batch)).alias("batches"))
+    batches = summarize_members(conform_feed(backlog, ["batch_date"]).where(has_key()), per=["batch_date"])
+    members = batches.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("batch_date", "flags"))).alias("batch"))
     members = members.join(current.select(*KEY, F.struct("status").alias("initial")), list(KEY), "left")
 
-    steps = F.aggregate("batches", F.array().cast(_STEPS), _take_step)
-    runs = members.select(*KEY, F.inline_outer(F.arrays_zip("batches", steps.alias("steps"))))
-    changed = runs.select(*KEY, "batches.*", "steps.*").where(F.size("changes") > 0)
-    return changed.withColumn("status", F.get("changes", 0)).drop("flags")
+    def add_next_state(states: Column, batch: Column) -> Column:
+        return F.concat(states, F.array(stored_after(batch["flags"], F.element_at(states, -1))))
+
+    all_but_last = F.slice("batch", 1, F.size("batch") - 1)
+    states = members.withColumn("stored", F.aggregate(all_but_last, F.array("initial"), add_next_state))
+    runs = states.select(*KEY, F.inline(F.arrays_zip("batch", "stored")))
+    changes = member_changes(F.col("batch.flags"), F.col("stored"))
+    return runs.select(*KEY, "batch.batch_date", "stored", changes.alias("changes"))
+
+
+def batch_history_rows(backlog: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows that the backlog's runs add to the history, each with the ``batch_date`` of its run."""
+    changed = fan_out(conform_feed(backlog), judge_batches(backlog, current), [*KEY, "batch_date"])
+    return history_rows(changed, batch_stamp(), keep=["batch_date"])
 
 
-def _take_step(steps: Column, batch: Column) -> Column:
-    last = F.try_element_at(steps, F.lit(-1))
-    stored = (
-        F.when(last.isNull(), F.col("initial"))
-        .when(F.size(last["changes"]) > 0, F.struct(F.get(last["changes"], 0).alias("status")))
-        .otherwise(last["stored"])
+def change_notices(backlog: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per member and ``batch_date`` with a change: the status stored before and after that run."""
+    return (
+        judge_batches(backlog, current)
+        .where(F.size("changes") > 0)
+        .select(
+            *KEY,
+            "batch_date",
+            F.col("stored.status").alias("old_status"),
+            F.get("changes", 0).alias("new_status"),
+            F.isnull("stored").alias("is_new"),
+        )
     )
-    step = F.struct(stored.alias("stored"), member_changes(batch["flags"], stored).alias("changes"))
-    return F.concat(steps, F.array(step))
 
 
-def final_changes(changes: DataFrame) -> DataFrame:
-    """Each member's last row among ``changes``: what stays stored once all deliveries are applied."""
-    return first_per_key(changes, KEY, -F.unix_date("batch_date"))
+def latest_batch_first() -> Column:
+    """An order in which the latest ``batch_date`` comes first."""
+    return -F.unix_date("batch_date")

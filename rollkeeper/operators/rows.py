@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.functions.ordering import leading_status, least_attributes
+from rollkeeper.functions.ordering import nulls_last, status_rank
 from rollkeeper.functions.times import instant, whole_seconds
-from rollkeeper.schemas import ACCOUNT_COLUMNS, KEY, STATUS_COLUMNS, STATUS_SCHEMA
+from rollkeeper.plans.keyed import first_per_key
+from rollkeeper.schemas import ACCOUNT_COLUMNS, AUDIT_COLUMNS, KEY, STATUS_COLUMNS, STATUS_SCHEMA
 
 # What created_by says in the rows that the status job writes.
 JOB_AUTHOR = "process_engine"
@@ -52,10 +53,11 @@ def history_rows(changed: DataFrame, stamp: Stamp, keep: Sequence[str] = ()) ->
     return changed.withColumns(defaults).select(*(F.col(c.name).cast(c.dataType) for c in STATUS_SCHEMA), *keep)
 
 
-def one_change_per_member(changed: DataFrame) -> DataFrame:
-    """What a run stores for each changed member: its leading change and least member id and group.
+def one_change_per_member(changed: DataFrame, *first_by: Column) -> DataFrame:
+    """Of a member's changed records, the one to store: the leading change and least member id and group.
 
-    Left to a keyed database, the last of a member's rows to arrive would win, which is chance.
+    Every change is paired with every record, so one row has both. Left to a keyed database, the last row
+    to arrive would win, which is chance. ``first_by`` picks the run where there are several.
     """
-    members = changed.groupBy(*KEY).agg(leading_status().alias("status"), least_attributes().alias("least"))
-    return members.select(*KEY, "status", "least.member_id", "least.sub_client")
+    order = F.struct(*first_by, status_rank(), nulls_last("member_id", "sub_client"))
+    return first_per_key(changed.drop(*AUDIT_COLUMNS), KEY, order)

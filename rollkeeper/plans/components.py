@@ -6,29 +6,33 @@ both need a logarithmic number of ever smaller passes (Bögeholz, Brand and Todo
 connected component analysis", 2020). Neighbours are only ever reduced by ``min``, never listed.
 """
 
-from itertools import count
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.plans.keyed import lookup
 from rollkeeper.plans.scratch import materialize, observe_count
 
+# Once contraction has left no more edges than this, one task joins them up faster than more passes would.
+REMAINDER_EDGES = 100_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
     """For each ``node`` that an edge (``a``, ``b``) joins to another, its ``component``: one of its nodes."""
-    merges = []
-    for seed in count():
-        edges, remaining = observe_count(_simplified(edges))
-        edges = materialize(edges, "edges")
-        if remaining.get["rows"] == 0:
+    edges, passes = materialize(_simplified(edges), "edges"), []
+    while True:
+        merges = _merge_targets(edges, seed=len(passes))
+        passes.append(merges)
+        contracted, remaining = observe_count(_simplified(_relabel(_relabel(edges, "a", merges), "b", merges)))
+        edges = materialize(contracted, "edges")
+        if remaining.get["rows"] <= remainder_edges:
             break
-        merges.append(_merge_targets(edges, seed))
-        edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
 
-    components = merges.pop() if merges else edges.toDF("node", "component")
-    for earlier in reversed(merges):
-        components = _relabel(earlier, "component", components)
+    components = _components_of_remainder(edges)
+    for merges in reversed(passes):
+        components = _relabel(merges, "component", components)
     return components
 
 
@@ -47,3 +51,23 @@ def _relabel(rows: DataFrame, name: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in one column by what they were merged into, if anything."""
     moved = lookup(rows, merges.toDF(name, "_target"), [name])
     return moved.withColumn(name, F.coalesce("_target", name)).drop("_target")
+
+
+def _components_of_remainder(edges: DataFrame) -> DataFrame:
+    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = node = parents[parents[node]]
+            return node
+
+        for batch in batches:
+            for a, b in batch.itertuples(index=False):
+                parents[root(a)] = root(b)
+        if parents:
+            yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
+
+    # Sorting makes a retried task name each component after the same node.
+    ordered = edges.coalesce(1).sortWithinPartitions("a", "b")
+    return ordered.mapInPandas(union_find, edges.toDF("node", "component").schema)

@@ -119,7 +119,7 @@ class Slices:
             return rows.withColumns({name: scan.within_slice(window) for name, scan in scans.items()})
 
         window = Window.partitionBy(*self.key, "_slice", "_lane").orderBy(self.position)
-        local = self.assign(rows).withColumns({name: scan.within_slice(window) for name, scan in scans.items()})
+        local = self.in_lanes(rows).withColumns({name: scan.within_slice(window) for name, scan in scans.items()})
         joined = local.join(F.broadcast(self._carried(rows, scans)), [*self.key, "_slice"], "left")
         results = (scan.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items())
         return joined.select(*rows.columns, *results)
@@ -127,38 +127,35 @@ class Slices:
     def _carried(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """For each slice of a large key, what each scan takes over from the key's other slices."""
         summaries = (
-            rows.where(self._is_large())
-            .groupBy(*self.key, self.number().alias("_slice"))
+            self.numbered(rows.where(self._is_large()))
+            .groupBy(*self.key, "_slice")
             .agg(*(scan.slice_summary(self.position).alias(name) for name, scan in scans.items()))
         )
         window = Window.partitionBy(*self.key).orderBy("_slice")
         carried = (scan.across_slices(name, window).alias(f"_carried_{name}") for name, scan in scans.items())
         return summaries.select(*self.key, "_slice", *carried)
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with ``_slice`` and ``_lane``.
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``_slice``, which rises with the position: odd on a cut, even between cuts.
 
-        Rows that lie exactly on a cut are tied, so no cut could part them; they keep the task they
-        came from as their lane, which spreads them as widely as they were.
+        The binary search is unrolled into projections, which are compiled; a lambda would be interpreted.
         """
-        is_on_cut = F.col("_slice") % 2 == 1
-        lane = F.when(is_on_cut, F.spark_partition_id()).otherwise(0)
-        return rows.withColumn("_slice", self.number()).withColumn("_lane", lane)
-
-    def number(self) -> Column:
-        """A row's slice, rising with its position: odd on a cut, even between cuts, 0 for small keys."""
-        if not self.cut_count:
-            return F.lit(0)
-        point = _point(self.key, self.position)
-
-        def advance(number: Column, step: Column) -> Column:
-            candidate = number + step
+        rows = rows.withColumns({"_slice": F.lit(0), "_point": _point(self.key, self.position)})
+        for bit in reversed(range((2 * self.cut_count).bit_length())):
+            candidate = F.col("_slice") + (1 << bit)
             cut = F.get(self.cuts, F.shiftright(candidate - 1, 1))
-            is_reached = F.when(candidate % 2 == 1, cut <= point).otherwise(cut < point)
-            return F.when(is_reached, candidate).otherwise(number)
+            is_reached = cut < F.col("_point") if bit else cut <= F.col("_point")
+            rows = rows.withColumn("_slice", F.when(is_reached, candidate).otherwise(F.col("_slice")))
+        return rows.drop("_point")
 
-        halving_steps = F.lit([1 << bit for bit in reversed(range((2 * self.cut_count).bit_length()))])
-        return F.when(self._is_large(), F.aggregate(halving_steps, F.lit(0), advance)).otherwise(0)
+    def in_lanes(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``_slice`` and a ``_lane`` within it.
+
+        Rows that lie exactly on a cut are tied, so no cut could part them. They take the task they came
+        from as their lane, which keeps them as widely spread as they were.
+        """
+        is_on_cut = F.col("_slice") % 2 == 1
+        return self.numbered(rows).withColumn("_lane", F.when(is_on_cut, F.spark_partition_id()).otherwise(0))
 
     def _is_large(self) -> Column:
         return _key_hash(self.key).isin(*self.large_keys)
@@ -180,10 +177,10 @@ def sorted_with_rank(rows: DataFrame, name: str, rank_name: str, values: DataFra
     values = rows if values is None else values
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     slices = Slices.sample(values, (), F.col(name), at_least=4 * tasks)
-    sizes = dict(values.select(slices.number().alias("_slice")).groupBy("_slice").count().collect())
+    sizes = dict(slices.numbered(values.select(name)).groupBy("_slice").count().collect())
     rows_before = accumulate((sizes.get(number, 0) for number in range(2 * slices.cut_count)), initial=0)
 
     offset = F.get(number_array(rows_before, "long"), "_slice")
     rank = offset + F.rank().over(Window.partitionBy("_slice", "_lane").orderBy(name))
-    ranked = slices.assign(rows).repartitionByRange("_slice", "_lane").withColumn(rank_name, rank)
+    ranked = slices.in_lanes(rows).repartitionByRange("_slice", "_lane").withColumn(rank_name, rank)
     return ranked.sortWithinPartitions("_slice", "_lane", name).select(rank_name, *rows.columns)

@@ -21,6 +21,7 @@ TIME = TimestampNTZType()
 KEY = ("platform_id", "sponsor_id")
 
 ACCOUNT_COLUMNS = ("cw_user_id", "cw_user_identity_id", "cw_user_uuid")
+AUDIT_COLUMNS = ("created_by", *ACCOUNT_COLUMNS, "event_id", "solr_query", "transaction_date")
 REQUIRED_FEED_COLUMNS = (*KEY, "is_terminated", "member_id", "sub_client")
 
 

@@ -8,7 +8,7 @@ from rollkeeper.functions.status import has_key
 from rollkeeper.jobs.backlog import apply_new_batches, replay_backlog
 from rollkeeper.jobs.queue import KEYLESS_WRITES
 from rollkeeper.jobs.stores import CURRENT
-from rollkeeper.operators.backlog import final_changes, replay_changes
+from rollkeeper.operators.backlog import change_notices
 from rollkeeper.operators.writes import last_dated_first
 from rollkeeper.plans.keyed import first_per_key
 from rollkeeper.schemas import DATE, FLAG, KEY, REQUIRED_FEED_COLUMNS, STATUS_COLUMNS, TEXT, layout
@@ -46,13 +46,9 @@ def start_change_notices(deliveries: DataFrame, store: Store, **trigger: object)
     """Append to a ``notice_store`` one notice per ``batch_date`` and member whose status changes."""
 
     def work(run: Run, records: DataFrame) -> None:
-        stored = F.col("stored")
-        notices = replay_changes(records, run.read(CURRENT)).withColumns(
-            {"old_status": stored["status"], "new_status": F.col("status"), "is_new": stored.isNull()}
-        )
-        if run.add(NOTICES, notices):
-            last_notices = final_changes(run.receipt.written_rows(NOTICES).select(*KEY, "batch_date", "new_status"))
-            run.add(CURRENT, last_notices.withColumnRenamed("new_status", "status"))
+        if run.add(NOTICES, change_notices(records, run.read(CURRENT))):
+            members = run.receipt.written_rows(NOTICES).groupBy(*KEY)
+            run.add(CURRENT, members.agg(F.max_by("new_status", "batch_date").alias("status")))
 
     writer = deliveries.select(*REQUIRED_FEED_COLUMNS, "batch_date").writeStream
     return start_batches(writer, store, "notices", lambda batch, _: apply_new_batches(store, batch, work), trigger)

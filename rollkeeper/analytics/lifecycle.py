@@ -8,26 +8,28 @@ from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import CLAIMED, TERMINATED, UNCLAIMED, is_live
 from rollkeeper.functions.times import SECONDS_PER_DAY, instant, month_start, seconds_between
-from rollkeeper.plans.keyed import at_grains, lookup
+from rollkeeper.plans.keyed import at_grains, over_key
 from rollkeeper.schemas import KEY
 
 # The rank of an estimated quantile is off by at most 1 / QUANTILE_ACCURACY of the group.
 QUANTILE_ACCURACY = 2_000
 
 
-def _first_then(history: DataFrame, is_start: Column, is_end: Column) -> DataFrame:
-    """Each member's earliest ``start`` and earliest ``end`` or null; ``is_end`` may refer to the start."""
-    starts = history.where(is_start & F.isnotnull("transaction_date")).groupBy(*KEY)
-    starts = starts.agg(F.min("transaction_date").alias("start"))
-    later = lookup(history, starts, KEY, "inner").where(is_end)
-    return starts.join(later.groupBy(*KEY).agg(F.min("transaction_date").alias("end")), list(KEY), "left")
+def _first_then(history: DataFrame, is_start: Column, is_end: Column, *, strictly_later: bool) -> DataFrame:
+    """Each member's earliest ``start``, and the earliest ``end`` from then on or null."""
+    time, start = F.col("transaction_date"), F.col("start")
+    dated = history.where(time.isNotNull() & (is_start | is_end))
+    events = dated.select(*KEY, time, is_end.alias("is_end"))
+    events = over_key(events, KEY, start=F.min(F.when(~F.col("is_end"), time)))
+    is_in_order = time > start if strictly_later else time >= start
+    members = events.where(start.isNotNull()).groupBy(*KEY, "start")
+    return members.agg(F.min(F.when(F.col("is_end") & is_in_order, time)).alias("end"))
 
 
 def claim_delays(history: DataFrame) -> DataFrame:
     """Each member's first enrolment, and the ``seconds`` until the first claim from then on, if any."""
     status = F.col("status")
-    is_claim = (status == CLAIMED) & (F.col("transaction_date") >= F.col("start"))
-    members = _first_then(history, status == UNCLAIMED, is_claim)
+    members = _first_then(history, status == UNCLAIMED, status == CLAIMED, strictly_later=False)
     seconds = seconds_between(F.col("start"), F.col("end"))
     return members.select(*KEY, F.col("start").alias("enrolled_at"), seconds.alias("seconds"))
 
@@ -61,9 +63,8 @@ def coverage_survival(history: DataFrame, horizon: datetime) -> DataFrame:
     Members not terminated before ``horizon`` are censored there. The curve is computed from one row
     per sponsor and duration, so its windows are bounded by the calendar.
     """
-    time = F.col("transaction_date")
-    is_termination = (F.col("status") == TERMINATED) & (time > F.col("start"))
-    members = _first_then(history.where(time < instant(horizon)), is_live(), is_termination)
+    known = history.where(F.col("transaction_date") < instant(horizon))
+    members = _first_then(known, is_live(), F.col("status") == TERMINATED, strictly_later=True)
     duration = F.extract(F.lit("day"), F.coalesce("end", instant(horizon)) - F.col("start"))
     durations = members.groupBy("sponsor_id", duration.alias("duration_days")).agg(
         F.count("*").alias("members"), F.count("end").alias("ended")

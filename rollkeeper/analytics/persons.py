@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollkeeper.functions.text import is_filled
 from rollkeeper.plans.components import connected_components
-from rollkeeper.plans.keyed import lookup
+from rollkeeper.plans.keyed import lookup, over_key
 from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import KEY
 
@@ -23,16 +23,14 @@ def person_clusters(status_rows: DataFrame) -> DataFrame:
 
     placed = lookup(rows.select(*KEY, "node").distinct(), connected_components(_links(rows)), ["node"])
     members = materialize(placed.select(*KEY, F.coalesce("component", "node").alias("cluster")), "clustered-keys")
-    clusters = members.groupBy("cluster").agg(F.min(F.struct(*KEY)).alias("least"), F.count("*").alias("cluster_size"))
+    clustered = over_key(members, ["cluster"], least=F.min(F.struct(*KEY)), cluster_size=F.count("*"))
     least = (F.col("least")[name].alias(f"cluster_{name}") for name in KEY)
-    return lookup(members, clusters, ["cluster"], "inner").select(*KEY, *least, "cluster_size")
+    return clustered.select(*KEY, *least, "cluster_size")
 
 
 def _links(rows: DataFrame) -> DataFrame:
     """Edges from each holder of a shared member id or account to its least holder: a star, not all pairs."""
     member_id = F.struct(F.col("sponsor_id").alias("scope"), F.col("member_id").alias("id"))
     account = F.struct(F.lit(None).cast("string").alias("scope"), F.col("cw_user_uuid").alias("id"))
-    holders = rows.select("node", F.inline(F.array(member_id, account))).where(is_filled("id")).distinct()
-    shared = holders.groupBy("scope", "id").agg(F.min("node").alias("b"), F.count("*").alias("holders"))
-    linked = lookup(holders, shared.where("holders > 1"), ["scope", "id"], "inner", nulls_match=True)
-    return linked.select(F.col("node").alias("a"), "b")
+    holders = rows.select(F.col("node").alias("a"), F.inline(F.array(member_id, account))).where(is_filled("id"))
+    return over_key(holders, ["scope", "id"], b=F.min("a")).select("a", "b")

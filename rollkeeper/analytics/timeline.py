@@ -2,63 +2,58 @@
 
 A member has one entry per distinct time; where rows at one instant disagree, status precedence
 decides. Undated rows don't count. A placeholder id can have any number of entries, so every ordered
-step here runs through ``Slices`` instead of one window per member.
+step here runs through ``in_key_order`` instead of one window per member.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.functions.ordering import leading_status
-from rollkeeper.functions.status import has_key
+from rollkeeper.functions.ordering import status_precedence
 from rollkeeper.functions.times import SECONDS_PER_DAY, month_start, seconds_between
 from rollkeeper.plans.as_of import as_of_join
-from rollkeeper.plans.sliced import Slices, following, previous, running_total
+from rollkeeper.plans.ordered import Scanner, following, in_key_order, previous, running_total
 from rollkeeper.schemas import KEY
 
 
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnotnull("transaction_date")).select(*KEY, "transaction_date", "status")
-
-
-def status_entries(rows: DataFrame) -> DataFrame:
-    """One ``status`` per member and ``transaction_date``."""
-    return _dated(rows).groupBy(*KEY, "transaction_date").agg(leading_status().alias("status"))
-
-
-def _time_slices(history: DataFrame) -> Slices:
-    return Slices.sample(_dated(history), KEY, F.col("transaction_date"))
+def _from_transitions(history: DataFrame, work: Callable[[DataFrame, Scanner], DataFrame]) -> DataFrame:
+    """Apply ``work`` to each member's first entry (``is_first``) and those that differ from ``old_status``."""
 
+    def with_transitions(rows: DataFrame, scanner: Scanner) -> DataFrame:
+        entries = rows.groupBy(*KEY, "time").agg(F.min(status_precedence()).alias("entry"))
+        paired = scanner.scan(entries, F.col("time"), before=previous("entry"))
+        status, old_status, is_first = F.col("entry.status"), F.col("before.status"), F.isnull("before")
+        transitions = paired.where(is_first | ~old_status.eqNullSafe(status)).select(
+            *KEY, "time", status.alias("status"), is_first.alias("is_first"), old_status.alias("old_status")
+        )
+        return work(transitions, scanner)
 
-def _transitions(history: DataFrame, slices: Slices) -> DataFrame:
-    """Each member's first entry (``is_first``) and those that differ from ``old_status``, the one before."""
-    entries = status_entries(history).withColumn("entry", F.struct("status"))
-    paired = slices.scan(entries, before=previous("entry"))
-    is_first, old_status = F.isnull("before"), F.col("before.status")
-    changed = paired.where(is_first | ~old_status.eqNullSafe(F.col("status")))
-    return changed.select(*KEY, "transaction_date", "status", is_first.alias("is_first"), old_status.alias("old_status"))
+    dated = history.select(*KEY, F.col("transaction_date").alias("time"), "status").where(F.isnotnull("time"))
+    return in_key_order(dated, KEY, with_transitions)
 
 
 def status_periods(history: DataFrame) -> DataFrame:
     """One row per unbroken stretch in one status. ``valid_to`` is exclusive, and null for the last."""
-    slices = _time_slices(history)
-    periods = slices.scan(
-        _transitions(history, slices), period_no=running_total(F.lit(1)), valid_to=following("transaction_date")
-    )
-    valid_from = F.col("transaction_date").alias("valid_from")
-    return periods.select(*KEY, F.col("period_no").cast("int"), "status", valid_from, "valid_to")
+
+    def periods(transitions: DataFrame, scanner: Scanner) -> DataFrame:
+        time = F.col("time")
+        numbered = scanner.scan(transitions, time, period_no=running_total(F.lit(1)), valid_to=following("time"))
+        return numbered.select(*KEY, F.col("period_no").cast("int"), "status", time.alias("valid_from"), "valid_to")
+
+    return _from_transitions(history, periods)
 
 
 def monthly_transitions(history: DataFrame) -> DataFrame:
     """Per sponsor and month, the number ``n`` of moves between statuses and the mean days spent in the old."""
-    slices = _time_slices(history)
-    moves = slices.scan(_transitions(history, slices), since=previous("transaction_date"))
-    time = F.col("transaction_date")
-    total_seconds = F.sum(seconds_between(F.col("since"), time)).cast("double")
-    return moves.groupBy(
-        "sponsor_id", month_start(time).alias("month_start"), "is_first", "old_status", F.col("status").alias("new_status")
-    ).agg(F.count("*").alias("n"), (total_seconds / F.count("*") / SECONDS_PER_DAY).alias("mean_days"))
+    time = F.col("time")
+    moves = _from_transitions(history, lambda rows, scanner: scanner.scan(rows, time, since=previous("time")))
+    month, new_status = month_start(time).alias("month_start"), F.col("status").alias("new_status")
+    total_days = F.sum(seconds_between(F.col("since"), time)).cast("double") / SECONDS_PER_DAY
+    return moves.groupBy("sponsor_id", month, "is_first", "old_status", new_status).agg(
+        F.count("*").alias("n"), (total_days / F.count("*")).alias("mean_days")
+    )
 
 
 def flapping_members(history: DataFrame, min_flips: int, within: timedelta) -> DataFrame:
@@ -67,39 +62,31 @@ def flapping_members(history: DataFrame, min_flips: int, within: timedelta) -> D
     Each flip adds one to a running total and takes it off again when it expires, so the total at a flip
     is its burst. That needs no sliding frame, and therefore works across slices.
     """
-    slices = _time_slices(history)
-    flips = _transitions(history, slices).where(~F.col("is_first"))
-    step_slices = slices.resample(_with_expiry(_dated(history), within), F.col("step"))
-    is_expiry = F.col("step.is_expiry")
-    bursts = step_slices.scan(_with_expiry(flips, within), burst=running_total(F.when(is_expiry, -1).otherwise(1)))
-    members = (
-        bursts.where(~is_expiry)
-        .groupBy(*KEY)
-        .agg(
+    time, is_expiry = F.col("time"), F.col("step.is_expiry")
+    arrival = F.struct(time, F.lit(False).alias("is_expiry"))
+    expiry = F.struct((time + F.lit(within)).alias("time"), F.lit(True).alias("is_expiry"))
+
+    def peaks(transitions: DataFrame, scanner: Scanner) -> DataFrame:
+        steps = transitions.where(~F.col("is_first")).select(*KEY, F.explode(F.array(arrival, expiry)).alias("step"))
+        bursts = scanner.scan(steps, F.col("step"), burst=running_total(F.when(is_expiry, -1).otherwise(1)))
+        members = bursts.where(~is_expiry).groupBy(*KEY)
+        return members.agg(
             F.count("*").alias("flips"),
             F.max("burst").alias("peak_burst"),
             F.min(F.struct(-F.col("burst"), "step.time"))["time"].alias("peak_at"),
         )
-    )
-    return members.where(F.col("peak_burst") >= min_flips)
-
 
-def _with_expiry(rows: DataFrame, lifetime: timedelta) -> DataFrame:
-    time = F.col("transaction_date")
-    arrival = F.struct(time.alias("time"), F.lit(False).alias("is_expiry"))
-    expiry = F.struct((time + F.lit(lifetime)).alias("time"), F.lit(True).alias("is_expiry"))
-    return rows.select(*KEY, F.explode(F.array(arrival, expiry)).alias("step"))
+    return _from_transitions(history, peaks).where(F.col("peak_burst") >= min_flips)
 
 
 def status_as_of(backlog: DataFrame, status_rows: DataFrame) -> DataFrame:
     """For each record, the status in force when it was made, and whether a newer one came before it arrived."""
     records = backlog.select(*KEY, "batch_date", "transaction_date", "is_terminated")
-    entries = status_entries(status_rows.where(has_key()))
-    placed = as_of_join(records, entries, KEY, "transaction_date", sources=(backlog, status_rows))
+    entries = status_rows.select(*KEY, "transaction_date", status_precedence().alias("entry"))
     arrival = F.col("batch_date").cast("timestamp_ntz")
-    return placed.select(
+    return as_of_join(records, entries, KEY, "transaction_date").select(
         *records.columns,
-        F.col("latest.status").alias("status_then"),
+        F.col("latest.entry.status").alias("status_then"),
         F.col("latest.transaction_date").alias("status_date"),
-        F.coalesce(F.col("next.transaction_date") < arrival, F.lit(False)).alias("is_overtaken"),
+        F.coalesce(F.col("next_time") < arrival, F.lit(False)).alias("is_overtaken"),
     )

@@ -10,7 +10,7 @@ from rollkeeper.functions.ordering import least_attributes
 from rollkeeper.functions.status import TERMINATED, derived_status, has_key, is_change, is_live, member_changes
 from rollkeeper.functions.text import is_filled
 from rollkeeper.operators.feed import is_own_record, summarize_members
-from rollkeeper.operators.status import changed_status, judge_members, with_stored
+from rollkeeper.operators.status import changed_status, stored_statuses, with_stored
 from rollkeeper.plans.keyed import lookup, top_per_group
 from rollkeeper.schemas import ACCOUNT_COLUMNS, KEY
 
@@ -47,9 +47,10 @@ def blocked_reinstatements(feed: DataFrame, current: DataFrame) -> DataFrame:
 def destructive_changes(feed: DataFrame, current: DataFrame) -> DataFrame:
     """Stored members whose rewritten row would lose its status or its link to a user account."""
     linked = current.withColumn("has_account", reduce(or_, map(is_filled, ACCOUNT_COLUMNS)))
-    judged = judge_members(summarize_members(feed), linked, ["has_account"])
+    members = summarize_members(feed).join(stored_statuses(linked, ["has_account"]), list(KEY))
+    judged = members.withColumn("changes", member_changes(F.col("flags"), F.col("stored")))
     old_status, new_status = F.col("stored.status"), F.get("changes", 0)
-    rewritten = judged.where(F.isnotnull("stored") & (F.size("changes") > 0)).select(
+    rewritten = judged.where(F.size("changes") > 0).select(
         *KEY,
         old_status.alias("old_status"),
         new_status.alias("new_status"),

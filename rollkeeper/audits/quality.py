@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.functions.status import TERMINATED, continued_status, has_key, is_live, terminates
+from rollkeeper.functions.status import has_key, is_live, member_changes, statuses_by_flag, terminates
 from rollkeeper.functions.text import ascii_lower
 from rollkeeper.operators.feed import summarize_members
-from rollkeeper.operators.status import judge_members
+from rollkeeper.operators.status import stored_statuses
 from rollkeeper.plans.keyed import lookup
 from rollkeeper.schemas import KEY, REQUIRED_FEED_COLUMNS
 
@@ -43,19 +43,17 @@ def key_conflicts(feed: DataFrame, current: DataFrame) -> DataFrame:
     contents = feed.where(has_key()).groupBy(*feed.columns).agg(F.count("*").alias("_copies"))
     members = summarize_members(contents, F.sum("_copies").alias("listings")).where(F.col("listings") > 1)
 
-    flags, continued = F.col("flags"), continued_status(F.col("stored"))
-    is_active = flags["active"] > 0
-    outcomes = (
-        (flags["terminating"] > 0) | (is_active & continued.eqNullSafe(TERMINATED)),
-        is_active & continued.isNotNull() & (continued != TERMINATED),
-        (flags["unflagged"] > 0) | (is_active & continued.isNull()),
+    flags, stored = F.col("flags"), F.col("stored")
+    occurring = (
+        F.when(flags[kind] > 0, F.array(status)).otherwise(F.array())
+        for kind, status in statuses_by_flag(stored).items()
     )
-    return judge_members(members, current).select(
+    return members.join(stored_statuses(current), list(KEY), "left").select(
         *KEY,
         F.col("listings").alias("feed_rows"),
         F.col("feed_rows").alias("distinct_rows"),
-        sum(occurs.cast("long") for occurs in outcomes).alias("statuses"),
-        (F.col("listings") * F.size("changes")).alias("fanout_rows"),
+        F.size(F.array_distinct(F.concat(*occurring))).cast("long").alias("statuses"),
+        (F.col("listings") * F.size(member_changes(flags, stored))).alias("fanout_rows"),
     )
 
 

@@ -27,19 +27,20 @@ def status_rank() -> Column:
     return F.when(status == TERMINATED, 0).when(status == CLAIMED, 1).when(status == UNCLAIMED, 2).otherwise(3)
 
 
-def _precedence_fields() -> list[Column]:
-    return [status_rank().alias("rank"), F.isnull("status").alias("no_status"), F.col("status")]
-
-
-def leading_status() -> Column:
-    """Aggregate: a group's first status in the order terminated, claimed, unclaimed, others, null."""
-    return F.min(F.struct(*_precedence_fields()))["status"]
+def status_precedence() -> Column:
+    """A struct that sorts terminated, claimed, unclaimed, others bytewise, then null; it holds the ``status``."""
+    return F.struct(*_precedence_fields())
 
 
 def latest_first() -> Column:
-    """A struct that sorts status rows from the latest to the undated, ties as in ``leading_status``.
+    """A struct that sorts status rows from the latest to the undated, ties by ``status_precedence``.
 
     It holds the row's ``status`` and ``transaction_date``.
     """
     time = F.col("transaction_date")
     return F.struct(time.isNull().alias("undated"), time_reversed(time).alias("age"), *_precedence_fields(), time)
+
+
+def _precedence_fields() -> list[Column]:
+    rank = F.when(F.isnull("status"), 4).otherwise(status_rank())
+    return [rank.alias("rank"), F.col("status")]

@@ -28,6 +28,9 @@ LIVE_STATUSES = (CLAIMED, UNCLAIMED)
 # The only spellings of the flag that end a membership; 'True' and ' true' don't.
 TERMINATING_FLAGS = ("true", "TRUE")
 
+# A record's flag is one of those, any other text, or null.
+FLAG_KINDS = ("terminating", "active", "unflagged")
+
 
 def _is_one_of(value: Column, choices: tuple[str, ...]) -> Column:
     return value.isNotNull() & value.isin(*choices)
@@ -63,17 +66,26 @@ def is_change(status: Column, stored: Column) -> Column:
     return stored.isNull() | ~status.eqNullSafe(stored["status"])
 
 
-def flag_counts() -> Column:
+def flag_counts(among: Column | bool = True) -> Column:
     """Aggregate: how many of a member's records are ``terminating``, ``active`` and ``unflagged``.
 
     The rules tell only these three kinds apart, so the counts decide all of the member's statuses.
+    ``among`` picks the records where a group holds other rows as well.
     """
     has_flag = F.col("is_terminated").isNotNull()
-    return F.struct(
-        F.count_if(terminates()).alias("terminating"),
-        F.count_if(has_flag & ~terminates()).alias("active"),
-        F.count_if(~has_flag).alias("unflagged"),
-    )
+    kinds = zip(FLAG_KINDS, (terminates(), has_flag & ~terminates(), ~has_flag), strict=True)
+    return F.struct(*(F.count_if(is_kind & among).alias(kind) for kind, is_kind in kinds))
+
+
+def total_flags(flags: Column) -> Column:
+    """Aggregate: the sum of several ``flag_counts``."""
+    return F.struct(*(F.sum(flags[kind]).alias(kind) for kind in FLAG_KINDS))
+
+
+def statuses_by_flag(stored: Column) -> dict[str, Column]:
+    """The new status that each kind of record gives."""
+    statuses = (F.lit(TERMINATED), continued_status(stored), F.lit(None).cast("string"))
+    return dict(zip(FLAG_KINDS, statuses, strict=True))
 
 
 def _possible_changes(flags: Column, stored: Column) -> list[tuple[Column, Column]]:

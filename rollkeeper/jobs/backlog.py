@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollkeeper.jobs.status_job import CHANGES
 from rollkeeper.jobs.stores import CURRENT, HISTORY
-from rollkeeper.operators.backlog import batch_history_rows, batch_stamp, latest_batch_first
+from rollkeeper.operators.backlog import batch_history_rows, batch_stamp, judge_batches, latest_batch_first
 from rollkeeper.operators.feed import conform_feed
 from rollkeeper.operators.rows import current_rows, one_change_per_member
 from rollkeeper.sources.store import Receipt, Run, Snapshot, Store
@@ -64,6 +65,7 @@ def _unapplied(snapshot: Snapshot, dates: Sequence[date]) -> list[date]:
 
 
 def _write_tables(run: Run, backlog: DataFrame) -> None:
-    added = run.stage(BATCH_ROWS, batch_history_rows(backlog, run.read(CURRENT)))
+    changes = run.stage(CHANGES, judge_batches(backlog, run.read(CURRENT)).drop("stored"))
+    added = run.stage(BATCH_ROWS, batch_history_rows(backlog, changes))
     final_rows = current_rows(one_change_per_member(added, latest_batch_first()), batch_stamp())
     run.add_all({HISTORY: added, CURRENT: final_rows})

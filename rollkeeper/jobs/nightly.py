@@ -1,17 +1,17 @@
 """All sponsors' runs as one job, each with its own arguments, and with bad records quarantined."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.jobs.queue import apply_queue
-from rollkeeper.jobs.status_job import count_members, require_arguments
+from rollkeeper.jobs.status_job import apply_feed, require_arguments
 from rollkeeper.jobs.stores import CURRENT, HISTORY
 from rollkeeper.operators.feed import conform_feed, rejection_reason, require_columns
 from rollkeeper.operators.reports import run_outcome
-from rollkeeper.operators.rows import Stamp, current_rows, history_rows, one_change_per_member
-from rollkeeper.operators.status import changed_records
+from rollkeeper.operators.rows import Stamp
 from rollkeeper.plans.keyed import lookup
 from rollkeeper.plans.threads import side_by_side
 from rollkeeper.schemas import RUN_ARGUMENTS_SCHEMA
@@ -22,19 +22,15 @@ QUARANTINED_RECORDS = "quarantined_records"
 RUN_REPORTS = "run_reports"
 
 
-def run_all_sponsors(
-    store: Store, feed: DataFrame, runs: DataFrame, night_id: str, as_of: Snapshot | None = None
-) -> Receipt:
+def run_all_sponsors(store: Store, feed: DataFrame, runs: DataFrame, night_id: str) -> Receipt:
     """Apply every sponsor's delivery with the ``event_id`` and ``started_at`` of its row in ``runs``.
 
     A record is quarantined if its key is incomplete, if it belongs to another sponsor than delivered
     it, or if its sponsor has no run with an event id. The receipt's saved rows ``quarantined_records``
     and ``run_reports`` give those records with their reason, and each run's outcome and counts.
     """
-    require_arguments(night_id=night_id)
-    require_columns(runs, RUN_ARGUMENTS_SCHEMA.names, "run arguments")
-    feed = conform_feed(feed, ["delivered_by"])
-    return store.apply(f"nightly {night_id!r}", lambda run: _apply_deliveries(run, feed, runs), as_of)
+    feed = _checked_feed(feed, runs, night_id)
+    return _run_sponsors(store, feed, runs, night_id, lambda sponsor: F.lit(True))
 
 
 def run_with_queue(
@@ -46,45 +42,59 @@ def run_with_queue(
     feeds as of the start, so whatever the timing, the tables end as if the queue had come last: a
     claim made during the night is never overwritten by a status that was derived without it.
     """
-    start = store.snapshot()
+    feed, start = _checked_feed(feed, runs, night_id), store.snapshot()
 
     def job(group: int) -> Receipt:
         def in_group(sponsor: str) -> Column:
-            return F.pmod(F.xxhash64(F.col(sponsor).cast("string")), groups) == group
+            return F.pmod(F.xxhash64(sponsor), groups) == group
 
-        own_feed, own_runs = feed.where(in_group("delivered_by")), runs.where(in_group("sponsor_id"))
-        return run_all_sponsors(store, own_feed, own_runs, f"{night_id} {group + 1}/{groups}", start)
+        return _run_sponsors(store, feed, runs, f"{night_id} {group + 1}/{groups}", in_group, start)
 
     jobs = [partial(job, group) for group in range(groups)]
     return side_by_side(store.spark, [*jobs, partial(apply_queue, store, writes, night_id)])
 
 
-def _check_runs(runs: DataFrame) -> None:
+def _checked_feed(feed: DataFrame, runs: DataFrame, night_id: str) -> DataFrame:
+    """The conformed feed, once the arguments have proved complete."""
+    require_arguments(night_id=night_id)
+    require_columns(runs, RUN_ARGUMENTS_SCHEMA.names, "run arguments")
+    feed = conform_feed(feed, ["delivered_by"])
     is_incomplete = F.col("sponsor_id").isNull() | F.col("started_at").isNull()
     per_sponsor = runs.groupBy("sponsor_id").agg(((F.count("*") > 1) | F.bool_or(is_incomplete)).alias("is_bad"))
     if bad := per_sponsor.where("is_bad").first():
         raise ValueError(f"Sponsor {bad.sponsor_id!r} needs an id and exactly one run, with a start time")
+    return feed
 
 
-def _apply_deliveries(run: Run, feed: DataFrame, runs: DataFrame) -> None:
-    stored = run.read(CURRENT)
-    side_by_side(feed.sparkSession, [partial(_check_runs, runs), partial(count_members, stored)])
-
-    valid_runs = runs.where(F.col("event_id").isNotNull())
+def _run_sponsors(
+    store: Store,
+    feed: DataFrame,
+    runs: DataFrame,
+    night_id: str,
+    is_chosen: Callable[[str], Column],
+    as_of: Snapshot | None = None,
+) -> Receipt:
+    """One run for the sponsors that ``is_chosen`` picks, given the name of a column of sponsor ids."""
+    runs = runs.select(*(F.col(column.name).cast(column.dataType) for column in RUN_ARGUMENTS_SCHEMA))
+    feed, runs = feed.where(is_chosen("delivered_by")), runs.where(is_chosen("sponsor_id"))
+    valid_runs = runs.where(F.isnotnull("event_id"))
     arguments = valid_runs.select("sponsor_id", F.struct("event_id", "started_at").alias("_run"))
     stamp = Stamp(F.col("_run.event_id"), F.col("_run.started_at"))
-    reason = F.coalesce(rejection_reason(), F.when(F.col("_run").isNull(), NO_VALID_RUN))
-    records = lookup(feed, arguments, ["sponsor_id"]).withColumn("reason", reason)
-    is_sound = F.col("reason").isNull()
-
-    def write_tables() -> None:
-        if run.add(HISTORY, history_rows(changed_records(records.where(is_sound), stored), stamp)):
-            members = one_change_per_member(run.receipt.written_rows(HISTORY))
-            run.add(CURRENT, current_rows(lookup(members, arguments, ["sponsor_id"]), stamp))
-
-    write_quarantine = partial(run.keep, QUARANTINED_RECORDS, records.where(~is_sound).drop("_run"))
-    side_by_side(feed.sparkSession, [write_tables, write_quarantine])
-    run.keep(RUN_REPORTS, _run_reports(runs, feed, run.receipt))
+
+    def with_arguments(rows: DataFrame) -> DataFrame:
+        return lookup(rows, arguments, ["sponsor_id"])
+
+    reason = F.coalesce(rejection_reason(), F.when(F.isnull("_run"), NO_VALID_RUN))
+    records = with_arguments(feed).withColumn("reason", reason).drop("_run")
+    sound, unsound = records.where(F.isnull("reason")), records.where(F.isnotnull("reason"))
+
+    def work(run: Run) -> None:
+        stored = run.read(CURRENT).where(is_chosen("sponsor_id"))
+        write_tables = partial(apply_feed, run, sound, stored, stamp, with_arguments)
+        side_by_side(store.spark, [write_tables, partial(run.keep, QUARANTINED_RECORDS, unsound)])
+        run.keep(RUN_REPORTS, _run_reports(runs, feed, run.receipt))
+
+    return store.apply(f"nightly {night_id!r}", work, as_of)
 
 
 def _run_reports(runs: DataFrame, feed: DataFrame, receipt: Receipt) -> DataFrame:

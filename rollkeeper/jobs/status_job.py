@@ -1,20 +1,22 @@
 """The status job: judge a feed, append the changed members' records, and upsert their new status."""
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollkeeper.functions.status import has_key
 from rollkeeper.jobs.stores import CURRENT, HISTORY
 from rollkeeper.operators.feed import conform_feed
 from rollkeeper.operators.reports import DONE, SKIPPED
 from rollkeeper.operators.rows import Stamp, current_rows, history_rows, one_change_per_member
-from rollkeeper.operators.status import changed_records
-from rollkeeper.plans.threads import side_by_side
-from rollkeeper.schemas import KEY
+from rollkeeper.operators.status import changed_members, fan_out, judge_feed
+from rollkeeper.plans.scratch import observed
 from rollkeeper.sources.feed_lines import LINE_PARSERS, RECORD_FIELDS, read_lines
 from rollkeeper.sources.store import Receipt, Run, Store
 
+CHANGES = "changes"
 QUARANTINED_LINES = "quarantined_lines"
 
 
@@ -28,14 +30,15 @@ def run_sponsor_job(
     """
     require_arguments(sponsor_id=sponsor_id, event_id=event_id)
     feed, stamp = conform_feed(feed), _stamp(event_id, run_time)
-    return store.apply(f"status {event_id!r} {sponsor_id!r}", lambda run: _apply_feed(run, feed, stamp, sponsor_id))
+    run_id = f"status {event_id!r} {sponsor_id!r}"
+    return store.apply(run_id, lambda run: apply_feed(run, feed, run.read(CURRENT, sponsor_id), stamp))
 
 
 def run_feed_job(store: Store, feed: DataFrame, event_id: str, run_time: datetime | None = None) -> Receipt:
     """Apply a feed of any sponsors as one run, judged against the whole current table."""
     require_arguments(event_id=event_id)
     feed, stamp = conform_feed(feed), _stamp(event_id, run_time)
-    return store.apply(f"status {event_id!r}", lambda run: _apply_feed(run, feed, stamp))
+    return store.apply(f"status {event_id!r}", lambda run: apply_feed(run, feed, run.read(CURRENT), stamp))
 
 
 def run_file_job(
@@ -48,7 +51,7 @@ def run_file_job(
     def work(run: Run) -> None:
         lines = run.stage("parsed_lines", parsed)
         run.keep(QUARANTINED_LINES, lines.where(~F.col("is_valid")).select("file_name", "line_text"))
-        _apply_feed(run, lines.where("is_valid").select(*RECORD_FIELDS), stamp)
+        apply_feed(run, lines.where("is_valid").select(*RECORD_FIELDS), run.read(CURRENT), stamp)
         counts = run.receipt.report
         run.report(read_lines=counts["feed_rows"] + counts[QUARANTINED_LINES])
 
@@ -61,27 +64,49 @@ def require_arguments(**arguments: str | None) -> None:
         raise ValueError(f"These arguments are required, as text: {', '.join(missing)}")
 
 
-def count_members(current: DataFrame) -> int:
-    """The number of stored rows. Raises ValueError if a key occurs twice, which would double its records."""
-    per_key = current.groupBy(*KEY).count()
-    members, repeated = per_key.agg(F.count("*"), F.count_if(F.col("count") > 1)).first()
-    if repeated:
-        raise ValueError(f"The current table holds {repeated} key(s) more than once")
-    return members
+def apply_feed(
+    run: Run,
+    feed: DataFrame,
+    stored: DataFrame,
+    stamp: Stamp,
+    with_arguments: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """The three steps of every status job. ``with_arguments`` adds any columns that ``stamp`` refers to.
 
+    Each step reads what the one before has saved. So the feed is judged once, against the table as it
+    was before the run, and a restart between the two writes can't make them disagree.
+    """
+    changes = _stage_changes(run, feed, stored)
+    feed_rows = run.receipt.report["feed_rows"]
+    # With unique stored keys, every record gets exactly one status.
+    run.report(outcome=DONE if feed_rows else SKIPPED, derived_rows=feed_rows, history_rows=0, current_rows=0)
+    if run.receipt.report["changed_members"]:
+        run.add(HISTORY, history_rows(with_arguments(fan_out(feed, changes)), stamp))
+        members = one_change_per_member(run.receipt.written_rows(HISTORY))
+        run.add(CURRENT, current_rows(with_arguments(members), stamp))
 
-def _stamp(event_id: str, run_time: datetime | None) -> Stamp:
-    return Stamp.of(event_id, run_time or datetime.now(timezone.utc))
 
+def _stage_changes(run: Run, feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The changed members, saved; the same pass counts both tables and checks the stored keys.
 
-def _apply_feed(run: Run, feed: DataFrame, stamp: Stamp, sponsor_id: str | None = None) -> None:
-    stored = run.read(CURRENT, sponsor_id)
-    feed_rows, stored_rows = side_by_side(feed.sparkSession, [feed.count, lambda: count_members(stored)])
-    # With unique stored keys, every record gets exactly one status.
-    run.report(outcome=DONE if feed_rows else SKIPPED, feed_rows=feed_rows, stored_rows=stored_rows)
-    run.report(derived_rows=feed_rows, history_rows=0, current_rows=0)
+    Saved, the changes have a known size. While it is small, the wide feed records are never shuffled.
+    """
+    judged, totals = observed(
+        judge_feed(feed, stored),
+        feed_rows=F.coalesce(F.sum("feed_rows"), F.lit(0)),
+        stored_rows=F.coalesce(F.sum("stored_rows"), F.lit(0)),
+        changed_members=F.count_if(has_key() & (F.size("changes") > 0)),
+        repeated_keys=F.count_if(F.col("stored_rows") > 1),
+    )
 
-    # The history rows hold all changes and records of the changed members, so the current rows follow
-    # from them as saved. The feed is judged once, and a restart between the writes can't disagree.
-    if feed_rows and run.add(HISTORY, history_rows(changed_records(feed, stored), stamp)):
-        run.add(CURRENT, current_rows(one_change_per_member(run.receipt.written_rows(HISTORY)), stamp))
+    def checked_totals() -> dict:
+        figures = dict(totals.get)
+        if repeated := figures.pop("repeated_keys"):
+            raise ValueError(f"The current table holds {repeated} key(s) more than once")
+        return figures
+
+    return run.stage(CHANGES, changed_members(judged), checked_totals)
+
+
+def _stamp(event_id: str, run_time: datetime | None) -> Stamp:
+    return Stamp.of(event_id, run_time or datetime.now(timezone.utc))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollkeeper.functions.times import instant
 from rollkeeper.jobs.stores import ARCHIVE, HISTORY
-from rollkeeper.plans.keyed import lookup
+from rollkeeper.plans.keyed import over_key
 from rollkeeper.schemas import KEY, STATUS_COLUMNS
 from rollkeeper.sources.store import Receipt, Run, Snapshot, Store
 
@@ -24,23 +24,22 @@ def compact_history(store: Store, run_id: str) -> Receipt:
     return store.apply(f"compact {run_id!r}", work)
 
 
-def mark_superseded(history: DataFrame, cutoff: datetime) -> DataFrame:
-    """``history`` with ``is_superseded``: whether the member has a later row that is still before ``cutoff``."""
+def mark_superseded(old_rows: DataFrame) -> DataFrame:
+    """``old_rows`` with ``is_superseded``: whether the member has a later one among them."""
     time = F.col("transaction_date")
-    is_old = time.isNotNull() & (time < instant(cutoff))
-    old = history.where(is_old)
-    last_old = old.groupBy(*KEY).agg(F.max(time).alias("last_old"))
-    judged = lookup(old, last_old, KEY).withColumn("is_superseded", time < F.col("last_old")).drop("last_old")
-    return judged.union(history.where(~is_old).withColumn("is_superseded", F.lit(False)))
+    return over_key(old_rows, KEY, last=F.max(time)).withColumn("is_superseded", time < F.col("last")).drop("last")
 
 
 def archive_history(store: Store, cutoff: datetime, run_id: str) -> Receipt:
     """Move to the archive the rows that aren't needed to tell anybody's status from ``cutoff`` on."""
+    is_old = F.isnotnull("transaction_date") & (F.col("transaction_date") < instant(cutoff))
 
     def work(run: Run) -> None:
-        marked = run.stage("marked_rows", mark_superseded(run.read(HISTORY), cutoff))
-        if run.add(ARCHIVE, marked.where("is_superseded")):
-            run.replace(HISTORY, marked.where(~F.col("is_superseded")))
+        history = run.read(HISTORY)
+        old = run.stage("old_rows", mark_superseded(history.where(is_old)))
+        if run.add(ARCHIVE, old.where("is_superseded")):
+            still_needed = old.where(~F.col("is_superseded")).drop("is_superseded")
+            run.replace(HISTORY, still_needed.union(history.where(~is_old)))
 
     return store.apply(f"archive {run_id!r}", work)
 

@@ -16,10 +16,11 @@ from rollkeeper.sources.store import Receipt, Run, Store
 def latest_rows(history: DataFrame) -> DataFrame:
     """Each member's latest history row.
 
-    Ties go by status precedence, then member id and group. The audit columns settle what is left, so
-    that a retried task picks the same row.
+    Ties go by status precedence, then member id and group. A hash of the audit columns settles what is
+    left, so that the choice doesn't depend on the order of rows.
     """
-    return first_per_key(history, KEY, F.struct(latest_first(), nulls_last("member_id", "sub_client"), *AUDIT_COLUMNS))
+    audit_hash = F.xxhash64(*AUDIT_COLUMNS, *map(F.isnull, AUDIT_COLUMNS))
+    return first_per_key(history, KEY, F.struct(latest_first(), nulls_last("member_id", "sub_client"), audit_hash))
 
 
 def reconcile(current: DataFrame, history: DataFrame) -> DataFrame:

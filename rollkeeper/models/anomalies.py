@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from rollkeeper.audits.quality import means_terminated
 from rollkeeper.functions.status import LIVE_STATUSES, TERMINATED
-from rollkeeper.operators.status import with_stored
+from rollkeeper.operators.status import stored_statuses
+from rollkeeper.plans.keyed import lookup
 from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import KEY
 
@@ -53,7 +54,7 @@ def delivery_counts(backlog: DataFrame, current: DataFrame) -> DataFrame:
     for name, is_in_group in {"live": status.isin(*LIVE_STATUSES), "ended": status == TERMINATED}.items():
         counts.append(F.count_if(is_in_group & flag.isNotNull()).alias(f"{name}_listed"))
         counts.append(F.count_if(is_in_group & flag).alias(f"{name}_terminated"))
-    return with_stored(members, current).groupBy(*DELIVERY).agg(*counts)
+    return lookup(members, stored_statuses(current), KEY).groupBy(*DELIVERY).agg(*counts)
 
 
 def judge_deliveries(backlog: DataFrame, current: DataFrame) -> DataFrame:

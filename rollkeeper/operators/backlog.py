@@ -7,10 +7,10 @@ member's deliveries are summarized and then folded in date order: one pass for t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.functions.status import has_key, member_changes, stored_after
+from rollkeeper.functions.status import has_key, member_changes, stored_after, total_flags
 from rollkeeper.operators.feed import conform_feed, summarize_members
 from rollkeeper.operators.rows import Stamp, history_rows
-from rollkeeper.operators.status import fan_out
+from rollkeeper.operators.status import fan_out, stored_statuses
 from rollkeeper.schemas import KEY
 
 
@@ -20,46 +20,47 @@ def batch_stamp() -> Stamp:
     return Stamp(F.concat(F.lit("ev-"), day.cast("string")), day.cast("timestamp_ntz"))
 
 
+def latest_batch_first() -> Column:
+    """An order in which the latest ``batch_date`` comes first."""
+    return -F.unix_date("batch_date")
+
+
 def judge_batches(backlog: DataFrame, current: DataFrame) -> DataFrame:
-    """For each member and ``batch_date`` that lists it: what is ``stored`` before that run, and its ``changes``.
+    """For each member and ``batch_date`` with ``changes``: those, and what was ``stored`` before that run.
 
     A member's list holds three counts per date, whatever the number of its records.
     """
     batches = summarize_members(conform_feed(backlog, ["batch_date"]).where(has_key()), per=["batch_date"])
-    members = batches.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("batch_date", "flags"))).alias("batch"))
-    members = members.join(current.select(*KEY, F.struct("status").alias("initial")), list(KEY), "left")
+    members = batches.groupBy(*KEY).agg(
+        F.sort_array(F.collect_list(F.struct("batch_date", "flags"))).alias("batch"),
+        total_flags(F.col("flags")).alias("all_flags"),
+    )
+    # If none of a member's records is news at the outset, none ever becomes so. That spares most of the folding.
+    stirred = members.join(stored_statuses(current), list(KEY), "left").where(
+        F.size(member_changes(F.col("all_flags"), F.col("stored"))) > 0
+    )
 
     def add_next_state(states: Column, batch: Column) -> Column:
         return F.concat(states, F.array(stored_after(batch["flags"], F.element_at(states, -1))))
 
     all_but_last = F.slice("batch", 1, F.size("batch") - 1)
-    states = members.withColumn("stored", F.aggregate(all_but_last, F.array("initial"), add_next_state))
+    states = stirred.withColumn("stored", F.aggregate(all_but_last, F.array("stored"), add_next_state))
     runs = states.select(*KEY, F.inline(F.arrays_zip("batch", "stored")))
     changes = member_changes(F.col("batch.flags"), F.col("stored"))
-    return runs.select(*KEY, "batch.batch_date", "stored", changes.alias("changes"))
+    return runs.select(*KEY, "batch.batch_date", "stored", changes.alias("changes")).where(F.size("changes") > 0)
 
 
-def batch_history_rows(backlog: DataFrame, current: DataFrame) -> DataFrame:
-    """The rows that the backlog's runs add to the history, each with the ``batch_date`` of its run."""
-    changed = fan_out(conform_feed(backlog), judge_batches(backlog, current), [*KEY, "batch_date"])
-    return history_rows(changed, batch_stamp(), keep=["batch_date"])
+def batch_history_rows(backlog: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows that the runs add to the history, given ``judge_batches``; each keeps its ``batch_date``."""
+    return history_rows(fan_out(backlog, judged, per=["batch_date"]), batch_stamp(), keep=["batch_date"])
 
 
 def change_notices(backlog: DataFrame, current: DataFrame) -> DataFrame:
     """One row per member and ``batch_date`` with a change: the status stored before and after that run."""
-    return (
-        judge_batches(backlog, current)
-        .where(F.size("changes") > 0)
-        .select(
-            *KEY,
-            "batch_date",
-            F.col("stored.status").alias("old_status"),
-            F.get("changes", 0).alias("new_status"),
-            F.isnull("stored").alias("is_new"),
-        )
+    return judge_batches(backlog, current).select(
+        *KEY,
+        "batch_date",
+        F.col("stored.status").alias("old_status"),
+        F.get("changes", 0).alias("new_status"),
+        F.isnull("stored").alias("is_new"),
     )
-
-
-def latest_batch_first() -> Column:
-    """An order in which the latest ``batch_date`` comes first."""
-    return -F.unix_date("batch_date")

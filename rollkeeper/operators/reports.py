@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.functions.status import derived_status, has_key
+from rollkeeper.functions.status import has_key, statuses_by_flag, total_flags
 from rollkeeper.operators.feed import conform_feed, summarize_members
-from rollkeeper.operators.status import changed_status, derive_status, judge_members, with_stored
+from rollkeeper.operators.status import changed_status, derive_status, judge_feed, stored_statuses
 from rollkeeper.plans.keyed import top_per_group
-from rollkeeper.plans.sliced import sorted_with_rank
+from rollkeeper.plans.slices import sorted_with_rank
 from rollkeeper.schemas import KEY
 
 DONE = "done"
@@ -22,13 +22,19 @@ def run_outcome() -> Column:
 
 def transition_counts(feed: DataFrame, current: DataFrame) -> DataFrame:
     """The number ``n`` of feed records per stored status, derived status and whether the member is new."""
+    members = summarize_members(conform_feed(feed)).join(stored_statuses(current), list(KEY), "left")
+    by_stored = members.groupBy("stored").agg(total_flags(F.col("flags")).alias("flags"))
     stored = F.col("stored")
-    transitions = with_stored(conform_feed(feed), current).groupBy(
-        stored["status"].alias("old_status"),
-        derived_status(stored).alias("new_status"),
-        stored.isNull().alias("is_new"),
+    outcomes = (
+        F.struct(status.alias("new_status"), F.col("flags")[kind].alias("n"))
+        for kind, status in statuses_by_flag(stored).items()
+    )
+    return (
+        by_stored.select("stored", F.inline(F.array(*outcomes)))
+        .where(F.col("n") > 0)
+        .groupBy(stored["status"].alias("old_status"), "new_status", stored.isNull().alias("is_new"))
+        .agg(F.sum("n").alias("n"))
     )
-    return transitions.agg(F.count("*").alias("n"))
 
 
 def dry_run_counts(runs: DataFrame, feed: DataFrame, current: DataFrame) -> DataFrame:
@@ -36,21 +42,21 @@ def dry_run_counts(runs: DataFrame, feed: DataFrame, current: DataFrame) -> Data
 
     ``changes`` is the size of its change set, ``rows_sent`` the number of records these fan out to.
     """
-    members = summarize_members(conform_feed(feed, ["delivered_by"]), per=["delivered_by"])
     changes = F.when(has_key(), F.size("changes")).otherwise(0)
-    deliveries = (
-        judge_members(members, current, per_delivery=True)
+    sponsors = (
+        judge_feed(feed, current, per_delivery=True)
         .groupBy(F.col("delivered_by").alias("sponsor_id"))
         .agg(
             F.sum("feed_rows").alias("feed_rows"),
+            F.sum("stored_rows").alias("stored_rows"),
             F.sum(changes).alias("changes"),
             F.sum(changes * F.col("feed_rows")).alias("rows_sent"),
         )
     )
-    stored = current.groupBy("sponsor_id").agg(F.count("*").alias("stored_rows"))
-    counted = runs.join(deliveries, "sponsor_id", "left").join(stored, "sponsor_id", "left").fillna(0)
-    if_done = (F.when(run_outcome() == DONE, F.col(name)).otherwise(0).alias(name) for name in ("changes", "rows_sent"))
-    return counted.select("sponsor_id", run_outcome().alias("outcome"), "feed_rows", "stored_rows", *if_done)
+    counted = runs.join(sponsors, "sponsor_id", "left").fillna(0).withColumn("outcome", run_outcome())
+    is_done = F.col("outcome") == DONE
+    if_done = (F.when(is_done, F.col(name)).otherwise(0).alias(name) for name in ("changes", "rows_sent"))
+    return counted.select("sponsor_id", "outcome", "feed_rows", "stored_rows", *if_done)
 
 
 def change_preview(feed: DataFrame, current: DataFrame, lines: int = 20) -> DataFrame:

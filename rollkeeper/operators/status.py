@@ -6,12 +6,13 @@ loads one sponsor's rows, so any other sponsor's member looks new.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.functions.status import derived_status, has_key, member_changes
-from rollkeeper.operators.feed import conform_feed, summarize_members
-from rollkeeper.plans.keyed import lookup
+from rollkeeper.functions.ordering import status_rank
+from rollkeeper.functions.status import KNOWN_STATUSES, derived_status, flag_counts, has_key, member_changes
+from rollkeeper.operators.feed import conform_feed
+from rollkeeper.plans.keyed import salted_lookup
 from rollkeeper.schemas import KEY
 
 
@@ -19,16 +20,21 @@ def _scope(per_delivery: bool) -> list[str]:
     return ["delivered_by"] if per_delivery else []
 
 
-def _stored(current: DataFrame, per_delivery: bool, details: Sequence[str]) -> DataFrame:
-    visible_to = [F.col("sponsor_id").alias(name) for name in _scope(per_delivery)]
-    return current.select(*KEY, *visible_to, F.struct("status", *details).alias("stored"))
+def _stored_key(per_delivery: bool) -> list[Column]:
+    return [*map(F.col, KEY), *(F.col("sponsor_id").alias(name) for name in _scope(per_delivery))]
+
+
+def stored_statuses(current: DataFrame, details: Sequence[str] = (), *, per_delivery: bool = False) -> DataFrame:
+    """Each key with ``stored``, the struct that the rules take: its ``status`` and any further ``details``."""
+    return current.select(*_stored_key(per_delivery), F.struct("status", *details).alias("stored"))
 
 
 def with_stored(
     records: DataFrame, current: DataFrame, details: Sequence[str] = (), *, per_delivery: bool = False
 ) -> DataFrame:
-    """``records`` with ``stored``: the status and ``details`` of the member's current row, or null."""
-    return lookup(records, _stored(current, per_delivery, details), [*KEY, *_scope(per_delivery)])
+    """``records`` with ``stored``, which is null for a member without a current row."""
+    stored = stored_statuses(current, details, per_delivery=per_delivery)
+    return salted_lookup(records, stored, [*KEY, *_scope(per_delivery)])
 
 
 def derive_status(feed: DataFrame, current: DataFrame, *, per_delivery: bool = False) -> DataFrame:
@@ -37,15 +43,31 @@ def derive_status(feed: DataFrame, current: DataFrame, *, per_delivery: bool = F
     return records.withColumn("status", derived_status(F.col("stored"))).drop("stored")
 
 
-def judge_members(
-    members: DataFrame, current: DataFrame, details: Sequence[str] = (), *, per_delivery: bool = False
-) -> DataFrame:
-    """Add ``stored`` and the array of ``changes`` to the result of ``summarize_members``.
+def judge_feed(feed: DataFrame, current: DataFrame, *, per_delivery: bool = False) -> DataFrame:
+    """One row per key of either table, with its ``feed_rows``, its ``stored_rows`` and the array of ``changes``.
 
-    Both sides have one row per key, so the join can't be skewed and reuses the summary's shuffle.
+    Both tables go through one aggregation of counts. It needs no sort, combines the records of a hot key
+    on the map side, and shows a key that is stored twice at no extra cost.
     """
-    judged = members.join(_stored(current, per_delivery, details), [*KEY, *_scope(per_delivery)], "left")
-    return judged.withColumn("changes", member_changes(F.col("flags"), F.col("stored")))
+    key, is_listed = [*KEY, *_scope(per_delivery)], F.col("is_listed")
+    listed = conform_feed(feed, _scope(per_delivery)).select(*key, "is_terminated", F.lit(True).alias("is_listed"))
+    rank = F.when(F.isnotnull("status"), status_rank()).alias("rank")
+    held = current.where(has_key()).select(*_stored_key(per_delivery), rank, F.lit(False).alias("is_listed"))
+    members = (
+        listed.unionByName(held, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            F.count_if(is_listed).alias("feed_rows"),
+            F.count_if(~is_listed).alias("stored_rows"),
+            flag_counts(among=is_listed).alias("flags"),
+            F.min("rank").alias("rank"),
+        )
+    )
+    # The rules treat all unknown statuses alike, so one word can stand for them.
+    status = F.get(F.lit([*KNOWN_STATUSES, "unknown"]), "rank")
+    judged = members.withColumn("stored", F.when(F.col("stored_rows") > 0, F.struct(status.alias("status"))))
+    changes = member_changes(F.col("flags"), F.col("stored"))
+    return judged.select(*key, "feed_rows", "stored_rows", changes.alias("changes"))
 
 
 def changed_status(feed: DataFrame, current: DataFrame, *, per_delivery: bool = False) -> DataFrame:
@@ -54,19 +76,23 @@ def changed_status(feed: DataFrame, current: DataFrame, *, per_delivery: bool =
     It equals the derived statuses EXCEPT the stored ones, null keys included, but reads the current
     table once instead of twice.
     """
-    scope = _scope(per_delivery)
-    members = summarize_members(conform_feed(feed, scope), per=scope)
-    judged = judge_members(members, current, per_delivery=per_delivery)
-    return judged.select(*scope, *KEY, F.explode("changes").alias("status"))
+    judged = judge_feed(feed, current, per_delivery=per_delivery)
+    return judged.select(*_scope(per_delivery), *KEY, F.explode("changes").alias("status"))
+
+
+def changed_members(judged: DataFrame) -> DataFrame:
+    """Of the result of ``judge_feed``, the complete keys that have ``changes``."""
+    return judged.where(has_key() & (F.size("changes") > 0)).select(*KEY, "changes")
 
 
 def changed_records(feed: DataFrame, current: DataFrame) -> DataFrame:
     """The feed records of all changed members, once for each of the member's changes as ``status``."""
-    records = conform_feed(feed).where(has_key())
-    return fan_out(records, judge_members(summarize_members(records), current), KEY)
+    return fan_out(feed, changed_members(judge_feed(feed, current)))
 
 
-def fan_out(records: DataFrame, judged: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Pair each record with each of its member's ``changes``, of which there are at most three."""
-    changes = judged.where(F.size("changes") > 0).select(*on, F.col("changes").alias("_changes"))
-    return lookup(records, changes, on, "inner").withColumn("status", F.explode("_changes")).drop("_changes")
+def fan_out(feed: DataFrame, changed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Pair each record with each of the ``changes`` of its key and ``per``, of which there are at most three."""
+    on = [*KEY, *per]
+    changes = changed.select(*on, F.col("changes").alias("_changes"))
+    records = salted_lookup(conform_feed(feed).where(has_key()), changes, on, "inner")
+    return records.withColumn("status", F.explode("_changes")).drop("_changes")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollkeeper.functions.ordering import nulls_last, status_rank
 from rollkeeper.functions.status import has_key
 from rollkeeper.functions.times import time_reversed
-from rollkeeper.plans.keyed import first_per_key, lookup
+from rollkeeper.plans.keyed import first_per_key, salted_lookup
 from rollkeeper.schemas import KEY
 
 
@@ -38,4 +38,4 @@ def strongest_per_member(writes: DataFrame) -> DataFrame:
 def unrecorded_events(writes: DataFrame, history: DataFrame) -> DataFrame:
     """The writes whose ``event_id`` the history doesn't hold yet, each once however often delivered."""
     distinct = writes.dropDuplicates(["write_id"])
-    return lookup(distinct, history.select("event_id").distinct(), ["event_id"], "left_anti")
+    return salted_lookup(distinct, history.select("event_id").distinct(), ["event_id"], "left_anti", like=writes)

@@ -5,29 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.plans.sliced import Slices, following, previous
+from rollkeeper.functions.times import time_reversed
+from rollkeeper.plans.ordered import Scanner, following, in_key_order, running_least
 
 
 def as_of_join(
-    rows: DataFrame,
-    entries: DataFrame,
-    key: Sequence[str],
-    time: str,
-    sources: tuple[DataFrame, DataFrame] | None = None,
+    rows: DataFrame, entries: DataFrame, key: Sequence[str], time: str, like: DataFrame | None = None
 ) -> DataFrame:
-    """``rows`` with their key's ``latest`` entry at or before their time, and the ``next`` one after it.
+    """``rows`` with their key's ``latest`` entry at or before their time, and the ``next_time`` of one after it.
 
-    Both are structs of the entry's other columns, or null if there is none or the row lacks its time
-    or part of its key. ``entries`` has one row per key and time, none null. The two tables are merged
-    into one order and scanned once. If they are costly to compute, name the plain tables from which
-    they derive as ``sources``, to be sampled in their place.
+    ``latest`` is a struct of the entry's other columns; among entries of one instant, the least in those
+    columns counts. Rows and entries that lack their time or part of their key match nothing. The two
+    tables are merged into one order and scanned once. ``like`` is a cheaper table with similar keys.
     """
-    is_row, is_entry = F.lit(True).alias("_is_row"), F.lit(False).alias("_is_row")
-    like_rows, like_entries = sources or (rows, entries)
-    alike = like_rows.select(*key, time, is_row).union(like_entries.select(*key, time, is_entry))
-    slices = Slices.sample(alike, key, F.struct(time, "_is_row"))
-
-    entry = F.struct(*(name for name in entries.columns if name not in key)).alias("_entry")
-    merged = rows.select("*", is_row).unionByName(entries.select(*key, time, is_entry, entry), True)
-    placed = slices.scan(merged, latest=previous("_entry"), next=following("_entry")).where("_is_row")
-    return placed.select(*rows.columns, "latest", F.when(F.isnotnull(time), F.col("next")).alias("next"))
+    details = [name for name in entries.columns if name not in (*key, time)]
+    marked_entries = entries.dropna(subset=[*key, time]).select(*key, time, *details, F.lit(False).alias("_is_row"))
+    merged = rows.withColumn("_is_row", F.lit(True)).unionByName(marked_entries, allowMissingColumns=True)
+    is_row, at = F.col("_is_row"), F.col(time)
+    entry = F.struct(time_reversed(at).alias("_age"), *details, at)
+
+    def place(events: DataFrame, scanner: Scanner) -> DataFrame:
+        timed = events.withColumn("_entry_time", F.when(~is_row, at))
+        scans = {"latest": running_least(F.when(~is_row, entry)), "next_time": following("_entry_time")}
+        placed = scanner.scan(timed, F.struct(at, is_row), **scans).where(is_row)
+        next_time = F.when(at.isNotNull(), F.col("next_time")).alias("next_time")
+        return placed.select(*rows.columns, F.col("latest").dropFields("_age").alias("latest"), next_time)
+
+    return in_key_order(merged, key, place, like)

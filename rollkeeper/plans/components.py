@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.plans.keyed import lookup
-from rollkeeper.plans.scratch import materialize, observe_count
+from rollkeeper.plans.scratch import materialize, observed
 
 # Once contraction has left no more edges than this, one task joins them up faster than more passes would.
 REMAINDER_EDGES = 100_000
@@ -25,9 +25,10 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     while True:
         merges = _merge_targets(edges, seed=len(passes))
         passes.append(merges)
-        contracted, remaining = observe_count(_simplified(_relabel(_relabel(edges, "a", merges), "b", merges)))
+        contracted = _simplified(_relabel(_relabel(edges, "a", merges), "b", merges))
+        contracted, remaining = observed(contracted, edges=F.count("*"))
         edges = materialize(contracted, "edges")
-        if remaining.get["rows"] <= remainder_edges:
+        if remaining.get["edges"] <= remainder_edges:
             break
 
     components = _components_of_remainder(edges)

@@ -7,16 +7,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollkeeper.plans.hot_keys import HotKeys, work_shares
+
 
 def lookup(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "left", *, nulls_match: bool = False
 ) -> DataFrame:
-    """Join ``rows``, in which any key may be hot, to ``facts``, which has one row per key.
+    """Join ``rows`` to ``facts``, which has one row per key, so that adaptive execution can split hot keys.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. Facts
-    that were just aggregated by the key would keep their partitioning and silently rule the split
-    out. Joining on the key's hash as well gives each side a shuffle of its own, and gives the sort
-    a cheap leading column. There is no broadcast hint: Spark broadcasts facts that measure small.
+    It does so only if both sides come straight from a shuffle. Facts that were just aggregated by the
+    key would keep their partitioning and silently rule the split out. Joining on the key's hash as
+    well gives each side a shuffle of its own, and gives the sort a cheap leading column. There is no
+    broadcast hint: Spark broadcasts facts that measure small.
     """
     renamed = {name: f"_fact_{name}" for name in on}
     equal = F.equal_null if nulls_match else operator.eq
@@ -25,6 +27,40 @@ def lookup(
     return rows.join(facts.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "left", *, like: DataFrame | None = None
+) -> DataFrame:
+    """A ``lookup`` that spreads hot keys itself, whatever their size and the session's settings.
+
+    It samples ``rows``, or the cheaper table ``like`` them. A hot key's fact is repeated once per salt.
+    Its rows take the task they come from as their salt, which parts even exact copies and stays the
+    same when a task is retried.
+    """
+    hot = HotKeys.find(rows if like is None else like, on)
+    if not hot:
+        return lookup(rows, facts, on, how)
+    salts = F.when(hot.is_hot(), work_shares(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def over_key(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> DataFrame:
+    """``rows`` with aggregates over all rows of their key. Null is a key like any other.
+
+    Ordinary keys take a window, which costs one shuffle. Hot keys stay where they are and get their
+    aggregates by broadcast, one row for each.
+    """
+    window = Window.partitionBy(*key)
+    windowed = {name: aggregate.over(window) for name, aggregate in aggregates.items()}
+    hot = HotKeys.find(rows, key)
+    if not hot:
+        return rows.withColumns(windowed)
+    ordinary, large = hot.split(rows)
+    totals = large.groupBy(*key).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return ordinary.withColumns(windowed).unionByName(lookup(large, F.broadcast(totals), key, nulls_match=True))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column, *aggregates: Column) -> DataFrame:
     """For each key the whole row with the least ``order``, followed by any further aggregates."""
     values = [name for name in rows.columns if name not in key]
@@ -40,8 +76,8 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
     so a large group is never gathered.
     """
     largest = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if not 0 < size <= largest:
-        raise ValueError(f"size must lie between 1 and {largest}, not {size}")
+    if not 0 < size < largest:
+        raise ValueError(f"size must be positive and less than {largest}, not {size}")
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     top = rows.withColumn("position", position).where(F.col("position") <= size)
     sizes = rows.groupBy(*group).agg(F.count("*").alias("group_size"))

@@ -3,8 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -25,10 +24,10 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def observe_count(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """``rows`` and an observation whose ``get["rows"]`` is their number once they have been written."""
+def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """``rows`` and an observation whose ``get`` holds the aggregates once the rows have been written."""
     observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows")), observation
+    return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -17,7 +17,7 @@ CSV_HEADER = ",".join(RECORD_FIELDS)
 
 # RFC 4180. The quantifiers are possessive, so a field of any length is matched without backtracking.
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(RECORD_FIELDS) - 1}}}\z"
+_CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(RECORD_FIELDS) - 1}}}\z"
 
 _EXACT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -33,11 +33,13 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Parse each line on its own as six RFC 4180 fields; header lines and empty lines are skipped.
 
     Nothing is trimmed, a backslash is plain text, and an empty field, quoted or not, is null. Spark's
-    CSV reader would accept an unclosed or stray quote, so the grammar is matched directly.
+    CSV reader would accept an unclosed or stray quote, so lines with quotes are matched against the grammar.
     """
     text = F.col("line_text")
-    raw_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    split = lines.where(~text.isin("", CSV_HEADER)).withColumn("_record", F.when(text.rlike(_CSV_RECORD), raw_fields))
+    matched = F.when(text.rlike(_CSV_LINE), F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_CSV_FIELD}),")))
+    raw_fields = F.when(text.contains('"'), matched).otherwise(F.split(text, ","))
+    split = lines.where(~text.isin("", CSV_HEADER)).withColumn("_record", raw_fields)
+    split = split.withColumn("_record", F.when(F.size("_record") == len(RECORD_FIELDS), F.col("_record")))
 
     def value(name: str) -> Column:
         raw = F.col("_record")[RECORD_FIELDS.index(name)]

@@ -1,0 +1,85 @@
+"""The record of which written folders make up each table, as numbered versions.
+
+Plain files can't change several tables at once, nor tell two writers apart. Saving one small record
+under the next free number can, and that is all that a journal does. Rows never pass through it.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.sql import SparkSession
+
+from rollkeeper.sources.folders import Folder
+
+
+@dataclass(frozen=True)
+class Part:
+    """The result of one write: a ``folder`` of rows, which may stand in for the folders it ``replaces``.
+
+    A write is blind if its run didn't read the table. A blind write takes effect when it is
+    published, any other right after the version that its run read; ``order`` says which. So a portal
+    write made while a job is under way stays on top of that job's rows, and neither has to wait.
+    """
+
+    table: str
+    folder: str | None
+    rows: int
+    is_blind: bool
+    replaces: Sequence[str] = ()
+    order: float = 0
+
+
+def parts_from(records: Sequence[Mapping]) -> list[Part]:
+    """Parts as they were before they were saved as JSON."""
+    return [Part(**record) for record in records]
+
+
+@dataclass(frozen=True)
+class Version:
+    """The parts and labels in force after a run, and what that run itself wrote. Version 0 is empty."""
+
+    number: int = 0
+    run_id: str = ""
+    written: Sequence[Part] = ()
+    parts: Sequence[Part] = ()
+    labels: Sequence[str] = ()
+
+    def followed_by(self, run_id: str, written: Sequence[Part], labels: Sequence[str], seen: int) -> "Version":
+        """The next version, if a run that read version ``seen`` is published now."""
+        number, parts = self.number + 1, list(self.parts)
+        for part in written:
+            parts = [kept for kept in parts if kept.folder not in part.replaces]
+            if part.rows:
+                parts.append(replace(part, replaces=(), order=number if part.is_blind else seen + 0.5))
+        return Version(number, run_id, written, parts, [*self.labels, *labels])
+
+
+class Journal:
+    """Versions, numbered without gaps, in a folder whose file system renames atomically."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._folder = Folder(spark, location)
+
+    def latest_number(self) -> int:
+        """Found by a few probes, since listing would take longer with every run."""
+        number, step = 0, 1
+        while step:
+            is_there = self._folder.holds(str(number + step))
+            number, step = (number + step, step * 2) if is_there else (number, step // 2)
+        return number
+
+    def version(self, number: int) -> Version:
+        if number == 0:
+            return Version()
+        record = self._folder.read_record(str(number))
+        if record is None:
+            raise ValueError(f"{self._folder.location} has no version {number}")
+        return _version_from(record)
+
+    def propose(self, version: Version) -> Version:
+        """Save ``version`` unless its number is taken, and return the version that has the number."""
+        return _version_from(self._folder.claim_record(str(version.number), asdict(version)))
+
+
+def _version_from(record: dict) -> Version:
+    return Version(**record | {name: parts_from(record[name]) for name in ("written", "parts")})

@@ -1,18 +1,19 @@
 """Tables that change together, exactly once per run.
 
-A run never touches existing files. It writes new folders, called parts, and then publishes them by
-saving one small numbered record, a version, which lists the parts of every table. So readers see
-all of a run or none of it, a stop at any point leaves the tables as they were, and the cost of a
-write follows the rows it changes rather than the size of the table.
+A run never touches existing files. Spark writes its rows to new folders, called parts, and the run
+then publishes them as the journal's next version. So readers see all of a run or none of it, a stop
+at any point leaves the tables as they were, and the cost of a write follows the rows it changes
+rather than the size of the table.
 
 Tables behind a connector can't hold writes back. They receive each write at once, from a staged
 copy; all they gain is that a restarted run skips the writes it has finished.
 """
 
 import hashlib
+import itertools
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,43 +22,12 @@ from pyspark.sql.types import StructType
 from rollkeeper.plans.scratch import scratch_path
 from rollkeeper.plans.threads import side_by_side
 from rollkeeper.sources.folders import Folder
+from rollkeeper.sources.journal import Journal, Part, Version, parts_from
 from rollkeeper.sources.tables import PART_PREFIX, Table
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Part:
-    """The result of one write.
-
-    A write is blind if its run didn't read the table. A blind write takes effect when it is
-    published, any other as of the version that its run read; ``order`` says which. So a portal
-    write made while a job is under way stays on top of that job's rows, and neither has to wait.
-    """
-
-    table: str
-    folder: str | None
-    rows: int
-    is_blind: bool
-    replaces: Sequence[str] = ()
-    order: float = 0
-
-
-@dataclass(frozen=True)
-class Version:
-    """The parts and labels in force after a run, and what that run itself wrote."""
-
-    number: int = 0
-    run_id: str = ""
-    written: Sequence[Part] = ()
-    parts: Sequence[Part] = ()
-    labels: Sequence[str] = ()
-
-
-def _with_parts(record: dict) -> dict:
-    return record | {name: [Part(**part) for part in record[name]] for name in record.keys() & {"written", "parts"}}
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """All tables of a store as of one version."""
@@ -66,6 +36,7 @@ class Snapshot:
     version: Version
 
     def parts(self, name: str) -> list[Part]:
+        """The parts of a table, oldest first."""
         return sorted((part for part in self.version.parts if part.table == name), key=lambda part: part.order)
 
     def read(self, name: str, sponsor_id: str | None = None) -> DataFrame:
@@ -110,6 +81,7 @@ class Run:
     def __init__(self, snapshot: Snapshot, records: Folder):
         self.snapshot = snapshot
         self.receipt = Receipt(snapshot.store)
+        self._store = snapshot.store
         self._records = records
         self._tables_read: set[str] = set()
         self._steps: set[str] = set()
@@ -125,24 +97,27 @@ class Run:
 
     def add_all(self, rows_by_table: Mapping[str, DataFrame]) -> None:
         """``add`` to several tables at the same time."""
-        writes = [partial(self.add, name, rows) for name, rows in rows_by_table.items()]
-        side_by_side(self.snapshot.store.spark, writes)
+        side_by_side(self._store.spark, [partial(self.add, name, rows) for name, rows in rows_by_table.items()])
 
     def replace(self, name: str, rows: DataFrame, parts: Sequence[Part] | None = None) -> int:
         """Put ``rows`` in the place of all that the table held when the run began, or of its last ``parts``."""
-        if not self.snapshot.store.tables[name].is_files:
+        if not self._store.tables[name].is_files:
             raise ValueError(f"Table {name} lies behind a connector and can't be replaced safely")
         self._tables_read.add(name)
         return self._write(name, rows, self.snapshot.parts(name) if parts is None else parts)
 
-    def stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """Save, in scratch space, an intermediate result that several writes share."""
-        self._save(name, rows, scratch_path(rows.sparkSession, name))
+    def stage(self, name: str, rows: DataFrame, figures: Callable[[], dict] = dict) -> DataFrame:
+        """Save, in scratch space, an intermediate result that later steps share.
+
+        ``figures`` is called once the rows are written, typically to read an observation. It may raise to
+        refuse them; what it returns is reported, also after a restart.
+        """
+        self.report(**self._save(name, rows, scratch_path(self._store.spark, name), figures)["figures"])
         return self.receipt.saved_rows(name)
 
     def keep(self, name: str, rows: DataFrame) -> None:
         """Save a side output, such as a quarantine or a report, below ``<journal>/<name>``."""
-        self.report(**{name: self._save(name, rows, f"{self.snapshot.store.journal}/{name}")["rows"]})
+        self.report(**{name: self._save(name, rows, f"{self._store.journal}/{name}", dict)["rows"]})
 
     def report(self, **figures: object) -> None:
         """Add to the figures that the run logs and returns."""
@@ -158,15 +133,16 @@ class Run:
         outcome = {"report": receipt.report, "labels": receipt.labels, "saved": receipt.saved}
         return self._once("outcome", lambda: outcome | {"written": [asdict(part) for part in receipt.written]})
 
-    def _save(self, name: str, rows: DataFrame, location: str) -> dict:
+    def _save(self, name: str, rows: DataFrame, location: str, figures: Callable[[], dict]) -> dict:
         def save() -> dict:
             folder, count = Table(location, schema=rows.schema).write_part(rows)
-            return {"location": location, "folder": folder, "rows": count, "schema": rows.schema.jsonValue()}
+            schema = rows.schema.jsonValue()
+            return {"location": location, "folder": folder, "rows": count, "schema": schema, "figures": figures()}
 
         return self.receipt.saved.setdefault(name, self._once(f"save-{name}", save))
 
     def _write(self, name: str, rows: DataFrame, instead_of: Sequence[Part] | None = None) -> int:
-        table = self.snapshot.store.tables[name]
+        table = self._store.tables[name]
         if not table.is_files:
             rows = self.stage(name, table.conform(rows))
 
@@ -200,11 +176,14 @@ class Store:
 
     def __init__(self, spark: SparkSession, journal: str, tables: Mapping[str, Table]):
         self.spark, self.journal, self.tables = spark, journal.rstrip("/"), dict(tables)
-        self._versions = Folder(spark, f"{self.journal}/versions")
+        self._versions = Journal(spark, f"{self.journal}/versions")
 
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The tables as of a version, by default the latest."""
-        return Snapshot(self, self._version(self._latest_number() if number is None else number))
+        version = self._versions.version(self._versions.latest_number() if number is None else number)
+        if version.number == 0:
+            self._refuse_foreign_files()
+        return Snapshot(self, version)
 
     def read(self, name: str, sponsor_id: str | None = None) -> DataFrame:
         """A table as of the latest version. Use one ``snapshot`` to read several consistently."""
@@ -222,16 +201,18 @@ class Store:
         rows, it starts over on the new state. After a stop, call this again with the same input.
         """
         folder = f"{self.journal}/runs/{hashlib.sha256(run_id.encode()).hexdigest()}"
-        attempt = 0
-        while not (receipt := self._attempt(run_id, work, as_of, Folder(self.spark, f"{folder}/{attempt}"))):
+        for attempt in itertools.count():
+            snapshot, receipt = self._attempt(work, Folder(self.spark, f"{folder}/{attempt}"), as_of)
+            if self._publish(run_id, snapshot.version, receipt):
+                log.info("Run %s %s: %s", run_id, "had finished" if receipt.is_repeat else "finished", receipt.report)
+                return receipt
             log.info("Run %s overlaps with another run and starts over", run_id)
-            attempt, as_of = attempt + 1, None
-        log.info("Run %s %s: %s", run_id, "had finished" if receipt.is_repeat else "finished", receipt.report)
-        return receipt
+            as_of = None
 
     def _attempt(
-        self, run_id: str, work: Callable[[Run], object], as_of: Snapshot | None, records: Folder
-    ) -> Receipt | None:
+        self, work: Callable[[Run], object], records: Folder, as_of: Snapshot | None
+    ) -> tuple[Snapshot, Receipt]:
+        """Do what is left of the attempt that ``records`` describes."""
         start = records.read_record("start")
         snapshot = self.snapshot(start["version"]) if start else as_of or self.snapshot()
         outcome = records.read_record("outcome") if start else None
@@ -240,8 +221,7 @@ class Store:
             run = Run(snapshot, records)
             work(run)
             outcome = run.finish()
-        receipt = Receipt(self, is_repeat=is_repeat, **_with_parts(outcome))
-        return receipt if self._publish(run_id, snapshot.version, receipt) else None
+        return snapshot, Receipt(self, is_repeat=is_repeat, **outcome | {"written": parts_from(outcome["written"])})
 
     def _publish(self, run_id: str, seen: Version, receipt: Receipt) -> bool:
         """Claim the first free version after ``seen``, unless one in between clashes with the run."""
@@ -250,8 +230,7 @@ class Store:
             return True
         latest = seen
         while True:
-            proposal = _successor(latest, run_id, written, receipt.labels, seen.number)
-            latest = Version(**_with_parts(self._versions.claim_record(str(proposal.number), asdict(proposal))))
+            latest = self._versions.propose(latest.followed_by(run_id, written, receipt.labels, seen.number))
             if latest.run_id == run_id:
                 return True
             if set(receipt.labels) & set(latest.labels) or any(self._clashes(part, latest) for part in written):
@@ -268,35 +247,9 @@ class Store:
         shared = self.read_parts(mine.table, [mine]).join(self.read_parts(mine.table, theirs), key, "left_semi")
         return not shared.isEmpty()
 
-    def _version(self, number: int) -> Version:
-        if number == 0:
-            self._refuse_foreign_files()
-            return Version()
-        record = self._versions.read_record(str(number))
-        if record is None:
-            raise ValueError(f"{self.journal} has no version {number}")
-        return Version(**_with_parts(record))
-
-    def _latest_number(self) -> int:
-        """Versions are numbered without gaps, so a few probes find the last one without a listing."""
-        number, step = 0, 1
-        while step:
-            is_there = self._versions.holds(str(number + step))
-            number, step = (number + step, step * 2) if is_there else (number, step // 2)
-        return number
-
     def _refuse_foreign_files(self) -> None:
         """Taking somebody's existing table for an empty one would make every member look new."""
         for name, table in self.tables.items():
             entries = Folder(self.spark, table.location).names() if table.is_files else []
             if not all(entry.startswith(PART_PREFIX) for entry in entries):
                 raise ValueError(f"{table.location} holds other files; import them into an empty {name} table")
-
-
-def _successor(latest: Version, run_id: str, written: list[Part], labels: list[str], seen: int) -> Version:
-    number, parts = latest.number + 1, list(latest.parts)
-    for part in written:
-        parts = [kept for kept in parts if kept.folder not in part.replaces]
-        if part.rows:
-            parts.append(replace(part, replaces=(), order=number if part.is_blind else seen + 0.5))
-    return Version(number, run_id, written, parts, [*latest.labels, *labels])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollkeeper.plans.keyed import first_per_key
-from rollkeeper.plans.scratch import observe_count
+from rollkeeper.plans.scratch import observed
 from rollkeeper.schemas import STATUS_SCHEMA
 from rollkeeper.sources.folders import Folder
 
@@ -128,7 +128,7 @@ class Table:
             # A folder named by the id itself would turn '' into null and merge ids that differ in
             # case on some file systems. Rebalancing splits large sponsors and packs small ones.
             rows = rows.withColumn("sponsor", F.sha2("sponsor_id", 256)).hint("rebalance", "sponsor")
-        rows, written = observe_count(rows)
+        rows, written = observed(rows, rows=F.count("*"))
         writer = rows.write.format(self.format).options(**self._file_options())
         (writer.partitionBy("sponsor") if self.by_sponsor else writer).save(path)
         return written.get["rows"]

@@ -54,12 +54,9 @@ def start_claim_alerts(
     return start_runs(events, store, "claim-alerts", work, trigger)
 
 
-def _claims_and_notices(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return events.where(F.isnotnull("write_id")), events.where(F.isnull("write_id")).drop("write_id")
-
-
 def _alerts(events: DataFrame, all_events: DataFrame, within: timedelta) -> DataFrame:
-    claims = as_of_join(*_claims_and_notices(events), KEY, "transaction_date", _claims_and_notices(all_events))
+    claims, notices = events.where(F.isnotnull("write_id")), events.where(F.isnull("write_id")).drop("write_id")
+    matched = as_of_join(claims, notices, KEY, "transaction_date", like=all_events)
     claimed_at, notice_at = F.col("transaction_date"), F.col("latest.transaction_date")
-    recent = claims.where(claimed_at <= notice_at + F.lit(within))
+    recent = matched.where(claimed_at <= notice_at + F.lit(within))
     return recent.select("write_id", *KEY, claimed_at.alias("claimed_at"), notice_at.alias("notice_at"))

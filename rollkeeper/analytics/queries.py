@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollkeeper.analytics import census, lifecycle, persons, sketches, sponsors, timeline
+from rollkeeper.analytics import billing, census, lifecycle, persons, sketches, sponsors, timeline
 from rollkeeper.dataset import Dataset
 from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import KEY, STATUS_COLUMNS
@@ -47,6 +47,17 @@ def eligible_member_days(
     return census.eligible_member_days(Dataset(spark, data_dir).history, first, last)
 
 
+def late_terminations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sponsor and run of the backlog, the days for which members stayed eligible after they had left."""
+    data = Dataset(spark, data_dir)
+    return billing.late_terminations(data.backlog, data.current)
+
+
+def duplicate_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live memberships that repeat another's member id under the same sponsor, and the one to keep."""
+    return billing.duplicate_memberships(Dataset(spark, data_dir).current)
+
+
 def claim_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each monthly intake claimed within 7, 30 and 90 days, or ever."""
     return lifecycle.claim_cohorts(Dataset(spark, data_dir).history)

@@ -1,10 +1,12 @@
 """Checks on deliveries as a whole."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import has_key, is_live, terminates
-from rollkeeper.operators.feed import is_own_record
+from rollkeeper.operators.feed import conform_feed, is_own_record
 from rollkeeper.plans.keyed import lookup
 from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import KEY
@@ -13,6 +15,9 @@ from rollkeeper.sources.tables import write_routed
 HOLD = "hold"
 RELEASE = "release"
 
+# The share of a sponsor's live members that one delivery may terminate, unless the caller says otherwise.
+TERMINATION_LIMIT = 0.3
+
 
 def termination_shares(feed: DataFrame, current: DataFrame, limit: float) -> DataFrame:
     """Per sponsor, the share of its live members that its delivery would terminate, and if it's above ``limit``."""
@@ -27,15 +32,25 @@ def termination_shares(feed: DataFrame, current: DataFrame, limit: float) -> Dat
     return sponsors.withColumns({"share": share, "is_held": share > limit})
 
 
-def guard_mass_termination(feed: DataFrame, current: DataFrame, limit: float, folder: str) -> DataFrame:
-    """Hold back deliveries above ``limit``, since no feed can undo a termination; return the verdicts.
+@dataclass(frozen=True)
+class GuardedFeed:
+    """Each sponsor's ``termination_shares``, and the feed records that were held back and released."""
+
+    verdicts: DataFrame
+    held: DataFrame
+    released: DataFrame
+
+
+def guard_mass_termination(feed: DataFrame, current: DataFrame, limit: float, folder: str) -> GuardedFeed:
+    """Hold back deliveries above ``limit``, since no feed can undo a termination.
 
     Every record is written to ``route=hold`` or ``route=release`` below ``folder``.
     """
+    feed = conform_feed(feed, ["delivered_by"])
     verdicts = materialize(termination_shares(feed, current, limit), "termination-shares")
     held = verdicts.where("is_held").select(F.col("sponsor_id").alias("delivered_by"), F.lit(HOLD).alias("route"))
-    write_routed(lookup(feed, held, ["delivered_by"]).fillna({"route": RELEASE}), "route", folder)
-    return verdicts
+    routed = write_routed(lookup(feed, held, ["delivered_by"]).fillna({"route": RELEASE}), "route", folder)
+    return GuardedFeed(verdicts, *(routed.where(F.col("route") == route).drop("route") for route in (HOLD, RELEASE)))
 
 
 def compare_deliveries(backlog: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollkeeper.audits import deliveries, impact, quality
+from rollkeeper.audits import deliveries, impact, quality, queue
 from rollkeeper.dataset import Dataset
 from rollkeeper.plans.scratch import scratch_path
 
@@ -66,12 +66,21 @@ def change_audit_sample(spark: SparkSession, data_dir: str, size: int = 10, seed
     return impact.sample_changes(data.feed, data.current, size, seed)
 
 
-def mass_termination_guard(spark: SparkSession, data_dir: str, limit: float = 0.3) -> DataFrame:
+def mass_termination_guard(
+    spark: SparkSession, data_dir: str, limit: float = deliveries.TERMINATION_LIMIT
+) -> DataFrame:
     """Hold or release each delivery by the share of live members it terminates; returns the verdicts."""
     data = Dataset(spark, data_dir)
-    return deliveries.guard_mass_termination(data.feed, data.current, limit, scratch_path(spark, "guarded-feed"))
+    folder = scratch_path(spark, "guarded-feed")
+    return deliveries.guard_mass_termination(data.feed, data.current, limit, folder).verdicts
 
 
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each delivery of the backlog differs from its sponsor's previous one."""
     return deliveries.compare_deliveries(Dataset(spark, data_dir).backlog)
+
+
+def doubtful_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queued writes that would invent, revive or reassign a member, or overwrite a newer row."""
+    data = Dataset(spark, data_dir)
+    return queue.doubtful_writes(data.writes, data.current)

@@ -8,7 +8,8 @@ written to be evidently right, not fast, and the tests compare each query with i
 
 import inspect
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from functools import cache
 from importlib import import_module
 from importlib.resources import files
 
@@ -31,19 +32,26 @@ def all_queries() -> dict[str, Query]:
 
 
 def sql_definitions() -> dict[str, str]:
-    """For each query that has one, a complete SQL statement over the tables of a data folder."""
-    texts = {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for area in AREAS
-        for file in (files("rollkeeper") / area / "sql").iterdir()
-    }
-    return {name: _statement(name, texts) for name in all_queries() if name in texts}
+    """For each query that has one, its ``sql_statement``."""
+    return {name: sql_statement(name) for name in all_queries() if name in _sql_texts()}
+
 
+def sql_statement(name: str) -> str:
+    """The SQL file of that name as a complete statement over the tables of a data folder."""
+    texts = _sql_texts()
 
-def _statement(name: str, texts: Mapping[str, str]) -> str:
     def with_those_it_uses(user: str) -> list[str]:
         used = " ".join(re.findall(r"^-- uses: (.+)$", texts[user], re.MULTILINE))
         return [step for other in re.findall(r"\w+", used) for step in with_those_it_uses(other)] + [user]
 
     steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in dict.fromkeys(with_those_it_uses(name)))
     return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+@cache
+def _sql_texts() -> dict[str, str]:
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        for area in AREAS
+        for file in (files("rollkeeper") / area / "sql").iterdir()
+    }

@@ -1,0 +1,244 @@
+"""The command line. Each job prints its report as one line of JSON; ``--help`` lists the commands."""
+
+import argparse
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollkeeper.audits.deliveries import guard_mass_termination
+from rollkeeper.catalog import all_queries
+from rollkeeper.jobs import backlog, nightly, queue, status_job
+from rollkeeper.jobs.stores import CURRENT, HISTORY, import_tables, status_store
+from rollkeeper.maintenance import housekeeping, recovery
+from rollkeeper.operators.status import derive_status
+from rollkeeper.plans.scratch import scratch_path
+from rollkeeper.schemas import BACKLOG_SCHEMA, KEY, WRITE_SCHEMA
+from rollkeeper.session import build_session
+from rollkeeper.sources.feed_lines import LINE_PARSERS
+from rollkeeper.sources.store import Receipt, Store
+from rollkeeper.sources.tables import FILE_FORMATS, Table
+from rollkeeper.streaming.inbox import read_arrivals
+from rollkeeper.streaming.status import start_status_job
+
+log = logging.getLogger(__name__)
+
+Arguments = argparse.Namespace
+StoreCommand = Callable[[Store, Arguments], Sequence[Receipt]]
+
+
+def _import(store: Store, args: Arguments) -> list[Receipt]:
+    """Fill a new store with copies of existing tables."""
+    sources = {CURRENT: args.from_current, HISTORY: args.from_history}
+    tables = {name: Table(path, args.from_format).read(store.spark) for name, path in sources.items() if path}
+    return [import_tables(store, **tables)]
+
+
+def _sponsor(store: Store, args: Arguments) -> list[Receipt]:
+    """Apply one sponsor's delivery."""
+    feed = _read_feed(store.spark, args)
+    if args.preview:
+        derive_status(feed, store.read(CURRENT, args.sponsor_id)).orderBy("platform_id").show(args.preview)
+    receipt = status_job.run_sponsor_job(store, feed, args.sponsor_id, args.event_id, args.run_time)
+    if args.preview:
+        receipt.saved_rows(status_job.CHANGES).orderBy(*KEY).show(args.preview)
+    return [receipt]
+
+
+def _files(store: Store, args: Arguments) -> list[Receipt]:
+    """Apply a folder of raw CSV or JSON-lines files as one run."""
+    return [status_job.run_file_job(store, args.folder, args.line_format, args.event_id, args.run_time)]
+
+
+def _nightly(store: Store, args: Arguments) -> list[Receipt]:
+    """Apply all sponsors' deliveries, each with its own run arguments."""
+    feed = _read_feed(store.spark, args)
+    if args.termination_limit is not None:
+        folder = args.guard_folder or scratch_path(store.spark, "guarded-feed")
+        feed = guard_mass_termination(feed, store.read(CURRENT), args.termination_limit, folder).released
+        log.info("Held deliveries, if any, are in %s", folder)
+    return [nightly.run_all_sponsors(store, feed, store.spark.read.parquet(args.runs), args.night_id)]
+
+
+def _backlog(store: Store, args: Arguments) -> list[Receipt]:
+    """Apply the deliveries of each batch_date not yet applied, oldest first."""
+    return backlog.replay_backlog(store, _read_feed(store.spark, args))
+
+
+def _watch(store: Store, args: Arguments) -> list[Receipt]:
+    """Apply deliveries as they arrive in a folder."""
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    start_status_job(read_arrivals(store.spark, args.inbox, BACKLOG_SCHEMA), store, **trigger).awaitTermination()
+    return []
+
+
+def _queue(store: Store, args: Arguments) -> list[Receipt]:
+    """Apply the rows queued by the portal and the support desk to both tables."""
+    return [queue.apply_queue(store, Table(args.writes, schema=WRITE_SCHEMA).read(store.spark), args.run_id)]
+
+
+def _repair(store: Store, args: Arguments) -> list[Receipt]:
+    """Append the current rows that never reached the history."""
+    return [recovery.repair_history(store, args.run_id)]
+
+
+def _rebuild(store: Store, args: Arguments) -> list[Receipt]:
+    """Replace the current table by each member's latest history row."""
+    return [recovery.rebuild_current(store, args.run_id)]
+
+
+def _rollback(store: Store, args: Arguments) -> list[Receipt]:
+    """Undo what was written to the current table from a given time on."""
+    return [recovery.roll_back(store, args.cutoff, args.run_id)]
+
+
+def _compact(store: Store, args: Arguments) -> list[Receipt]:
+    """Rewrite the history without exact repeats."""
+    return [housekeeping.compact_history(store, args.run_id)]
+
+
+def _archive(store: Store, args: Arguments) -> list[Receipt]:
+    """Move superseded history rows from before a given time to the archive."""
+    return [housekeeping.archive_history(store, args.cutoff, args.run_id)]
+
+
+def _export(store: Store, args: Arguments) -> list[Receipt]:
+    """Write a table, as of any version, to a new folder of plain files."""
+    Table(args.output, args.output_format).create(store.snapshot(args.version).read(args.table))
+    return []
+
+
+def _unused(store: Store, args: Arguments) -> list[Receipt]:
+    """List the folders that the latest version doesn't need. Nothing is removed."""
+    for folder in housekeeping.unused_folders(store):
+        print(folder)
+    return []
+
+
+def _read_feed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """The feed with the columns it has, so that a missing one is noticed instead of read as null."""
+    return spark.read.format(args.feed_format).options(**dict(args.feed_option)).load(args.feed)
+
+
+def _open_store(spark: SparkSession, args: Arguments) -> Store:
+    def table(name: str, by_sponsor: bool) -> Table:
+        form, location, options = (getattr(args, f"{name}_{part}") for part in ("format", "location", "option"))
+        default_location = f"{args.store}/{name}" if form.lower() in FILE_FORMATS else None
+        return Table(location or default_location, form, dict(options), by_sponsor=by_sponsor)
+
+    return status_store(spark, args.store, current=table(CURRENT, args.by_sponsor), history=table(HISTORY, False))
+
+
+def _option(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
+def _shared_arguments() -> dict[str, argparse.ArgumentParser]:
+    """Groups of arguments that several commands take."""
+    shared = {name: argparse.ArgumentParser(add_help=False) for name in ("store", "feed", "event", "run", "cutoff")}
+    options = {"type": _option, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+
+    store = shared["store"].add_argument_group("where the tables are")
+    store.add_argument("--store", required=True, help="folder of the journal and, by default, of the tables")
+    store.add_argument("--by-sponsor", action="store_true", help="write current rows into a folder per sponsor")
+    for name in (CURRENT, HISTORY):
+        store.add_argument(f"--{name}-format", default="parquet", help="a file format or the name of a connector")
+        store.add_argument(f"--{name}-location")
+        store.add_argument(f"--{name}-option", **options)
+
+    shared["feed"].add_argument("--feed", required=True, help="location of the delivered records")
+    shared["feed"].add_argument("--feed-format", default="parquet")
+    shared["feed"].add_argument("--feed-option", **options)
+    shared["event"].add_argument("--event-id", required=True, help="names the run; a finished one isn't repeated")
+    shared["event"].add_argument("--run-time", type=datetime.fromisoformat, help="UTC; by default the present")
+    shared["run"].add_argument("--run-id", required=True, help="names the run; a finished one isn't repeated")
+    shared["cutoff"].add_argument("--cutoff", required=True, type=datetime.fromisoformat, help="UTC")
+    return shared
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rollkeeper", description="Member eligibility status on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    shared = _shared_arguments()
+
+    def add(job: StoreCommand, *groups: str) -> argparse.ArgumentParser:
+        parents = [shared[group] for group in ("store", *groups)]
+        added = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, parents=parents)
+        added.set_defaults(job=job)
+        return added
+
+    command = add(_import)
+    command.add_argument("--from-current")
+    command.add_argument("--from-history")
+    command.add_argument("--from-format", default="parquet")
+
+    command = add(_sponsor, "feed", "event")
+    command.add_argument("--sponsor-id", required=True)
+    command.add_argument("--preview", type=int, default=0, metavar="ROWS", help="print statuses and changes")
+
+    command = add(_files, "event")
+    command.add_argument("--folder", required=True)
+    command.add_argument("--line-format", required=True, choices=LINE_PARSERS)
+
+    command = add(_nightly, "feed")
+    command.add_argument("--runs", required=True, help="Parquet table of sponsor_id, event_id and started_at")
+    command.add_argument("--night-id", required=True, help="names the run; a finished one isn't repeated")
+    command.add_argument("--termination-limit", type=float, help="hold deliveries that end a larger share of members")
+    command.add_argument("--guard-folder", help="a new folder for the held and the released records")
+
+    command = add(_watch)
+    command.add_argument("--inbox", required=True)
+    command.add_argument("--every", help="such as '5 minutes'; without it, stop when the inbox is worked off")
+
+    add(_backlog, "feed")
+    add(_queue, "run").add_argument("--writes", required=True)
+    for job in (_repair, _rebuild, _compact):
+        add(job, "run")
+    for job in (_rollback, _archive):
+        add(job, "run", "cutoff")
+    add(_unused)
+
+    command = add(_export)
+    command.add_argument("--table", default=CURRENT)
+    command.add_argument("--version", type=int)
+    command.add_argument("--output", required=True)
+    command.add_argument("--output-format", default="parquet")
+
+    commands.add_parser("queries", help="List the ready-made queries.")
+    command = commands.add_parser("query", help="Run a ready-made query over a data folder.")
+    command.add_argument("name", choices=all_queries(), metavar="NAME")
+    command.add_argument("--data", required=True, help="folder with the input tables as <name>.parquet")
+    command.add_argument("--output", help="a new folder for the result; without it, the first rows are printed")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    if args.command == "queries":
+        for name, query in all_queries().items():
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        return
+
+    logging.basicConfig(stream=sys.stderr, format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("rollkeeper").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    if args.command == "query":
+        result = all_queries()[args.name](spark, args.data)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show()
+        return
+
+    store = _open_store(spark, args)
+    receipts = args.job(store, args)
+    for receipt in receipts:
+        print(json.dumps(receipt.report | {"is_repeat": receipt.is_repeat}))
+    if receipts:
+        housekeeping.consolidate(store)

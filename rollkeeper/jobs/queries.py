@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollkeeper.audits.deliveries import TERMINATION_LIMIT, guard_mass_termination
 from rollkeeper.dataset import Dataset
 from rollkeeper.jobs import backlog, drills, intake, nightly, queue, status_job
 from rollkeeper.jobs.stores import CURRENT, HISTORY, working_copy
@@ -66,6 +67,15 @@ def all_sponsors_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _nightly_job(Dataset(spark, data_dir)).saved_rows(nightly.RUN_REPORTS)
 
 
+def guarded_status_job(spark: SparkSession, data_dir: str, limit: float = TERMINATION_LIMIT) -> DataFrame:
+    """The current table after a nightly job from which mass terminations were held back."""
+    data = Dataset(spark, data_dir)
+    feed, store = data.feed, _copy_of_both(data)
+    guarded = guard_mass_termination(feed, store.read(CURRENT), limit, scratch_path(spark, "guarded-feed"))
+    nightly.run_all_sponsors(store, guarded.released, data.runs, NIGHT_ID)
+    return store.read(CURRENT)
+
+
 def status_job_concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table after the sponsors' jobs and the write queue have run at the same time."""
     data = Dataset(spark, data_dir)

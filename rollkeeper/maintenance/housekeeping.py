@@ -9,6 +9,7 @@ from rollkeeper.functions.times import instant
 from rollkeeper.jobs.stores import ARCHIVE, HISTORY
 from rollkeeper.plans.keyed import over_key
 from rollkeeper.schemas import KEY, STATUS_COLUMNS
+from rollkeeper.sources.folders import Folder
 from rollkeeper.sources.store import Receipt, Run, Snapshot, Store
 
 DISTINCT_ROWS = "distinct_rows"
@@ -63,3 +64,14 @@ def consolidate(store: Store, max_parts: int = 16) -> Receipt | None:
 
     latest = store.snapshot()
     return store.apply(f"consolidate {latest.version.number}", work, latest) if fragmented(latest) else None
+
+
+def unused_folders(store: Store) -> list[str]:
+    """The tables' folders that the latest version doesn't need: replaced parts and those of unfinished runs.
+
+    The library never removes them, because a restart or a reader of an older version may still want
+    them. They can be deleted once no run is under way or waiting to be restarted.
+    """
+    in_use = {part.folder for part in store.snapshot().version.parts}
+    folders = (Folder(store.spark, table.location) for table in store.tables.values() if table.is_files)
+    return [folder / name for folder in folders for name in folder.names() if name not in in_use]

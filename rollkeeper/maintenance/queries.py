@@ -37,7 +37,8 @@ def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollback_to_time(spark: SparkSession, data_dir: str, cutoff: datetime = ROLLBACK_CUTOFF) -> DataFrame:
     """The current table after everything written from ``cutoff`` on has been undone."""
     data = Dataset(spark, data_dir)
-    return recovery.roll_back(working_copy(spark, current=data.current, history=data.history), cutoff, RUN_ID)
+    store = working_copy(spark, current=data.current, history=data.history)
+    return recovery.rolled_back_rows(recovery.roll_back(store, cutoff, RUN_ID))
 
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,20 +69,24 @@ def repair_history(store: Store, run_id: str) -> Receipt:
     return store.apply(f"repair {run_id!r}", work)
 
 
-def roll_back(store: Store, cutoff: datetime, run_id: str) -> DataFrame:
+def roll_back(store: Store, cutoff: datetime, run_id: str) -> Receipt:
     """Put members written from ``cutoff`` on back to their last history row before it.
 
-    Those without such a row are removed; undated rows stay, and the history isn't changed. Returns
-    the new current table, with ``is_restored`` marking the rows that came from the history.
+    Those without such a row are removed; undated rows stay, and the history isn't changed.
     """
     time = F.col("transaction_date")
     is_recent = time.isNotNull() & (time >= instant(cutoff))
 
     def work(run: Run) -> None:
         current, earlier = run.read(CURRENT), run.read(HISTORY).where(time < instant(cutoff))
-        run.replace(CURRENT, current.where(~is_recent))
-        run.add(CURRENT, latest_rows(earlier).join(current.where(is_recent).select(*KEY), list(KEY)))
+        restored = latest_rows(earlier).join(current.where(is_recent).select(*KEY), list(KEY))
+        run.report(kept_rows=run.replace(CURRENT, current.where(~is_recent)))
+        run.report(restored_rows=run.add(CURRENT, restored))
 
-    parts = store.apply(f"rollback {run_id!r}", work).written
-    kept, restored = store.read_parts(CURRENT, parts[:1]), store.read_parts(CURRENT, parts[1:])
+    return store.apply(f"rollback {run_id!r}", work)
+
+
+def rolled_back_rows(receipt: Receipt) -> DataFrame:
+    """The current table as ``roll_back`` left it, with ``is_restored`` marking the rows from the history."""
+    kept, restored = (receipt.store.read_parts(CURRENT, parts) for parts in (receipt.written[:1], receipt.written[1:]))
     return kept.withColumn("is_restored", F.lit(False)).union(restored.withColumn("is_restored", F.lit(True)))

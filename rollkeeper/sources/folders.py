@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,11 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
+    def holds_any(self, prefix: str) -> bool:
+        """Whether the name of any entry starts with ``prefix``, which has no wildcards."""
+        literal_location = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.location)
+        return len(self._files.globStatus(self._make_path(f"{literal_location}/{prefix}*")) or ()) > 0
+
     def names(self) -> list[str]:
         """What lies directly in the folder, in order, without the entries that Spark hides."""
         entries = self._files.listStatus(self._path("")) if self.holds("") else []

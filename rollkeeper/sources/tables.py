@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,6 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 FILE_FORMATS = {
     "parquet": {},
     "orc": {},
-    "avro": {},
     "json": _EXACT_TIMES,
     "csv": {
         **_EXACT_TIMES,
@@ -63,16 +62,16 @@ class Table:
 
     def read(self, spark: SparkSession, sponsor_id: str | None = None) -> DataFrame:
         """One sponsor's rows, or all rows. No character of the id has a special meaning."""
-        if self.is_files:
-            return self._read_paths(spark, [self.location], sponsor_id)
-        rows = spark.read.format(self.format).options(**self.options).load(self.location)
-        return _of_sponsor(self.conform(rows), sponsor_id)
+        if self.is_files and self.by_sponsor:
+            return self._read_folders(spark, [self.location], sponsor_id)
+        reader = self._reader(spark) if self.is_files else spark.read.format(self.format).options(**self.options)
+        return _of_sponsor(self.conform(reader.load(self.location)), sponsor_id)
 
     def read_parts(self, spark: SparkSession, parts: Sequence[str], sponsor_id: str | None = None) -> DataFrame:
         """Like ``read``, from the named results of ``write_part``. For a key, the last part to have it counts."""
 
         def rows_of(*names: str) -> DataFrame:
-            return self._read_paths(spark, [f"{self.location}/{name}" for name in names], sponsor_id)
+            return self._read_folders(spark, [f"{self.location}/{name}" for name in names], sponsor_id)
 
         if not self.key or len(parts) < 2:
             return rows_of(*parts)
@@ -84,14 +83,15 @@ class Table:
         # The bulk of the table is only filtered, which needs no shuffle while the later parts are small.
         return newest.unionByName(rows_of(bulk).join(written_since, list(self.key), "left_anti"))
 
-    def _read_paths(self, spark: SparkSession, paths: list[str], sponsor_id: str | None) -> DataFrame:
-        reader = spark.read.format(self.format).schema(self.schema).options(**self._file_options())
-        if self.by_sponsor:
-            reader = reader.option("recursiveFileLookup", True)
-            if sponsor_id is not None:
-                own = f"sponsor={hashlib.sha256(sponsor_id.encode()).hexdigest()}"
-                paths = [f"{path}/{own}" for path in paths if Folder(spark, path).holds(own)]
-        return _of_sponsor(reader.load(paths) if paths else self._no_rows(spark), sponsor_id)
+    def _read_folders(self, spark: SparkSession, paths: list[str], sponsor_id: str | None) -> DataFrame:
+        """Rows that this class wrote. Each folder shows whether it is divided by sponsor, so both kinds can mix."""
+        if sponsor_id is not None:
+            paths = [own for path in paths if (own := _sponsor_folder(Folder(spark, path), sponsor_id))]
+        rows = self._reader(spark).option("recursiveFileLookup", True).load(paths) if paths else self._no_rows(spark)
+        return _of_sponsor(rows, sponsor_id)
+
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.format(self.format).schema(self.schema).options(**self._file_options())
 
     def _no_rows(self, spark: SparkSession) -> DataFrame:
         nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
@@ -141,6 +141,14 @@ def _of_sponsor(rows: DataFrame, sponsor_id: str | None) -> DataFrame:
     return rows if sponsor_id is None else rows.where(F.col("sponsor_id") == sponsor_id)
 
 
+def _sponsor_folder(folder: Folder, sponsor_id: str) -> str | None:
+    """The narrowest folder that holds all of a sponsor's rows, or None if it has none."""
+    own = f"sponsor={hashlib.sha256(sponsor_id.encode()).hexdigest()}"
+    if folder.holds(own):
+        return folder / own
+    return None if folder.holds_any("sponsor=") else folder.location
+
+
 def write_routed(rows: DataFrame, route: str, location: str) -> DataFrame:
     """Write each row to the folder ``<location>/<route>=<value>`` in one pass, and read all back."""
     rows.write.partitionBy(route).parquet(location)

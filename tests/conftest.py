@@ -2,21 +2,27 @@ import os
 
 import pytest
 
+from rollkeeper.jobs.stores import import_tables, status_store
+from rollkeeper.plans.hot_keys import MIN_ROWS_SETTING
 from rollkeeper.session import build_session
+from tests.odd_tables import odd_tables, write_data_folder
+from tests.support import session_settings, statuses_of
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         # A zone with daylight saving time exposes any step that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         # The plans must split hot keys under Spark's own default too.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.driver.memory": "4g",
+        # With tables this small, the optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -25,3 +31,34 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def small_keys_are_hot(spark):
+    """Makes a few dozen rows enough for a hot key, so that small tables take the plans of huge ones."""
+    with session_settings(spark, {MIN_ROWS_SETTING: "20"}):
+        yield
+
+
+@pytest.fixture
+def new_store(spark, tmp_path):
+    """Creates a status store below the test's folder, filled with the given current and history rows."""
+
+    def create(current=(), history=(), name="store", **layout):
+        store = status_store(spark, str(tmp_path / name), **layout)
+        contents = {table: rows for table, rows in {"current": current, "history": history}.items() if rows}
+        if contents:
+            import_tables(store, **{table: statuses_of(spark, *rows) for table, rows in contents.items()})
+        return store
+
+    return create

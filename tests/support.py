@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rollkeeper import schemas
@@ -89,6 +90,11 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+def read_rows(data_dir, name):
+    """A table of a data folder as dicts, without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def run_sql(data_dir, statement):
     """A statement's columns, with their Spark types, and its rows, from DuckDB over a data folder."""
     with duckdb.connect() as connection:

@@ -80,9 +80,8 @@ def judge_deliveries(backlog: DataFrame, current: DataFrame) -> DataFrame:
 
     cut_short = F.col("members") * math.log(CUT_SHORT_SHARE) + (1 - CUT_SHORT_SHARE) * F.col("usual_members")
     evidence = {"cut_short": cut_short, **_flag_evidence({name: F.col(f"usual_{name}") for name in RATES})}
-    weighed = deliveries.withColumns(usual).select(
-        *DELIVERY, "records", "members", *usual, *(value.alias(f"{fault}_evidence") for fault, value in evidence.items())
-    )
+    evidence_columns = (value.alias(f"{fault}_evidence") for fault, value in evidence.items())
+    weighed = deliveries.withColumns(usual).select(*DELIVERY, "records", "members", *usual, *evidence_columns)
     strongest = F.greatest(
         *(F.struct(F.col(f"{fault}_evidence").alias("evidence"), F.lit(fault).alias("fault")) for fault in evidence)
     )

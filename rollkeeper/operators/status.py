@@ -30,16 +30,16 @@ def stored_statuses(current: DataFrame, details: Sequence[str] = (), *, per_deli
 
 
 def with_stored(
-    records: DataFrame, current: DataFrame, details: Sequence[str] = (), *, per_delivery: bool = False
+    records: DataFrame, current: DataFrame, details: Sequence[str] = (), like: DataFrame | None = None
 ) -> DataFrame:
-    """``records`` with ``stored``, which is null for a member without a current row."""
-    stored = stored_statuses(current, details, per_delivery=per_delivery)
-    return salted_lookup(records, stored, [*KEY, *_scope(per_delivery)])
+    """``records`` with ``stored``, or null without a current row. ``like`` is as in ``salted_lookup``."""
+    return salted_lookup(records, stored_statuses(current, details), KEY, like=like)
 
 
 def derive_status(feed: DataFrame, current: DataFrame, *, per_delivery: bool = False) -> DataFrame:
     """Every feed record with all its columns and its new ``status``."""
-    records = with_stored(conform_feed(feed, _scope(per_delivery)), current, per_delivery=per_delivery)
+    scope, stored = _scope(per_delivery), stored_statuses(current, per_delivery=per_delivery)
+    records = salted_lookup(conform_feed(feed, scope), stored, [*KEY, *scope])
     return records.withColumn("status", derived_status(F.col("stored"))).drop("stored")
 
 

@@ -17,7 +17,7 @@ DEFAULT_MIN_ROWS = 20_000
 # How often a key of that size is expected to appear in the sample.
 SAMPLE_HITS = 20
 
-# Bounds the hot keys and cut points that the driver holds, whatever the data and the cluster.
+# Bounds the hot keys and cut points that are collected into a plan, whatever the data and the cluster.
 MAX_SHARES = 20_000
 
 

@@ -36,8 +36,9 @@ class Cuts:
 
         # As JSON text, the points reach the plan in one piece and without passing through a time zone.
         texts = {text for (text,) in chosen.select(F.to_json("point", _EXACT_TIMES)).collect()}
-        points = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(sample.schema["point"].dataType), _EXACT_TIMES)
-        return cls(point, F.sort_array(points), len(texts))
+        point_type = sample.schema["point"].dataType.toNullable()
+        points = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(point_type), _EXACT_TIMES)
+        return cls(point.cast(point_type), F.sort_array(points), len(texts))
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their ``_slice``, which rises with the position: odd on a cut, even between cuts.

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollkeeper.functions.status import CLAIMED, has_key, terminates
 from rollkeeper.plans.as_of import as_of_join
-from rollkeeper.plans.keyed import lookup
+from rollkeeper.plans.keyed import salted_lookup
 from rollkeeper.schemas import KEY, LONG, TEXT, TIME, layout
 from rollkeeper.sources.store import Run, Store
 from rollkeeper.sources.tables import Table
@@ -48,7 +48,7 @@ def start_claim_alerts(
         earlier = run.read(EVENTS)
         if run.add(EVENTS, batch.distinct()):
             arrived = run.receipt.written_rows(EVENTS)
-            concerned = lookup(earlier, arrived.select(*KEY).distinct(), KEY, "left_semi").union(arrived).distinct()
+            concerned = salted_lookup(earlier, arrived.select(*KEY).distinct(), KEY, "left_semi").union(arrived)
             run.add(ALERTS, _alerts(concerned, earlier.union(arrived), within))
 
     return start_runs(events, store, "claim-alerts", work, trigger)
@@ -59,4 +59,4 @@ def _alerts(events: DataFrame, all_events: DataFrame, within: timedelta) -> Data
     matched = as_of_join(claims, notices, KEY, "transaction_date", like=all_events)
     claimed_at, notice_at = F.col("transaction_date"), F.col("latest.transaction_date")
     recent = matched.where(claimed_at <= notice_at + F.lit(within))
-    return recent.select("write_id", *KEY, claimed_at.alias("claimed_at"), notice_at.alias("notice_at"))
+    return recent.select("write_id", *KEY, claimed_at.alias("claimed_at"), notice_at.alias("notice_at")).distinct()

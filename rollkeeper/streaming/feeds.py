@@ -18,22 +18,32 @@ from rollkeeper.streaming.sinks import start, start_runs, start_update_runs
 FIRST_RECORDS = "first_records"
 DAILY_COUNTS = "daily_counts"
 
+# The columns that ``start_daily_counts`` reads.
+COUNTED_COLUMNS = ("delivered_by", "batch_date", "transaction_date", "is_terminated")
+
 DAILY_COUNTS_SCHEMA = layout(
     delivered_by=TEXT, record_day=DATE, records=LONG, terminations=LONG, null_flags=LONG, late_records=LONG
 )
 
 
-def route_records(records: DataFrame, current: DataFrame) -> DataFrame:
+def route_records(records: DataFrame, current: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """``records`` with their ``status`` and ``route``: null_key, other_sponsor, new, changed or unchanged."""
-    stored = F.col("stored")
-    judged = with_stored(conform_feed(records, ["delivered_by"]), current).withColumn("status", derived_status(stored))
-    outcome = F.when(stored.isNull(), "new").when(is_change(F.col("status"), stored), "changed").otherwise("unchanged")
-    return judged.withColumn("route", F.coalesce(rejection_reason(), outcome)).drop("stored")
+    stored, status = F.col("stored"), F.col("status")
+    judged = with_stored(conform_feed(records, ["delivered_by"]), current, like=like)
+    outcome = F.when(stored.isNull(), "new").when(is_change(status, stored), "changed").otherwise("unchanged")
+    route = F.coalesce(rejection_reason(), outcome)
+    return judged.withColumn("status", derived_status(stored)).withColumn("route", route).drop("stored")
+
 
+def start_routing(
+    records: DataFrame, current: DataFrame, folder: str, like: DataFrame | None = None, **trigger: object
+) -> StreamingQuery:
+    """Write each record, judged against a fixed ``current`` table, to ``<folder>/records/route=<route>``.
 
-def start_routing(records: DataFrame, current: DataFrame, folder: str, **trigger: object) -> StreamingQuery:
-    """Write each record, judged against a fixed ``current`` table, to ``<folder>/records/route=<route>``."""
-    writer = route_records(records, current).writeStream.format("parquet").partitionBy("route")
+    A stream can't be sampled. Pass stored records ``like`` it to have their hot keys spread from the start;
+    any others are left to adaptive execution.
+    """
+    writer = route_records(records, current, like).writeStream.format("parquet").partitionBy("route")
     return start(writer.option("path", f"{folder}/records"), f"{folder}/progress", trigger)
 
 

@@ -3,6 +3,7 @@
 Each is stopped once half-way and resumed from its saved progress. The result is its output as read back.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,25 +12,26 @@ from pyspark.sql import functions as F
 from rollkeeper.dataset import Dataset
 from rollkeeper.jobs.stores import CURRENT, import_tables, working_copy
 from rollkeeper.plans.scratch import scratch_path
+from rollkeeper.schemas import KEY
 from rollkeeper.streaming import alerts, feeds, status
 from rollkeeper.streaming.inbox import Replay, play
 
 
-def _deliveries(data: Dataset) -> Replay:
+def _deliveries(data: Dataset, columns: Sequence[str] = ("*",)) -> Replay:
     """The backlog in whole deliveries, oldest first."""
-    return Replay(data.backlog, F.col("batch_date"))
+    return Replay(data.backlog.select(*columns), F.col("batch_date"))
 
 
-def _writes(data: Dataset) -> Replay:
+def _writes(data: Dataset, columns: Sequence[str] = ("*",)) -> Replay:
     """All queued writes in two arbitrary halves, since a queue promises no order."""
-    return Replay(data.writes, F.xxhash64("write_id") < 0)
+    return Replay(data.writes.select(*columns), F.xxhash64("write_id") < 0)
 
 
 def stream_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table after the status job has applied the backlog as it arrived."""
     data = Dataset(spark, data_dir)
     store = working_copy(spark, current=data.current, history=data.history)
-    play(partial(status.start_status_job, store=store), _deliveries(data))
+    play(partial(status.start_status_job, store=store), _deliveries(data, status.JOB_COLUMNS))
     return store.read(CURRENT)
 
 
@@ -38,7 +40,7 @@ def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = status.notice_store(spark, scratch_path(spark, "change-notices"))
     import_tables(store, current=data.current)
-    play(partial(status.start_change_notices, store=store), _deliveries(data))
+    play(partial(status.start_change_notices, store=store), _deliveries(data, status.NOTICE_COLUMNS))
     return store.read(status.NOTICES)
 
 
@@ -54,7 +56,7 @@ def stream_feed_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of each delivery were routed as rejected, new, changed or unchanged."""
     data = Dataset(spark, data_dir)
     folder = scratch_path(spark, "routed-feed")
-    play(partial(feeds.start_routing, current=data.current, folder=folder), _deliveries(data))
+    play(partial(feeds.start_routing, current=data.current, folder=folder, like=data.backlog), _deliveries(data))
     routes = feeds.read_routed(spark, folder).groupBy("batch_date", "delivered_by", "route")
     return routes.agg(F.count("*").alias("row_count"))
 
@@ -69,7 +71,7 @@ def stream_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, terminations, missing flags and late arrivals per sponsor and day."""
     store = feeds.daily_counts_store(spark, scratch_path(spark, "daily-counts"))
-    play(partial(feeds.start_daily_counts, store=store), _deliveries(Dataset(spark, data_dir)))
+    play(partial(feeds.start_daily_counts, store=store), _deliveries(Dataset(spark, data_dir), feeds.COUNTED_COLUMNS))
     return store.read(feeds.DAILY_COUNTS)
 
 
@@ -77,5 +79,7 @@ def stream_claims_after_termination(spark: SparkSession, data_dir: str) -> DataF
     """The claims made within 30 days after the sponsor reported the member terminated."""
     data = Dataset(spark, data_dir)
     store = alerts.alert_store(spark, scratch_path(spark, "claim-alerts"))
-    play(partial(alerts.start_claim_alerts, store=store), _writes(data), _deliveries(data))
+    writes = _writes(data, ["write_id", *KEY, "transaction_date", "status"])
+    deliveries = _deliveries(data, ["batch_date", *KEY, "transaction_date", "is_terminated"])
+    play(partial(alerts.start_claim_alerts, store=store), writes, deliveries)
     return store.read(alerts.ALERTS)

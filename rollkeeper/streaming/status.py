@@ -11,13 +11,17 @@ from rollkeeper.jobs.stores import CURRENT
 from rollkeeper.operators.backlog import change_notices
 from rollkeeper.operators.writes import last_dated_first
 from rollkeeper.plans.keyed import first_per_key
-from rollkeeper.schemas import DATE, FLAG, KEY, REQUIRED_FEED_COLUMNS, STATUS_COLUMNS, TEXT, layout
+from rollkeeper.schemas import AUDIT_COLUMNS, DATE, FLAG, KEY, REQUIRED_FEED_COLUMNS, TEXT, layout
 from rollkeeper.sources.store import Run, Store
 from rollkeeper.sources.tables import Table
 from rollkeeper.streaming.sinks import start_batches, start_update_runs
 
 NOTICES = "notices"
 
+# The columns of a delivery that the status job and the notices use.
+JOB_COLUMNS = (*REQUIRED_FEED_COLUMNS, *AUDIT_COLUMNS, "batch_date")
+NOTICE_COLUMNS = (*REQUIRED_FEED_COLUMNS, "batch_date")
+
 _KEY_SCHEMA = layout(platform_id=TEXT, sponsor_id=TEXT)
 NOTICE_SCHEMA = layout(_KEY_SCHEMA, batch_date=DATE, old_status=TEXT, new_status=TEXT, is_new=FLAG)
 
@@ -28,8 +32,7 @@ def start_status_job(deliveries: DataFrame, store: Store, **trigger: object) ->
     A date must arrive whole. The store records which dates it has applied, so neither a micro-batch
     delivered again nor a backfill of the same dates changes anything.
     """
-    used = [name for name in deliveries.columns if name in (*STATUS_COLUMNS, "is_terminated", "batch_date")]
-    writer = deliveries.select(*used).writeStream
+    writer = deliveries.select(*(name for name in deliveries.columns if name in JOB_COLUMNS)).writeStream
     return start_batches(writer, store, "status-job", lambda batch, _: replay_backlog(store, batch), trigger)
 
 
@@ -50,7 +53,7 @@ def start_change_notices(deliveries: DataFrame, store: Store, **trigger: object)
             members = run.receipt.written_rows(NOTICES).groupBy(*KEY)
             run.add(CURRENT, members.agg(F.max_by("new_status", "batch_date").alias("status")))
 
-    writer = deliveries.select(*REQUIRED_FEED_COLUMNS, "batch_date").writeStream
+    writer = deliveries.select(*NOTICE_COLUMNS).writeStream
     return start_batches(writer, store, "notices", lambda batch, _: apply_new_batches(store, batch, work), trigger)
 
 

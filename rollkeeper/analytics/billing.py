@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.functions.ordering import latest_first, status_rank
+from rollkeeper.functions.ordering import status_rank
 from rollkeeper.functions.status import LIVE_STATUSES, TERMINATED, is_live, terminates
 from rollkeeper.functions.text import is_filled
-from rollkeeper.operators.backlog import change_notices
+from rollkeeper.functions.times import time_reversed
+from rollkeeper.operators.backlog import batch_dates, change_notices
 from rollkeeper.plans.keyed import over_key
 from rollkeeper.schemas import KEY
 
@@ -17,7 +18,7 @@ def late_terminations(backlog: DataFrame, current: DataFrame) -> DataFrame:
     A member left on the day of the earliest terminating record in that delivery, but counts as eligible
     until the delivery arrives. ``excess_days`` sums the days between; ``undated`` members add none.
     """
-    ended = change_notices(backlog, current).where(
+    ended = change_notices(backlog, current, batch_dates(backlog)).where(
         F.col("old_status").isin(*LIVE_STATUSES) & (F.col("new_status") == TERMINATED)
     )
     notices = backlog.where(terminates()).groupBy(*KEY, "batch_date").agg(F.min("transaction_date").alias("left_at"))
@@ -42,7 +43,8 @@ def duplicate_memberships(current: DataFrame) -> DataFrame:
     one, then the latest, then the least platform id. The others name it as ``kept_platform_id``.
     """
     live = current.where(is_live() & is_filled("member_id")).select(*KEY, "member_id", "status", "transaction_date")
-    best = F.min(F.struct(status_rank(), latest_first(), "platform_id"))
+    time = F.col("transaction_date")
+    best = F.min(F.struct(status_rank(), time.isNull(), time_reversed(time), "platform_id"))
     grouped = over_key(live, ["sponsor_id", "member_id"], best=best, memberships=F.count("*"))
     kept = F.col("best.platform_id")
     surplus = grouped.where(F.col("platform_id") != kept)

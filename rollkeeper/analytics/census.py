@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollkeeper.functions.ordering import latest_first
 from rollkeeper.functions.status import is_live
 from rollkeeper.functions.times import month_start, months_since
+from rollkeeper.plans.keyed import first_per_key, thinned_by_key
 from rollkeeper.schemas import KEY
 
 
@@ -15,15 +16,13 @@ def closing_spans(history: DataFrame, period: Column, periods: int) -> DataFrame
     """Each member's ``status`` at the close of the periods numbered ``first`` to ``last``, both included.
 
     ``period`` numbers a row's day or month from 0; earlier rows count towards period 0, and those from
-    ``periods`` on are ignored. Rows are reduced to one per member and period on the map side, so the
-    window over a member is bounded by the calendar, however many rows the member has.
+    ``periods`` on are ignored. Only one row per member and period reaches the window, which is therefore
+    bounded by the calendar, however many rows the member has.
     """
-    closing = (
-        history.where(period < periods)
-        .groupBy(*KEY, F.greatest(period, F.lit(0)).alias("first"))
-        .agg(F.min(latest_first())["status"].alias("status"))
-    )
-    return closing.withColumn("last", F.lead("first", default=periods).over(by_member_and_period()) - 1)
+    rows = history.where(period < periods).withColumn("first", F.greatest(period, F.lit(0)))
+    closing = thinned_by_key(rows, KEY, lambda some: first_per_key(some, [*KEY, "first"], latest_first()))
+    last = F.lead("first", default=periods).over(by_member_and_period()) - 1
+    return closing.select(*KEY, "status", "first", last.alias("last"))
 
 
 def by_member_and_period() -> WindowSpec:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import CLAIMED, TERMINATED, UNCLAIMED, is_live
-from rollkeeper.plans.keyed import at_grains, lookup
+from rollkeeper.plans.keyed import at_grains, lookup, thinned_by_key
 from rollkeeper.schemas import KEY
 
 
@@ -52,11 +52,13 @@ def sponsor_moves(history: DataFrame, within: timedelta) -> DataFrame:
     A person has at most one join and one termination per sponsor. They are walked from the latest
     backwards, remembering the two nearest joins: if the nearest is the same sponsor's, the other counts.
     """
-    time = F.col("transaction_date")
-    members = history.groupBy(*KEY).agg(
-        F.min(F.when(F.col("status") == TERMINATED, time)).alias("left"), F.min(F.when(is_live(), time)).alias("joined")
-    )
-    events = members.unpivot(list(KEY), ["left", "joined"], "kind", "time").where(F.isnotnull("time"))
+    kind = F.when(is_live(), "joined").when(F.col("status") == TERMINATED, "left")
+    all_events = history.select(*KEY, kind.alias("kind"), F.col("transaction_date").alias("time")).dropna()
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*KEY, "kind").agg(F.min("time").alias("time"))
+
+    events = thinned_by_key(all_events, ["platform_id"], earliest)
 
     is_join = F.col("kind") == "joined"
     backwards = Window.partitionBy("platform_id").orderBy(F.desc("time"), "kind", F.desc("sponsor_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import has_key, is_live, terminates
 from rollkeeper.operators.feed import conform_feed, is_own_record
-from rollkeeper.plans.keyed import lookup
+from rollkeeper.plans.keyed import first_per_key, lookup, thinned_by_key
 from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import KEY
 from rollkeeper.sources.tables import write_routed
@@ -60,8 +60,13 @@ def compare_deliveries(backlog: DataFrame) -> DataFrame:
     that was the previous delivery; the other counts follow from the deliveries' sizes.
     """
     delivery = ["delivered_by", "batch_date"]
-    listings = backlog.groupBy(*delivery, *KEY).agg(F.bool_or(terminates()).alias("is_flagged"))
-    by_member = Window.partitionBy("delivered_by", *KEY).orderBy("batch_date")
+    member = [*KEY, "delivered_by"]
+
+    def one_per_date(records: DataFrame) -> DataFrame:
+        return first_per_key(records, [*member, "batch_date"], [F.desc("is_flagged")])
+
+    listings = thinned_by_key(backlog.select(*KEY, *delivery, terminates().alias("is_flagged")), member, one_per_date)
+    by_member = Window.partitionBy(*member).orderBy("batch_date")
     listings = listings.withColumns(
         {"last_listed": F.lag("batch_date").over(by_member), "was_flagged": F.lag("is_flagged").over(by_member)}
     )

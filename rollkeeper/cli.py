@@ -19,8 +19,9 @@ from rollkeeper.plans.scratch import scratch_path
 from rollkeeper.schemas import BACKLOG_SCHEMA, KEY, WRITE_SCHEMA
 from rollkeeper.session import build_session
 from rollkeeper.sources.feed_lines import LINE_PARSERS
+from rollkeeper.sources.formats import FILE_FORMATS
 from rollkeeper.sources.store import Receipt, Store
-from rollkeeper.sources.tables import FILE_FORMATS, Table
+from rollkeeper.sources.tables import Table
 from rollkeeper.streaming.inbox import read_arrivals
 from rollkeeper.streaming.status import start_status_job
 

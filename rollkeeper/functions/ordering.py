@@ -1,24 +1,10 @@
-"""Tie-breaking orders, as values whose minimum is the winner.
-
-Taking ``min`` or ``min_by`` of such a value combines on the map side, so a key with any number of
-rows costs one row per task in the shuffle. Spark compares text bytewise, as all these orders need.
-"""
+"""The orders that decide between competing rows. Spark compares text bytewise, as all of them need."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import CLAIMED, TERMINATED, UNCLAIMED
-from rollkeeper.functions.times import time_reversed
-
-
-def nulls_last(*names: str) -> Column:
-    """A struct that sorts by the named columns with nulls last, and holds each under its own name."""
-    return F.struct(*(part for name in names for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))))
-
-
-def least_attributes() -> Column:
-    """Aggregate: the least (member_id, sub_client) pair of a group, both values from one row."""
-    return F.min(nulls_last("member_id", "sub_client"))
+from rollkeeper.schemas import ATTRIBUTE_COLUMNS
 
 
 def status_rank() -> Column:
@@ -29,18 +15,20 @@ def status_rank() -> Column:
 
 def status_precedence() -> Column:
     """A struct that sorts terminated, claimed, unclaimed, others bytewise, then null; it holds the ``status``."""
-    return F.struct(*_precedence_fields())
+    return F.struct(F.when(F.isnull("status"), 4).otherwise(status_rank()).alias("rank"), "status")
 
 
-def latest_first() -> Column:
-    """A struct that sorts status rows from the latest to the undated, ties by ``status_precedence``.
+def latest_first() -> list[Column]:
+    """Sort order: status rows from the latest to the undated, and rows of one instant by status precedence."""
+    return [F.desc_nulls_last("transaction_date"), status_rank(), F.asc_nulls_last("status")]
 
-    It holds the row's ``status`` and ``transaction_date``.
-    """
-    time = F.col("transaction_date")
-    return F.struct(time.isNull().alias("undated"), time_reversed(time).alias("age"), *_precedence_fields(), time)
 
+def least_attributes_first() -> list[Column]:
+    """Sort order: by member id, then by group, each with nulls last."""
+    return [F.asc_nulls_last(name) for name in ATTRIBUTE_COLUMNS]
 
-def _precedence_fields() -> list[Column]:
-    rank = F.when(F.isnull("status"), 4).otherwise(status_rank())
-    return [rank.alias("rank"), F.col("status")]
+
+def least_attributes() -> Column:
+    """Aggregate: a struct with the member id and group of the row that ``least_attributes_first`` puts first."""
+    fields = (field for name in ATTRIBUTE_COLUMNS for field in (F.isnull(name).alias(f"no_{name}"), name))
+    return F.min(F.struct(*fields))

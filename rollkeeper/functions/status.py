@@ -82,6 +82,16 @@ def total_flags(flags: Column) -> Column:
     return F.struct(*(F.sum(flags[kind]).alias(kind) for kind in FLAG_KINDS))
 
 
+def flag_bit() -> Column:
+    """A record's kind as one bit. The ``bit_or`` of a member's records says which kinds occur, in one number."""
+    return F.when(terminates(), 1).when(F.col("is_terminated").isNotNull(), 2).otherwise(4)
+
+
+def flags_from_bits(bits: Column) -> Column:
+    """Such a number as a stand-in for ``flag_counts``: positive for exactly the kinds that occur."""
+    return F.struct(*(bits.bitwiseAND(1 << place).alias(kind) for place, kind in enumerate(FLAG_KINDS)))
+
+
 def statuses_by_flag(stored: Column) -> dict[str, Column]:
     """The new status that each kind of record gives."""
     statuses = (F.lit(TERMINATED), continued_status(stored), F.lit(None).cast("string"))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from rollkeeper.jobs.status_job import CHANGES
 from rollkeeper.jobs.stores import CURRENT, HISTORY
-from rollkeeper.operators.backlog import batch_history_rows, batch_stamp, judge_batches, latest_batch_first
-from rollkeeper.operators.feed import conform_feed
+from rollkeeper.operators.backlog import batch_dates, batch_history_rows, batch_stamp, judge_batches
 from rollkeeper.operators.rows import current_rows, one_change_per_member
 from rollkeeper.sources.store import Receipt, Run, Snapshot, Store
 
@@ -22,50 +21,57 @@ BATCH_ROWS = "batch_rows"
 # A longer backlog is applied in several runs. That bounds the list that is folded for each member.
 DATES_PER_RUN = 64
 
+# What a run does with the records of some dates, given those dates in order.
+BatchWork = Callable[[Run, DataFrame, Sequence[date]], None]
+
 
 def replay_backlog(store: Store, backlog: DataFrame, dates_per_run: int = DATES_PER_RUN) -> list[Receipt]:
     """Apply each ``batch_date`` that the store hasn't seen, oldest first, to both tables.
 
     Each receipt's saved ``batch_rows`` are the added history rows with the date of their run.
     """
-    return apply_new_batches(store, backlog, _write_tables, dates_per_run)
+    return apply_new_batches(store, backlog, batch_dates(backlog), write_batches, dates_per_run)
+
+
+def write_batches(run: Run, records: DataFrame, dates: Sequence[date]) -> None:
+    """Append every date's changed records to the history, and upsert each changed member's final row."""
+    changes = run.stage(CHANGES, judge_batches(records, run.read(CURRENT), dates).drop("stored"))
+    added = run.stage(BATCH_ROWS, batch_history_rows(records, changes))
+    final_rows = current_rows(one_change_per_member(added, F.desc("batch_date")), batch_stamp())
+    run.add_all({HISTORY: added, CURRENT: final_rows})
 
 
 def apply_new_batches(
-    store: Store, backlog: DataFrame, work: Callable[[Run, DataFrame], None], dates_per_run: int = DATES_PER_RUN
+    store: Store, backlog: DataFrame, dates: Sequence[date], work: BatchWork, dates_per_run: int = DATES_PER_RUN
 ) -> list[Receipt]:
-    """Hand the records of the dates not yet applied to ``work``, in runs of up to ``dates_per_run``.
+    """Hand those of the backlog's ``dates`` that aren't applied yet to ``work``, up to ``dates_per_run`` at a time.
 
     The dates are published as labels together with their rows, so none is ever applied twice.
     """
-    backlog = conform_feed(backlog, ["batch_date"])
-    dates = [row.batch_date for row in backlog.select("batch_date").distinct().collect()]
-    if None in dates:
-        raise ValueError("Every record of a backlog needs a batch_date")
-    pending = _unapplied(store.snapshot(), sorted(dates))
-    if len(pending) < len(dates):
-        log.warning("Skipping %d batch date(s) that were applied before", len(dates) - len(pending))
+    applied, pending = split_applied(store.snapshot(), dates)
+    if applied:
+        log.warning("Skipping %d batch date(s) that were applied before", len(applied))
 
     def apply(run: Run, group: Sequence[date]) -> None:
-        if due := _unapplied(run.snapshot, group):
-            work(run, backlog.where(F.col("batch_date").isin(*map(str, due))))
+        _, due = split_applied(run.snapshot, group)
+        if due:
+            work(run, records_of(backlog, due), due)
             run.label(*map(_label, due))
 
     groups = (pending[start : start + dates_per_run] for start in range(0, len(pending), dates_per_run))
     return [store.apply(" ".join(map(_label, group)), partial(apply, group=group)) for group in groups]
 
 
-def _label(batch_date: date) -> str:
-    return f"batch-{batch_date}"
+def split_applied(snapshot: Snapshot, dates: Sequence[date]) -> tuple[list[date], list[date]]:
+    """Those of ``dates`` that the snapshot's tables reflect, and the others."""
+    labels = set(snapshot.version.labels)
+    return [day for day in dates if _label(day) in labels], [day for day in dates if _label(day) not in labels]
 
 
-def _unapplied(snapshot: Snapshot, dates: Sequence[date]) -> list[date]:
-    applied = set(snapshot.version.labels)
-    return [day for day in dates if _label(day) not in applied]
+def records_of(backlog: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The records that arrived on any of ``dates``."""
+    return backlog.where(F.col("batch_date").isin(*dates))
 
 
-def _write_tables(run: Run, backlog: DataFrame) -> None:
-    changes = run.stage(CHANGES, judge_batches(backlog, run.read(CURRENT)).drop("stored"))
-    added = run.stage(BATCH_ROWS, batch_history_rows(backlog, changes))
-    final_rows = current_rows(one_change_per_member(added, latest_batch_first()), batch_stamp())
-    run.add_all({HISTORY: added, CURRENT: final_rows})
+def _label(batch_date: date) -> str:
+    return f"batch-{batch_date}"

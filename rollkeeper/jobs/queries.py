@@ -19,13 +19,13 @@ RUN_TIME = datetime(2024, 1, 1)
 NIGHT_ID = "2024-01-01"
 
 
-def _copy_of_both(data: Dataset, by_sponsor: bool = False) -> Store:
-    return working_copy(data.spark, by_sponsor=by_sponsor, current=data.current, history=data.history)
+def _copy_of_both(data: Dataset) -> Store:
+    return working_copy(data.spark, current=data.current, history=data.history)
 
 
 def _after_sponsor_job(data: Dataset, sponsor_id: str, event_id: str, run_time: datetime) -> Store:
     delivery = data.feed.where(F.col("delivered_by") == sponsor_id)
-    store = _copy_of_both(data, by_sponsor=True)
+    store = _copy_of_both(data)
     status_job.run_sponsor_job(store, delivery, sponsor_id, event_id, run_time)
     return store
 

@@ -46,9 +46,12 @@ def import_tables(store: Store, **contents: DataFrame) -> Receipt:
     return store.apply("import", copy)
 
 
-def working_copy(spark: SparkSession, *, by_sponsor: bool = False, **contents: DataFrame) -> Store:
-    """A new status store in scratch space, on which a job can run without touching the originals."""
-    store = status_store(spark, scratch_path(spark, "status-store"), by_sponsor=by_sponsor)
+def working_copy(spark: SparkSession, **contents: DataFrame) -> Store:
+    """A new status store in scratch space, on which a job can run without touching the originals.
+
+    It isn't laid out by sponsor: that costs a shuffle of the whole table, which pays only over many runs.
+    """
+    store = status_store(spark, scratch_path(spark, "status-store"))
     if contents:
         import_tables(store, **contents)
     return store

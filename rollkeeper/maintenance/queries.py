@@ -1,4 +1,4 @@
-"""The repairs, run from a data folder on written copies of its tables."""
+"""The repairs, run from a data folder on written copies of the tables that they change."""
 
 from datetime import datetime
 
@@ -30,15 +30,15 @@ def reconcile_current_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rows that a repair appends because their status never reached the history."""
     data = Dataset(spark, data_dir)
-    store = working_copy(spark, current=data.current, history=data.history)
-    return recovery.repair_history(store, RUN_ID).written_rows(HISTORY)
+    store = working_copy(spark, history=data.history)
+    return recovery.repair_history(store, RUN_ID, data.current).written_rows(HISTORY)
 
 
 def rollback_to_time(spark: SparkSession, data_dir: str, cutoff: datetime = ROLLBACK_CUTOFF) -> DataFrame:
     """The current table after everything written from ``cutoff`` on has been undone."""
     data = Dataset(spark, data_dir)
-    store = working_copy(spark, current=data.current, history=data.history)
-    return recovery.rolled_back_rows(recovery.roll_back(store, cutoff, RUN_ID))
+    store = working_copy(spark, current=data.current)
+    return recovery.rolled_back_rows(recovery.roll_back(store, cutoff, RUN_ID, data.history))
 
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:

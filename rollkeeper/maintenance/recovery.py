@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.functions.ordering import latest_first, nulls_last
+from rollkeeper.functions.ordering import latest_first, least_attributes_first
 from rollkeeper.functions.times import instant
 from rollkeeper.jobs.stores import CURRENT, HISTORY
 from rollkeeper.plans.keyed import first_per_key
@@ -16,17 +16,17 @@ from rollkeeper.sources.store import Receipt, Run, Store
 def latest_rows(history: DataFrame) -> DataFrame:
     """Each member's latest history row.
 
-    Ties go by status precedence, then member id and group. A hash of the audit columns settles what is
-    left, so that the choice doesn't depend on the order of rows.
+    Ties go by status precedence, then member id and group. The audit columns settle what is left, so that
+    the choice doesn't depend on the order of rows.
     """
-    audit_hash = F.xxhash64(*AUDIT_COLUMNS, *map(F.isnull, AUDIT_COLUMNS))
-    return first_per_key(history, KEY, F.struct(latest_first(), nulls_last("member_id", "sub_client"), audit_hash))
+    return first_per_key(history, KEY, [*latest_first(), *least_attributes_first(), *map(F.asc, AUDIT_COLUMNS)])
 
 
 def reconcile(current: DataFrame, history: DataFrame) -> DataFrame:
     """The members who are missing from one table, or whose latest history status isn't the stored one."""
-    latest = history.groupBy(*KEY).agg(F.min(latest_first()).alias("history"))
-    stored = current.select(*KEY, F.struct("status", "transaction_date").alias("stored"))
+    entry = F.struct("status", "transaction_date")
+    latest = first_per_key(history, KEY, latest_first()).select(*KEY, entry.alias("history"))
+    stored = current.select(*KEY, entry.alias("stored"))
     problem = (
         F.when(F.isnull("history"), "no_history")
         .when(F.isnull("stored"), "no_current")
@@ -60,17 +60,20 @@ def rebuild_current(store: Store, run_id: str, history: DataFrame | None = None)
     return store.apply(f"rebuild {run_id!r}", work)
 
 
-def repair_history(store: Store, run_id: str) -> Receipt:
-    """Append the current rows that never reached the history. A second repair finds none."""
+def repair_history(store: Store, run_id: str, current: DataFrame | None = None) -> Receipt:
+    """Append the rows of ``current``, by default the store's own, that never reached the history.
+
+    A second repair finds none.
+    """
 
     def work(run: Run) -> None:
-        run.add(HISTORY, unrecorded_rows(run.read(CURRENT), run.read(HISTORY)))
+        run.add(HISTORY, unrecorded_rows(run.read(CURRENT) if current is None else current, run.read(HISTORY)))
 
     return store.apply(f"repair {run_id!r}", work)
 
 
-def roll_back(store: Store, cutoff: datetime, run_id: str) -> Receipt:
-    """Put members written from ``cutoff`` on back to their last history row before it.
+def roll_back(store: Store, cutoff: datetime, run_id: str, history: DataFrame | None = None) -> Receipt:
+    """Put members written from ``cutoff`` on back to their last earlier row in ``history``, by default the store's.
 
     Those without such a row are removed; undated rows stay, and the history isn't changed.
     """
@@ -78,7 +81,8 @@ def roll_back(store: Store, cutoff: datetime, run_id: str) -> Receipt:
     is_recent = time.isNotNull() & (time >= instant(cutoff))
 
     def work(run: Run) -> None:
-        current, earlier = run.read(CURRENT), run.read(HISTORY).where(time < instant(cutoff))
+        current = run.read(CURRENT)
+        earlier = (run.read(HISTORY) if history is None else history).where(time < instant(cutoff))
         restored = latest_rows(earlier).join(current.where(is_recent).select(*KEY), list(KEY))
         run.report(kept_rows=run.replace(CURRENT, current.where(~is_recent)))
         run.report(restored_rows=run.add(CURRENT, restored))
@@ -88,5 +92,6 @@ def roll_back(store: Store, cutoff: datetime, run_id: str) -> Receipt:
 
 def rolled_back_rows(receipt: Receipt) -> DataFrame:
     """The current table as ``roll_back`` left it, with ``is_restored`` marking the rows from the history."""
-    kept, restored = (receipt.store.read_parts(CURRENT, parts) for parts in (receipt.written[:1], receipt.written[1:]))
+    kept = receipt.store.read_parts(CURRENT, [part for part in receipt.written if part.replaces])
+    restored = receipt.store.read_parts(CURRENT, [part for part in receipt.written if not part.replaces])
     return kept.withColumn("is_restored", F.lit(False)).union(restored.withColumn("is_restored", F.lit(True)))

@@ -29,6 +29,7 @@ TEST_ID_ENDINGS = ("0", "1", "2")
 # The loader's placeholder for a birth date that it doesn't know.
 UNKNOWN_BIRTH_DATE = "1900-01-01"
 
+TEXT_INPUTS = ("sub_client", "relationship", "plan_code")
 HASHED_FEATURES = 1 << 14
 MEMBERS_PER_TASK = 100_000
 YEARS_PER_AGE_BAND = 5
@@ -64,12 +65,15 @@ def claim_propensity(feed: DataFrame, current: DataFrame) -> ScoredMembers:
 
 
 def _listed_live_members(feed: DataFrame, current: DataFrame) -> DataFrame:
-    """One row per member. Where records disagree, the least value counts, whatever their flags."""
+    """One row per member, with each text input as its hash.
+
+    Where records disagree, the least hash counts, whatever their flags. Unlike text, it needs no sort to find.
+    """
     birth_date = F.when(F.col("birth_date") != UNKNOWN_BIRTH_DATE, F.col("birth_date"))
     listed = feed.groupBy(*KEY).agg(
         F.bool_or(terminates()).alias("is_leaving"),
         F.min(birth_date).alias("birth_date"),
-        *(F.min(name).alias(name) for name in ("sub_client", "relationship", "plan_code")),
+        *(F.min(F.when(F.isnotnull(name), F.xxhash64(name))).alias(name) for name in TEXT_INPUTS),
     )
     return listed.join(current.where(is_live()).select(*KEY, "status", "transaction_date"), list(KEY))
 
@@ -105,12 +109,15 @@ def _fit(training: DataFrame, terms: list[str]) -> Column:
     merged = training.groupBy(*terms, "label").count().withColumn("terms", F.array(*terms))
     # A layout that depends on the training rows alone keeps held-out rows from swaying even the last digits.
     tasks = min(math.ceil(size / MEMBERS_PER_TASK), training.sparkSession.sparkContext.defaultParallelism)
-    merged = merged.repartition(tasks, *terms).sortWithinPartitions(*terms, "label")
+    merged = merged.repartition(tasks, *terms).sortWithinPartitions(*terms, "label").cache()
     regression = LogisticRegression(
         family="binomial", weightCol="count", standardization=False, regParam=1 / (PRIOR_VARIANCE * size), tol=1e-4
     )
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
-    model = regression.fit(hashing.transform(merged))
+    try:
+        model = regression.fit(hashing.transform(merged))
+    finally:
+        merged.unpersist()
 
     # HashingTF places a term by the same Murmur3 hash that ``F.hash`` computes.
     weights = number_array(model.coefficients.toArray().tolist(), "double")

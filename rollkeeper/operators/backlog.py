@@ -4,60 +4,69 @@ Members don't affect each other. So instead of one pass over the current table p
 member's deliveries are summarized and then folded in date order: one pass for the whole backlog.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.functions.status import has_key, member_changes, stored_after, total_flags
-from rollkeeper.operators.feed import conform_feed, summarize_members
+from rollkeeper.functions.status import flag_bit, flags_from_bits, has_key, member_changes, stored_after
+from rollkeeper.operators.feed import conform_feed
 from rollkeeper.operators.rows import Stamp, history_rows
 from rollkeeper.operators.status import fan_out, stored_statuses
 from rollkeeper.schemas import KEY
 
 
+def batch_dates(backlog: DataFrame) -> list[date]:
+    """The days on which the deliveries of a backlog arrived, oldest first."""
+    dates = [day for (day,) in conform_feed(backlog, ["batch_date"]).select("batch_date").distinct().collect()]
+    if None in dates:
+        raise ValueError("Every record of a backlog needs a batch_date")
+    return sorted(dates)
+
+
 def batch_stamp() -> Stamp:
     """The run of a ``batch_date``: its event id is 'ev-' and the date, its time that day's start."""
     day = F.col("batch_date")
     return Stamp(F.concat(F.lit("ev-"), day.cast("string")), day.cast("timestamp_ntz"))
 
 
-def latest_batch_first() -> Column:
-    """An order in which the latest ``batch_date`` comes first."""
-    return -F.unix_date("batch_date")
-
-
-def judge_batches(backlog: DataFrame, current: DataFrame) -> DataFrame:
+def judge_batches(backlog: DataFrame, current: DataFrame, dates: Sequence[date]) -> DataFrame:
     """For each member and ``batch_date`` with ``changes``: those, and what was ``stored`` before that run.
 
-    A member's list holds three counts per date, whatever the number of its records.
+    ``dates`` are the backlog's ``batch_dates``.
     """
-    batches = summarize_members(conform_feed(backlog, ["batch_date"]).where(has_key()), per=["batch_date"])
-    members = batches.groupBy(*KEY).agg(
-        F.sort_array(F.collect_list(F.struct("batch_date", "flags"))).alias("batch"),
-        total_flags(F.col("flags")).alias("all_flags"),
-    )
+    members = _flags_by_date(backlog, dates).join(stored_statuses(current), list(KEY), "left")
     # If none of a member's records is news at the outset, none ever becomes so. That spares most of the folding.
-    stirred = members.join(stored_statuses(current), list(KEY), "left").where(
-        F.size(member_changes(F.col("all_flags"), F.col("stored"))) > 0
-    )
+    stirred = members.where(F.size(member_changes(flags_from_bits(F.col("all_bits")), F.col("stored"))) > 0)
+    listed = stirred.withColumn("batch", F.filter("batch", lambda batch: batch["bits"].isNotNull()))
 
     def add_next_state(states: Column, batch: Column) -> Column:
-        return F.concat(states, F.array(stored_after(batch["flags"], F.element_at(states, -1))))
+        return F.concat(states, F.array(stored_after(flags_from_bits(batch["bits"]), F.element_at(states, -1))))
 
     all_but_last = F.slice("batch", 1, F.size("batch") - 1)
-    states = stirred.withColumn("stored", F.aggregate(all_but_last, F.array("stored"), add_next_state))
+    states = listed.withColumn("stored", F.aggregate(all_but_last, F.array("stored"), add_next_state))
     runs = states.select(*KEY, F.inline(F.arrays_zip("batch", "stored")))
-    changes = member_changes(F.col("batch.flags"), F.col("stored"))
+    changes = member_changes(flags_from_bits(F.col("batch.bits")), F.col("stored"))
     return runs.select(*KEY, "batch.batch_date", "stored", changes.alias("changes")).where(F.size("changes") > 0)
 
 
+def _flags_by_date(backlog: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Per member, the kinds of record in each ``batch`` and in all: a small number per date, however many records."""
+    records = conform_feed(backlog, ["batch_date"]).where(has_key()).withColumn("bit", flag_bit())
+    batches = (F.struct(day, F.bit_or(F.when(F.col("batch_date") == day, F.col("bit")))) for day in map(F.lit, dates))
+    by_date = F.array(*batches).cast("array<struct<batch_date: date, bits: int>>")
+    return records.groupBy(*KEY).agg(by_date.alias("batch"), F.bit_or("bit").alias("all_bits"))
+
+
 def batch_history_rows(backlog: DataFrame, judged: DataFrame) -> DataFrame:
     """The rows that the runs add to the history, given ``judge_batches``; each keeps its ``batch_date``."""
     return history_rows(fan_out(backlog, judged, per=["batch_date"]), batch_stamp(), keep=["batch_date"])
 
 
-def change_notices(backlog: DataFrame, current: DataFrame) -> DataFrame:
+def change_notices(backlog: DataFrame, current: DataFrame, dates: Sequence[date]) -> DataFrame:
     """One row per member and ``batch_date`` with a change: the status stored before and after that run."""
-    return judge_batches(backlog, current).select(
+    return judge_batches(backlog, current, dates).select(
         *KEY,
         "batch_date",
         F.col("stored.status").alias("old_status"),

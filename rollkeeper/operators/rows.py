@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.functions.ordering import nulls_last, status_rank
+from rollkeeper.functions.ordering import least_attributes_first, status_rank
 from rollkeeper.functions.times import instant, whole_seconds
 from rollkeeper.plans.keyed import first_per_key
 from rollkeeper.schemas import ACCOUNT_COLUMNS, AUDIT_COLUMNS, KEY, STATUS_COLUMNS, STATUS_SCHEMA
@@ -59,5 +59,4 @@ def one_change_per_member(changed: DataFrame, *first_by: Column) -> DataFrame:
     Every change is paired with every record, so one row has both. Left to a keyed database, the last row
     to arrive would win, which is chance. ``first_by`` picks the run where there are several.
     """
-    order = F.struct(*first_by, status_rank(), nulls_last("member_id", "sub_client"))
-    return first_per_key(changed.drop(*AUDIT_COLUMNS), KEY, order)
+    return first_per_key(changed.drop(*AUDIT_COLUMNS), KEY, [*first_by, status_rank(), *least_attributes_first()])

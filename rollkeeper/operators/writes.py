@@ -1,29 +1,29 @@
-"""Reducing queued status rows to one per member, by any of three policies."""
+"""Reducing queued status rows, which may come twice or in any order, to those that count."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.functions.ordering import nulls_last, status_rank
+from rollkeeper.functions.ordering import least_attributes_first, status_rank
 from rollkeeper.functions.status import has_key
-from rollkeeper.functions.times import time_reversed
 from rollkeeper.plans.keyed import first_per_key, salted_lookup
 from rollkeeper.schemas import KEY
 
 
-def last_queued_first() -> Column:
-    """An order in which the highest ``write_id`` comes first."""
-    return F.bitwise_not("write_id")
-
+def last_queued_per_member(writes: DataFrame) -> DataFrame:
+    """Each member's write with the highest ``write_id``, as a keyed database would keep it."""
+    return first_per_key(writes.where(has_key()), KEY, [F.desc("write_id")])
 
-def last_dated_first() -> Column:
-    """An order in which the latest write comes first and undated ones last; ties by queue order."""
-    time = F.col("transaction_date")
-    return F.struct(time.isNull().alias("undated"), time_reversed(time).alias("age"), last_queued_first().alias("id"))
 
+def last_dated_per_member(writes: DataFrame) -> DataFrame:
+    """Each member's latest write, undated ones being oldest and ties going to the highest ``write_id``.
 
-def last_queued_per_member(writes: DataFrame) -> DataFrame:
-    """Each member's write with the highest ``write_id``, as a keyed database would keep it."""
-    return first_per_key(writes.where(has_key()), KEY, last_queued_first())
+    A write with an incomplete key competes with no other. This is an aggregation, so it works on a stream.
+    """
+    order = ["transaction_date", "write_id"]
+    others = [name for name in writes.columns if name not in (*KEY, *order)]
+    members = writes.groupBy(*KEY, F.when(~has_key(), F.col("write_id")).alias("keyless_id"))
+    latest = members.agg(F.max(F.struct(*order, *others)).alias("write"))
+    return latest.select(*KEY, "write.*").select(*writes.columns)
 
 
 def strongest_per_member(writes: DataFrame) -> DataFrame:
@@ -31,8 +31,10 @@ def strongest_per_member(writes: DataFrame) -> DataFrame:
 
     Ties go to the least member id, group and ``write_id``, so the order of arrival never matters.
     """
-    order = F.struct(status_rank(), nulls_last("member_id", "sub_client"), "write_id")
-    return first_per_key(writes.where(has_key()), KEY, order, F.count_distinct("write_id").alias("candidates"))
+    keyed = writes.where(has_key())
+    winners = first_per_key(keyed, KEY, [status_rank(), *least_attributes_first(), F.asc("write_id")])
+    counts = keyed.groupBy(*KEY).agg(F.count_distinct("write_id").alias("candidates"))
+    return winners.join(counts, list(KEY)).select(*writes.columns, "candidates")
 
 
 def unrecorded_events(writes: DataFrame, history: DataFrame) -> DataFrame:

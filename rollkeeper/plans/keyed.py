@@ -1,7 +1,7 @@
 """Joins and per-key reductions in which no key's rows have to meet in one task."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from rollkeeper.plans.hot_keys import HotKeys, work_shares
 
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def lookup(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "left", *, nulls_match: bool = False
@@ -61,29 +63,42 @@ def over_key(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> DataF
     return ordinary.withColumns(windowed).unionByName(lookup(large, F.broadcast(totals), key, nulls_match=True))
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Column, *aggregates: Column) -> DataFrame:
-    """For each key the whole row with the least ``order``, followed by any further aggregates."""
-    values = [name for name in rows.columns if name not in key]
-    winners = rows.groupBy(*key).agg(F.min_by(F.struct(*values), order).alias("_first"), *aggregates)
-    extras = winners.columns[len(key) + 1 :]
-    return winners.select(*key, "_first.*", *extras).select(*rows.columns, *extras)
+def thinned_by_key(rows: DataFrame, key: Sequence[str], thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``thin(rows)``, partitioned by ``key`` so that windows over the key need no further shuffle.
+
+    ``thin`` must leave a bounded number of rows per key, such as one per day, and must accept its own
+    result. Hot keys are thinned before they are brought together. All others take a single shuffle.
+    """
+    if hot := HotKeys.find(rows, key):
+        ordinary, large = hot.split(rows)
+        rows = ordinary.unionByName(thin(large))
+    return thin(rows.repartition(*key))
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """For each key the whole row that comes first in ``order``."""
+    return _leading_rows(rows, key, order, 1).drop("_position")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], size: int) -> DataFrame:
     """The first ``size`` rows of each group, with their ``position`` and the whole ``group_size``.
 
-    Spark applies the limit in every map task before the shuffle, and the sizes are counted apart,
-    so a large group is never gathered.
+    The sizes are counted apart, since a window that counted them would need all of a group's rows.
     """
-    largest = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if not 0 < size < largest:
-        raise ValueError(f"size must be positive and less than {largest}, not {size}")
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    top = rows.withColumn("position", position).where(F.col("position") <= size)
+    top = _leading_rows(rows, group, order, size).withColumnRenamed("_position", "position")
     sizes = rows.groupBy(*group).agg(F.count("*").alias("group_size"))
     return lookup(top, sizes, group, "inner", nulls_match=True)
 
 
+def _leading_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column], size: int) -> DataFrame:
+    """Spark applies this limit in every map task, so a group of any size sends ``size`` rows per task at most."""
+    threshold = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING))
+    if not 0 < size < threshold:
+        raise ValueError(f"size must be positive and less than {GROUP_LIMIT_SETTING}, which is {threshold}")
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("_position", position).where(F.col("_position") <= size)
+
+
 def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], *aggregates: Column) -> DataFrame:
     """Aggregate at each named grain, finest first. Columns outside a row's ``grain`` are null.
 

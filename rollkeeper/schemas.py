@@ -20,9 +20,14 @@ TIME = TimestampNTZType()
 # A member is one person under one sponsor. Both halves are compared as exact text.
 KEY = ("platform_id", "sponsor_id")
 
+# What the sponsor says about a member: its own id for them, and their group.
+ATTRIBUTE_COLUMNS = ("member_id", "sub_client")
+
+# The user account that has claimed the membership; empty if none has.
 ACCOUNT_COLUMNS = ("cw_user_id", "cw_user_identity_id", "cw_user_uuid")
+
 AUDIT_COLUMNS = ("created_by", *ACCOUNT_COLUMNS, "event_id", "solr_query", "transaction_date")
-REQUIRED_FEED_COLUMNS = (*KEY, "is_terminated", "member_id", "sub_client")
+REQUIRED_FEED_COLUMNS = (*KEY, "is_terminated", *ATTRIBUTE_COLUMNS)
 
 
 def layout(*parts: StructType, **columns: DataType) -> StructType:

@@ -14,27 +14,10 @@ from rollkeeper.plans.keyed import first_per_key
 from rollkeeper.plans.scratch import observed
 from rollkeeper.schemas import STATUS_SCHEMA
 from rollkeeper.sources.folders import Folder
+from rollkeeper.sources.formats import FILE_FORMATS, PARQUET_OPTIONS
 
 PART_PREFIX = "rows-"
 
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
-
-# Spark's file formats, each with the options under which a value comes back as it was written.
-FILE_FORMATS = {
-    "parquet": {},
-    "orc": {},
-    "json": _EXACT_TIMES,
-    "csv": {
-        **_EXACT_TIMES,
-        "header": "true",
-        "multiLine": "true",
-        "escape": '"',
-        "nullValue": r"\N",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
-
 
 @dataclass(frozen=True)
 class Table:
@@ -79,7 +62,7 @@ class Table:
         newest = written_since = rows_of(*later)
         if len(later) > 1:
             aged = (rows_of(part).withColumn("_age", F.lit(age)) for age, part in enumerate(reversed(later)))
-            newest = first_per_key(reduce(DataFrame.union, aged), self.key, F.col("_age")).drop("_age")
+            newest = first_per_key(reduce(DataFrame.union, aged), self.key, [F.asc("_age")]).drop("_age")
         # The bulk of the table is only filtered, which needs no shuffle while the later parts are small.
         return newest.unionByName(rows_of(bulk).join(written_since, list(self.key), "left_anti"))
 
@@ -151,7 +134,7 @@ def _sponsor_folder(folder: Folder, sponsor_id: str) -> str | None:
 
 def write_routed(rows: DataFrame, route: str, location: str) -> DataFrame:
     """Write each row to the folder ``<location>/<route>=<value>`` in one pass, and read all back."""
-    rows.write.partitionBy(route).parquet(location)
+    rows.write.options(**PARQUET_OPTIONS).partitionBy(route).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
 

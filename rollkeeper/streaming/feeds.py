@@ -11,6 +11,7 @@ from rollkeeper.operators.feed import conform_feed, rejection_reason
 from rollkeeper.operators.status import with_stored
 from rollkeeper.plans.keyed import first_per_key
 from rollkeeper.schemas import BACKLOG_SCHEMA, DATE, LONG, TEXT, layout
+from rollkeeper.sources.formats import PARQUET_OPTIONS
 from rollkeeper.sources.store import Run, Store
 from rollkeeper.sources.tables import Table
 from rollkeeper.streaming.sinks import start, start_runs, start_update_runs
@@ -44,7 +45,7 @@ def start_routing(
     any others are left to adaptive execution.
     """
     writer = route_records(records, current, like).writeStream.format("parquet").partitionBy("route")
-    return start(writer.option("path", f"{folder}/records"), f"{folder}/progress", trigger)
+    return start(writer.options(path=f"{folder}/records", **PARQUET_OPTIONS), f"{folder}/progress", trigger)
 
 
 def read_routed(spark: SparkSession, folder: str, schema: StructType = BACKLOG_SCHEMA) -> DataFrame:
@@ -67,7 +68,7 @@ def start_deduplication(records: DataFrame, store: Store, **trigger: object) ->
     content = fingerprint(name for name in records.columns if name != "batch_date")
 
     def work(run: Run, batch: DataFrame) -> None:
-        earliest = first_per_key(batch, ["fingerprint"], F.col("batch_date"))
+        earliest = first_per_key(batch, ["fingerprint"], [F.asc("batch_date")])
         run.add(FIRST_RECORDS, earliest.join(run.read(FIRST_RECORDS), "fingerprint", "left_anti"))
 
     return start_runs(records.withColumn("fingerprint", content), store, "deduplication", work, trigger)

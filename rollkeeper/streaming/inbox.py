@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from rollkeeper.plans.scratch import scratch_path
 from rollkeeper.sources.folders import Folder
+from rollkeeper.sources.formats import PARQUET_OPTIONS
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -27,7 +28,8 @@ class Replay:
         self._spark, self._schema = rows.sparkSession, rows.schema
         root = scratch_path(self._spark, "replay")
         self._waiting, self._inbox = Folder(self._spark, f"{root}/waiting"), Folder(self._spark, f"{root}/inbox")
-        rows.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(self._waiting.location)
+        writer = rows.withColumn("arrival", arrival).write.options(**PARQUET_OPTIONS)
+        writer.partitionBy("arrival").parquet(self._waiting.location)
         self._inbox.create()
 
     def stream(self) -> DataFrame:

@@ -1,22 +1,25 @@
 """Services that keep members' statuses up to date as deliveries and writes arrive."""
 
+from collections.abc import Mapping, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollkeeper.functions.status import has_key
-from rollkeeper.jobs.backlog import apply_new_batches, replay_backlog
+from rollkeeper.jobs.backlog import BatchWork, apply_new_batches, records_of, split_applied, write_batches
 from rollkeeper.jobs.queue import KEYLESS_WRITES
 from rollkeeper.jobs.stores import CURRENT
-from rollkeeper.operators.backlog import change_notices
-from rollkeeper.operators.writes import last_dated_first
-from rollkeeper.plans.keyed import first_per_key
+from rollkeeper.operators.backlog import batch_dates, change_notices
+from rollkeeper.operators.writes import last_dated_per_member
 from rollkeeper.schemas import AUDIT_COLUMNS, DATE, FLAG, KEY, REQUIRED_FEED_COLUMNS, TEXT, layout
 from rollkeeper.sources.store import Run, Store
 from rollkeeper.sources.tables import Table
 from rollkeeper.streaming.sinks import start_batches, start_update_runs
 
 NOTICES = "notices"
+LATE_RECORDS = "late_records"
 
 # The columns of a delivery that the status job and the notices use.
 JOB_COLUMNS = (*REQUIRED_FEED_COLUMNS, *AUDIT_COLUMNS, "batch_date")
@@ -29,11 +32,30 @@ NOTICE_SCHEMA = layout(_KEY_SCHEMA, batch_date=DATE, old_status=TEXT, new_status
 def start_status_job(deliveries: DataFrame, store: Store, **trigger: object) -> StreamingQuery:
     """Apply each arriving ``batch_date`` as one run of the status job, to both tables.
 
-    A date must arrive whole. The store records which dates it has applied, so neither a micro-batch
-    delivered again nor a backfill of the same dates changes anything.
+    The store records which dates it has applied, so neither a micro-batch delivered again nor a backfill
+    of the same dates changes anything. A date must arrive whole: records that come after their date was
+    applied are kept as ``late_records``, to be delivered again under a later one.
     """
-    writer = deliveries.select(*(name for name in deliveries.columns if name in JOB_COLUMNS)).writeStream
-    return start_batches(writer, store, "status-job", lambda batch, _: replay_backlog(store, batch), trigger)
+    records = deliveries.select(*(name for name in deliveries.columns if name in JOB_COLUMNS))
+    return _start_dated_runs(records, store, "status-job", write_batches, trigger)
+
+
+def _start_dated_runs(
+    records: DataFrame, store: Store, name: str, work: BatchWork, trigger: Mapping[str, object]
+) -> StreamingQuery:
+    def handle(batch: DataFrame, number: int) -> None:
+        dates = batch_dates(batch)
+
+        def keep_late_records(run: Run) -> None:
+            late, _ = split_applied(run.snapshot, dates)
+            if late:
+                run.keep(LATE_RECORDS, records_of(batch, late))
+
+        # This is settled first and only once, or a batch delivered again would find its own dates late.
+        store.apply(f"{name} {number}", keep_late_records)
+        apply_new_batches(store, batch, dates, work)
+
+    return start_batches(records.writeStream, store, name, handle, trigger)
 
 
 def notice_store(spark: SparkSession, folder: str) -> Store:
@@ -48,13 +70,12 @@ def notice_store(spark: SparkSession, folder: str) -> Store:
 def start_change_notices(deliveries: DataFrame, store: Store, **trigger: object) -> StreamingQuery:
     """Append to a ``notice_store`` one notice per ``batch_date`` and member whose status changes."""
 
-    def work(run: Run, records: DataFrame) -> None:
-        if run.add(NOTICES, change_notices(records, run.read(CURRENT))):
+    def work(run: Run, records: DataFrame, dates: Sequence[date]) -> None:
+        if run.add(NOTICES, change_notices(records, run.read(CURRENT), dates)):
             members = run.receipt.written_rows(NOTICES).groupBy(*KEY)
             run.add(CURRENT, members.agg(F.max_by("new_status", "batch_date").alias("status")))
 
-    writer = deliveries.select(*NOTICE_COLUMNS).writeStream
-    return start_batches(writer, store, "notices", lambda batch, _: apply_new_batches(store, batch, work), trigger)
+    return _start_dated_runs(deliveries.select(*NOTICE_COLUMNS), store, "notices", work, trigger)
 
 
 def start_latest_writes(writes: DataFrame, store: Store, **trigger: object) -> StreamingQuery:
@@ -64,8 +85,6 @@ def start_latest_writes(writes: DataFrame, store: Store, **trigger: object) -> S
     batches. That write replaces the stored row unless the row is dated later. So writes may come late,
     twice or in any order. Those with an incomplete key are kept as ``keyless_writes``.
     """
-    apart = writes.withColumn("_keyless_id", F.when(~has_key(), F.col("write_id")))
-    best = first_per_key(apart, [*KEY, "_keyless_id"], last_dated_first()).drop("_keyless_id")
 
     def work(run: Run, updated: DataFrame) -> None:
         run.keep(KEYLESS_WRITES, updated.where(~has_key()))
@@ -76,4 +95,4 @@ def start_latest_writes(writes: DataFrame, store: Store, **trigger: object) -> S
         outdated = stored.join(usable, list(KEY)).where(is_outdated).select(*KEY)
         run.add(CURRENT, usable.join(outdated, list(KEY), "left_anti"))
 
-    return start_update_runs(best, store, "latest-writes", work, trigger)
+    return start_update_runs(last_dated_per_member(writes), store, "latest-writes", work, trigger)

@@ -7,7 +7,8 @@ import pytest
 from rollkeeper.jobs.stores import CURRENT, HISTORY, import_tables, status_store
 from rollkeeper.maintenance.housekeeping import consolidate, unused_folders
 from rollkeeper.sources.folders import Folder
-from rollkeeper.sources.tables import FILE_FORMATS, Table, copy_verified
+from rollkeeper.sources.formats import FILE_FORMATS
+from rollkeeper.sources.tables import Table, copy_verified
 from tests.support import bag, status_by_id, status_row, statuses_of
 
 SPONSORS = ["001", "01", "1", "1e3", "", " ", "o'brel", "Tavo/7", "tavo/7", "a=b%20", "é", "x' OR '1'='1"]

@@ -36,6 +36,12 @@ def month_end_spans(history: DataFrame, first_month: date, last_month: date) ->
     return closing_spans(history, months_since(first_month, F.col("transaction_date")), months)
 
 
+def day_end_spans(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """``closing_spans`` for the days from ``first_day``, which is number 0, to ``last_day``."""
+    day = F.datediff(F.col("transaction_date").cast("date"), F.lit(first_day))
+    return closing_spans(history, day, (last_day - first_day).days + 1)
+
+
 def month_end_census(history: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """How many ``members`` each sponsor had in each status at the end of every month."""
     spans = month_end_spans(history, first_month, last_month).groupBy("sponsor_id", "status", "first", "last").count()
@@ -50,10 +56,9 @@ def eligible_member_days(history: DataFrame, first_day: date, last_day: date) ->
     A day counts if the member is live at its close. Work grows with months per span, not with days.
     """
     origin = F.lit(first_day)
-    day = F.datediff(F.col("transaction_date").cast("date"), origin)
     start, end = F.date_add(origin, F.col("first")), F.date_add(origin, F.col("last"))
     spans = (
-        closing_spans(history, day, (last_day - first_day).days + 1)
+        day_end_spans(history, first_day, last_day)
         .where(is_live())
         .withColumns({"start": start, "end": end, "previous_end": F.lag(end).over(by_member_and_period())})
     )

@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollkeeper.analytics import billing, census, lifecycle, persons, sketches, sponsors, timeline
+from rollkeeper.analytics import billing, census, coverage, lifecycle, persons, sketches, sponsors, timeline
 from rollkeeper.dataset import Dataset
 from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import KEY, STATUS_COLUMNS
@@ -47,6 +47,20 @@ def eligible_member_days(
     return census.eligible_member_days(Dataset(spark, data_dir).history, first, last)
 
 
+def continuous_enrollment(
+    spark: SparkSession, data_dir: str, year: int = 2023, allowed_gap_days: int = 45
+) -> DataFrame:
+    """Each member's eligible days and gaps in a year, and whether it counts as continuously enrolled."""
+    history = Dataset(spark, data_dir).history
+    return coverage.continuous_enrollment(history, date(year, 1, 1), date(year, 12, 31), allowed_gap_days)
+
+
+def payer_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For people who are eligible under several sponsors, the order in which those pay."""
+    data = Dataset(spark, data_dir)
+    return coverage.payer_order(data.feed, data.current, data.history)
+
+
 def late_terminations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sponsor and run of the backlog, the days for which members stayed eligible after they had left."""
     data = Dataset(spark, data_dir)

@@ -1,23 +1,17 @@
 """What is wrong with a feed: blanks, repeated members, misspelled flags and mistyped ids."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollkeeper.functions.spelling import is_missed_termination, loose_key
 from rollkeeper.functions.status import has_key, is_live, member_changes, statuses_by_flag, terminates
-from rollkeeper.functions.text import ascii_lower
 from rollkeeper.operators.feed import summarize_members
 from rollkeeper.operators.status import stored_statuses
 from rollkeeper.plans.keyed import lookup
 from rollkeeper.schemas import KEY, REQUIRED_FEED_COLUMNS
 
-# What sponsors write, in any case and padding, when they mean that a member has left.
-AFFIRMATIVE_WORDS = ("true", "t", "yes", "y", "1")
-
-
-def means_terminated() -> Column:
-    """Whether the sponsor evidently meant to terminate, be the spelling accepted or not; never null."""
-    return F.isnotnull("is_terminated") & ascii_lower(F.trim("is_terminated")).isin(*AFFIRMATIVE_WORDS)
-
 
 def column_profile(feed: DataFrame) -> DataFrame:
     """Per delivery and required column: nulls, blanks, padded and distinct values, and the greatest length."""
@@ -70,34 +64,29 @@ def flag_spellings(feed: DataFrame, current: DataFrame) -> DataFrame:
         .agg(F.sum("rows").alias("row_count"), F.count("is_live").alias("live_members"))
     )
     read_as = F.when(terminates(), "terminated").when(F.isnull("is_terminated"), "unknown").otherwise("not_terminated")
-    is_suspect = means_terminated() & ~terminates()
     return spellings.select(
         "delivered_by",
         "is_terminated",
         read_as.alias("read_as"),
-        is_suspect.alias("is_suspect"),
+        is_missed_termination().alias("is_suspect"),
         "row_count",
         "live_members",
     )
 
 
-def near_miss_keys(feed: DataFrame, current: DataFrame) -> DataFrame:
-    """Feed keys that look new but equal a stored key except for padding, case or leading zeros.
+def near_miss_keys(feed: DataFrame, current: DataFrame, also_equal: Sequence[str] = ()) -> DataFrame:
+    """Feed keys that look new but equal stored keys except for padding, case or leading zeros.
 
-    Case and zeros are forgiven in the platform id only: sponsors '01' and '1' are different sponsors.
+    Each comes with the number of such ``candidates`` and the least of them. With ``also_equal``, a
+    candidate must have the record's values in those columns too.
     """
-    loose_form = {
-        "loose_platform_id": F.ltrim(ascii_lower(F.trim("platform_id")), F.lit("0")),
-        "loose_sponsor_id": F.trim("sponsor_id"),
-    }
-    stored = current.select(*KEY)
-    unstored = feed.where(has_key()).select(*KEY).distinct()
-    unstored = unstored.join(stored, list(KEY), "left_anti").withColumns(loose_form)
+    loose = loose_key()
+    listed = feed.where(has_key()).select(*KEY, *also_equal).distinct()
+    unstored = lookup(listed, current.select(*KEY), KEY, "left_anti").withColumns(loose)
     similar = (
-        stored.withColumns(loose_form)
-        .where(F.col("loose_platform_id") != "")
-        .groupBy(*loose_form)
+        current.withColumns(loose)
+        .groupBy(*loose, *also_equal)
         .agg(F.count("*").alias("candidates"), F.min(F.struct(*KEY)).alias("least"))
     )
     least = (F.col("least")[name].alias(f"stored_{name}") for name in KEY)
-    return lookup(unstored, similar, list(loose_form), "inner").select(*KEY, "candidates", *least)
+    return lookup(unstored, similar, [*loose, *also_equal], "inner").select(*KEY, *also_equal, "candidates", *least)

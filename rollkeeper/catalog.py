@@ -15,7 +15,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-AREAS = ("jobs", "operators", "sources", "audits", "maintenance", "analytics", "streaming", "models")
+AREAS = ("jobs", "operators", "sources", "audits", "corrections", "maintenance", "analytics", "streaming", "models")
 
 Query = Callable[[SparkSession, str], DataFrame]
 

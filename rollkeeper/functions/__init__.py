@@ -1 +1 @@
-"""Column expressions: the status rules, tie-breaking orders, time arithmetic and text helpers."""
+"""Column expressions: the status rules, tie-breaking orders, lenient spellings, time arithmetic and text helpers."""

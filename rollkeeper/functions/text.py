@@ -1,17 +1,11 @@
-"""Text helpers that never apply Unicode folding."""
+"""Tests and digests of exact text."""
 
-import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ascii_lower(text: Column) -> Column:
-    """``text`` with A-Z lower-cased and every other character left alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def is_filled(name: str) -> Column:
     """Whether a column is neither null nor empty; never null."""
     return F.col(name).isNotNull() & (F.col(name) != "")

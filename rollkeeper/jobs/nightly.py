@@ -1,11 +1,12 @@
 """All sponsors' runs as one job, each with its own arguments, and with bad records quarantined."""
 
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollkeeper.audits.deliveries import termination_shares
+from rollkeeper.corrections.feed import mend_feed, mended_records
 from rollkeeper.jobs.queue import apply_queue
 from rollkeeper.jobs.status_job import apply_feed, require_arguments
 from rollkeeper.jobs.stores import CURRENT, HISTORY
@@ -15,22 +16,50 @@ from rollkeeper.operators.rows import Stamp
 from rollkeeper.plans.keyed import lookup
 from rollkeeper.plans.threads import side_by_side
 from rollkeeper.schemas import RUN_ARGUMENTS_SCHEMA
-from rollkeeper.sources.store import Receipt, Run, Snapshot, Store
+from rollkeeper.sources.store import Receipt, Run, Store
 
 NO_VALID_RUN = "no_valid_run"
+HELD = "held"
+
 QUARANTINED_RECORDS = "quarantined_records"
 RUN_REPORTS = "run_reports"
+MENDED_RECORDS = "mended_records"
+HELD_SPONSORS = "held_sponsors"
 
 
-def run_all_sponsors(store: Store, feed: DataFrame, runs: DataFrame, night_id: str) -> Receipt:
+def run_all_sponsors(
+    store: Store,
+    feed: DataFrame,
+    runs: DataFrame,
+    night_id: str,
+    *,
+    mend: bool = False,
+    termination_limit: float | None = None,
+) -> Receipt:
     """Apply every sponsor's delivery with the ``event_id`` and ``started_at`` of its row in ``runs``.
 
     A record is quarantined if its key is incomplete, if it belongs to another sponsor than delivered
     it, or if its sponsor has no run with an event id. The receipt's saved rows ``quarantined_records``
     and ``run_reports`` give those records with their reason, and each run's outcome and counts.
+
+    With ``mend``, evident typing errors are put right first and listed in ``mended_records``. A delivery
+    that would terminate more than ``termination_limit`` of its sponsor's live members is quarantined
+    whole and listed in ``held_sponsors``.
     """
-    feed = _checked_feed(feed, runs, night_id)
-    return _run_sponsors(store, feed, runs, night_id, lambda sponsor: F.lit(True))
+    feed, runs = _checked(feed, runs, night_id)
+
+    def work(run: Run) -> None:
+        current, records, sponsors = run.read(CURRENT), feed, runs
+        if mend:
+            records = mend_feed(feed, current)
+            run.keep(MENDED_RECORDS, mended_records(records))
+        if termination_limit is not None:
+            run.keep(HELD_SPONSORS, termination_shares(records, current, termination_limit).where("is_held"))
+            held = run.receipt.saved_rows(HELD_SPONSORS).select("sponsor_id", "is_held")
+            sponsors = run.stage("guarded_runs", runs.drop("is_held").join(held, "sponsor_id", "left"))
+        _apply_deliveries(run, records, current, sponsors)
+
+    return store.apply(f"nightly {night_id!r}", work)
 
 
 def run_with_queue(
@@ -42,59 +71,50 @@ def run_with_queue(
     feeds as of the start, so whatever the timing, the tables end as if the queue had come last: a
     claim made during the night is never overwritten by a status that was derived without it.
     """
-    feed, start = _checked_feed(feed, runs, night_id), store.snapshot()
+    feed, runs = _checked(feed, runs, night_id)
+    start = store.pinned_snapshot(f"night {night_id!r}")
 
-    def job(group: int) -> Receipt:
+    def work(run: Run, group: int) -> None:
         def in_group(sponsor: str) -> Column:
             return F.pmod(F.xxhash64(sponsor), groups) == group
 
-        return _run_sponsors(store, feed, runs, f"{night_id} {group + 1}/{groups}", in_group, start)
+        stored = run.read(CURRENT).where(in_group("sponsor_id"))
+        _apply_deliveries(run, feed.where(in_group("delivered_by")), stored, runs.where(in_group("sponsor_id")))
 
-    jobs = [partial(job, group) for group in range(groups)]
+    jobs = [
+        partial(store.apply, f"nightly {night_id!r} {group + 1}/{groups}", partial(work, group=group), start)
+        for group in range(groups)
+    ]
     return side_by_side(store.spark, [*jobs, partial(apply_queue, store, writes, night_id)])
 
 
-def _checked_feed(feed: DataFrame, runs: DataFrame, night_id: str) -> DataFrame:
-    """The conformed feed, once the arguments have proved complete."""
+def _checked(feed: DataFrame, runs: DataFrame, night_id: str) -> tuple[DataFrame, DataFrame]:
+    """The feed and the runs in their declared types, once the arguments have proved complete."""
     require_arguments(night_id=night_id)
     require_columns(runs, RUN_ARGUMENTS_SCHEMA.names, "run arguments")
     feed = conform_feed(feed, ["delivered_by"])
+    runs = runs.select(*(F.col(column.name).cast(column.dataType) for column in RUN_ARGUMENTS_SCHEMA))
     is_incomplete = F.col("sponsor_id").isNull() | F.col("started_at").isNull()
     per_sponsor = runs.groupBy("sponsor_id").agg(((F.count("*") > 1) | F.bool_or(is_incomplete)).alias("is_bad"))
     if bad := per_sponsor.where("is_bad").first():
         raise ValueError(f"Sponsor {bad.sponsor_id!r} needs an id and exactly one run, with a start time")
-    return feed
+    return feed, runs.withColumn("is_held", F.lit(False))
 
 
-def _run_sponsors(
-    store: Store,
-    feed: DataFrame,
-    runs: DataFrame,
-    night_id: str,
-    is_chosen: Callable[[str], Column],
-    as_of: Snapshot | None = None,
-) -> Receipt:
-    """One run for the sponsors that ``is_chosen`` picks, given the name of a column of sponsor ids."""
-    runs = runs.select(*(F.col(column.name).cast(column.dataType) for column in RUN_ARGUMENTS_SCHEMA))
-    feed, runs = feed.where(is_chosen("delivered_by")), runs.where(is_chosen("sponsor_id"))
-    valid_runs = runs.where(F.isnotnull("event_id"))
-    arguments = valid_runs.select("sponsor_id", F.struct("event_id", "started_at").alias("_run"))
+def _apply_deliveries(run: Run, feed: DataFrame, stored: DataFrame, runs: DataFrame) -> None:
+    """Write the sound records to both tables, quarantine the others, and report on each of ``runs``."""
+    arguments = runs.select("sponsor_id", F.struct("event_id", "started_at", "is_held").alias("_run"))
     stamp = Stamp(F.col("_run.event_id"), F.col("_run.started_at"))
 
     def with_arguments(rows: DataFrame) -> DataFrame:
         return lookup(rows, arguments, ["sponsor_id"])
 
-    reason = F.coalesce(rejection_reason(), F.when(F.isnull("_run"), NO_VALID_RUN))
-    records = with_arguments(feed).withColumn("reason", reason).drop("_run")
-    sound, unsound = records.where(F.isnull("reason")), records.where(F.isnotnull("reason"))
-
-    def work(run: Run) -> None:
-        stored = run.read(CURRENT).where(is_chosen("sponsor_id"))
-        write_tables = partial(apply_feed, run, sound, stored, stamp, with_arguments)
-        side_by_side(store.spark, [write_tables, partial(run.keep, QUARANTINED_RECORDS, unsound)])
-        run.keep(RUN_REPORTS, _run_reports(runs, feed, run.receipt))
-
-    return store.apply(f"nightly {night_id!r}", work, as_of)
+    run_problem = F.when(F.isnull("_run.event_id"), NO_VALID_RUN).when(F.col("_run.is_held"), HELD)
+    records = with_arguments(feed).withColumn("reason", F.coalesce(rejection_reason(), run_problem)).drop("_run")
+    write_tables = partial(apply_feed, run, records.where(F.isnull("reason")), stored, stamp, with_arguments)
+    quarantine = partial(run.keep, QUARANTINED_RECORDS, records.where(F.isnotnull("reason")))
+    side_by_side(feed.sparkSession, [write_tables, quarantine])
+    run.keep(RUN_REPORTS, _run_reports(runs, feed, run.receipt))
 
 
 def _run_reports(runs: DataFrame, feed: DataFrame, receipt: Receipt) -> DataFrame:
@@ -110,5 +130,6 @@ def _run_reports(runs: DataFrame, feed: DataFrame, receipt: Receipt) -> DataFram
         .groupBy("sponsor_id")
         .agg(*(F.count_if(F.col("figure") == name).alias(name) for name in counted))
     )
+    outcome = F.when(F.isnotnull("event_id") & F.col("is_held"), HELD).otherwise(run_outcome())
     reports = runs.join(counts, "sponsor_id", "left").fillna(0)
-    return reports.select("sponsor_id", "event_id", run_outcome().alias("outcome"), *counted)
+    return reports.select("sponsor_id", "event_id", outcome.alias("outcome"), *counted)

@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollkeeper.audits.deliveries import TERMINATION_LIMIT, guard_mass_termination
+from rollkeeper.audits.deliveries import TERMINATION_LIMIT
 from rollkeeper.dataset import Dataset
-from rollkeeper.jobs import backlog, drills, intake, nightly, queue, status_job
+from rollkeeper.jobs import backlog, drills, extract, intake, nightly, queue, status_job
 from rollkeeper.jobs.stores import CURRENT, HISTORY, working_copy
 from rollkeeper.plans.scratch import scratch_path
 from rollkeeper.sources.store import Receipt, Store
@@ -71,8 +71,7 @@ def guarded_status_job(spark: SparkSession, data_dir: str, limit: float = TERMIN
     """The current table after a nightly job from which mass terminations were held back."""
     data = Dataset(spark, data_dir)
     feed, store = data.feed, _copy_of_both(data)
-    guarded = guard_mass_termination(feed, store.read(CURRENT), limit, scratch_path(spark, "guarded-feed"))
-    nightly.run_all_sponsors(store, guarded.released, data.runs, NIGHT_ID)
+    nightly.run_all_sponsors(store, feed, data.runs, NIGHT_ID, termination_limit=limit)
     return store.read(CURRENT)
 
 
@@ -84,6 +83,16 @@ def status_job_concurrent_writers(spark: SparkSession, data_dir: str) -> DataFra
     return store.read(CURRENT)
 
 
+def eligibility_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom downstream systems must add, reinstate, end or update after the nightly job and the write queue."""
+    data = Dataset(spark, data_dir)
+    feed, store = data.feed, working_copy(spark, current=data.current)
+    last_sent = store.snapshot()
+    nightly.run_all_sponsors(store, feed, data.runs, NIGHT_ID)
+    queue.upsert_writes(store, data.writes, NIGHT_ID)
+    return extract.extract_changes(last_sent, store.snapshot())
+
+
 def status_job_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table that the very first run creates from the feed alone."""
     store = working_copy(spark)

@@ -1,7 +1,7 @@
 """The status job: judge a feed, append the changed members' records, and upsert their new status."""
 
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def run_sponsor_job(
     row overwritten. To prevent that, pass the feed through ``intake.screen_feed`` first.
     """
     require_arguments(sponsor_id=sponsor_id, event_id=event_id)
-    feed, stamp = conform_feed(feed), _stamp(event_id, run_time)
+    feed, stamp = conform_feed(feed), Stamp.of(event_id, run_time)
     run_id = f"status {event_id!r} {sponsor_id!r}"
     return store.apply(run_id, lambda run: apply_feed(run, feed, run.read(CURRENT, sponsor_id), stamp))
 
@@ -37,7 +37,7 @@ def run_sponsor_job(
 def run_feed_job(store: Store, feed: DataFrame, event_id: str, run_time: datetime | None = None) -> Receipt:
     """Apply a feed of any sponsors as one run, judged against the whole current table."""
     require_arguments(event_id=event_id)
-    feed, stamp = conform_feed(feed), _stamp(event_id, run_time)
+    feed, stamp = conform_feed(feed), Stamp.of(event_id, run_time)
     return store.apply(f"status {event_id!r}", lambda run: apply_feed(run, feed, run.read(CURRENT), stamp))
 
 
@@ -46,7 +46,7 @@ def run_file_job(
 ) -> Receipt:
     """Like ``run_feed_job``, from a folder of 'csv' or 'json' lines. Unusable lines are quarantined."""
     require_arguments(event_id=event_id)
-    parsed, stamp = LINE_PARSERS[line_format](read_lines(store.spark, folder)), _stamp(event_id, run_time)
+    parsed, stamp = LINE_PARSERS[line_format](read_lines(store.spark, folder)), Stamp.of(event_id, run_time)
 
     def work(run: Run) -> None:
         lines = run.stage("parsed_lines", parsed)
@@ -106,7 +106,3 @@ def _stage_changes(run: Run, feed: DataFrame, stored: DataFrame) -> DataFrame:
         return figures
 
     return run.stage(CHANGES, changed_members(judged), checked_totals)
-
-
-def _stamp(event_id: str, run_time: datetime | None) -> Stamp:
-    return Stamp.of(event_id, run_time or datetime.now(timezone.utc))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from rollkeeper.dataset import Dataset
 from rollkeeper.jobs.stores import ARCHIVE, CURRENT, HISTORY, working_copy
-from rollkeeper.maintenance import housekeeping, recovery
+from rollkeeper.maintenance import housekeeping, recovery, retention
 
 RUN_ID = "maintenance-1"
 ROLLBACK_CUTOFF = datetime(2023, 7, 1)
 ARCHIVE_CUTOFF = datetime(2023, 1, 1)
+RETENTION_CUTOFF = datetime(2022, 1, 1)
 
 
 def rebuild_current_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +55,11 @@ def archive_history(spark: SparkSession, data_dir: str, cutoff: datetime = ARCHI
     tables = store.snapshot()
     archived = tables.read(ARCHIVE).withColumn("tier", F.lit("archive"))
     return archived.union(tables.read(HISTORY).withColumn("tier", F.lit("active")))
+
+
+def redact_expired_members(spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:
+    """The history after members who left before ``cutoff`` have lost their account and member ids."""
+    data = Dataset(spark, data_dir)
+    store = working_copy(spark, current=data.current, history=data.history)
+    retention.redact_expired(store, cutoff, RUN_ID)
+    return store.read(HISTORY)

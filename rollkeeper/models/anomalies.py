@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollkeeper.audits.quality import means_terminated
+from rollkeeper.functions.spelling import means_terminated
 from rollkeeper.functions.status import LIVE_STATUSES, TERMINATED
 from rollkeeper.operators.status import stored_statuses
 from rollkeeper.plans.keyed import lookup

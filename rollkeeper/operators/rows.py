@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +24,18 @@ class Stamp:
     run_time: Column
 
     @classmethod
-    def of(cls, event_id: str, run_time: datetime) -> "Stamp":
-        return cls(F.lit(event_id), instant(run_time))
+    def of(cls, event_id: str, run_time: datetime | None = None) -> "Stamp":
+        """The stamp of a single run, by default one that starts now."""
+        return cls(F.lit(event_id), instant(run_time or datetime.now(timezone.utc)))
+
+    def authorship(self) -> dict[str, Column]:
+        """The three columns that say who wrote a row and when."""
+        time = whole_seconds(self.run_time)
+        return {"created_by": F.lit(JOB_AUTHOR), "event_id": self.event_id, "transaction_date": time}
 
     def audit_values(self) -> dict[str, Column]:
-        """The seven columns that say who wrote a row and when. Empty text stands for no account."""
-        return {
-            "created_by": F.lit(JOB_AUTHOR),
-            **dict.fromkeys((*ACCOUNT_COLUMNS, "solr_query"), F.lit("")),
-            "event_id": self.event_id,
-            "transaction_date": whole_seconds(self.run_time),
-        }
+        """All seven audit columns of a row that the status job writes. Empty text stands for no account."""
+        return self.authorship() | dict.fromkeys((*ACCOUNT_COLUMNS, "solr_query"), F.lit(""))
 
 
 def current_rows(changed: DataFrame, stamp: Stamp) -> DataFrame:

@@ -34,11 +34,11 @@ def salted_lookup(
 ) -> DataFrame:
     """A ``lookup`` that spreads hot keys itself, whatever their size and the session's settings.
 
-    It samples ``rows``, or the cheaper table ``like`` them. A hot key's fact is repeated once per salt.
-    Its rows take the task they come from as their salt, which parts even exact copies and stays the
-    same when a task is retried.
+    Facts that are small enough to be broadcast leave the rows where they are. Otherwise it samples ``rows``,
+    or the cheaper table ``like`` them, and repeats a hot key's fact once per salt. That key's rows take the
+    task they come from as their salt, which parts even exact copies and stays the same when a task is retried.
     """
-    hot = HotKeys.find(rows if like is None else like, on)
+    hot = None if _fits_broadcast(facts) else HotKeys.find(rows if like is None else like, on)
     if not hot:
         return lookup(rows, facts, on, how)
     salts = F.when(hot.is_hot(), work_shares(rows.sparkSession)).otherwise(1)
@@ -47,6 +47,12 @@ def salted_lookup(
     return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def _fits_broadcast(facts: DataFrame) -> bool:
+    """Whether the optimizer's estimate of their size is within the session's broadcast threshold."""
+    estimated_bytes = facts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_bytes <= facts.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def over_key(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> DataFrame:
     """``rows`` with aggregates over all rows of their key. Null is a key like any other.
 

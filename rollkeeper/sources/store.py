@@ -70,6 +70,14 @@ class Receipt:
         table = Table(saved["location"], schema=StructType.fromJson(saved["schema"]))
         return table.read_parts(self.store.spark, [saved["folder"]] if saved["rows"] else [])
 
+    def kept_folders(self) -> dict[str, str]:
+        """Where the run's side outputs lie, as plain Parquet files. Those without rows have no folder."""
+        return {
+            name: f"{saved['location']}/{saved['folder']}"
+            for name, saved in self.saved.items()
+            if saved["rows"] and saved["location"] == f"{self.store.journal}/{name}"
+        }
+
 
 class Run:
     """What a job works with: a snapshot to read, and writes that are published together at its end.
@@ -115,9 +123,11 @@ class Run:
         self.report(**self._save(name, rows, scratch_path(self._store.spark, name), figures)["figures"])
         return self.receipt.saved_rows(name)
 
-    def keep(self, name: str, rows: DataFrame) -> None:
-        """Save a side output, such as a quarantine or a report, below ``<journal>/<name>``."""
-        self.report(**{name: self._save(name, rows, f"{self._store.journal}/{name}", dict)["rows"]})
+    def keep(self, name: str, rows: DataFrame) -> int:
+        """Save a side output, such as a quarantine or a report, below ``<journal>/<name>``; return its row count."""
+        count = self._save(name, rows, f"{self._store.journal}/{name}", dict)["rows"]
+        self.report(**{name: count})
+        return count
 
     def report(self, **figures: object) -> None:
         """Add to the figures that the run logs and returns."""
@@ -185,6 +195,11 @@ class Store:
             self._refuse_foreign_files()
         return Snapshot(self, version)
 
+    def pinned_snapshot(self, name: str) -> Snapshot:
+        """The tables as they were when this name was first asked for, which may be before a restart."""
+        receipt = self.apply(f"pin {name}", lambda run: run.report(version=run.snapshot.version.number))
+        return self.snapshot(receipt.report["version"])
+
     def read(self, name: str, sponsor_id: str | None = None) -> DataFrame:
         """A table as of the latest version. Use one ``snapshot`` to read several consistently."""
         return self.snapshot().read(name, sponsor_id)

@@ -12,7 +12,7 @@ from rollkeeper.functions.text import is_filled
 from rollkeeper.operators.feed import is_own_record, summarize_members
 from rollkeeper.operators.status import changed_status, stored_statuses, with_stored
 from rollkeeper.plans.keyed import lookup, top_per_group
-from rollkeeper.schemas import ACCOUNT_COLUMNS, KEY
+from rollkeeper.schemas import ACCOUNT_COLUMNS, ATTRIBUTE_COLUMNS, KEY, REQUIRED_FEED_COLUMNS
 
 
 def foreign_overwrites(feed: DataFrame, current: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def attribute_drift(feed: DataFrame, current: DataFrame) -> DataFrame:
     is_up_to_date = F.equal_null("member_id", stored["member_id"]) & F.equal_null("sub_client", stored["sub_client"])
     is_stale = ~is_change(derived_status(stored), stored) & ~is_up_to_date
     members = (
-        with_stored(feed, current, ["member_id", "sub_client"])
+        with_stored(feed.select(*REQUIRED_FEED_COLUMNS), current, ATTRIBUTE_COLUMNS)
         .where(stored.isNotNull())
         .groupBy(*KEY, stored["member_id"].alias("stored_member_id"), stored["sub_client"].alias("stored_sub_client"))
         .agg(F.bool_and(is_stale).alias("is_stale"), least_attributes().alias("least"))

@@ -1,7 +1,5 @@
 """What is wrong with a feed: blanks, repeated members, misspelled flags and mistyped ids."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,19 +72,17 @@ def flag_spellings(feed: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def near_miss_keys(feed: DataFrame, current: DataFrame, also_equal: Sequence[str] = ()) -> DataFrame:
+def near_miss_keys(feed: DataFrame, current: DataFrame) -> DataFrame:
     """Feed keys that look new but equal stored keys except for padding, case or leading zeros.
 
-    Each comes with the number of such ``candidates`` and the least of them. With ``also_equal``, a
-    candidate must have the record's values in those columns too.
+    Each comes with the number of such ``candidates`` and the least of them.
     """
-    loose = loose_key()
-    listed = feed.where(has_key()).select(*KEY, *also_equal).distinct()
-    unstored = lookup(listed, current.select(*KEY), KEY, "left_anti").withColumns(loose)
+    loose, stored = loose_key(), current.select(*KEY)
+    unstored = feed.where(has_key()).select(*KEY).distinct().join(stored, list(KEY), "left_anti")
     similar = (
-        current.withColumns(loose)
-        .groupBy(*loose, *also_equal)
+        stored.withColumns(loose)
+        .groupBy(*loose)
         .agg(F.count("*").alias("candidates"), F.min(F.struct(*KEY)).alias("least"))
     )
     least = (F.col("least")[name].alias(f"stored_{name}") for name in KEY)
-    return lookup(unstored, similar, [*loose, *also_equal], "inner").select(*KEY, *also_equal, "candidates", *least)
+    return lookup(unstored.withColumns(loose), similar, list(loose), "inner").select(*KEY, "candidates", *least)

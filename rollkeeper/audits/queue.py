@@ -25,7 +25,8 @@ def doubtful_writes(writes: DataFrame, current: DataFrame) -> DataFrame:
         .when(is_other_account, "other_account")
         .when(F.col("transaction_date") < stored["transaction_date"], "older_than_stored")
     )
-    judged = with_stored(writes, current, ["cw_user_uuid", "transaction_date"]).select(
+    compared = ["cw_user_uuid", "transaction_date"]
+    judged = with_stored(writes.select("write_id", *KEY, "status", *compared), current, compared).select(
         "write_id", *KEY, "status", stored["status"].alias("stored_status"), problem.alias("problem")
     )
     return judged.where(F.isnotnull("problem")).distinct()

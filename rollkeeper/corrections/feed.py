@@ -7,7 +7,7 @@ from rollkeeper.audits.quality import near_miss_keys
 from rollkeeper.functions.spelling import is_missed_termination
 from rollkeeper.functions.text import is_filled
 from rollkeeper.operators.feed import conform_feed
-from rollkeeper.plans.keyed import salted_lookup
+from rollkeeper.plans.keyed import lookup, salted_lookup
 from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import KEY
 
@@ -16,15 +16,13 @@ def mend_feed(feed: DataFrame, current: DataFrame) -> DataFrame:
     """Every record of the feed, with mistyped keys and misspelled terminations put right.
 
     Left alone, the first would enrol a member twice and the second would keep one eligible. A key is
-    replaced only if exactly one stored key resembles it and has the same member id. ``as_delivered``
-    holds the former key and flag of a mended record, and is null for all others.
+    replaced only if exactly one stored key resembles it, and that member has the record's member id.
+    ``as_delivered`` holds the former key and flag of a mended record, and is null for all others.
     """
     feed = conform_feed(feed)
-    near_misses = near_miss_keys(feed.where(is_filled("member_id")), current, also_equal=["member_id"])
-    stored_key = F.struct(*(F.col(f"stored_{name}").alias(name) for name in KEY))
-    certain = near_misses.where(F.col("candidates") == 1).select(*KEY, "member_id", stored_key.alias("_stored_key"))
     # Saved, the corrections have a known size. While it is small, the feed isn't shuffled.
-    records = salted_lookup(feed, materialize(certain, "key-corrections"), [*KEY, "member_id"])
+    corrections = materialize(_key_corrections(feed, current), "key-corrections")
+    records = salted_lookup(feed, corrections, [*KEY, "member_id"])
 
     mended = {name: F.coalesce(F.col("_stored_key")[name], name) for name in KEY}
     mended["is_terminated"] = F.when(is_missed_termination(), "true").otherwise(F.col("is_terminated"))
@@ -32,6 +30,15 @@ def mend_feed(feed: DataFrame, current: DataFrame) -> DataFrame:
     return records.withColumn("as_delivered", as_delivered).withColumns(mended).drop("_stored_key")
 
 
+def _key_corrections(feed: DataFrame, current: DataFrame) -> DataFrame:
+    """Each mistyped key with the one ``_stored_key`` that it resembles, and that member's ``member_id``."""
+    stored_names = {name: f"stored_{name}" for name in KEY}
+    identified = current.where(is_filled("member_id")).select(*KEY, "member_id", F.struct(*KEY).alias("_stored_key"))
+    unambiguous = near_miss_keys(feed, current).where(F.col("candidates") == 1)
+    matched = lookup(unambiguous, identified.withColumnsRenamed(stored_names), list(stored_names.values()), "inner")
+    return matched.select(*KEY, "member_id", "_stored_key")
+
+
 def mended_records(mended_feed: DataFrame) -> DataFrame:
     """The records that ``mend_feed`` changed, with their values after and before, to send back to the sponsor."""
     before = F.col("as_delivered")

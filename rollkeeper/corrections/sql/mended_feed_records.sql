@@ -1,8 +1,7 @@
 -- uses: loosely_read_feed, loosely_read_current
 WITH unmistakable AS (
     SELECT * FROM loosely_read_current
-    WHERE person <> '' AND member_id <> ''
-    QUALIFY count(*) OVER (PARTITION BY person, trim(sponsor_id, ' '), member_id) = 1
+    QUALIFY count(*) OVER (PARTITION BY person, trim(sponsor_id, ' ')) = 1 AND person <> '' AND member_id <> ''
 ),
 records AS (
     SELECT f.*, c.platform_id IS NULL AS is_unstored,

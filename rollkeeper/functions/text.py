@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollkeeper.functions.times import EXACT_TIMES
+
 
 def is_filled(name: str) -> Column:
     """Whether a column is neither null nor empty; never null."""
@@ -14,9 +16,7 @@ def is_filled(name: str) -> Column:
 def fingerprint(names: Iterable[str]) -> Column:
     """The SHA-256 of the named columns' whole values, as 32 bytes.
 
-    Each value is preceded by its length, so null differs from empty and no text can pass for a
-    boundary between columns.
+    They are taken as one JSON object, so null differs from empty and no text can pass for a boundary
+    between columns.
     """
-    texts = (F.col(name).cast("string") for name in names)
-    framed = (F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-")) for text in texts)
-    return F.unhex(F.sha2(F.concat(*framed), 256))
+    return F.unhex(F.sha2(F.to_json(F.struct(*names), EXACT_TIMES), 256))

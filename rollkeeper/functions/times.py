@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
+# The option under which JSON and CSV keep a time's microseconds; by default they cut it to milliseconds.
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+
 _EPOCH = datetime(1970, 1, 1)
 
 

@@ -37,6 +37,9 @@ YEARS_PER_AGE_BAND = 5
 # How far, in log-odds squared, one category is expected to lie from the average.
 PRIOR_VARIANCE = 0.15
 
+# Later iterations only shift weight between a sponsor and its groups; held-out accuracy stays the same.
+MAX_ITERATIONS = 30
+
 # Scores that agree to this many decimals count as tied in the area under the ROC curve.
 ROC_DECIMALS = 4
 
@@ -111,7 +114,11 @@ def _fit(training: DataFrame, terms: list[str]) -> Column:
     tasks = min(math.ceil(size / MEMBERS_PER_TASK), training.sparkSession.sparkContext.defaultParallelism)
     merged = merged.repartition(tasks, *terms).sortWithinPartitions(*terms, "label").cache()
     regression = LogisticRegression(
-        family="binomial", weightCol="count", standardization=False, regParam=1 / (PRIOR_VARIANCE * size), tol=1e-4
+        family="binomial",
+        weightCol="count",
+        standardization=False,
+        regParam=1 / (PRIOR_VARIANCE * size),
+        maxIter=MAX_ITERATIONS,
     )
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
     try:

@@ -8,7 +8,7 @@ from rollkeeper.operators.feed import conform_feed, summarize_members
 from rollkeeper.operators.status import changed_status, derive_status, judge_feed, stored_statuses
 from rollkeeper.plans.keyed import top_per_group
 from rollkeeper.plans.slices import sorted_with_rank
-from rollkeeper.schemas import KEY
+from rollkeeper.schemas import KEY, REQUIRED_FEED_COLUMNS
 
 DONE = "done"
 SKIPPED = "skipped"
@@ -69,6 +69,7 @@ def change_preview(feed: DataFrame, current: DataFrame, lines: int = 20) -> Data
 
 def status_listing(feed: DataFrame, current: DataFrame) -> DataFrame:
     """Every record with the status its own delivery's run derives, sorted and ranked by platform id."""
+    feed = conform_feed(feed, ["delivered_by"]).select(*REQUIRED_FEED_COLUMNS, "delivered_by")
     records = derive_status(feed, current, per_delivery=True)
     listed = records.select(*KEY, "delivered_by", "member_id", "is_terminated", "status")
-    return sorted_with_rank(listed, "platform_id", "sort_rank", values=conform_feed(feed))
+    return sorted_with_rank(listed, "platform_id", "sort_rank", values=feed)

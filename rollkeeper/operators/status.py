@@ -13,7 +13,7 @@ from rollkeeper.functions.ordering import status_rank
 from rollkeeper.functions.status import KNOWN_STATUSES, derived_status, flag_counts, has_key, member_changes
 from rollkeeper.operators.feed import conform_feed
 from rollkeeper.plans.keyed import salted_lookup
-from rollkeeper.schemas import KEY
+from rollkeeper.schemas import KEY, STATUS_COLUMNS
 
 
 def _scope(per_delivery: bool) -> list[str]:
@@ -91,8 +91,11 @@ def changed_records(feed: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def fan_out(feed: DataFrame, changed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Pair each record with each of the ``changes`` of its key and ``per``, of which there are at most three."""
-    on = [*KEY, *per]
+    """Pair each record with each of the ``changes`` of its key and ``per``, of which there are at most three.
+
+    The records keep ``per`` and those of their columns that the status tables have.
+    """
+    on, feed = [*KEY, *per], conform_feed(feed)
+    keyed = feed.where(has_key()).select(*(name for name in feed.columns if name in (*STATUS_COLUMNS, *per)))
     changes = changed.select(*on, F.col("changes").alias("_changes"))
-    records = salted_lookup(conform_feed(feed).where(has_key()), changes, on, "inner")
-    return records.withColumn("status", F.explode("_changes")).drop("_changes")
+    return salted_lookup(keyed, changes, on, "inner").withColumn("status", F.explode("_changes")).drop("_changes")

@@ -6,13 +6,13 @@ both need a logarithmic number of ever smaller passes (Bögeholz, Brand and Todo
 connected component analysis", 2020). Neighbours are only ever reduced by ``min``, never listed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.plans.keyed import lookup
+from rollkeeper.plans.keyed import salted_lookup
 from rollkeeper.plans.scratch import materialize, observed
 
 # Once contraction has left no more edges than this, one task joins them up faster than more passes would.
@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     """For each ``node`` that an edge (``a``, ``b``) joins to another, its ``component``: one of its nodes."""
     edges, passes = materialize(_simplified(edges), "edges"), []
     while True:
-        merges = _merge_targets(edges, seed=len(passes))
+        merges = materialize(_merge_targets(edges, seed=len(passes)), "merges")
         passes.append(merges)
-        contracted = _simplified(_relabel(_relabel(edges, "a", merges), "b", merges))
+        contracted = _simplified(_relabel(edges, ["a", "b"], merges))
         contracted, remaining = observed(contracted, edges=F.count("*"))
         edges = materialize(contracted, "edges")
         if remaining.get["edges"] <= remainder_edges:
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
 
     components = _components_of_remainder(edges)
     for merges in reversed(passes):
-        components = _relabel(merges, "component", components)
+        components = _relabel(merges, ["component"], components)
     return components
 
 
@@ -48,10 +48,13 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
-def _relabel(rows: DataFrame, name: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in one column by what they were merged into, if anything."""
-    moved = lookup(rows, merges.toDF(name, "_target"), [name])
-    return moved.withColumn(name, F.coalesce("_target", name)).drop("_target")
+def _relabel(rows: DataFrame, names: Sequence[str], merges: DataFrame) -> DataFrame:
+    """Replace the nodes in the named columns by what they were merged into, if anything. A hub is a hot key."""
+    relabeled = rows
+    for name in names:
+        moved = salted_lookup(relabeled, merges.toDF(name, "_target"), [name], like=rows)
+        relabeled = moved.withColumn(name, F.coalesce("_target", name)).drop("_target")
+    return relabeled
 
 
 def _components_of_remainder(edges: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType
 
 # A key with fewer rows than this is never worth splitting.
 MIN_ROWS_SETTING = "spark.rollkeeper.minHotKeyRows"
@@ -32,6 +33,17 @@ def key_hash(key: Sequence[str]) -> Column:
     return F.xxhash64(*key) if key else F.lit(0)
 
 
+def row_salt(rows: DataFrame) -> Column:
+    """For each row a number below ``work_shares`` that, unlike a random one, is the same when a task is retried.
+
+    It comes from the row's plain values and from the task that holds it, which parts even exact copies.
+    That reads all those values, so drop the columns that aren't needed first.
+    """
+    plain_types = (StringType, NumericType, DateType, TimestampNTZType)
+    values = (f"`{column.name}`" for column in rows.schema if isinstance(column.dataType, plain_types))
+    return F.pmod(F.hash(F.spark_partition_id(), *values), work_shares(rows.sparkSession))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys with more than ``share_rows`` rows, as hashes. False if there are none."""

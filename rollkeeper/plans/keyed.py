@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollkeeper.plans.hot_keys import HotKeys, work_shares
+from rollkeeper.plans.hot_keys import HotKeys, row_salt, work_shares
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -35,14 +35,13 @@ def salted_lookup(
     """A ``lookup`` that spreads hot keys itself, whatever their size and the session's settings.
 
     Facts that are small enough to be broadcast leave the rows where they are. Otherwise it samples ``rows``,
-    or the cheaper table ``like`` them, and repeats a hot key's fact once per salt. That key's rows take the
-    task they come from as their salt, which parts even exact copies and stays the same when a task is retried.
+    or the cheaper table ``like`` them, gives a hot key's rows a salt, and repeats its fact once per salt.
     """
     hot = None if _fits_broadcast(facts) else HotKeys.find(rows if like is None else like, on)
     if not hot:
         return lookup(rows, facts, on, how)
     salts = F.when(hot.is_hot(), work_shares(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salted = rows.withColumn("_salt", F.when(hot.is_hot(), row_salt(rows)).otherwise(0))
     repeated = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
 

@@ -10,14 +10,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path below ``spark.checkpoint.dir``, which every executor can reach."""
-    return f"{_scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def scratch_root(spark: SparkSession) -> str:
+    """The folder that the session names. Only a local session, which has no other machines, gets a default."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
-        return root
+        return root.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rollkeeper-"))

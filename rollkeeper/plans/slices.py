@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from rollkeeper.functions.literals import number_array
-from rollkeeper.plans.hot_keys import SAMPLE_HITS, key_hash, work_shares
+from rollkeeper.functions.times import EXACT_TIMES
+from rollkeeper.plans.hot_keys import SAMPLE_HITS, key_hash, row_salt, work_shares
 
 # Sorted output is written as one file per part, and files smaller than this aren't worth having.
 MIN_PART_ROWS = 2_000
 
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 
 @dataclass(frozen=True)
 class Cuts:
@@ -35,9 +34,9 @@ class Cuts:
         chosen = sample.withColumn("place", place).where(F.col("place") % spacing == 0)
 
         # As JSON text, the points reach the plan in one piece and without passing through a time zone.
-        texts = {text for (text,) in chosen.select(F.to_json("point", _EXACT_TIMES)).collect()}
+        texts = {text for (text,) in chosen.select(F.to_json("point", EXACT_TIMES)).collect()}
         point_type = sample.schema["point"].dataType.toNullable()
-        points = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(point_type), _EXACT_TIMES)
+        points = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(point_type), EXACT_TIMES)
         return cls(point.cast(point_type), F.sort_array(points), len(texts))
 
     def numbered(self, rows: DataFrame) -> DataFrame:
@@ -56,11 +55,10 @@ class Cuts:
     def in_lanes(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their ``_slice`` and a ``_lane`` within it.
 
-        Rows that lie exactly on a cut are tied, so no cut could part them. They take the task they came
-        from as their lane, which keeps them as widely spread as they were.
+        Rows that lie exactly on a cut are tied, so no cut could part them. A salt spreads them over lanes.
         """
         is_on_cut = F.col("_slice") % 2 == 1
-        return self.numbered(rows).withColumn("_lane", F.when(is_on_cut, F.spark_partition_id()).otherwise(0))
+        return self.numbered(rows).withColumn("_lane", F.when(is_on_cut, row_salt(rows)).otherwise(0))
 
 
 def sorted_with_rank(rows: DataFrame, name: str, rank_name: str, values: DataFrame | None = None) -> DataFrame:
@@ -77,8 +75,8 @@ def sorted_with_rank(rows: DataFrame, name: str, rank_name: str, values: DataFra
     size = F.get(number_array(sizes, "long"), "_slice")
     rows_before = F.get(number_array(accumulate(sizes, initial=0), "long"), "_slice")
 
-    # Tied rows may stand anywhere within their slice, so its lanes are strewn over the parts it covers.
-    place = rows_before + F.when(F.col("_lane") > 0, F.pmod(F.xxhash64("_lane"), size)).otherwise(0)
+    # Tied rows may stand anywhere within their slice, so its lanes are laid out over the parts it covers.
+    place = rows_before + F.floor(size * F.col("_lane") / shares)
     parts = min(shares // 2, total // MIN_PART_ROWS + 1)
     placed = cuts.in_lanes(rows).withColumn("_part", F.floor(place / total * parts).cast("int"))
     rank = rows_before + F.rank().over(Window.partitionBy("_part", "_slice").orderBy(name))

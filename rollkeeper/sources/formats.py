@@ -1,5 +1,6 @@
 """Spark's file formats, each with the options under which a value comes back as it was written."""
 
+from rollkeeper.functions.times import EXACT_TIMES
 from rollkeeper.schemas import ACCOUNT_COLUMNS
 
 # Nearly all values of these columns differ, so Parquet would build a dictionary only to give it up.
@@ -7,14 +8,12 @@ from rollkeeper.schemas import ACCOUNT_COLUMNS
 _ID_COLUMNS = ("platform_id", "member_id", *ACCOUNT_COLUMNS, "write_id", "line_id", "fingerprint")
 PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in _ID_COLUMNS}
 
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
-
 FILE_FORMATS = {
     "parquet": PARQUET_OPTIONS,
     "orc": {},
-    "json": _EXACT_TIMES,
+    "json": EXACT_TIMES,
     "csv": {
-        **_EXACT_TIMES,
+        **EXACT_TIMES,
         "header": "true",
         "multiLine": "true",
         "escape": '"',

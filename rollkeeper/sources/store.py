@@ -125,7 +125,8 @@ class Run:
 
     def keep(self, name: str, rows: DataFrame) -> int:
         """Save a side output, such as a quarantine or a report, below ``<journal>/<name>``; return its row count."""
-        count = self._save(name, rows, f"{self._store.journal}/{name}", dict)["rows"]
+        # A few rows from each of many input files would otherwise make as many tiny files.
+        count = self._save(name, rows.hint("rebalance"), f"{self._store.journal}/{name}", dict)["rows"]
         self.report(**{name: count})
         return count
 

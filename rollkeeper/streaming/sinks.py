@@ -1,5 +1,6 @@
 """Starting streams, and writing their micro-batches to a store exactly once."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -7,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollkeeper.maintenance.housekeeping import consolidate
-from rollkeeper.plans.scratch import scratch_path
+from rollkeeper.plans.scratch import scratch_root
+from rollkeeper.sources.folders import Folder
+from rollkeeper.sources.formats import PARQUET_OPTIONS
 from rollkeeper.sources.store import Run, Store
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,15 +59,24 @@ def start_update_runs(
     def handle(updated: DataFrame, number: int) -> None:
         # Computing the batch is what advances the aggregation's state. That must happen exactly once,
         # also if the run turns out to have been applied before.
-        path = scratch_path(store.spark, name)
-        updated.write.parquet(path)
-        saved = store.spark.read.schema(updated.schema).parquet(path)
-        store.apply(f"{name} {number}", lambda run: work(run, saved))
+        with _saved_for_now(updated, store.spark) as saved:
+            store.apply(f"{name} {number}", lambda run: work(run, saved))
 
     with _state_defaults(groups.sparkSession):
         return start_batches(groups.writeStream.outputMode("update"), store, name, handle, trigger)
 
 
+@contextmanager
+def _saved_for_now(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """``rows`` as read from a new scratch folder, which goes again afterwards so that a service fills no disk."""
+    scratch, name = Folder(spark, scratch_root(spark)), f"micro-batch-{uuid.uuid4().hex}"
+    rows.write.options(**PARQUET_OPTIONS).parquet(scratch / name)
+    try:
+        yield spark.read.schema(rows.schema).parquet(scratch / name)
+    finally:
+        scratch.discard(name)
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Unless the session says otherwise, a stream started here keeps its state on disk, in a part per core."""

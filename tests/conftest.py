@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # With tables this small, the optimizing compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[4]", settings)
+    # Four cores, and two attempts for each task.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -45,8 +46,8 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def small_keys_are_hot(spark):
-    """Makes a few dozen rows enough for a hot key, so that small tables take the plans of huge ones."""
-    with session_settings(spark, {MIN_ROWS_SETTING: "20"}):
+    """Small tables take the plans of huge ones: a few dozen rows make a hot key, and nothing counts as small."""
+    with session_settings(spark, {MIN_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

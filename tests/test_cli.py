@@ -7,7 +7,7 @@ import pytest
 from rollkeeper.catalog import all_queries, sql_statement
 from rollkeeper.cli import main
 from rollkeeper.sources.tables import Table
-from tests.support import assert_matches_sql, status_by_id
+from tests.support import assert_matches_sql, run_sql, status_by_id
 
 
 @pytest.fixture
@@ -51,6 +51,35 @@ def test_a_sponsors_csv_feed_with_a_preview(spark, command, tmp_path):
     assert status_by_id(Table(replaced, "orc").read(spark)) == {"007": "terminated", "7": "unclaimed"}
 
 
+@pytest.mark.parametrize(
+    ("name", "definition"),
+    [
+        ("reinstate", "reinstate_members"),
+        ("terminate-omitted", "terminate_omitted_members"),
+        ("refresh", "refresh_member_attributes"),
+    ],
+)
+def test_corrections_report_the_rows_they_write(command, data_root, name, definition):
+    data = f"{data_root}/sf0.001"
+    tables = ["--from-current", f"{data}/status_current.parquet", "--from-history", f"{data}/status_history.parquet"]
+    command("import", *tables)
+    [report] = command(name, "--feed", f"{data}/member_feed.parquet", "--event-id", "fix-1")
+    _, expected = run_sql(data, sql_statement(definition))
+    assert json.loads(report)["current_rows"] == len(expected) > 0
+
+
+def test_a_night_its_quarantine_and_the_extract(spark, command, data_root, tmp_path):
+    data, output = f"{data_root}/sf0.001", str(tmp_path / "extract")
+    command("import", "--from-current", f"{data}/status_current.parquet")
+    night = ["--feed", f"{data}/member_feed.parquet", "--runs", f"{data}/sponsor_runs.parquet", "--night-id", "n1"]
+    report = json.loads(*command("nightly", *night))
+    assert spark.read.parquet(report["kept"]["quarantined_records"]).count() == report["quarantined_records"]
+
+    command("queue", "--writes", f"{data}/status_writes.parquet", "--run-id", "q1")
+    assert command("extract", "--since", 1, "--output", output) == ["3"]
+    assert_matches_sql(spark.read.parquet(output), data, sql_statement("eligibility_extract"))
+
+
 def test_a_missing_event_id_is_an_error(command, capsys):
     with pytest.raises(SystemExit):
         command("sponsor", "--feed", "somewhere", "--sponsor-id", "001")

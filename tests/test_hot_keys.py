@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollkeeper.plans.as_of import as_of_join
 from rollkeeper.plans.hot_keys import HotKeys
-from rollkeeper.plans.keyed import lookup, over_key, salted_lookup, top_per_group
+from rollkeeper.plans.keyed import first_per_key, lookup, over_key, salted_lookup, thinned_by_key, top_per_group
 from rollkeeper.plans.ordered import following, in_key_order, previous, running_least, running_total
 from rollkeeper.plans.slices import sorted_with_rank
 from rollkeeper.schemas import LONG, TEXT, TIME, layout
@@ -71,6 +71,29 @@ def test_a_salted_lookup_spreads_even_exact_copies(skewed, how):
     assert largest_task_share(joined) < 0.2
 
 
+def test_a_salted_lookup_spreads_a_key_that_arrives_in_one_task(skewed):
+    joined = salted_lookup(skewed.coalesce(1), skewed.groupBy("key").count(), ["key"])
+    assert largest_task_share(joined) < 0.2
+
+
+def test_facts_that_fit_a_broadcast_leave_the_rows_unshuffled(spark, skewed, capsys):
+    facts = frame(spark, layout(key=TEXT, fact=LONG), [{"key": "hot", "fact": 1}])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1mb"}):
+        salted_lookup(skewed, facts, ["key"]).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "_salt" not in plan
+
+
+def test_a_hot_key_is_thinned_before_it_is_brought_together(skewed):
+    def last_per_value(rows):
+        return first_per_key(rows, ["key", "value"], [F.desc("id")])
+
+    given = []
+    thinned = thinned_by_key(skewed, ["key"], lambda rows: given.append(rows) or last_per_value(rows))
+    assert_same_rows(thinned, skewed.groupBy("key", "value").agg(F.max("id").alias("id")))
+    assert all(largest_task_share(rows) < 0.2 for rows in given)
+
+
 def test_adaptive_execution_can_split_a_lookup_of_aggregated_facts(spark, skewed):
     settings = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",

@@ -8,6 +8,7 @@ from rollkeeper.jobs.drills import OutageError, with_outage
 from rollkeeper.jobs.stores import ARCHIVE, CURRENT, HISTORY
 from rollkeeper.maintenance.housekeeping import archive_history, compact_history
 from rollkeeper.maintenance.recovery import rebuild_current, reconcile, repair_history, roll_back
+from rollkeeper.maintenance.retention import redact_expired
 from tests.support import bag, status_by_id, status_row
 
 SPRING, SUMMER, WINTER = datetime(2023, 4, 1), datetime(2023, 7, 1), datetime(2023, 12, 1)
@@ -64,3 +65,21 @@ def test_archiving_moves_rows_once_even_if_it_stops_half_way(new_store):
     assert archive_history(store, WINTER, "second").report == {"archive_rows": 0}
     assert bag(store.read(ARCHIVE), "status") == {("unclaimed",): 2}
     assert bag(store.read(ARCHIVE)) + bag(store.read(HISTORY)) == before
+
+
+def test_redaction_reaches_every_table_and_spares_recent_members(new_store):
+    def rows(name, *entries):
+        return [status_row(name, status, time, member_id="m", cw_user_uuid="u") for status, time in entries]
+
+    joined, left = ("claimed", SPRING), ("terminated", SUMMER)
+    current = rows("expired", left) + rows("heard of since", left) + rows("live", joined)
+    store = new_store(current, rows("expired", joined, left) + rows("heard of since", ("claimed", WINTER)))
+    archive_history(store, WINTER, "archive")
+    before = store.snapshot()
+
+    assert redact_expired(store, SUMMER, "too early").report == {"expired_members": 0}
+    assert redact_expired(store, WINTER, "in time").report["expired_members"] == 1
+    for table in (CURRENT, HISTORY, ARCHIVE):
+        former, present = before.read(table), store.read(table)
+        assert bag(present.drop("member_id", "cw_user_uuid")) == bag(former.drop("member_id", "cw_user_uuid"))
+        assert bag(present.exceptAll(former), "platform_id", "member_id", "cw_user_uuid") == {("expired", None, None): 1}

@@ -4,6 +4,8 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from rollkeeper.dataset import Dataset
 from rollkeeper.jobs.drills import OutageError, with_outage
@@ -52,6 +54,22 @@ def test_unsound_records_are_quarantined_with_their_reason(spark, new_store, mix
     )
 
 
+def test_a_mass_termination_is_held_even_if_only_mending_reveals_it(spark, new_store):
+    store = new_store([status_row("a", "claimed"), *(status_row(name, "claimed", None, "s2") for name in "bcde")])
+    feed = feed_of(spark, record("a", "Yes"), record("new", "false"), record("b", "Yes", "s2"))
+    runs = runs_of(spark, ("s1", "e1"), ("s2", "e2"))
+    receipt = run_all_sponsors(store, feed, runs, "night", mend=True, termination_limit=0.25)
+
+    assert status_by_id(store.read(CURRENT).where("status != 'claimed'")) == {"b": "terminated"}
+    assert bag(receipt.saved_rows(RUN_REPORTS), "sponsor_id", "outcome") == {("s1", "held"): 1, ("s2", "done"): 1}
+    assert (receipt.report["mended_records"], receipt.report["held_sponsors"]) == (2, 1)
+
+    held = spark.read.parquet(receipt.kept_folders()[QUARANTINED_RECORDS])
+    assert bag(held, "reason") == {("held",): 2}
+    run_all_sponsors(store, held, runs, "released by hand")
+    assert status_by_id(store.read(CURRENT, "s1")) == {"a": "terminated", "new": "unclaimed"}
+
+
 def test_two_runs_for_one_sponsor_are_refused(spark, new_store, mixed_feed, tmp_path):
     with pytest.raises(ValueError, match="'s1' needs an id and exactly one run"):
         run_all_sponsors(new_store(), mixed_feed, runs_of(spark, ("s1", "e1"), ("s1", "e2")), "night")
@@ -79,6 +97,19 @@ def test_concurrent_writers_lose_nothing_and_every_version_is_whole(spark, odd_d
     assert all({part.table for part in version.written} == {CURRENT, HISTORY} for version in versions)
 
 
+def test_a_claim_made_during_the_night_outlasts_the_restart_of_its_job(spark, new_store):
+    store, runs = new_store([status_row("a", "unclaimed")]), runs_of(spark, ("s1", "e1"))
+    feed, claim = feed_of(spark, record("a", None)), writes_of(spark, status_row("a", "claimed", write_id=1))
+    unreadable = feed.where(F.raise_error("A failure that is made up for the test").isNull())
+    with pytest.raises(PySparkException, match="made up"):
+        run_with_queue(store, unreadable, runs, claim, "night", groups=1)
+    assert status_by_id(store.read(CURRENT)) == {"a": "claimed"}
+
+    job, queue = run_with_queue(store, feed, runs, claim, "night", groups=1)
+    assert job.report["current_rows"] == 1 and queue.is_repeat
+    assert status_by_id(store.read(CURRENT)) == {"a": "claimed"}
+
+
 @pytest.fixture
 def queued(spark):
     return writes_of(

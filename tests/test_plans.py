@@ -15,6 +15,10 @@ SHUFFLES = {
     "feed_status_as_of": 1,
     "status_flapping": 1,
     "duplicate_memberships": 1,
+    "sponsor_moves": 1,
+    "continuous_enrollment": 1,
+    "eligible_member_days": 2,
+    "payer_order": 2,
     "derive_status": 2,
     "monthly_transitions": 2,
     "claim_cohorts": 2,

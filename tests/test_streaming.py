@@ -63,6 +63,19 @@ def test_the_status_job_applies_a_redelivered_batch_once(new_store, deliveries,
     assert bag(store.read(HISTORY), "status") == {("terminated",): 2, (None,): 2}
 
 
+def test_records_that_come_after_their_date_was_applied_are_kept(spark, new_store, deliveries, tmp_path):
+    store = new_store()
+    deliveries.add(record("on time", "false", batch_date=MONDAY))
+    work_off(status.start_status_job, deliveries.stream, store)
+    deliveries.add(record("late", "false", batch_date=MONDAY), record("next", "false", batch_date=NEXT_MONDAY))
+    work_off(status.start_status_job, deliveries.stream, store)
+    forget_the_last_batch(tmp_path)
+    work_off(status.start_status_job, deliveries.stream, store)
+
+    assert status_by_id(store.read(CURRENT)) == {"on time": "unclaimed", "next": "unclaimed"}
+    assert bag(spark.read.parquet(f"{store.journal}/{status.LATE_RECORDS}/*"), "platform_id") == {("late",): 1}
+
+
 def test_notices_chain_across_a_restart(spark, deliveries, tmp_path):
     store = status.notice_store(spark, str(tmp_path / "notices"))
     deliveries.add(record("a", "false", batch_date=MONDAY))

@@ -23,7 +23,7 @@ def _from_transitions(history: DataFrame, work: Callable[[DataFrame, Scanner], D
 
     def with_transitions(rows: DataFrame, scanner: Scanner) -> DataFrame:
         entries = rows.groupBy(*KEY, "time").agg(F.min(status_precedence()).alias("entry"))
-        paired = scanner.scan(entries, F.col("time"), before=previous("entry"))
+        paired = scanner.scan(entries, [F.col("time")], before=previous("entry"))
         status, old_status, is_first = F.col("entry.status"), F.col("before.status"), F.isnull("before")
         transitions = paired.where(is_first | ~old_status.eqNullSafe(status)).select(
             *KEY, "time", status.alias("status"), is_first.alias("is_first"), old_status.alias("old_status")
@@ -39,7 +39,7 @@ def status_periods(history: DataFrame) -> DataFrame:
 
     def periods(transitions: DataFrame, scanner: Scanner) -> DataFrame:
         time = F.col("time")
-        numbered = scanner.scan(transitions, time, period_no=running_total(F.lit(1)), valid_to=following("time"))
+        numbered = scanner.scan(transitions, [time], period_no=running_total(F.lit(1)), valid_to=following("time"))
         return numbered.select(*KEY, F.col("period_no").cast("int"), "status", time.alias("valid_from"), "valid_to")
 
     return _from_transitions(history, periods)
@@ -48,7 +48,7 @@ def status_periods(history: DataFrame) -> DataFrame:
 def monthly_transitions(history: DataFrame) -> DataFrame:
     """Per sponsor and month, the number ``n`` of moves between statuses and the mean days spent in the old."""
     time = F.col("time")
-    moves = _from_transitions(history, lambda rows, scanner: scanner.scan(rows, time, since=previous("time")))
+    moves = _from_transitions(history, lambda rows, scanner: scanner.scan(rows, [time], since=previous("time")))
     month, new_status = month_start(time).alias("month_start"), F.col("status").alias("new_status")
     total_days = F.sum(seconds_between(F.col("since"), time)).cast("double") / SECONDS_PER_DAY
     return moves.groupBy("sponsor_id", month, "is_first", "old_status", new_status).agg(
@@ -62,18 +62,18 @@ def flapping_members(history: DataFrame, min_flips: int, within: timedelta) -> D
     Each flip adds one to a running total and takes it off again when it expires, so the total at a flip
     is its burst. That needs no sliding frame, and therefore works across slices.
     """
-    time, is_expiry = F.col("time"), F.col("step.is_expiry")
+    time, is_expiry = F.col("time"), F.col("is_expiry")
     arrival = F.struct(time, F.lit(False).alias("is_expiry"))
     expiry = F.struct((time + F.lit(within)).alias("time"), F.lit(True).alias("is_expiry"))
 
     def peaks(transitions: DataFrame, scanner: Scanner) -> DataFrame:
-        steps = transitions.where(~F.col("is_first")).select(*KEY, F.explode(F.array(arrival, expiry)).alias("step"))
-        bursts = scanner.scan(steps, F.col("step"), burst=running_total(F.when(is_expiry, -1).otherwise(1)))
+        steps = transitions.where(~F.col("is_first")).select(*KEY, F.inline(F.array(arrival, expiry)))
+        bursts = scanner.scan(steps, [time, is_expiry], burst=running_total(F.when(is_expiry, -1).otherwise(1)))
         members = bursts.where(~is_expiry).groupBy(*KEY)
         return members.agg(
             F.count("*").alias("flips"),
             F.max("burst").alias("peak_burst"),
-            F.min(F.struct(-F.col("burst"), "step.time"))["time"].alias("peak_at"),
+            F.min(F.struct(-F.col("burst"), time))["time"].alias("peak_at"),
         )
 
     return _from_transitions(history, peaks).where(F.col("peak_burst") >= min_flips)

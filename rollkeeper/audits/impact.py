@@ -12,6 +12,7 @@ from rollkeeper.functions.text import is_filled
 from rollkeeper.operators.feed import is_own_record, summarize_members
 from rollkeeper.operators.status import changed_status, stored_statuses, with_stored
 from rollkeeper.plans.keyed import lookup, top_per_group
+from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import ACCOUNT_COLUMNS, ATTRIBUTE_COLUMNS, KEY, REQUIRED_FEED_COLUMNS
 
 
@@ -81,7 +82,7 @@ def sample_changes(feed: DataFrame, current: DataFrame, size: int, seed: int) ->
     The changes with the least seeded hash are taken, so the choice is uniform but doesn't depend on row
     order, repeats or task retries.
     """
-    changes = changed_status(feed.where(has_key()), current)
+    changes = materialize(changed_status(feed.where(has_key()), current), "changes")
     lottery = [F.xxhash64(F.lit(seed), *KEY, "status"), F.col("platform_id")]
     drawn = top_per_group(changes, ["sponsor_id", "status"], lottery, size)
     stratum_size = F.col("group_size")

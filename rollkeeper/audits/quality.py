@@ -8,6 +8,7 @@ from rollkeeper.functions.status import has_key, is_live, member_changes, status
 from rollkeeper.operators.feed import summarize_members
 from rollkeeper.operators.status import stored_statuses
 from rollkeeper.plans.keyed import lookup
+from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import KEY, REQUIRED_FEED_COLUMNS
 
 
@@ -79,10 +80,12 @@ def near_miss_keys(feed: DataFrame, current: DataFrame) -> DataFrame:
     """
     loose, stored = loose_key(), current.select(*KEY)
     unstored = feed.where(has_key()).select(*KEY).distinct().join(stored, list(KEY), "left_anti")
+    # Few keys look new. Saved, they have a known size, and while that is small the stored keys stay where they are.
+    unstored = materialize(unstored.withColumns(loose), "unstored-keys").where(F.col("loose_platform_id") != "")
     similar = (
-        stored.withColumns(loose)
+        lookup(stored.withColumns(loose), unstored.select(*loose).distinct(), list(loose), "left_semi")
         .groupBy(*loose)
         .agg(F.count("*").alias("candidates"), F.min(F.struct(*KEY)).alias("least"))
     )
     least = (F.col("least")[name].alias(f"stored_{name}") for name in KEY)
-    return lookup(unstored.withColumns(loose), similar, list(loose), "inner").select(*KEY, "candidates", *least)
+    return lookup(unstored, similar, list(loose), "inner").select(*KEY, "candidates", *least)

@@ -40,8 +40,8 @@ def loose_platform_id() -> Column:
 
 
 def loose_key() -> dict[str, Column]:
-    """Two columns in which mistyped keys agree with the right one. If nothing is left of the id, they match nothing.
+    """Two columns in which mistyped keys agree with the right one.
 
     Case and zeros are forgiven in the platform id only: sponsors '01' and '1' are different sponsors.
     """
-    return {"loose_platform_id": F.nullif(loose_platform_id(), F.lit("")), "loose_sponsor_id": F.trim("sponsor_id")}
+    return {"loose_platform_id": loose_platform_id(), "loose_sponsor_id": F.trim("sponsor_id")}

@@ -24,6 +24,7 @@ def _copy_of_both(data: Dataset) -> Store:
 
 
 def _after_sponsor_job(data: Dataset, sponsor_id: str, event_id: str, run_time: datetime) -> Store:
+    status_job.require_arguments(sponsor_id=sponsor_id, event_id=event_id)
     delivery = data.feed.where(F.col("delivered_by") == sponsor_id)
     store = _copy_of_both(data)
     status_job.run_sponsor_job(store, delivery, sponsor_id, event_id, run_time)

@@ -1 +1 @@
-"""The steps of the status job, as functions from DataFrames to DataFrames. None of them writes."""
+"""The steps of the status job, as functions from DataFrames to DataFrames. None of them changes a table."""

@@ -7,6 +7,7 @@ from rollkeeper.functions.status import has_key, statuses_by_flag, total_flags
 from rollkeeper.operators.feed import conform_feed, summarize_members
 from rollkeeper.operators.status import changed_status, derive_status, judge_feed, stored_statuses
 from rollkeeper.plans.keyed import top_per_group
+from rollkeeper.plans.scratch import materialize
 from rollkeeper.plans.slices import sorted_with_rank
 from rollkeeper.schemas import KEY, REQUIRED_FEED_COLUMNS
 
@@ -61,7 +62,7 @@ def dry_run_counts(runs: DataFrame, feed: DataFrame, current: DataFrame) -> Data
 
 def change_preview(feed: DataFrame, current: DataFrame, lines: int = 20) -> DataFrame:
     """The first ``lines`` changes of each delivery, in key order, and the size of its change set."""
-    changes = changed_status(feed, current, per_delivery=True)
+    changes = materialize(changed_status(feed, current, per_delivery=True), "changes")
     shown = top_per_group(changes, ["delivered_by"], [F.col(name) for name in (*KEY, "status")], lines)
     named = shown.withColumnsRenamed({"position": "line_no", "group_size": "total_changes"})
     return named.select("delivered_by", "line_no", *KEY, "status", "total_changes")

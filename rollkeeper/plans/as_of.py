@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.functions.times import time_reversed
-from rollkeeper.plans.ordered import Scanner, following, in_key_order, running_least
+from rollkeeper.plans.ordered import Scanner, following, in_key_order, previous
 
 
 def as_of_join(
@@ -19,16 +19,14 @@ def as_of_join(
     tables are merged into one order and scanned once. ``like`` is a cheaper table with similar keys.
     """
     details = [name for name in entries.columns if name not in (*key, time)]
-    marked_entries = entries.dropna(subset=[*key, time]).select(*key, time, *details, F.lit(False).alias("_is_row"))
-    merged = rows.withColumn("_is_row", F.lit(True)).unionByName(marked_entries, allowMissingColumns=True)
-    is_row, at = F.col("_is_row"), F.col(time)
-    entry = F.struct(time_reversed(at).alias("_age"), *details, at)
+    packed = entries.dropna(subset=[*key, time]).select(*key, time, F.struct(*details, time).alias("_entry"))
+    merged = rows.unionByName(packed, allowMissingColumns=True)
+    # Going back in time, a row comes just before the entries of its own instant, since null sorts first.
+    backwards = [time_reversed(F.col(time)), F.col("_entry")]
 
     def place(events: DataFrame, scanner: Scanner) -> DataFrame:
-        timed = events.withColumn("_entry_time", F.when(~is_row, at))
-        scans = {"latest": running_least(F.when(~is_row, entry)), "next_time": following("_entry_time")}
-        placed = scanner.scan(timed, F.struct(at, is_row), **scans).where(is_row)
-        next_time = F.when(at.isNotNull(), F.col("next_time")).alias("next_time")
-        return placed.select(*rows.columns, F.col("latest").dropFields("_age").alias("latest"), next_time)
+        placed = scanner.scan(events, backwards, _earlier=following("_entry"), _later=previous("_entry"))
+        latest = F.when(F.isnotnull(time), F.col("_earlier")).alias("latest")
+        return placed.where(F.isnull("_entry")).select(*rows.columns, latest, F.col("_later")[time].alias("next_time"))
 
     return in_key_order(merged, key, place, like)

@@ -89,6 +89,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
     """The first ``size`` rows of each group, with their ``position`` and the whole ``group_size``.
 
     The sizes are counted apart, since a window that counted them would need all of a group's rows.
+    So ``rows`` are read twice; save them first if they are costly to compute.
     """
     top = _leading_rows(rows, group, order, size).withColumnRenamed("_position", "position")
     sizes = rows.groupBy(*group).agg(F.count("*").alias("group_size"))

@@ -18,7 +18,12 @@ from rollkeeper.plans.slices import Cuts
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function in four parts, so that it can run slice by slice."""
+    """A window function in four parts, so that it can run slice by slice.
+
+    ``within_slice`` is the function itself. ``slice_summary`` aggregates a slice to what its neighbours need
+    to know, ``across_slices`` finds among those summaries what a slice takes over, and ``combine`` merges
+    that into each row's own result.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     slice_summary: Callable[[Column], Column]
@@ -50,21 +55,12 @@ def _nearest(name: str, direction: str, outermost: Callable[[str, Column], Colum
 
 def running_total(amount: Column) -> Scan:
     """The sum of ``amount`` over the key's rows up to and including this one."""
-    return _running(F.sum, amount, lambda local, carried: local + F.coalesce(carried, F.lit(0)))
-
-
-def running_least(value: Column) -> Scan:
-    """The least non-null ``value`` among the key's rows up to and including this one."""
-    return _running(F.min, value, F.least)
-
-
-def _running(aggregate: Callable[..., Column], value: Column, combine: Callable[[Column, Column], Column]) -> Scan:
     start = Window.unboundedPreceding
     return Scan(
-        within_slice=lambda window: aggregate(value).over(window.rowsBetween(start, 0)),
-        slice_summary=lambda position: aggregate(value),
-        across_slices=lambda summary, window: aggregate(summary).over(window.rowsBetween(start, -1)),
-        combine=combine,
+        within_slice=lambda window: F.sum(amount).over(window.rowsBetween(start, 0)),
+        slice_summary=lambda position: F.sum(amount),
+        across_slices=lambda summary, window: F.sum(summary).over(window.rowsBetween(start, -1)),
+        combine=lambda local, carried: local + F.coalesce(carried, F.lit(0)),
     )
 
 
@@ -75,18 +71,18 @@ class Scanner:
     key: Sequence[str]
     slice_rows: int | None = None
 
-    def scan(self, rows: DataFrame, position: Column, **scans: Scan) -> DataFrame:
-        """``rows`` with one more column per scan, taken in the order of ``position``.
+    def scan(self, rows: DataFrame, order: Sequence[Column], **scans: Scan) -> DataFrame:
+        """``rows`` with one more column per scan, taken in ascending ``order``.
 
-        Rows of a key may share a position, in any number, but they don't reliably see each other.
+        Rows of a key may be tied, in any number, but they don't reliably see each other.
         """
         if self.slice_rows is None:
-            return _with_scans(rows, Window.partitionBy(*self.key).orderBy(position), scans)
+            return _with_scans(rows, Window.partitionBy(*self.key).orderBy(*order), scans)
 
         # Cuts, summaries and windows each read the rows, which may come from an earlier scan.
-        rows = materialize(rows, "hot-rows")
+        rows, position = materialize(rows, "hot-rows"), F.struct(*order)
         cuts = Cuts.sample(rows, self.key, position, self.slice_rows)
-        window = Window.partitionBy(*self.key, "_slice", "_lane").orderBy(position)
+        window = Window.partitionBy(*self.key, "_slice", "_lane").orderBy(*order)
         local = _with_scans(cuts.in_lanes(rows), window, scans)
         carried = self._carried(cuts.numbered(rows), position, scans)
         joined = local.join(F.broadcast(carried), [*self.key, "_slice"], "left")

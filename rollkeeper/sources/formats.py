@@ -6,7 +6,14 @@ from rollkeeper.schemas import ACCOUNT_COLUMNS
 # Nearly all values of these columns differ, so Parquet would build a dictionary only to give it up.
 # Not trying saves about a fifth of the time that a write takes.
 _ID_COLUMNS = ("platform_id", "member_id", *ACCOUNT_COLUMNS, "write_id", "line_id", "fingerprint")
-PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in _ID_COLUMNS}
+
+# No reader skips rows by the least or greatest value of these, so neither is tracked.
+_UNFILTERED_COLUMNS = (*ACCOUNT_COLUMNS, "created_by", "solr_query", "remarks", "line_text", "fingerprint")
+
+PARQUET_OPTIONS = {
+    **{f"parquet.enable.dictionary#{name}": "false" for name in _ID_COLUMNS},
+    **{f"parquet.column.statistics.enabled#{name}": "false" for name in _UNFILTERED_COLUMNS},
+}
 
 FILE_FORMATS = {
     "parquet": PARQUET_OPTIONS,

@@ -16,9 +16,9 @@ from rollkeeper.sources.folders import Folder
 class Part:
     """The result of one write: a ``folder`` of rows, which may stand in for the folders it ``replaces``.
 
-    A write is blind if its run didn't read the table. A blind write takes effect when it is
-    published, any other right after the version that its run read; ``order`` says which. So a portal
-    write made while a job is under way stays on top of that job's rows, and neither has to wait.
+    A write is blind if its run didn't read the table. A blind write takes effect when it is published, any
+    other right after the version that its run read. So a portal write made while a job is under way stays
+    on top of that job's rows, and neither has to wait.
     """
 
     table: str
@@ -26,7 +26,7 @@ class Part:
     rows: int
     is_blind: bool
     replaces: Sequence[str] = ()
-    order: float = 0
+    follows_version: int = 0
 
 
 def parts_from(records: Sequence[Mapping]) -> list[Part]:
@@ -36,7 +36,7 @@ def parts_from(records: Sequence[Mapping]) -> list[Part]:
 
 @dataclass(frozen=True)
 class Version:
-    """The parts and labels in force after a run, and what that run itself wrote. Version 0 is empty."""
+    """The parts, oldest first, and the labels in force after a run, and what that run itself wrote."""
 
     number: int = 0
     run_id: str = ""
@@ -46,12 +46,13 @@ class Version:
 
     def followed_by(self, run_id: str, written: Sequence[Part], labels: Sequence[str], seen: int) -> "Version":
         """The next version, if a run that read version ``seen`` is published now."""
-        number, parts = self.number + 1, list(self.parts)
+        parts = list(self.parts)
         for part in written:
             parts = [kept for kept in parts if kept.folder not in part.replaces]
             if part.rows:
-                parts.append(replace(part, replaces=(), order=number if part.is_blind else seen + 0.5))
-        return Version(number, run_id, written, parts, [*self.labels, *labels])
+                parts.append(replace(part, replaces=(), follows_version=self.number if part.is_blind else seen))
+        parts.sort(key=lambda part: (part.follows_version, part.is_blind))
+        return Version(self.number + 1, run_id, written, parts, [*self.labels, *labels])
 
 
 class Journal:
@@ -69,6 +70,7 @@ class Journal:
         return number
 
     def version(self, number: int) -> Version:
+        """The version with that number. Version 0 is the empty one before the first run."""
         if number == 0:
             return Version()
         record = self._folder.read_record(str(number))

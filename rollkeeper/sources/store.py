@@ -37,7 +37,7 @@ class Snapshot:
 
     def parts(self, name: str) -> list[Part]:
         """The parts of a table, oldest first."""
-        return sorted((part for part in self.version.parts if part.table == name), key=lambda part: part.order)
+        return [part for part in self.version.parts if part.table == name]
 
     def read(self, name: str, sponsor_id: str | None = None) -> DataFrame:
         """One sponsor's rows of a table, or all of them. A table that was never written is empty."""
@@ -47,6 +47,21 @@ class Snapshot:
         return self.store.read_parts(name, self.parts(name), sponsor_id)
 
 
+@dataclass(frozen=True)
+class SavedRows:
+    """Rows that a run saved outside the tables, as Parquet, and the ``figures`` that it observed on them."""
+
+    location: str
+    folder: str | None
+    count: int
+    schema: dict
+    figures: dict
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        table = Table(self.location, schema=StructType.fromJson(self.schema))
+        return table.read_parts(spark, [self.folder] if self.count else [])
+
+
 @dataclass
 class Receipt:
     """What a run did. ``report`` has ``<table>_rows`` for each table written, and the job's own figures."""
@@ -55,7 +70,7 @@ class Receipt:
     report: dict = field(default_factory=dict)
     written: list[Part] = field(default_factory=list)
     labels: list[str] = field(default_factory=list)
-    saved: dict[str, dict] = field(default_factory=dict)
+    saved: dict[str, SavedRows] = field(default_factory=dict)
     is_repeat: bool = False
 
     def written_rows(self, name: str) -> DataFrame:
@@ -66,18 +81,25 @@ class Receipt:
 
     def saved_rows(self, name: str) -> DataFrame:
         """The rows that the run staged or kept under that name."""
-        saved = self.saved[name]
-        table = Table(saved["location"], schema=StructType.fromJson(saved["schema"]))
-        return table.read_parts(self.store.spark, [saved["folder"]] if saved["rows"] else [])
+        return self.saved[name].read(self.store.spark)
 
     def kept_folders(self) -> dict[str, str]:
         """Where the run's side outputs lie, as plain Parquet files. Those without rows have no folder."""
         return {
-            name: f"{saved['location']}/{saved['folder']}"
+            name: f"{saved.location}/{saved.folder}"
             for name, saved in self.saved.items()
-            if saved["rows"] and saved["location"] == f"{self.store.journal}/{name}"
+            if saved.count and saved.location == self.store.side_output(name)
         }
 
+    def as_record(self) -> dict:
+        written, saved = list(map(asdict, self.written)), {name: asdict(rows) for name, rows in self.saved.items()}
+        return {"report": self.report, "written": written, "labels": self.labels, "saved": saved}
+
+    @classmethod
+    def from_record(cls, store: "Store", record: dict, *, is_repeat: bool) -> "Receipt":
+        saved = {name: SavedRows(**rows) for name, rows in record["saved"].items()}
+        return cls(store, record["report"], parts_from(record["written"]), record["labels"], saved, is_repeat)
+
 
 class Run:
     """What a job works with: a snapshot to read, and writes that are published together at its end.
@@ -120,13 +142,13 @@ class Run:
         ``figures`` is called once the rows are written, typically to read an observation. It may raise to
         refuse them; what it returns is reported, also after a restart.
         """
-        self.report(**self._save(name, rows, scratch_path(self._store.spark, name), figures)["figures"])
+        self.report(**self._save(name, rows, scratch_path(self._store.spark, name), figures).figures)
         return self.receipt.saved_rows(name)
 
     def keep(self, name: str, rows: DataFrame) -> int:
         """Save a side output, such as a quarantine or a report, below ``<journal>/<name>``; return its row count."""
         # A few rows from each of many input files would otherwise make as many tiny files.
-        count = self._save(name, rows.hint("rebalance"), f"{self._store.journal}/{name}", dict)["rows"]
+        count = self._save(name, rows.hint("rebalance"), self._store.side_output(name)).count
         self.report(**{name: count})
         return count
 
@@ -138,19 +160,17 @@ class Run:
         """Publish markers along with the rows; later runs find them in ``snapshot.version.labels``."""
         self.receipt.labels.extend(labels)
 
-    def finish(self) -> dict:
+    def finish(self) -> Receipt:
         """Record that the run has nothing more to write."""
-        receipt = self.receipt
-        outcome = {"report": receipt.report, "labels": receipt.labels, "saved": receipt.saved}
-        return self._once("outcome", lambda: outcome | {"written": [asdict(part) for part in receipt.written]})
+        return Receipt.from_record(self._store, self._once("outcome", self.receipt.as_record), is_repeat=False)
 
-    def _save(self, name: str, rows: DataFrame, location: str, figures: Callable[[], dict]) -> dict:
+    def _save(self, name: str, rows: DataFrame, location: str, figures: Callable[[], dict] = dict) -> SavedRows:
         def save() -> dict:
             folder, count = Table(location, schema=rows.schema).write_part(rows)
-            schema = rows.schema.jsonValue()
-            return {"location": location, "folder": folder, "rows": count, "schema": schema, "figures": figures()}
+            return asdict(SavedRows(location, folder, count, rows.schema.jsonValue(), figures()))
 
-        return self.receipt.saved.setdefault(name, self._once(f"save-{name}", save))
+        self.receipt.saved[name] = SavedRows(**self._once(f"save-{name}", save))
+        return self.receipt.saved[name]
 
     def _write(self, name: str, rows: DataFrame, instead_of: Sequence[Part] | None = None) -> int:
         table = self._store.tables[name]
@@ -170,6 +190,10 @@ class Run:
         return part.rows
 
     def _once(self, step: str, action: Callable[[], dict]) -> dict:
+        """The result that an earlier start recorded for the step, or else that of ``action``, now recorded.
+
+        The first finished step ties the run to its version. One that failed before that may start afresh.
+        """
         if step in self._steps:
             raise ValueError(f"A run can take the step '{step}' only once")
         self._steps.add(step)
@@ -189,6 +213,10 @@ class Store:
         self.spark, self.journal, self.tables = spark, journal.rstrip("/"), dict(tables)
         self._versions = Journal(spark, f"{self.journal}/versions")
 
+    def side_output(self, name: str) -> str:
+        """The folder below which every run puts what it keeps under that name."""
+        return f"{self.journal}/{name}"
+
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The tables as of a version, by default the latest."""
         version = self._versions.version(self._versions.latest_number() if number is None else number)
@@ -231,13 +259,11 @@ class Store:
         """Do what is left of the attempt that ``records`` describes."""
         start = records.read_record("start")
         snapshot = self.snapshot(start["version"]) if start else as_of or self.snapshot()
-        outcome = records.read_record("outcome") if start else None
-        is_repeat = outcome is not None
-        if not is_repeat:
-            run = Run(snapshot, records)
-            work(run)
-            outcome = run.finish()
-        return snapshot, Receipt(self, is_repeat=is_repeat, **outcome | {"written": parts_from(outcome["written"])})
+        if outcome := records.read_record("outcome"):
+            return snapshot, Receipt.from_record(self, outcome, is_repeat=True)
+        run = Run(snapshot, records)
+        work(run)
+        return snapshot, run.finish()
 
     def _publish(self, run_id: str, seen: Version, receipt: Receipt) -> bool:
         """Claim the first free version after ``seen``, unless one in between clashes with the run."""

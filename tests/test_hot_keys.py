@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rollkeeper.plans.as_of import as_of_join
 from rollkeeper.plans.hot_keys import HotKeys
 from rollkeeper.plans.keyed import first_per_key, lookup, over_key, salted_lookup, thinned_by_key, top_per_group
-from rollkeeper.plans.ordered import following, in_key_order, previous, running_least, running_total
+from rollkeeper.plans.ordered import following, in_key_order, previous, running_total
 from rollkeeper.plans.slices import sorted_with_rank
 from rollkeeper.schemas import LONG, TEXT, TIME, layout
 from tests.support import bag, frame, session_settings
@@ -117,9 +117,8 @@ def test_scans_in_slices_equal_plain_windows(skewed):
         "before": previous("value"),
         "after": following("value"),
         "total": running_total(F.coalesce(value, F.lit(0))),
-        "least": running_least(value),
     }
-    scanned = in_key_order(skewed, ["key"], lambda rows, scanner: scanner.scan(rows, F.col("id"), **scans))
+    scanned = in_key_order(skewed, ["key"], lambda rows, scanner: scanner.scan(rows, [F.col("id")], **scans))
 
     so_far = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     forwards, backwards = (
@@ -130,7 +129,6 @@ def test_scans_in_slices_equal_plain_windows(skewed):
         "before": F.last(value, True).over(forwards),
         "after": F.last(value, True).over(backwards),
         "total": F.sum(F.coalesce(value, F.lit(0))).over(so_far),
-        "least": F.min(value).over(so_far),
     }
     assert_same_rows(scanned, skewed.withColumns(plain))
     assert largest_task_share(scanned) < 0.2

@@ -82,4 +82,5 @@ def test_redaction_reaches_every_table_and_spares_recent_members(new_store):
     for table in (CURRENT, HISTORY, ARCHIVE):
         former, present = before.read(table), store.read(table)
         assert bag(present.drop("member_id", "cw_user_uuid")) == bag(former.drop("member_id", "cw_user_uuid"))
-        assert bag(present.exceptAll(former), "platform_id", "member_id", "cw_user_uuid") == {("expired", None, None): 1}
+        changed = present.exceptAll(former)
+        assert bag(changed, "platform_id", "member_id", "cw_user_uuid") == {("expired", None, None): 1}

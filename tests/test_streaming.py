@@ -73,7 +73,7 @@ def test_records_that_come_after_their_date_was_applied_are_kept(spark, new_stor
     work_off(status.start_status_job, deliveries.stream, store)
 
     assert status_by_id(store.read(CURRENT)) == {"on time": "unclaimed", "next": "unclaimed"}
-    assert bag(spark.read.parquet(f"{store.journal}/{status.LATE_RECORDS}/*"), "platform_id") == {("late",): 1}
+    assert bag(spark.read.parquet(f"{store.side_output(status.LATE_RECORDS)}/*"), "platform_id") == {("late",): 1}
 
 
 def test_notices_chain_across_a_restart(spark, deliveries, tmp_path):

@@ -45,7 +45,7 @@ def duplicate_memberships(current: DataFrame) -> DataFrame:
     live = current.where(is_live() & is_filled("member_id")).select(*KEY, "member_id", "status", "transaction_date")
     time = F.col("transaction_date")
     best = F.min(F.struct(status_rank(), time.isNull(), time_reversed(time), "platform_id"))
-    grouped = over_key(live, ["sponsor_id", "member_id"], best=best, memberships=F.count("*"))
+    grouped = over_key(live, ["member_id", "sponsor_id"], best=best, memberships=F.count("*"))
     kept = F.col("best.platform_id")
     surplus = grouped.where(F.col("platform_id") != kept)
     return surplus.select(*KEY, "member_id", "status", kept.alias("kept_platform_id"), "memberships")

@@ -33,4 +33,4 @@ def _links(rows: DataFrame) -> DataFrame:
     member_id = F.struct(F.col("sponsor_id").alias("scope"), F.col("member_id").alias("id"))
     account = F.struct(F.lit(None).cast("string").alias("scope"), F.col("cw_user_uuid").alias("id"))
     holders = rows.select(F.col("node").alias("a"), F.inline(F.array(member_id, account))).where(is_filled("id"))
-    return over_key(holders, ["scope", "id"], b=F.min("a")).select("a", "b")
+    return over_key(holders, ["id", "scope"], b=F.min("a")).select("a", "b")

@@ -7,8 +7,8 @@ from datetime import datetime
 from rollkeeper.catalog import all_queries
 from rollkeeper.cli import commands
 from rollkeeper.corrections.members import OMISSION_LIMIT
-from rollkeeper.jobs.stores import ARCHIVE, CURRENT, HISTORY
 from rollkeeper.sources.feed_lines import LINE_PARSERS
+from rollkeeper.sources.status_tables import ARCHIVE, CURRENT, HISTORY
 
 _NAMES_THE_RUN = "names the run; a finished one isn't repeated"
 

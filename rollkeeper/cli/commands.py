@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rollkeeper.catalog import all_queries
 from rollkeeper.corrections import job as corrections
 from rollkeeper.jobs import backlog, extract, nightly, queue, status_job
-from rollkeeper.jobs.stores import CURRENT, HISTORY, import_tables, status_store
 from rollkeeper.maintenance import housekeeping, recovery, retention
 from rollkeeper.operators.status import derive_status
 from rollkeeper.schemas import BACKLOG_SCHEMA, KEY, WRITE_SCHEMA
 from rollkeeper.sources.formats import FILE_FORMATS
+from rollkeeper.sources.status_tables import CURRENT, HISTORY, import_tables, status_store
 from rollkeeper.sources.store import Receipt, Store
 from rollkeeper.sources.tables import Table
 from rollkeeper.streaming.inbox import read_arrivals

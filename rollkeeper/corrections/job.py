@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from rollkeeper.corrections import members
-from rollkeeper.jobs.status_job import require_arguments
-from rollkeeper.jobs.stores import CURRENT, HISTORY
 from rollkeeper.operators.feed import conform_feed
 from rollkeeper.operators.rows import Stamp
+from rollkeeper.sources.status_tables import CURRENT, HISTORY
 from rollkeeper.sources.store import Receipt, Run, Store
+from rollkeeper.validation import require_arguments
 
 
 def reinstate(store: Store, feed: DataFrame, event_id: str, run_time: datetime | None = None) -> Receipt:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollkeeper.corrections import feed, job
 from rollkeeper.corrections.members import OMISSION_LIMIT
 from rollkeeper.dataset import Dataset
-from rollkeeper.jobs.stores import CURRENT, working_copy
+from rollkeeper.sources.status_tables import CURRENT, working_copy
 
 EVENT_ID = "correction-1"
 RUN_TIME = datetime(2024, 1, 1)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.jobs.status_job import CHANGES
-from rollkeeper.jobs.stores import CURRENT, HISTORY
 from rollkeeper.operators.backlog import batch_dates, batch_history_rows, batch_stamp, judge_batches
 from rollkeeper.operators.rows import current_rows, one_change_per_member
+from rollkeeper.sources.status_tables import CURRENT, HISTORY
 from rollkeeper.sources.store import Receipt, Run, Snapshot, Store
 
 log = logging.getLogger(__name__)

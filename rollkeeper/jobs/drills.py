@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.jobs.status_job import run_feed_job
-from rollkeeper.jobs.stores import CURRENT, HISTORY
 from rollkeeper.schemas import KEY
+from rollkeeper.sources.status_tables import CURRENT, HISTORY
 from rollkeeper.sources.store import Store
 from rollkeeper.sources.tables import Table
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import LIVE_STATUSES, TERMINATED
-from rollkeeper.jobs.stores import CURRENT
 from rollkeeper.schemas import ATTRIBUTE_COLUMNS, KEY
+from rollkeeper.sources.status_tables import CURRENT
 from rollkeeper.sources.store import Snapshot
 
 

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from rollkeeper.audits.deliveries import termination_shares
 from rollkeeper.corrections.feed import mend_feed, mended_records
 from rollkeeper.jobs.queue import apply_queue
-from rollkeeper.jobs.status_job import apply_feed, require_arguments
-from rollkeeper.jobs.stores import CURRENT, HISTORY
-from rollkeeper.operators.feed import conform_feed, rejection_reason, require_columns
+from rollkeeper.jobs.status_job import apply_feed
+from rollkeeper.operators.feed import conform_feed, rejection_reason
 from rollkeeper.operators.reports import run_outcome
 from rollkeeper.operators.rows import Stamp
 from rollkeeper.plans.keyed import lookup
 from rollkeeper.plans.threads import side_by_side
 from rollkeeper.schemas import RUN_ARGUMENTS_SCHEMA
+from rollkeeper.sources.status_tables import CURRENT, HISTORY
 from rollkeeper.sources.store import Receipt, Run, Store
+from rollkeeper.validation import require_arguments, require_columns
 
 NO_VALID_RUN = "no_valid_run"
 HELD = "held"

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from rollkeeper.audits.deliveries import TERMINATION_LIMIT
 from rollkeeper.dataset import Dataset
 from rollkeeper.jobs import backlog, drills, extract, intake, nightly, queue, status_job
-from rollkeeper.jobs.stores import CURRENT, HISTORY, working_copy
 from rollkeeper.plans.scratch import scratch_path
+from rollkeeper.sources.status_tables import CURRENT, HISTORY, working_copy
 from rollkeeper.sources.store import Receipt, Store
+from rollkeeper.validation import require_arguments
 
 SPONSOR_ID = "001"
 EVENT_ID = "ev-1"
@@ -24,7 +25,7 @@ def _copy_of_both(data: Dataset) -> Store:
 
 
 def _after_sponsor_job(data: Dataset, sponsor_id: str, event_id: str, run_time: datetime) -> Store:
-    status_job.require_arguments(sponsor_id=sponsor_id, event_id=event_id)
+    require_arguments(sponsor_id=sponsor_id, event_id=event_id)
     delivery = data.feed.where(F.col("delivered_by") == sponsor_id)
     store = _copy_of_both(data)
     status_job.run_sponsor_job(store, delivery, sponsor_id, event_id, run_time)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import has_key
-from rollkeeper.jobs.stores import CURRENT, HISTORY
 from rollkeeper.operators.writes import last_queued_per_member, unrecorded_events
 from rollkeeper.plans.threads import side_by_side
 from rollkeeper.schemas import KEY
+from rollkeeper.sources.status_tables import CURRENT, HISTORY
 from rollkeeper.sources.store import Receipt, Run, Store
 
 KEYLESS_WRITES = "keyless_writes"

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import has_key
-from rollkeeper.jobs.stores import CURRENT, HISTORY
 from rollkeeper.operators.feed import conform_feed
 from rollkeeper.operators.reports import DONE, SKIPPED
 from rollkeeper.operators.rows import Stamp, current_rows, history_rows, one_change_per_member
 from rollkeeper.operators.status import changed_members, fan_out, judge_feed
 from rollkeeper.plans.scratch import observed
 from rollkeeper.sources.feed_lines import LINE_PARSERS, RECORD_FIELDS, read_lines
+from rollkeeper.sources.status_tables import CURRENT, HISTORY
 from rollkeeper.sources.store import Receipt, Run, Store
+from rollkeeper.validation import require_arguments
 
 CHANGES = "changes"
 QUARANTINED_LINES = "quarantined_lines"
@@ -58,12 +59,6 @@ def run_file_job(
     return store.apply(f"status {event_id!r}", work)
 
 
-def require_arguments(**arguments: str | None) -> None:
-    """Raise ValueError for ids that are missing or aren't text: as a number, '001' would be 1."""
-    if missing := [name for name, value in arguments.items() if not isinstance(value, str)]:
-        raise ValueError(f"These arguments are required, as text: {', '.join(missing)}")
-
-
 def apply_feed(
     run: Run,
     feed: DataFrame,

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollkeeper.dataset import Dataset
-from rollkeeper.jobs.stores import ARCHIVE, CURRENT, HISTORY, working_copy
 from rollkeeper.maintenance import housekeeping, recovery, retention
+from rollkeeper.sources.status_tables import ARCHIVE, CURRENT, HISTORY, working_copy
 
 RUN_ID = "maintenance-1"
 ROLLBACK_CUTOFF = datetime(2023, 7, 1)

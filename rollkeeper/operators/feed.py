@@ -7,18 +7,12 @@ from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import flag_counts, has_key
 from rollkeeper.schemas import KEY, REQUIRED_FEED_COLUMNS, TEXT
+from rollkeeper.validation import require_columns
 
 NULL_KEY = "null_key"
 OTHER_SPONSOR = "other_sponsor"
 
 
-def require_columns(rows: DataFrame, names: Sequence[str], what: str) -> None:
-    """Raise ValueError, naming the columns that ``rows`` lacks."""
-    present = rows.columns
-    if missing := [name for name in names if name not in present]:
-        raise ValueError(f"Required columns are missing from the {what}: {', '.join(missing)}")
-
-
 def conform_feed(feed: DataFrame, also_required: Sequence[str] = ()) -> DataFrame:
     """Check the required columns, take numeric ids and boolean flags as text, and drop any ``status``.
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollkeeper.dataset import Dataset
-from rollkeeper.jobs.stores import CURRENT, import_tables, working_copy
 from rollkeeper.plans.scratch import scratch_path
 from rollkeeper.schemas import KEY
+from rollkeeper.sources.status_tables import CURRENT, import_tables, working_copy
 from rollkeeper.streaming import alerts, feeds, status
 from rollkeeper.streaming.inbox import Replay, play
 

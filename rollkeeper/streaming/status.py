@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rollkeeper.functions.status import has_key
 from rollkeeper.jobs.backlog import BatchWork, apply_new_batches, records_of, split_applied, write_batches
 from rollkeeper.jobs.queue import KEYLESS_WRITES
-from rollkeeper.jobs.stores import CURRENT
 from rollkeeper.operators.backlog import batch_dates, change_notices
 from rollkeeper.operators.writes import last_dated_per_member
 from rollkeeper.schemas import AUDIT_COLUMNS, DATE, FLAG, KEY, REQUIRED_FEED_COLUMNS, TEXT, layout
+from rollkeeper.sources.status_tables import CURRENT
 from rollkeeper.sources.store import Run, Store
 from rollkeeper.sources.tables import Table
 from rollkeeper.streaming.sinks import start_batches, start_update_runs

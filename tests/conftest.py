@@ -2,9 +2,9 @@ import os
 
 import pytest
 
-from rollkeeper.jobs.stores import import_tables, status_store
 from rollkeeper.plans.hot_keys import MIN_ROWS_SETTING
 from rollkeeper.session import build_session
+from rollkeeper.sources.status_tables import import_tables, status_store
 from tests.odd_tables import odd_tables, write_data_folder
 from tests.support import session_settings, statuses_of
 

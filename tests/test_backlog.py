@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rollkeeper.dataset import Dataset
 from rollkeeper.jobs.backlog import replay_backlog
 from rollkeeper.jobs.status_job import run_feed_job
-from rollkeeper.jobs.stores import CURRENT, HISTORY, working_copy
 from rollkeeper.schemas import BACKLOG_SCHEMA
+from rollkeeper.sources.status_tables import CURRENT, HISTORY, working_copy
 from tests.odd_tables import BATCH_DATES
 from tests.support import bag, files_below, frame, record, status_by_id
 

@@ -1,6 +1,7 @@
 """The command line, as an operator would use it."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -86,6 +87,11 @@ def test_a_missing_event_id_is_an_error(command, capsys):
     assert "--event-id" in capsys.readouterr().err
 
 
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in page] == []
+
+
 def test_queries_can_be_listed_and_run(spark, data_root, tmp_path, capsys):
     main(["queries"])
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

@@ -6,7 +6,7 @@ import pytest
 
 from rollkeeper.corrections.feed import mend_feed, mended_records
 from rollkeeper.corrections.job import refresh_attributes, reinstate, terminate_omitted
-from rollkeeper.jobs.stores import CURRENT, HISTORY
+from rollkeeper.sources.status_tables import CURRENT, HISTORY
 from tests.support import RUN_TIME, bag, feed_of, record, status_by_id, status_row, statuses_of
 
 SPRING, SUMMER, AUTUMN, WINTER = (datetime(2023, month, 1) for month in (4, 7, 10, 12))

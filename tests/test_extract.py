@@ -1,8 +1,8 @@
 """What downstream systems are told about the changes between two versions."""
 
 from rollkeeper.jobs.extract import extract_changes
-from rollkeeper.jobs.stores import CURRENT
 from rollkeeper.maintenance.housekeeping import consolidate
+from rollkeeper.sources.status_tables import CURRENT
 from tests.support import status_row, statuses_of
 
 

@@ -5,10 +5,10 @@ from datetime import datetime
 import pytest
 
 from rollkeeper.jobs.drills import OutageError, with_outage
-from rollkeeper.jobs.stores import ARCHIVE, CURRENT, HISTORY
 from rollkeeper.maintenance.housekeeping import archive_history, compact_history
 from rollkeeper.maintenance.recovery import rebuild_current, reconcile, repair_history, roll_back
 from rollkeeper.maintenance.retention import redact_expired
+from rollkeeper.sources.status_tables import ARCHIVE, CURRENT, HISTORY
 from tests.support import bag, status_by_id, status_row
 
 SPRING, SUMMER, WINTER = datetime(2023, 4, 1), datetime(2023, 7, 1), datetime(2023, 12, 1)

@@ -7,14 +7,26 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rollkeeper.audits.deliveries import guard_mass_termination
 from rollkeeper.dataset import Dataset
 from rollkeeper.jobs.drills import OutageError, with_outage
 from rollkeeper.jobs.intake import screen_feed
 from rollkeeper.jobs.nightly import QUARANTINED_RECORDS, RUN_REPORTS, run_all_sponsors, run_with_queue
 from rollkeeper.jobs.queue import KEYLESS_WRITES, UNRECORDABLE_WRITES, append_writes, upsert_writes
-from rollkeeper.jobs.stores import CURRENT, HISTORY, working_copy
 from rollkeeper.schemas import RUN_ARGUMENTS_SCHEMA
-from tests.support import RUN_TIME, bag, feed_of, files_below, frame, record, status_by_id, status_row, writes_of
+from rollkeeper.sources.status_tables import CURRENT, HISTORY, working_copy
+from tests.support import (
+    RUN_TIME,
+    bag,
+    feed_of,
+    files_below,
+    frame,
+    record,
+    status_by_id,
+    status_row,
+    statuses_of,
+    writes_of,
+)
 
 
 def runs_of(spark, *pairs):
@@ -82,6 +94,17 @@ def test_screening_loses_no_record(mixed_feed, tmp_path):
     assert bag(screened, "route") == {("accepted",): 3, ("quarantine",): 2}
 
 
+def test_the_guard_holds_whole_deliveries_and_releases_all_else(spark, tmp_path):
+    current = statuses_of(spark, status_row("a", "claimed"), *(status_row(key, "claimed", None, "s2") for key in "ab"))
+    doubtful = [record("a", "true"), record(None, "false"), record("b", "true", "s2", delivered_by="s1")]
+    others = [record("a", "true", "s2"), record("a", "true", "s2"), record("a", "true", "nothing stored")]
+    guarded = guard_mass_termination(feed_of(spark, *doubtful, *others), current, 0.5, str(tmp_path / "guarded"))
+
+    assert bag(guarded.verdicts) == {("s1", 1, 1, 1.0, True): 1, ("s2", 2, 1, 0.5, False): 1}
+    assert bag(guarded.held) == bag(feed_of(spark, *doubtful))
+    assert bag(guarded.released) == bag(feed_of(spark, *others))
+
+
 def test_concurrent_writers_lose_nothing_and_every_version_is_whole(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     together, in_turn = (working_copy(spark, current=data.current) for _ in range(2))

@@ -5,7 +5,7 @@ from pyspark import TaskContext
 
 from rollkeeper.dataset import Dataset
 from rollkeeper.jobs.nightly import QUARANTINED_RECORDS, run_all_sponsors
-from rollkeeper.jobs.stores import CURRENT, HISTORY, working_copy
+from rollkeeper.sources.status_tables import CURRENT, HISTORY, working_copy
 from tests.support import bag
 
 

@@ -9,9 +9,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWrite
 
 from rollkeeper.jobs.drills import OutageError, with_outage
 from rollkeeper.jobs.status_job import QUARANTINED_LINES, run_feed_job, run_file_job, run_sponsor_job
-from rollkeeper.jobs.stores import CURRENT, HISTORY, status_store
 from rollkeeper.schemas import STATUS_SCHEMA
 from rollkeeper.sources.feed_lines import CSV_HEADER
+from rollkeeper.sources.status_tables import CURRENT, HISTORY, status_store
 from rollkeeper.sources.tables import Table
 from tests.support import RUN_TIME, bag, feed_of, files_below, record, status_by_id, status_row
 

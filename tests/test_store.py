@@ -4,10 +4,10 @@ from datetime import datetime
 
 import pytest
 
-from rollkeeper.jobs.stores import CURRENT, HISTORY, import_tables, status_store
 from rollkeeper.maintenance.housekeeping import consolidate, unused_folders
 from rollkeeper.sources.folders import Folder
 from rollkeeper.sources.formats import FILE_FORMATS
+from rollkeeper.sources.status_tables import CURRENT, HISTORY, import_tables, status_store
 from rollkeeper.sources.tables import Table, copy_verified
 from tests.support import bag, status_by_id, status_row, statuses_of
 

@@ -6,8 +6,8 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from rollkeeper.jobs.stores import CURRENT, HISTORY
 from rollkeeper.schemas import BACKLOG_SCHEMA, WRITE_SCHEMA
+from rollkeeper.sources.status_tables import CURRENT, HISTORY
 from rollkeeper.streaming import alerts, feeds, status
 from rollkeeper.streaming.inbox import read_arrivals
 from tests.support import arrow_table, bag, record, status_by_id, status_row

@@ -29,6 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     store = commands.open_store(spark, args)
     receipts = args.job(store, args)
     for receipt in receipts:
-        print(json.dumps(receipt.report | {"is_repeat": receipt.is_repeat, "kept": receipt.kept_folders()}))
+        about_run = {"version": receipt.version, "is_repeat": receipt.is_repeat, "kept": receipt.kept_folders()}
+        print(json.dumps(receipt.report | about_run))
     if receipts:
         consolidate(store)

@@ -50,6 +50,10 @@ def build_parser() -> ArgumentParser:
     command = add("terminate-omitted", commands.terminate_omitted, _feed, _event)
     command.add_argument("--limit", type=float, default=OMISSION_LIMIT, help="spare sponsors who omit a larger share")
 
+    command = add("undo", commands.undo, _run)
+    command.add_argument("--version", type=int, required=True, help="as the run's report gives it")
+    command.add_argument("--sponsor-id", help="take back only this sponsor's rows")
+
     add("repair", commands.repair, _run)
     add("rebuild", commands.rebuild, _run)
     add("rollback", commands.roll_back, _run, _cutoff)

@@ -104,6 +104,11 @@ def roll_back(store: Store, args: Namespace) -> list[Receipt]:
     return [recovery.roll_back(store, args.cutoff, args.run_id)]
 
 
+def undo(store: Store, args: Namespace) -> list[Receipt]:
+    """Take back the current rows that one version wrote, and keep what came after."""
+    return [recovery.undo_version(store, args.version, args.run_id, args.sponsor_id)]
+
+
 def compact(store: Store, args: Namespace) -> list[Receipt]:
     """Rewrite the history without exact repeats."""
     return [housekeeping.compact_history(store, args.run_id)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rollkeeper.audits.deliveries import TERMINATION_LIMIT
 from rollkeeper.dataset import Dataset
 from rollkeeper.jobs import backlog, drills, extract, intake, nightly, queue, status_job
+from rollkeeper.maintenance.recovery import undo_version
 from rollkeeper.plans.scratch import scratch_path
 from rollkeeper.sources.status_tables import CURRENT, HISTORY, working_copy
 from rollkeeper.sources.store import Receipt, Store
@@ -95,6 +96,17 @@ def eligibility_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.extract_changes(last_sent, store.snapshot())
 
 
+def status_job_undo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current table after a run has been taken back, although queued writes have come in since."""
+    data = Dataset(spark, data_dir)
+    feed, store = data.feed, working_copy(spark, current=data.current)
+    regretted = status_job.run_feed_job(store, feed, EVENT_ID, RUN_TIME)
+    queue.upsert_writes(store, data.writes, NIGHT_ID)
+    if regretted.version is not None:
+        undo_version(store, regretted.version, EVENT_ID)
+    return store.read(CURRENT)
+
+
 def status_job_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table that the very first run creates from the feed alone."""
     store = working_copy(spark)

@@ -1,4 +1,4 @@
-"""Finding where the two tables disagree, and restoring either from the other."""
+"""Finding where the two tables disagree, restoring either from the other, and undoing bad runs."""
 
 from datetime import datetime
 
@@ -12,6 +12,8 @@ from rollkeeper.schemas import AUDIT_COLUMNS, KEY
 from rollkeeper.sources.status_tables import CURRENT, HISTORY
 from rollkeeper.sources.store import Receipt, Run, Store
 
+UNDONE_ROWS = "undone_rows"
+
 
 def latest_rows(history: DataFrame) -> DataFrame:
     """Each member's latest history row.
@@ -95,3 +97,25 @@ def rolled_back_rows(receipt: Receipt) -> DataFrame:
     kept = receipt.store.read_parts(CURRENT, [part for part in receipt.written if part.replaces])
     restored = receipt.store.read_parts(CURRENT, [part for part in receipt.written if not part.replaces])
     return kept.withColumn("is_restored", F.lit(False)).union(restored.withColumn("is_restored", F.lit(True)))
+
+
+def undo_version(store: Store, number: int, run_id: str, sponsor_id: str | None = None) -> Receipt:
+    """Take back the current rows that one version upserted, for one sponsor or all, and keep what came after.
+
+    A member whose row is still the one written then gets its former row back, or is removed if it was new.
+    The rows taken back are kept as ``undone_rows``. The history stays a record of what did happen.
+    """
+    if number < 1 or not store.tables[CURRENT].is_files:
+        raise ValueError("Only a published version of a current table in files can be undone")
+    before, written = store.snapshot(number - 1), store.snapshot(number).version.written
+    if any(part.replaces for part in written):
+        raise ValueError(f"Version {number} rewrote a table; export the version before it instead")
+
+    def work(run: Run) -> None:
+        current = run.read(CURRENT)
+        if run.keep(UNDONE_ROWS, current.intersect(store.read_parts(CURRENT, written, sponsor_id))):
+            undone = run.receipt.saved_rows(UNDONE_ROWS).select(*KEY)
+            former = before.read(CURRENT, sponsor_id).join(undone, list(KEY), "left_semi")
+            run.replace(CURRENT, current.join(undone, list(KEY), "left_anti").union(former))
+
+    return store.apply(f"undo {run_id!r}", work)

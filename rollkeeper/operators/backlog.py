@@ -14,6 +14,7 @@ from rollkeeper.functions.status import flag_bit, flags_from_bits, has_key, memb
 from rollkeeper.operators.feed import conform_feed
 from rollkeeper.operators.rows import Stamp, history_rows
 from rollkeeper.operators.status import fan_out, stored_statuses
+from rollkeeper.plans.keyed import narrowed
 from rollkeeper.schemas import KEY
 
 
@@ -36,10 +37,11 @@ def judge_batches(backlog: DataFrame, current: DataFrame, dates: Sequence[date])
 
     ``dates`` are the backlog's ``batch_dates``.
     """
-    members = _flags_by_date(backlog, dates).join(stored_statuses(current), list(KEY), "left")
+    records = conform_feed(backlog, ["batch_date"]).where(has_key())
+    members = _flags_by_date(records, dates).join(narrowed(stored_statuses(current), records, KEY), list(KEY), "left")
     # If none of a member's records is news at the outset, none ever becomes so. That spares most of the folding.
-    stirred = members.where(F.size(member_changes(flags_from_bits(F.col("all_bits")), F.col("stored"))) > 0)
-    listed = stirred.withColumn("batch", F.filter("batch", lambda batch: batch["bits"].isNotNull()))
+    changing = members.where(F.size(member_changes(flags_from_bits(F.col("all_bits")), F.col("stored"))) > 0)
+    listed = changing.withColumn("batch", F.filter("batch", lambda batch: batch["bits"].isNotNull()))
 
     def add_next_state(states: Column, batch: Column) -> Column:
         return F.concat(states, F.array(stored_after(flags_from_bits(batch["bits"]), F.element_at(states, -1))))
@@ -51,9 +53,9 @@ def judge_batches(backlog: DataFrame, current: DataFrame, dates: Sequence[date])
     return runs.select(*KEY, "batch.batch_date", "stored", changes.alias("changes")).where(F.size("changes") > 0)
 
 
-def _flags_by_date(backlog: DataFrame, dates: Sequence[date]) -> DataFrame:
+def _flags_by_date(records: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Per member, the kinds of record in each ``batch`` and in all: a small number per date, however many records."""
-    records = conform_feed(backlog, ["batch_date"]).where(has_key()).withColumn("bit", flag_bit())
+    records = records.withColumn("bit", flag_bit())
     batches = (F.struct(day, F.bit_or(F.when(F.col("batch_date") == day, F.col("bit")))) for day in map(F.lit, dates))
     by_date = F.array(*batches).cast("array<struct<batch_date: date, bits: int>>")
     return records.groupBy(*KEY).agg(by_date.alias("batch"), F.bit_or("bit").alias("all_bits"))

@@ -11,6 +11,9 @@ from rollkeeper.plans.hot_keys import HotKeys, row_salt, work_shares
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+# Filtering a table by a batch's keys pays only if the table is this many times larger.
+NARROWING_RATIO = 10
+
 
 def lookup(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "left", *, nulls_match: bool = False
@@ -37,7 +40,10 @@ def salted_lookup(
     Facts that are small enough to be broadcast leave the rows where they are. Otherwise it samples ``rows``,
     or the cheaper table ``like`` them, gives a hot key's rows a salt, and repeats its fact once per salt.
     """
-    hot = None if _fits_broadcast(facts) else HotKeys.find(rows if like is None else like, on)
+    if _fits_broadcast(facts):
+        return lookup(rows, facts, on, how)
+    facts = narrowed(facts, rows, on)
+    hot = HotKeys.find(rows if like is None else like, on)
     if not hot:
         return lookup(rows, facts, on, how)
     salts = F.when(hot.is_hot(), work_shares(rows.sparkSession)).otherwise(1)
@@ -46,10 +52,26 @@ def salted_lookup(
     return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(facts: DataFrame) -> bool:
-    """Whether the optimizer's estimate of their size is within the session's broadcast threshold."""
-    estimated_bytes = facts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimated_bytes <= facts.sparkSession._jconf.autoBroadcastJoinThreshold()
+def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least those rows of ``table`` that match one of ``rows``.
+
+    A left or anti join can't broadcast its left side, so even the smallest batch would have the whole table
+    shuffled. If the batch's keys fit a broadcast and are few beside the table, they filter it first.
+    """
+    keys = rows.select(*on)
+    if rows.isStreaming or _fits_broadcast(table) or not _fits_broadcast(keys):
+        return table
+    is_worthwhile = _estimated_bytes(keys) * NARROWING_RATIO < _estimated_bytes(table)
+    return table.join(keys, list(on), "left_semi") if is_worthwhile else table
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size by which the optimizer chooses its joins. It comes from file sizes and costs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def over_key(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> DataFrame:

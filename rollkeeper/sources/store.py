@@ -64,7 +64,10 @@ class SavedRows:
 
 @dataclass
 class Receipt:
-    """What a run did. ``report`` has ``<table>_rows`` for each table written, and the job's own figures."""
+    """What a run did. ``report`` has ``<table>_rows`` for each table written, and the job's own figures.
+
+    ``version`` is the number under which it was published, or None if it changed nothing that has versions.
+    """
 
     store: "Store"
     report: dict = field(default_factory=dict)
@@ -72,6 +75,7 @@ class Receipt:
     labels: list[str] = field(default_factory=list)
     saved: dict[str, SavedRows] = field(default_factory=dict)
     is_repeat: bool = False
+    version: int | None = None
 
     def written_rows(self, name: str) -> DataFrame:
         """The rows that the run wrote to a table."""
@@ -274,6 +278,7 @@ class Store:
         while True:
             latest = self._versions.propose(latest.followed_by(run_id, written, receipt.labels, seen.number))
             if latest.run_id == run_id:
+                receipt.version = latest.number
                 return True
             if set(receipt.labels) & set(latest.labels) or any(self._clashes(part, latest) for part in written):
                 return False

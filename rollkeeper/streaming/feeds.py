@@ -9,7 +9,7 @@ from rollkeeper.functions.status import derived_status, is_change, terminates
 from rollkeeper.functions.text import fingerprint
 from rollkeeper.operators.feed import conform_feed, rejection_reason
 from rollkeeper.operators.status import with_stored
-from rollkeeper.plans.keyed import first_per_key
+from rollkeeper.plans.keyed import first_per_key, narrowed
 from rollkeeper.schemas import BACKLOG_SCHEMA, DATE, LONG, TEXT, layout
 from rollkeeper.sources.formats import PARQUET_OPTIONS
 from rollkeeper.sources.store import Run, Store
@@ -69,7 +69,8 @@ def start_deduplication(records: DataFrame, store: Store, **trigger: object) ->
 
     def work(run: Run, batch: DataFrame) -> None:
         earliest = first_per_key(batch, ["fingerprint"], [F.asc("batch_date")])
-        run.add(FIRST_RECORDS, earliest.join(run.read(FIRST_RECORDS), "fingerprint", "left_anti"))
+        seen = narrowed(run.read(FIRST_RECORDS).select("fingerprint"), batch, ["fingerprint"])
+        run.add(FIRST_RECORDS, earliest.join(seen, "fingerprint", "left_anti"))
 
     return start_runs(records.withColumn("fingerprint", content), store, "deduplication", work, trigger)
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from rollkeeper.dataset import Dataset
 from rollkeeper.jobs.backlog import replay_backlog
 from rollkeeper.jobs.status_job import run_feed_job
+from rollkeeper.operators.backlog import batch_dates, change_notices
 from rollkeeper.schemas import BACKLOG_SCHEMA
 from rollkeeper.sources.status_tables import CURRENT, HISTORY, working_copy
 from tests.odd_tables import BATCH_DATES
-from tests.support import bag, files_below, frame, record, status_by_id
+from tests.support import bag, files_below, frame, read_rows, record, session_settings, status_by_id
 
 
 def test_a_replay_equals_the_runs_one_by_one(spark, odd_dir):
@@ -25,6 +26,18 @@ def test_a_replay_equals_the_runs_one_by_one(spark, odd_dir):
         assert bag(replayed.read(table)) == bag(stepped.read(table))
 
 
+def test_a_small_backlog_is_judged_alike_against_a_table_filtered_by_its_keys(spark, data_root, capsys):
+    data = Dataset(spark, f"{data_root}/sf0.01")
+    records = [row for row in read_rows(data.folder, "feed_backlog") if row["delivered_by"] == "o'brel-02"][:15]
+    backlog = frame(spark, BACKLOG_SCHEMA, records)
+    expected = bag(change_notices(backlog, data.current, batch_dates(backlog)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5kb"}):
+        notices = change_notices(backlog, data.current, batch_dates(backlog))
+        notices.explain()
+        assert bag(notices) == expected != {}
+    assert "LeftSemi" in capsys.readouterr().out
+
+
 def test_no_date_is_applied_twice(spark, new_store, tmp_path):
     # With both flags in one delivery, the status flips each time that the delivery is applied.
     first, second = date(2024, 1, 8), date(2024, 1, 15)

@@ -1,6 +1,7 @@
 """The plans for hot keys give the results of the plain ones, and no task gets a hot key whole."""
 
 import random
+import re
 from bisect import bisect_left
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -84,6 +85,16 @@ def test_facts_that_fit_a_broadcast_leave_the_rows_unshuffled(spark, skewed, cap
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "_salt" not in plan
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_small_batch_filters_a_large_table_before_its_shuffle(spark, skewed, capsys, how):
+    batch = frame(spark, layout(id=LONG), [{"id": number} for number in (7, 7, -1, None)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
+        joined = salted_lookup(batch, skewed, ["id"], how)
+        joined.explain()
+        assert bag(joined) == bag(batch.join(skewed, "id", how))
+    assert re.search("BroadcastHashJoin .* LeftSemi", capsys.readouterr().out)
+
+
 def test_a_hot_key_is_thinned_before_it_is_brought_together(skewed):
     def last_per_value(rows):
         return first_per_key(rows, ["key", "value"], [F.desc("id")])

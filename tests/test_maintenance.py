@@ -5,11 +5,13 @@ from datetime import datetime
 import pytest
 
 from rollkeeper.jobs.drills import OutageError, with_outage
+from rollkeeper.jobs.queue import upsert_writes
+from rollkeeper.jobs.status_job import run_feed_job
 from rollkeeper.maintenance.housekeeping import archive_history, compact_history
-from rollkeeper.maintenance.recovery import rebuild_current, reconcile, repair_history, roll_back
+from rollkeeper.maintenance.recovery import rebuild_current, reconcile, repair_history, roll_back, undo_version
 from rollkeeper.maintenance.retention import redact_expired
 from rollkeeper.sources.status_tables import ARCHIVE, CURRENT, HISTORY
-from tests.support import bag, status_by_id, status_row
+from tests.support import RUN_TIME, bag, feed_of, record, status_by_id, status_row, writes_of
 
 SPRING, SUMMER, WINTER = datetime(2023, 4, 1), datetime(2023, 7, 1), datetime(2023, 12, 1)
 PAST = [
@@ -44,6 +46,22 @@ def test_a_rollback_restores_removes_and_keeps(new_store):
     assert (report["kept_rows"], report["restored_rows"]) == (1, 1)
 
 
+def test_undoing_a_run_spares_later_writes_and_other_sponsors(spark, new_store):
+    store = new_store([status_row(name, "claimed", SPRING, cw_user_id="user") for name in ("wronged", "helped since")])
+    before = bag(store.read(CURRENT).where("platform_id = 'wronged'"))
+    records = [record(name, "true") for name in ("wronged", "helped since", "invented")]
+    bad_run = run_feed_job(store, feed_of(spark, *records, record("other", "true", "s2")), "ev-1", RUN_TIME)
+    upsert_writes(store, writes_of(spark, status_row("helped since", "unclaimed", write_id=1)), "desk")
+
+    undoing = undo_version(store, bad_run.version, "first", "s1")
+    expected = {"wronged": "claimed", "helped since": "unclaimed", "other": "terminated"}
+    assert status_by_id(store.read(CURRENT)) == expected
+    assert bag(store.read(CURRENT).where("platform_id = 'wronged'")) == before
+    assert undo_version(store, bad_run.version, "second", "s1").report == {"undone_rows": 0}
+    with pytest.raises(ValueError, match="rewrote a table"):
+        undo_version(store, undoing.version, "third")
+
+
 def test_a_stopped_compaction_loses_no_row(new_store):
     store = new_store(history=PAST)
     before = bag(store.read(HISTORY))

@@ -25,17 +25,24 @@ WITH_EARLY_STEPS = [
     "approx_heavy_keys",
     "archive_history",
     "backlog_replay_history",
+    "change_preview",
+    "eligibility_extract",
     "feed_status_as_of",
+    "late_terminations",
     "mass_termination_guard",
+    "mended_feed_records",
+    "redact_expired_members",
     "rollback_to_time",
     "sorted_status_listing",
     "status_job_from_csv",
     "status_job_restart",
+    "status_job_undo",
     "status_rollup",
     "status_table_copy",
     "stream_claims_after_termination",
     "stream_feed_routing",
     "stream_upsert_latest",
+    "terminate_omitted_members",
     "upsert_current",
 ]
 

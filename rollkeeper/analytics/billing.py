@@ -8,7 +8,7 @@ from rollkeeper.functions.status import LIVE_STATUSES, TERMINATED, is_live, term
 from rollkeeper.functions.text import is_filled
 from rollkeeper.functions.times import time_reversed
 from rollkeeper.operators.backlog import batch_dates, change_notices
-from rollkeeper.plans.keyed import over_key
+from rollkeeper.plans.groups import over_key
 from rollkeeper.schemas import KEY
 
 

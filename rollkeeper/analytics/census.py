@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollkeeper.functions.ordering import latest_first
 from rollkeeper.functions.status import is_live
 from rollkeeper.functions.times import month_start, months_since
-from rollkeeper.plans.keyed import first_per_key, thinned_by_key
+from rollkeeper.plans.groups import first_per_key, thinned_by_key
 from rollkeeper.schemas import KEY
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import CLAIMED, TERMINATED, UNCLAIMED, is_live
 from rollkeeper.functions.times import SECONDS_PER_DAY, instant, month_start, seconds_between
-from rollkeeper.plans.keyed import at_grains, over_key
+from rollkeeper.plans.groups import at_grains, over_key
 from rollkeeper.schemas import KEY
 
 # The rank of an estimated quantile is off by at most 1 / QUANTILE_ACCURACY of the group.

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rollkeeper.functions.text import is_filled
 from rollkeeper.plans.components import connected_components
-from rollkeeper.plans.keyed import lookup, over_key
+from rollkeeper.plans.groups import over_key
+from rollkeeper.plans.joins import lookup
 from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import KEY
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import has_key
 from rollkeeper.functions.times import month_start
-from rollkeeper.plans.keyed import at_grains
+from rollkeeper.plans.groups import at_grains
 from rollkeeper.schemas import KEY
 
 # HyperLogLog with 2**13 registers: about 4 KB per summary and a standard error of about 1.2%.

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import CLAIMED, TERMINATED, UNCLAIMED, is_live
-from rollkeeper.plans.keyed import at_grains, lookup, thinned_by_key
+from rollkeeper.plans.groups import at_grains, thinned_by_key
+from rollkeeper.plans.joins import lookup
 from rollkeeper.schemas import KEY
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import has_key, is_live, terminates
 from rollkeeper.operators.feed import conform_feed, is_own_record
-from rollkeeper.plans.keyed import first_per_key, lookup, thinned_by_key
+from rollkeeper.plans.groups import first_per_key, thinned_by_key
+from rollkeeper.plans.joins import lookup
 from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import KEY
 from rollkeeper.sources.tables import write_routed

@@ -11,7 +11,8 @@ from rollkeeper.functions.status import TERMINATED, derived_status, has_key, is_
 from rollkeeper.functions.text import is_filled
 from rollkeeper.operators.feed import is_own_record, summarize_members
 from rollkeeper.operators.status import changed_status, stored_statuses, with_stored
-from rollkeeper.plans.keyed import lookup, top_per_group
+from rollkeeper.plans.groups import top_per_group
+from rollkeeper.plans.joins import lookup
 from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import ACCOUNT_COLUMNS, ATTRIBUTE_COLUMNS, KEY, REQUIRED_FEED_COLUMNS
 

@@ -7,7 +7,7 @@ from rollkeeper.functions.spelling import is_missed_termination, loose_key
 from rollkeeper.functions.status import has_key, is_live, member_changes, statuses_by_flag, terminates
 from rollkeeper.operators.feed import summarize_members
 from rollkeeper.operators.status import stored_statuses
-from rollkeeper.plans.keyed import lookup
+from rollkeeper.plans.joins import lookup
 from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import KEY, REQUIRED_FEED_COLUMNS
 

@@ -7,7 +7,7 @@ from rollkeeper.audits.quality import near_miss_keys
 from rollkeeper.functions.spelling import is_missed_termination
 from rollkeeper.functions.text import is_filled
 from rollkeeper.operators.feed import conform_feed
-from rollkeeper.plans.keyed import lookup, salted_lookup
+from rollkeeper.plans.joins import lookup, salted_lookup
 from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import KEY
 

@@ -11,7 +11,7 @@ from rollkeeper.functions.status import CLAIMED, TERMINATED, UNCLAIMED, is_live
 from rollkeeper.functions.text import is_filled
 from rollkeeper.maintenance.recovery import latest_rows
 from rollkeeper.operators.feed import is_own_record
-from rollkeeper.plans.keyed import lookup
+from rollkeeper.plans.joins import lookup
 from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import ACCOUNT_COLUMNS, ATTRIBUTE_COLUMNS, KEY, STATUS_COLUMNS
 

@@ -12,7 +12,7 @@ from rollkeeper.jobs.status_job import apply_feed
 from rollkeeper.operators.feed import conform_feed, rejection_reason
 from rollkeeper.operators.reports import run_outcome
 from rollkeeper.operators.rows import Stamp
-from rollkeeper.plans.keyed import lookup
+from rollkeeper.plans.joins import lookup
 from rollkeeper.plans.threads import side_by_side
 from rollkeeper.schemas import RUN_ARGUMENTS_SCHEMA
 from rollkeeper.sources.status_tables import CURRENT, HISTORY
@@ -50,15 +50,10 @@ def run_all_sponsors(
     feed, runs = _checked(feed, runs, night_id)
 
     def work(run: Run) -> None:
-        current, records, sponsors = run.read(CURRENT), feed, runs
-        if mend:
-            records = mend_feed(feed, current)
-            run.keep(MENDED_RECORDS, mended_records(records))
-        if termination_limit is not None:
-            run.keep(HELD_SPONSORS, termination_shares(records, current, termination_limit).where("is_held"))
-            held = run.receipt.saved_rows(HELD_SPONSORS).select("sponsor_id", "is_held")
-            sponsors = run.stage("guarded_runs", runs.drop("is_held").join(held, "sponsor_id", "left"))
-        _apply_deliveries(run, records, current, sponsors)
+        current = run.read(CURRENT)
+        records = _mended(run, feed, current) if mend else feed
+        guarded_runs = runs if termination_limit is None else _guarded(run, runs, records, current, termination_limit)
+        _apply_deliveries(run, records, current, guarded_runs)
 
     return store.apply(f"nightly {night_id!r}", work)
 
@@ -90,7 +85,7 @@ def run_with_queue(
 
 
 def _checked(feed: DataFrame, runs: DataFrame, night_id: str) -> tuple[DataFrame, DataFrame]:
-    """The feed and the runs in their declared types, once the arguments have proved complete."""
+    """The feed and the runs in their declared types, once the arguments have proved complete. No run is held yet."""
     require_arguments(night_id=night_id)
     require_columns(runs, RUN_ARGUMENTS_SCHEMA.names, "run arguments")
     feed = conform_feed(feed, ["delivered_by"])
@@ -102,6 +97,19 @@ def _checked(feed: DataFrame, runs: DataFrame, night_id: str) -> tuple[DataFrame
     return feed, runs.withColumn("is_held", F.lit(False))
 
 
+def _mended(run: Run, feed: DataFrame, current: DataFrame) -> DataFrame:
+    records = mend_feed(feed, current)
+    run.keep(MENDED_RECORDS, mended_records(records))
+    return records
+
+
+def _guarded(run: Run, runs: DataFrame, feed: DataFrame, current: DataFrame, limit: float) -> DataFrame:
+    """``runs`` with ``is_held`` set for the sponsors above the limit; saved, so that Spark knows how few they are."""
+    run.keep(HELD_SPONSORS, termination_shares(feed, current, limit).where("is_held"))
+    held = run.receipt.saved_rows(HELD_SPONSORS).select("sponsor_id", "is_held")
+    return run.stage("guarded_runs", runs.drop("is_held").join(held, "sponsor_id", "left").fillna({"is_held": False}))
+
+
 def _apply_deliveries(run: Run, feed: DataFrame, stored: DataFrame, runs: DataFrame) -> None:
     """Write the sound records to both tables, quarantine the others, and report on each of ``runs``."""
     arguments = runs.select("sponsor_id", F.struct("event_id", "started_at", "is_held").alias("_run"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.functions.times import instant
-from rollkeeper.plans.keyed import over_key
+from rollkeeper.plans.groups import over_key
 from rollkeeper.schemas import KEY, STATUS_COLUMNS
 from rollkeeper.sources.folders import Folder
 from rollkeeper.sources.status_tables import ARCHIVE, HISTORY

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollkeeper.functions.ordering import latest_first, least_attributes_first
 from rollkeeper.functions.times import instant
-from rollkeeper.plans.keyed import first_per_key
+from rollkeeper.plans.groups import first_per_key
 from rollkeeper.schemas import AUDIT_COLUMNS, KEY
 from rollkeeper.sources.status_tables import CURRENT, HISTORY
 from rollkeeper.sources.store import Receipt, Run, Store

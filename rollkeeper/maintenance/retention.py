@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import TERMINATED
 from rollkeeper.functions.times import instant
-from rollkeeper.plans.keyed import salted_lookup
+from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.schemas import ACCOUNT_COLUMNS, KEY
 from rollkeeper.sources.status_tables import CURRENT, HISTORY
 from rollkeeper.sources.store import Receipt, Run, Store

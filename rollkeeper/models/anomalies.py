@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rollkeeper.functions.spelling import means_terminated
 from rollkeeper.functions.status import LIVE_STATUSES, TERMINATED
 from rollkeeper.operators.status import stored_statuses
-from rollkeeper.plans.keyed import lookup
+from rollkeeper.plans.joins import lookup
 from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import KEY
 

@@ -14,7 +14,7 @@ from rollkeeper.functions.status import flag_bit, flags_from_bits, has_key, memb
 from rollkeeper.operators.feed import conform_feed
 from rollkeeper.operators.rows import Stamp, history_rows
 from rollkeeper.operators.status import fan_out, stored_statuses
-from rollkeeper.plans.keyed import narrowed
+from rollkeeper.plans.joins import narrowed
 from rollkeeper.schemas import KEY
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollkeeper.functions.status import has_key, statuses_by_flag, total_flags
 from rollkeeper.operators.feed import conform_feed, summarize_members
 from rollkeeper.operators.status import changed_status, derive_status, judge_feed, stored_statuses
-from rollkeeper.plans.keyed import top_per_group
+from rollkeeper.plans.groups import top_per_group
 from rollkeeper.plans.scratch import materialize
 from rollkeeper.plans.slices import sorted_with_rank
 from rollkeeper.schemas import KEY, REQUIRED_FEED_COLUMNS

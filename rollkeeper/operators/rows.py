@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollkeeper.functions.ordering import least_attributes_first, status_rank
 from rollkeeper.functions.times import instant, whole_seconds
-from rollkeeper.plans.keyed import first_per_key
+from rollkeeper.plans.groups import first_per_key
 from rollkeeper.schemas import ACCOUNT_COLUMNS, AUDIT_COLUMNS, KEY, STATUS_COLUMNS, STATUS_SCHEMA
 
 # What created_by says in the rows that the status job writes.

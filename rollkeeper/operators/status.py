@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollkeeper.functions.ordering import status_rank
 from rollkeeper.functions.status import KNOWN_STATUSES, derived_status, flag_counts, has_key, member_changes
 from rollkeeper.operators.feed import conform_feed
-from rollkeeper.plans.keyed import salted_lookup
+from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.schemas import KEY, STATUS_COLUMNS
 
 

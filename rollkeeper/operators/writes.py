@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rollkeeper.functions.ordering import least_attributes_first, status_rank
 from rollkeeper.functions.status import has_key
-from rollkeeper.plans.keyed import first_per_key, salted_lookup
+from rollkeeper.plans.groups import first_per_key
+from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.schemas import KEY
 
 

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.plans.keyed import salted_lookup
+from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.plans.scratch import materialize, observed
 
 # Once contraction has left no more edges than this, one task joins them up faster than more passes would.

@@ -1,78 +1,16 @@
-"""Joins and per-key reductions in which no key's rows have to meet in one task."""
+"""Aggregates and picks per key in which no key's rows have to meet in one task."""
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollkeeper.plans.hot_keys import HotKeys, row_salt, work_shares
+from rollkeeper.plans.hot_keys import HotKeys
+from rollkeeper.plans.joins import lookup
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
-# Filtering a table by a batch's keys pays only if the table is this many times larger.
-NARROWING_RATIO = 10
-
-
-def lookup(
-    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "left", *, nulls_match: bool = False
-) -> DataFrame:
-    """Join ``rows`` to ``facts``, which has one row per key, so that adaptive execution can split hot keys.
-
-    It does so only if both sides come straight from a shuffle. Facts that were just aggregated by the
-    key would keep their partitioning and silently rule the split out. Joining on the key's hash as
-    well gives each side a shuffle of its own, and gives the sort a cheap leading column. There is no
-    broadcast hint: Spark broadcasts facts that measure small.
-    """
-    renamed = {name: f"_fact_{name}" for name in on}
-    equal = F.equal_null if nulls_match else operator.eq
-    condition = [F.xxhash64(*on) == F.xxhash64(*renamed.values())]
-    condition += [equal(F.col(name), F.col(other)) for name, other in renamed.items()]
-    return rows.join(facts.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def salted_lookup(
-    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "left", *, like: DataFrame | None = None
-) -> DataFrame:
-    """A ``lookup`` that spreads hot keys itself, whatever their size and the session's settings.
-
-    Facts that are small enough to be broadcast leave the rows where they are. Otherwise it samples ``rows``,
-    or the cheaper table ``like`` them, gives a hot key's rows a salt, and repeats its fact once per salt.
-    """
-    if _fits_broadcast(facts):
-        return lookup(rows, facts, on, how)
-    facts = narrowed(facts, rows, on)
-    hot = HotKeys.find(rows if like is None else like, on)
-    if not hot:
-        return lookup(rows, facts, on, how)
-    salts = F.when(hot.is_hot(), work_shares(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.when(hot.is_hot(), row_salt(rows)).otherwise(0))
-    repeated = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
-
-
-def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """At least those rows of ``table`` that match one of ``rows``.
-
-    A left or anti join can't broadcast its left side, so even the smallest batch would have the whole table
-    shuffled. If the batch's keys fit a broadcast and are few beside the table, they filter it first.
-    """
-    keys = rows.select(*on)
-    if rows.isStreaming or _fits_broadcast(table) or not _fits_broadcast(keys):
-        return table
-    is_worthwhile = _estimated_bytes(keys) * NARROWING_RATIO < _estimated_bytes(table)
-    return table.join(keys, list(on), "left_semi") if is_worthwhile else table
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size by which the optimizer chooses its joins. It comes from file sizes and costs no job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
 
 def over_key(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> DataFrame:
     """``rows`` with aggregates over all rows of their key. Null is a key like any other.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollkeeper.plans.keyed import first_per_key
+from rollkeeper.plans.groups import first_per_key
 from rollkeeper.plans.scratch import observed
 from rollkeeper.schemas import STATUS_SCHEMA
 from rollkeeper.sources.folders import Folder

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollkeeper.functions.status import CLAIMED, has_key, terminates
 from rollkeeper.plans.as_of import as_of_join
-from rollkeeper.plans.keyed import salted_lookup
+from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.schemas import KEY, LONG, TEXT, TIME, layout
 from rollkeeper.sources.store import Run, Store
 from rollkeeper.sources.tables import Table

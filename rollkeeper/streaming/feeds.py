@@ -9,7 +9,8 @@ from rollkeeper.functions.status import derived_status, is_change, terminates
 from rollkeeper.functions.text import fingerprint
 from rollkeeper.operators.feed import conform_feed, rejection_reason
 from rollkeeper.operators.status import with_stored
-from rollkeeper.plans.keyed import first_per_key, narrowed
+from rollkeeper.plans.groups import first_per_key
+from rollkeeper.plans.joins import narrowed
 from rollkeeper.schemas import BACKLOG_SCHEMA, DATE, LONG, TEXT, layout
 from rollkeeper.sources.formats import PARQUET_OPTIONS
 from rollkeeper.sources.store import Run, Store

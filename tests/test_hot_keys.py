@@ -12,8 +12,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rollkeeper.plans.as_of import as_of_join
+from rollkeeper.plans.groups import first_per_key, over_key, thinned_by_key, top_per_group
 from rollkeeper.plans.hot_keys import HotKeys
-from rollkeeper.plans.keyed import first_per_key, lookup, over_key, salted_lookup, thinned_by_key, top_per_group
+from rollkeeper.plans.joins import lookup, salted_lookup
 from rollkeeper.plans.ordered import following, in_key_order, previous, running_total
 from rollkeeper.plans.slices import sorted_with_rank
 from rollkeeper.schemas import LONG, TEXT, TIME, layout

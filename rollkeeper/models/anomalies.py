@@ -4,7 +4,8 @@ For each fault, the evidence is the log-likelihood ratio of the delivery under t
 sponsor's usual behaviour, so a small delivery has to deviate further than a large one. The usual flag
 mix is learned in two steps. The rates of all sponsors together sort out the plainly faulty deliveries.
 Then each delivery is compared with its sponsor's other sound ones, drawn towards the common rates
-where there are few. The stored statuses tell which of two deliveries is the inverted one.
+where there are few. The stored statuses tell which of two deliveries is the inverted one. A size counts
+for less as evidence the more the sponsor's sizes vary anyway.
 """
 
 import math
@@ -33,16 +34,20 @@ STRIPPED_SHARE = 0.9
 # How many members' worth of the common rates is mixed into a sponsor's own.
 PRIOR_MEMBERS = 20
 
+# For normally distributed values, the standard deviation is this many median absolute deviations.
+DEVIATIONS_PER_MEDIAN = 1.4826
+
 # Each rate of the flag mix, as the counts of its hits and its trials.
 RATES = {
     "unflagged_share": ("unflagged", "members"),
     "live_terminated_share": ("live_terminated", "live_listed"),
     "ended_terminated_share": ("ended_terminated", "ended_listed"),
+    "new_terminated_share": ("new_terminated", "new_listed"),
 }
 
 
 def delivery_counts(backlog: DataFrame, current: DataFrame) -> DataFrame:
-    """Per delivery: its members, those without a flag, and how it flags those stored as live or as ended.
+    """Per delivery: its members, those without a flag, and how it flags the live, the ended and the new.
 
     Members count once however often they are listed, so a flood of one placeholder id sways nothing.
     """
@@ -51,7 +56,8 @@ def delivery_counts(backlog: DataFrame, current: DataFrame) -> DataFrame:
     flag, status = F.col("flag"), F.col("stored.status")
     counts = [F.sum("records").alias("records"), F.count("*").alias("members")]
     counts.append(F.count_if(flag.isNull()).alias("unflagged"))
-    for name, is_in_group in {"live": status.isin(*LIVE_STATUSES), "ended": status == TERMINATED}.items():
+    groups = {"live": status.isin(*LIVE_STATUSES), "ended": status == TERMINATED, "new": F.isnull("stored")}
+    for name, is_in_group in groups.items():
         counts.append(F.count_if(is_in_group & flag.isNotNull()).alias(f"{name}_listed"))
         counts.append(F.count_if(is_in_group & flag).alias(f"{name}_terminated"))
     return lookup(members, stored_statuses(current), KEY).groupBy(*DELIVERY).agg(*counts)
@@ -59,35 +65,57 @@ def delivery_counts(backlog: DataFrame, current: DataFrame) -> DataFrame:
 
 def judge_deliveries(backlog: DataFrame, current: DataFrame) -> DataFrame:
     """Each delivery's size and flag mix beside the usual, the evidence for each fault, and a ``verdict``."""
-    deliveries = materialize(delivery_counts(backlog, current), "delivery-counts")
+    deliveries = _with_usual_size(_with_usual_rates(materialize(delivery_counts(backlog, current), "delivery-counts")))
+    evidence = {"cut_short": _size_evidence(), **_flag_evidence({name: F.col(f"usual_{name}") for name in RATES})}
+    weighed = deliveries.select(
+        *DELIVERY,
+        "records",
+        *(column for name in ("members", *RATES) for column in (name, f"usual_{name}")),
+        *(value.alias(f"{fault}_evidence") for fault, value in evidence.items()),
+    )
+    strongest = F.greatest(
+        *(F.struct(F.col(f"{fault}_evidence").alias("evidence"), F.lit(fault).alias("fault")) for fault in evidence)
+    )
+    is_anomalous = strongest["evidence"] >= EVIDENCE_NEEDED
+    verdict = F.when(is_anomalous, strongest["fault"]).otherwise(NORMAL)
+    return weighed.withColumns({"is_anomalous": is_anomalous, "verdict": verdict})
+
+
+def _with_usual_rates(deliveries: DataFrame) -> DataFrame:
+    """Each of the ``RATES`` as it is in the delivery, and as ``usual_`` in the sponsor's other sound ones."""
     # Adding one hit and one miss keeps every rate strictly between 0 and 1.
     pooled = deliveries.agg(*((F.sum(hits) + 1) / (F.sum(trials) + 2) for hits, trials in RATES.values())).first()
     common = {name: F.lit(rate).cast("double") for name, rate in zip(RATES, pooled)}
-    deliveries = deliveries.withColumn("looks_sound", F.greatest(*_flag_evidence(common).values()) < EVIDENCE_NEEDED)
-
-    by_sponsor = Window.partitionBy("delivered_by")
+    screened = deliveries.withColumn("looks_sound", F.greatest(*_flag_evidence(common).values()) < EVIDENCE_NEEDED)
 
     def in_other_sound_deliveries(name: str) -> Column:
         count = F.when(F.col("looks_sound"), F.col(name)).otherwise(0)
-        return F.sum(count).over(by_sponsor) - count
+        return F.sum(count).over(Window.partitionBy("delivered_by")) - count
 
-    # Of two middle sizes the larger is the usual one, since this fault only ever shrinks a delivery.
-    usual = {"usual_members": -F.percentile_approx(-F.col("members"), 0.5).over(by_sponsor)}
+    rates = {}
     for name, (hits, trials) in RATES.items():
         usual_hits = in_other_sound_deliveries(hits) + PRIOR_MEMBERS * common[name]
-        usual[name] = F.try_divide(hits, trials)
-        usual[f"usual_{name}"] = usual_hits / (in_other_sound_deliveries(trials) + PRIOR_MEMBERS)
+        rates[name] = F.try_divide(hits, trials)
+        rates[f"usual_{name}"] = usual_hits / (in_other_sound_deliveries(trials) + PRIOR_MEMBERS)
+    return screened.withColumns(rates)
 
-    cut_short = F.col("members") * math.log(CUT_SHORT_SHARE) + (1 - CUT_SHORT_SHARE) * F.col("usual_members")
-    evidence = {"cut_short": cut_short, **_flag_evidence({name: F.col(f"usual_{name}") for name in RATES})}
-    evidence_columns = (value.alias(f"{fault}_evidence") for fault, value in evidence.items())
-    weighed = deliveries.withColumns(usual).select(*DELIVERY, "records", "members", *usual, *evidence_columns)
-    strongest = F.greatest(
-        *(F.struct(F.col(f"{fault}_evidence").alias("evidence"), F.lit(fault).alias("fault")) for fault in evidence)
-    )
-    is_anomalous = strongest["evidence"] >= EVIDENCE_NEEDED
-    verdict = F.when(is_anomalous, strongest["fault"]).otherwise(NORMAL)
-    return weighed.withColumns({"is_anomalous": is_anomalous, "verdict": verdict})
+
+def _with_usual_size(deliveries: DataFrame) -> DataFrame:
+    """The sponsor's ``usual_members`` and ``usual_deviation`` from that, as medians, which a fault doesn't sway."""
+
+    def lower_median(value: Column) -> Column:
+        return F.percentile_approx(value, 0.5).over(Window.partitionBy("delivered_by"))
+
+    # Of two middle sizes the larger is the usual one, since this fault only ever shrinks a delivery.
+    sized = deliveries.withColumn("usual_members", -lower_median(-F.col("members")))
+    return sized.withColumn("usual_deviation", lower_median(F.abs(F.col("members") - F.col("usual_members"))))
+
+
+def _size_evidence() -> Column:
+    """The ratio for Poisson counts, divided by how much more than those the sponsor's sizes vary."""
+    usual = F.col("usual_members")
+    dispersion = F.greatest((DEVIATIONS_PER_MEDIAN * F.col("usual_deviation")) ** 2 / usual, F.lit(1.0))
+    return (F.col("members") * math.log(CUT_SHORT_SHARE) + (1 - CUT_SHORT_SHARE) * usual) / dispersion
 
 
 def _flag_evidence(rates: Mapping[str, Column]) -> dict[str, Column]:
@@ -95,9 +123,12 @@ def _flag_evidence(rates: Mapping[str, Column]) -> dict[str, Column]:
         hits, trials = map(F.col, RATES[name])
         return hits * F.ln(faulty / rates[name]) + (trials - hits) * F.ln((1 - faulty) / (1 - rates[name]))
 
-    live, ended = (for_rate(name, 1 - rates[name]) for name in ("live_terminated_share", "ended_terminated_share"))
+    def for_inversion(group: str) -> Column:
+        return for_rate(f"{group}_terminated_share", 1 - rates[f"{group}_terminated_share"])
+
+    live, ended, new = map(for_inversion, ("live", "ended", "new"))
     return {
         # A delivery that still flags the ended members is a true mass termination, not an inversion.
-        "inverted_flags": F.when(ended > -EVIDENCE_NEEDED, live + ended).otherwise(ended),
+        "inverted_flags": F.when(ended > -EVIDENCE_NEEDED, live + ended + new).otherwise(ended),
         "missing_flags": for_rate("unflagged_share", F.lit(STRIPPED_SHARE)),
     }

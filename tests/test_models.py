@@ -12,6 +12,8 @@ from rollkeeper.models.propensity import TEST_ID_ENDINGS, claim_propensity, term
 from rollkeeper.schemas import BACKLOG_SCHEMA
 from tests.support import frame, record, status_row, statuses_of
 
+WEEKS = [date(2024, 1, 8) + timedelta(weeks=week) for week in range(6)]
+
 
 def area_under_roc(members):
     ranks, positives = members.score.rank(), members.label == 1
@@ -54,13 +56,12 @@ def test_held_out_labels_change_no_score(spark, odd_dir):
 def test_planted_faults_are_told_apart_from_sound_deliveries(spark):
     # All members and deliveries here are made up, and the faults are deliberate.
     sizes, ended = {"small": 60, "large": 400, "steady": 150}, 20
-    weeks = [date(2024, 1, 8) + timedelta(weeks=week) for week in range(6)]
     faults = {
-        ("small", weeks[1]): "inverted_flags",
-        ("small", weeks[4]): "cut_short",
-        ("large", weeks[0]): "missing_flags",
-        ("large", weeks[3]): "cut_short",
-        ("large", weeks[5]): "inverted_flags",
+        ("small", WEEKS[1]): "inverted_flags",
+        ("small", WEEKS[4]): "cut_short",
+        ("large", WEEKS[0]): "missing_flags",
+        ("large", WEEKS[3]): "cut_short",
+        ("large", WEEKS[5]): "inverted_flags",
     }
 
     def delivery(sponsor, week):
@@ -70,14 +71,39 @@ def test_planted_faults_are_told_apart_from_sound_deliveries(spark):
             flag = None if fault == "missing_flags" or number % 50 == 49 else str(has_left).lower()
             yield record(f"p{number}", flag, sponsor, batch_date=week)
 
-    records = [row for sponsor in sizes for week in weeks for row in delivery(sponsor, week)]
-    records += [record("000000", "false", "steady", batch_date=weeks[2])] * 2000
-    records += [record(None, None, None, delivered_by="only once", batch_date=weeks[0])]
+    records = [row for sponsor in sizes for week in WEEKS for row in delivery(sponsor, week)]
+    records += [record("000000", "false", "steady", batch_date=WEEKS[2])] * 2000
+    records += [record(None, None, None, delivered_by="only once", batch_date=WEEKS[0])]
     stored = [
         status_row(f"p{number}", "terminated" if number < ended else "claimed", sponsor_id=sponsor)
         for sponsor, size in sizes.items()
         for number in range(size)
     ]
     verdicts = judge_deliveries(frame(spark, BACKLOG_SCHEMA, records), statuses_of(spark, *stored)).collect()
-    assert len(verdicts) == len(sizes) * len(weeks) + 1
+    assert len(verdicts) == len(sizes) * len(WEEKS) + 1
     assert {(row.delivered_by, row.batch_date): row.verdict for row in verdicts if row.is_anomalous} == faults
+
+
+def faults_found(spark, records):
+    verdicts = judge_deliveries(frame(spark, BACKLOG_SCHEMA, records), statuses_of(spark)).where("is_anomalous")
+    return {(row.delivered_by, row.batch_date): row.verdict for row in verdicts.collect()}
+
+
+def test_a_small_delivery_is_a_fault_only_for_a_sponsor_whose_sizes_are_steady(spark):
+    sizes = {"steady": [1000, 1010, 500, 990, 1000, 1020], "uneven": [1000, 1500, 500, 700, 1300, 800]}
+    records = [
+        record(f"p{number}", "false", sponsor, batch_date=week)
+        for sponsor in sizes
+        for week, size in zip(WEEKS, sizes[sponsor])
+        for number in range(size)
+    ]
+    assert faults_found(spark, records) == {("steady", WEEKS[2]): "cut_short"}
+
+
+def test_an_inversion_shows_even_if_none_of_the_members_is_stored(spark):
+    records = [
+        record(f"p{number}", str((number % 8 == 0) != (week == WEEKS[3])).lower(), batch_date=week)
+        for week in WEEKS
+        for number in range(80)
+    ]
+    assert faults_found(spark, records) == {("s1", WEEKS[3]): "inverted_flags"}

@@ -19,8 +19,10 @@ def spark(tmp_path_factory):
         # The plans must split hot keys under Spark's own default too.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.driver.memory": "4g",
-        # With tables this small, the optimizing compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # With tables this small, the time goes into compiling and describing the same plans again and again.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     # Four cores, and two attempts for each task.
     session = build_session("local[4,2]", settings)

@@ -6,34 +6,29 @@ both need a logarithmic number of ever smaller passes (Bögeholz, Brand and Todo
 connected component analysis", 2020). Neighbours are only ever reduced by ``min``, never listed.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.plans.scratch import materialize, observed
 
-# Once contraction has left no more edges than this, one task joins them up faster than more passes would.
-REMAINDER_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` that an edge (``a``, ``b``) joins to another, its ``component``: one of its nodes."""
     edges, passes = materialize(_simplified(edges), "edges"), []
     while True:
         merges = materialize(_merge_targets(edges, seed=len(passes)), "merges")
         passes.append(merges)
-        contracted = _simplified(_relabel(edges, ["a", "b"], merges))
-        contracted, remaining = observed(contracted, edges=F.count("*"))
+        contracted, remaining = observed(_simplified(_relabel(edges, ["a", "b"], merges)), edges=F.count("*"))
         edges = materialize(contracted, "edges")
-        if remaining.get["edges"] <= remainder_edges:
+        if not remaining.get["edges"]:
             break
 
-    components = _components_of_remainder(edges)
+    components = passes.pop()
     for merges in reversed(passes):
-        components = _relabel(merges, ["component"], components)
+        components = materialize(_relabel(merges, ["component"], components), "components")
     return components
 
 
@@ -55,23 +50,3 @@ def _relabel(rows: DataFrame, names: Sequence[str], merges: DataFrame) -> DataFr
         moved = salted_lookup(relabeled, merges.toDF(name, "_target"), [name], like=rows)
         relabeled = moved.withColumn(name, F.coalesce("_target", name)).drop("_target")
     return relabeled
-
-
-def _components_of_remainder(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = node = parents[parents[node]]
-            return node
-
-        for batch in batches:
-            for a, b in batch.itertuples(index=False):
-                parents[root(a)] = root(b)
-        if parents:
-            yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
-
-    # Sorting makes a retried task name each component after the same node.
-    ordered = edges.coalesce(1).sortWithinPartitions("a", "b")
-    return ordered.mapInPandas(union_find, edges.toDF("node", "component").schema)

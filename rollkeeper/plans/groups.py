@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollkeeper.plans.hot_keys import HotKeys
+from rollkeeper.plans.hot_keys import HotKeys, row_salt
 from rollkeeper.plans.joins import lookup
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -57,12 +57,20 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 
 def _leading_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column], size: int) -> DataFrame:
-    """Spark applies this limit in every map task, so a group of any size sends ``size`` rows per task at most."""
-    threshold = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING))
-    if not 0 < size < threshold:
-        raise ValueError(f"size must be positive and less than {GROUP_LIMIT_SETTING}, which is {threshold}")
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("_position", position).where(F.col("_position") <= size)
+    """The limit is applied twice: to pieces of each group, and then to the few rows that those have left.
+
+    For small sizes the optimizer takes the map tasks as the pieces. Otherwise a salt makes them.
+    """
+    if size < 1:
+        raise ValueError("size must be positive")
+
+    def leading(candidates: DataFrame, *within: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return candidates.withColumn("_position", position).where(F.col("_position") <= size)
+
+    if size >= int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        rows = leading(rows.withColumn("_salt", row_salt(rows)), *group, "_salt").drop("_salt", "_position")
+    return leading(rows, *group)
 
 
 def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], *aggregates: Column) -> DataFrame:

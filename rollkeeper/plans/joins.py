@@ -30,7 +30,13 @@ def lookup(
 
 
 def salted_lookup(
-    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "left", *, like: DataFrame | None = None
+    rows: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    like: DataFrame | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """A ``lookup`` that spreads hot keys itself, whatever their size and the session's settings.
 
@@ -38,15 +44,15 @@ def salted_lookup(
     or the cheaper table ``like`` them, gives a hot key's rows a salt, and repeats its fact once per salt.
     """
     if _fits_broadcast(facts):
-        return lookup(rows, facts, on, how)
-    facts = narrowed(facts, rows, on)
+        return lookup(rows, facts, on, how, nulls_match=nulls_match)
+    facts = facts if nulls_match else narrowed(facts, rows, on)
     hot = HotKeys.find(rows if like is None else like, on)
     if not hot:
-        return lookup(rows, facts, on, how)
+        return lookup(rows, facts, on, how, nulls_match=nulls_match)
     salts = F.when(hot.is_hot(), work_shares(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.when(hot.is_hot(), row_salt(rows)).otherwise(0))
     repeated = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
+    return lookup(salted, repeated, [*on, "_salt"], how, nulls_match=nulls_match).drop("_salt")
 
 
 def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:

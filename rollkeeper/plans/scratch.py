@@ -2,27 +2,39 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from rollkeeper.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"rollkeeper-{uuid.uuid4().hex}"
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path below ``spark.checkpoint.dir``, which every executor can reach."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A folder that this process makes below ``spark.checkpoint.dir``, and that goes when the process ends."""
+    shared = Folder(spark, _shared_location(spark))
+    shared.create_until_exit(_OWN_FOLDER)
+    return Folder(spark, shared / _OWN_FOLDER)
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """The folder that the session names. Only a local session, which has no other machines, gets a default."""
+def _shared_location(spark: SparkSession) -> str:
+    """Only a local session, which has no other machines, gets a default."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
+    if location := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return location
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollkeeper-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that every executor can reach."""
+    return scratch_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
@@ -37,7 +49,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache, the result survives lost executors, ends the lineage and tells the optimizer its
     true size, so it is broadcast exactly when it is small enough.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    return _written(rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block. Nothing that outlives the block may read the table."""
+    scratch, name = scratch_folder(rows.sparkSession), f"{purpose}-{uuid.uuid4().hex}"
+    try:
+        yield _written(rows, scratch / name)
+    finally:
+        scratch.discard(name)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

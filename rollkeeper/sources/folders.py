@@ -24,6 +24,12 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path(""))
 
+    def create_until_exit(self, name: str) -> None:
+        """Make a sub-folder that is removed when this process ends. One that is already there is left alone."""
+        if not self.holds(name):
+            self._files.mkdirs(self._path(name))
+            self._files.deleteOnExit(self._path(name))
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollkeeper.maintenance.housekeeping import consolidate
-from rollkeeper.plans.scratch import scratch_root
+from rollkeeper.plans.scratch import scratch_folder
 from rollkeeper.sources.folders import Folder
 from rollkeeper.sources.formats import PARQUET_OPTIONS
 from rollkeeper.sources.store import Run, Store
@@ -69,7 +69,7 @@ def start_update_runs(
 @contextmanager
 def _saved_for_now(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """``rows`` as read from a new scratch folder, which goes again afterwards so that a service fills no disk."""
-    scratch, name = Folder(spark, scratch_root(spark)), f"micro-batch-{uuid.uuid4().hex}"
+    scratch, name = scratch_folder(spark), f"micro-batch-{uuid.uuid4().hex}"
     rows.write.options(**PARQUET_OPTIONS).parquet(scratch / name)
     try:
         yield spark.read.schema(rows.schema).parquet(scratch / name)

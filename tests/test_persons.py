@@ -54,6 +54,6 @@ def test_long_chains_and_stars_over_several_passes(spark):
 
     table = frame(spark, layout(a=LONG, b=LONG), [{"a": a, "b": b} for a, b in edges])
     found = defaultdict(list)
-    for node, component in connected_components(table, remainder_edges=40).collect():
+    for node, component in connected_components(table).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components_by_search(edges)))

@@ -1,11 +1,15 @@
 """Questions about distinct and frequent keys, answered without shuffling all keys."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import has_key
 from rollkeeper.functions.times import month_start
 from rollkeeper.plans.groups import at_grains
+from rollkeeper.plans.joins import salted_lookup
+from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import KEY
 
 # HyperLogLog with 2**13 registers: about 4 KB per summary and a standard error of about 1.2%.
@@ -13,7 +17,6 @@ SKETCH_BITS = 13
 
 # Buckets per key that could be heavy. At most one bucket in this many is heavy itself.
 BUCKETS_PER_HEAVY_KEY = 32
-SMALLEST_SHARE = 1e-6
 
 
 def people_sketches(history: DataFrame) -> DataFrame:
@@ -41,16 +44,16 @@ def heavy_keys(records: DataFrame, share: float) -> DataFrame:
     """The keys that hold at least ``share`` of all keyed records, with their rows and the total.
 
     A first pass counts records per hash bucket. A heavy key can only lie in a heavy bucket, and there
-    are at most 1 / ``share`` of those, so they are broadcast and only their keys are counted. No key is
-    missed, and ``estimated_rows`` is in fact exact.
+    are at most 1 / ``share`` of those, and only their keys are counted. No key is missed,
+    and ``estimated_rows`` is in fact exact.
     """
-    if not SMALLEST_SHARE <= share <= 1:
-        raise ValueError(f"share must lie between {SMALLEST_SHARE} and 1, not {share}")
-    bucket = F.pmod(F.xxhash64(*KEY), int(BUCKETS_PER_HEAVY_KEY / share))
+    if not 0 < share <= 1:
+        raise ValueError(f"share must be above 0 and at most 1, not {share}")
+    bucket = F.shiftright(F.xxhash64(*KEY), max(64 - math.ceil(math.log2(BUCKETS_PER_HEAVY_KEY / share)), 0))
     keys = records.where(has_key()).select(*KEY, bucket.alias("bucket"))
     total = keys.count()
     is_heavy = F.col("count") / max(total, 1) >= share
 
-    heavy_buckets = keys.groupBy("bucket").count().where(is_heavy).select("bucket")
-    heavy = keys.join(F.broadcast(heavy_buckets), "bucket").groupBy(*KEY).count().where(is_heavy)
+    heavy_buckets = materialize(keys.groupBy("bucket").count().where(is_heavy).select("bucket"), "heavy-buckets")
+    heavy = salted_lookup(keys, heavy_buckets, ["bucket"], "left_semi").groupBy(*KEY).count().where(is_heavy)
     return heavy.select(*KEY, F.col("count").alias("estimated_rows"), F.lit(total).cast("long").alias("total_rows"))

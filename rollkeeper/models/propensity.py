@@ -37,8 +37,9 @@ YEARS_PER_AGE_BAND = 5
 # How far, in log-odds squared, one category is expected to lie from the average.
 PRIOR_VARIANCE = 0.15
 
-# Later iterations only shift weight between a sponsor and its groups; held-out accuracy stays the same.
-MAX_ITERATIONS = 30
+# The fit ends once an iteration improves the loss by less than this share. Spark also wants a limit; this is none.
+TOLERANCE = 1e-6
+UNLIMITED_ITERATIONS = 2**31 - 1
 
 # Scores that agree to this many decimals count as tied in the area under the ROC curve.
 ROC_DECIMALS = 4
@@ -118,7 +119,8 @@ def _fit(training: DataFrame, terms: list[str]) -> Column:
         weightCol="count",
         standardization=False,
         regParam=1 / (PRIOR_VARIANCE * size),
-        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+        maxIter=UNLIMITED_ITERATIONS,
     )
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
     try:

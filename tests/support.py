@@ -2,8 +2,9 @@
 
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -65,12 +66,26 @@ def bag(rows, *columns):
     return Counter(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
 
 
+def assert_rows(rows, *expected):
+    """A DataFrame has exactly these rows, in any order."""
+    found = bag(rows)
+    assert found == Counter(expected), f"surplus: {found - Counter(expected)}, lacking: {Counter(expected) - found}"
+
+
 def status_by_id(rows):
     pairs = rows.select("platform_id", "status").collect()
     assert len(dict(pairs)) == len(pairs), "a member has several rows"
     return dict(pairs)
 
 
+def plan_text(rows):
+    """The physical plan, without abbreviations."""
+    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        with redirect_stdout(StringIO()) as printed:
+            rows.select("*").explain()
+    return printed.getvalue()
+
+
 def files_below(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 

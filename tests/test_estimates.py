@@ -53,6 +53,7 @@ def test_a_heavy_key_is_found_at_exactly_its_share(spark):
     records = [record("", "false")] * 4 + [record("almost", "false")] * 3 + [record(None, "false")] * 50
     feed = feed_of(spark, *records, *(record(f"p{number}", "false") for number in range(33)))
     assert bag(heavy_keys(feed, share=0.1)) == {("", "s1", 4, 40): 1}
+    assert sum(row.estimated_rows for row in heavy_keys(feed, share=1e-30).collect()) == 40
 
 
 def test_a_sample_has_the_right_size_and_weight_and_ignores_repeats(spark, odd_dir):

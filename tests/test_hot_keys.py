@@ -12,13 +12,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rollkeeper.plans.as_of import as_of_join
-from rollkeeper.plans.groups import first_per_key, over_key, thinned_by_key, top_per_group
+from rollkeeper.plans.groups import GROUP_LIMIT_SETTING, first_per_key, over_key, thinned_by_key, top_per_group
 from rollkeeper.plans.hot_keys import HotKeys
 from rollkeeper.plans.joins import lookup, salted_lookup
 from rollkeeper.plans.ordered import following, in_key_order, previous, running_total
 from rollkeeper.plans.slices import sorted_with_rank
 from rollkeeper.schemas import LONG, TEXT, TIME, layout
-from tests.support import bag, frame, session_settings
+from tests.support import bag, frame, plan_text, session_settings
 
 ROWS = 240_000
 TASKS = 24
@@ -164,6 +164,14 @@ def test_the_top_of_a_group_is_cut_before_the_shuffle(skewed, capsys):
     assert "row_number(), 2, Partial" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("size", "optimizer_limit"), [(1000, "1000"), (2, "-1")])
+def test_a_top_that_the_optimizer_does_not_cut_is_taken_per_salt_first(spark, skewed, size, optimizer_limit):
+    with session_settings(spark, {GROUP_LIMIT_SETTING: optimizer_limit}):
+        top = top_per_group(skewed, ["key"], [F.desc("id")], size).where(F.col("key") == "hot")
+        assert bag(top, "id", "position") == {(ROWS - 3 * place, place): 1 for place in range(1, size + 1)}
+        assert re.search(r"hashpartitioning\(key#\d+, _salt", plan_text(top))
+
+
 @pytest.mark.usefixtures("small_keys_are_hot")
 def test_as_of_join_against_brute_force(spark):
     dice = random.Random(0)

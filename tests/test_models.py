@@ -4,11 +4,12 @@ from datetime import date, timedelta
 
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from rollkeeper.dataset import Dataset
 from rollkeeper.models.anomalies import judge_deliveries
-from rollkeeper.models.propensity import TEST_ID_ENDINGS, claim_propensity, termination_risk
+from rollkeeper.models.propensity import TEST_ID_ENDINGS, TOLERANCE, claim_propensity, termination_risk
 from rollkeeper.schemas import BACKLOG_SCHEMA
 from tests.support import frame, record, status_row, statuses_of
 
@@ -39,6 +40,16 @@ def test_accuracy_on_held_out_members(spark, data_root, model, least_area):
     assert held_out.score.mean() == pytest.approx(held_out.label.mean(), abs=0.03)
 
 
+@pytest.mark.parametrize("model", [termination_risk, claim_propensity])
+def test_the_fit_runs_until_it_has_converged(spark, data_root, monkeypatch, model):
+    fitted, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda *arguments: fitted.append(fit(*arguments)) or fitted[0])
+    data = Dataset(spark, f"{data_root}/sf0.01")
+    model(data.feed, data.current)
+    *_, before_last, last = fitted[0].summary.objectiveHistory
+    assert 0 <= before_last - last <= TOLERANCE * last
+
+
 def test_held_out_labels_change_no_score(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     is_test = F.right("platform_id", F.lit(1)).isin(*TEST_ID_ENDINGS)

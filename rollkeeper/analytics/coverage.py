@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollkeeper.analytics.census import by_member_and_period, day_end_spans
+from rollkeeper.functions.ordering import status_rank
 from rollkeeper.functions.status import is_live
 from rollkeeper.functions.text import is_filled
 from rollkeeper.operators.feed import is_own_record
+from rollkeeper.plans.groups import over_key
 from rollkeeper.schemas import KEY
 
 # The ``relationship`` of a member who is covered in their own right, not as somebody's family.
@@ -39,18 +41,24 @@ def continuous_enrollment(history: DataFrame, first_day: date, last_day: date, a
 def payer_order(feed: DataFrame, current: DataFrame, history: DataFrame) -> DataFrame:
     """The live memberships of people who have several, numbered in the order in which their sponsors pay.
 
-    Coverage as a subscriber comes before coverage as family, and then the one that began first. A person
-    has one membership per sponsor at most, which bounds the windows.
+    Coverage as a subscriber comes before coverage as family, and then the one that has been unbroken for longest:
+    ``covered_since`` is the first live history row after the last one in any other status. A person has one
+    membership per sponsor at most, which bounds the windows.
     """
     live = current.where(is_live() & is_filled("platform_id")).select(*KEY, F.lit(True).alias("is_live"))
     own_right = feed.where(is_own_record() & (F.col("relationship") == SUBSCRIBER))
     subscribed = own_right.select(*KEY, F.lit(True).alias("is_subscriber"))
-    covered = history.where(is_live()).select(*KEY, "transaction_date")
-    facts = live.unionByName(subscribed, allowMissingColumns=True).unionByName(covered, allowMissingColumns=True)
-    members = facts.groupBy(*KEY).agg(
+    entries = history.select(*KEY, "transaction_date", "status")
+    facts = live.unionByName(subscribed, allowMissingColumns=True).unionByName(entries, allowMissingColumns=True)
+
+    # Rows of one instant go by status precedence: a termination outweighs a live row, an unknown status doesn't.
+    moment = F.struct("transaction_date", -status_rank())
+    is_covered = F.coalesce(is_live(), F.lit(False))
+    marked = over_key(facts, KEY, last_break=F.max(F.when(~is_covered, moment)))
+    members = marked.groupBy(*KEY).agg(
         F.bool_or("is_live").alias("is_live"),
         (F.count("is_subscriber") > 0).alias("is_subscriber"),
-        F.min("transaction_date").alias("covered_since"),
+        F.min(F.when(is_covered & (moment > F.col("last_break")), F.col("transaction_date"))).alias("covered_since"),
     )
 
     person = Window.partitionBy("platform_id")

@@ -1,12 +1,17 @@
-WITH coverages AS (
+-- uses: status_intervals
+WITH unbroken AS (
+    SELECT * FROM status_intervals
+    QUALIFY bool_and(coalesce(status IN ('claimed', 'unclaimed'), false))
+        OVER (PARTITION BY platform_id, sponsor_id ORDER BY valid_from DESC)
+),
+coverages AS (
     SELECT platform_id, sponsor_id,
            EXISTS (
                SELECT 1 FROM member_feed f
                WHERE f.platform_id = c.platform_id AND f.sponsor_id = c.sponsor_id AND f.delivered_by = c.sponsor_id
                  AND relationship = 'self') AS is_subscriber,
-           (SELECT min(h.transaction_date) FROM status_history h
-            WHERE h.platform_id = c.platform_id AND h.sponsor_id = c.sponsor_id
-              AND h.status IN ('claimed', 'unclaimed')) AS covered_since
+           (SELECT min(valid_from) FROM unbroken u
+            WHERE u.platform_id = c.platform_id AND u.sponsor_id = c.sponsor_id) AS covered_since
     FROM status_current c
     WHERE status IN ('claimed', 'unclaimed') AND platform_id <> ''
 )

@@ -12,7 +12,7 @@ from rollkeeper.functions.text import is_filled
 from rollkeeper.operators.feed import is_own_record, summarize_members
 from rollkeeper.operators.status import changed_status, stored_statuses, with_stored
 from rollkeeper.plans.groups import top_per_group
-from rollkeeper.plans.joins import lookup
+from rollkeeper.plans.joins import lookup, salted_lookup
 from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import ACCOUNT_COLUMNS, ATTRIBUTE_COLUMNS, KEY, REQUIRED_FEED_COLUMNS
 
@@ -32,7 +32,7 @@ def missing_members(feed: DataFrame, current: DataFrame) -> DataFrame:
     mentioned = feed.where(is_own_record()).select(*KEY).distinct()
     unmentioned = current.where(is_live()).join(mentioned, list(KEY), "left_anti")
     delivering = feed.select(F.col("delivered_by").alias("sponsor_id")).distinct()
-    missing = lookup(unmentioned, delivering, ["sponsor_id"], "inner")
+    missing = salted_lookup(unmentioned, materialize(delivering, "sponsors"), ["sponsor_id"], "inner", like=current)
     return missing.select(*KEY, "member_id", "sub_client", "status", "transaction_date")
 
 

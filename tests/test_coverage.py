@@ -41,3 +41,20 @@ def test_own_coverage_pays_first_and_then_the_older(spark):
         ("family since 2022", 4),
         ("a sponsor without history", 4),
     ]
+
+
+def test_coverage_counts_from_its_last_break(spark):
+    first, second, third, june = (datetime(*day, 1) for day in [(2021, 1), (2021, 2), (2023, 12), (2021, 6)])
+    stories = {
+        "resumed": [("claimed", first), ("terminated", second), ("claimed", second), ("unclaimed", third)],
+        "unbroken": [("unclaimed", june), ("claimed", third), ("terminated", None)],
+        "was pending": [("claimed", first), ("pending", second), ("claimed", third)],
+    }
+    history = [status_row("p", *entry, sponsor) for sponsor, entries in stories.items() for entry in entries]
+    current = [status_row("p", "claimed", sponsor_id=sponsor) for sponsor in stories]
+    ordered = payer_order(feed_of(spark), statuses_of(spark, *current), statuses_of(spark, *history))
+    assert bag(ordered, "payer_order", "sponsor_id", "covered_since") == {
+        (1, "unbroken", june): 1,
+        (2, "resumed", third): 1,
+        (3, "was pending", third): 1,
+    }

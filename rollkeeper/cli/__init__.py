@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 from rollkeeper.cli import commands
 from rollkeeper.cli.arguments import build_parser
-from rollkeeper.maintenance.housekeeping import consolidate
 from rollkeeper.session import build_session
 
 
@@ -26,10 +25,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         commands.run_query(spark, args)
         return
 
-    store = commands.open_store(spark, args)
-    receipts = args.job(store, args)
-    for receipt in receipts:
-        about_run = {"version": receipt.version, "is_repeat": receipt.is_repeat, "kept": receipt.kept_folders()}
-        print(json.dumps(receipt.report | about_run))
-    if receipts:
-        consolidate(store)
+    for receipt in args.job(commands.open_store(spark, args), args):
+        print(json.dumps(receipt.report | {"is_repeat": receipt.is_repeat, "kept": receipt.kept_folders()}))

@@ -9,6 +9,7 @@ from rollkeeper.cli import commands
 from rollkeeper.corrections.members import OMISSION_LIMIT
 from rollkeeper.sources.feed_lines import LINE_PARSERS
 from rollkeeper.sources.status_tables import ARCHIVE, CURRENT, HISTORY
+from rollkeeper.sources.tables import UPSERT_MODES
 
 _NAMES_THE_RUN = "names the run; a finished one isn't repeated"
 
@@ -24,11 +25,12 @@ def build_parser() -> ArgumentParser:
             add_arguments(added)
         return added
 
-    command = add("sponsor", commands.apply_sponsor, _feed, _event)
+    command = add("sponsor", commands.apply_sponsor, _feed, _event, _undoable)
     command.add_argument("--sponsor-id", required=True)
-    command.add_argument("--preview", type=int, default=0, metavar="ROWS", help="print statuses and changes")
+    shown = "before any write, print that many derived statuses, stored rows and changes; 20 if left open"
+    command.add_argument("--preview", type=int, nargs="?", const=20, default=0, metavar="ROWS", help=shown)
 
-    command = add("nightly", commands.apply_night, _feed)
+    command = add("nightly", commands.apply_night, _feed, _undoable)
     command.add_argument("--runs", required=True, help="Parquet table of sponsor_id, event_id and started_at")
     command.add_argument("--night-id", required=True, help=_NAMES_THE_RUN)
     command.add_argument("--mend", action="store_true", help="first put mistyped keys and misspelled flags right")
@@ -51,7 +53,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--limit", type=float, default=OMISSION_LIMIT, help="spare sponsors who omit a larger share")
 
     command = add("undo", commands.undo, _run)
-    command.add_argument("--version", type=int, required=True, help="as the run's report gives it")
+    command.add_argument("--undo-rows", required=True, help="the folder that the run's report gives")
     command.add_argument("--sponsor-id", help="take back only this sponsor's rows")
 
     add("repair", commands.repair, _run)
@@ -69,9 +71,10 @@ def build_parser() -> ArgumentParser:
 
     command = add("export", commands.copy_out, _output)
     command.add_argument("--table", default=CURRENT, choices=(CURRENT, HISTORY, ARCHIVE))
+    command.add_argument("--where", help="a SQL condition on the rows")
 
     command = add("extract", commands.write_extract, _output)
-    command.add_argument("--since", type=int, required=True, help="the version last sent; 0 lists all eligible members")
+    command.add_argument("--last-sent", help="an export of the table as last sent; without it, all are added")
 
     choices.add_parser("queries", help=commands.list_queries.__doc__)
     command = choices.add_parser("query", help=commands.run_query.__doc__)
@@ -84,8 +87,10 @@ def build_parser() -> ArgumentParser:
 def _store(command: ArgumentParser) -> None:
     group = command.add_argument_group("where the tables are")
     group.add_argument("--store", required=True, help="folder of the journal and, by default, of the tables")
-    group.add_argument("--by-sponsor", action="store_true", help="write current rows into a folder per sponsor")
+    group.add_argument("--flat", action="store_true", help="don't partition a new current table by sponsor")
+    group.add_argument("--current-upsert", choices=UPSERT_MODES, help="needed unless the table is plain files")
     for name in (CURRENT, HISTORY):
+        group.add_argument(f"--{name}-table", metavar="NAMESPACE.NAME", help="a catalog table, instead of the below")
         group.add_argument(f"--{name}-format", default="parquet", help="a file format or the name of a connector")
         group.add_argument(f"--{name}-location")
         group.add_argument(f"--{name}-option", type=_option, action="append", default=[], metavar="NAME=VALUE")
@@ -102,6 +107,10 @@ def _event(command: ArgumentParser) -> None:
     command.add_argument("--run-time", type=datetime.fromisoformat, help="UTC; by default the present")
 
 
+def _undoable(command: ArgumentParser) -> None:
+    command.add_argument("--undoable", action="store_true", help="keep the rows that the command undo needs")
+
+
 def _run(command: ArgumentParser) -> None:
     command.add_argument("--run-id", required=True, help=_NAMES_THE_RUN)
 
@@ -111,7 +120,6 @@ def _cutoff(command: ArgumentParser) -> None:
 
 
 def _output(command: ArgumentParser) -> None:
-    command.add_argument("--version", type=int, help="by default the latest")
     command.add_argument("--output", required=True, help="a new folder")
     command.add_argument("--output-format", default="parquet")
 

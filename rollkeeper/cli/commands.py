@@ -9,24 +9,28 @@ from rollkeeper.corrections import job as corrections
 from rollkeeper.jobs import backlog, extract, nightly, queue, status_job
 from rollkeeper.maintenance import housekeeping, recovery, retention
 from rollkeeper.operators.status import derive_status
-from rollkeeper.schemas import BACKLOG_SCHEMA, KEY, WRITE_SCHEMA
+from rollkeeper.schemas import BACKLOG_SCHEMA, WRITE_SCHEMA
 from rollkeeper.sources.formats import FILE_FORMATS
 from rollkeeper.sources.status_tables import CURRENT, HISTORY, import_tables, status_store
 from rollkeeper.sources.store import Receipt, Store
-from rollkeeper.sources.tables import Table
+from rollkeeper.sources.tables import BY_SPONSOR, Table
 from rollkeeper.streaming.inbox import read_arrivals
 from rollkeeper.streaming.status import start_status_job
 
 
 def open_store(spark: SparkSession, args: Namespace) -> Store:
-    """The store with each table's format, location and options as given."""
+    """The store with each table's name, or its format, location and options, as given."""
 
-    def table(name: str, by_sponsor: bool) -> Table:
-        form, location, options = (getattr(args, f"{name}_{part}") for part in ("format", "location", "option"))
-        default_location = f"{args.store}/{name}" if form.lower() in FILE_FORMATS else None
-        return Table(location or default_location, form, dict(options), by_sponsor=by_sponsor)
+    def table(role: str, **settings: object) -> Table:
+        if full_name := getattr(args, f"{role}_table"):
+            namespace, _, name = full_name.rpartition(".")
+            return Table.named(namespace, name, **settings)
+        form, location, options = (getattr(args, f"{role}_{part}") for part in ("format", "location", "option"))
+        default_location = f"{args.store}/{role}" if form.lower() in FILE_FORMATS else None
+        return Table(location or default_location, form, dict(options), **settings)
 
-    return status_store(spark, args.store, current=table(CURRENT, args.by_sponsor), history=table(HISTORY, False))
+    current = table(CURRENT, upsert=args.current_upsert, division=None if args.flat else BY_SPONSOR)
+    return status_store(spark, args.store, current=current, history=table(HISTORY))
 
 
 def _read_feed(store: Store, args: Namespace) -> DataFrame:
@@ -39,16 +43,14 @@ def apply_sponsor(store: Store, args: Namespace) -> list[Receipt]:
     feed = _read_feed(store, args)
     if args.preview:
         derive_status(feed, store.read(CURRENT, args.sponsor_id)).orderBy("platform_id").show(args.preview)
-    receipt = status_job.run_sponsor_job(store, feed, args.sponsor_id, args.event_id, args.run_time)
-    if args.preview:
-        receipt.saved_rows(status_job.CHANGES).orderBy(*KEY).show(args.preview)
-    return [receipt]
+    options = {"preview_rows": args.preview, "undoable": args.undoable}
+    return [status_job.run_sponsor_job(store, feed, args.sponsor_id, args.event_id, args.run_time, **options)]
 
 
 def apply_night(store: Store, args: Namespace) -> list[Receipt]:
     """Apply all sponsors' deliveries, each with its own run arguments."""
     feed, runs = _read_feed(store, args), store.spark.read.parquet(args.runs)
-    safeguards = {"mend": args.mend, "termination_limit": args.termination_limit}
+    safeguards = {"mend": args.mend, "termination_limit": args.termination_limit, "undoable": args.undoable}
     return [nightly.run_all_sponsors(store, feed, runs, args.night_id, **safeguards)]
 
 
@@ -105,8 +107,8 @@ def roll_back(store: Store, args: Namespace) -> list[Receipt]:
 
 
 def undo(store: Store, args: Namespace) -> list[Receipt]:
-    """Take back the current rows that one version wrote, and keep what came after."""
-    return [recovery.undo_version(store, args.version, args.run_id, args.sponsor_id)]
+    """Take back what one run wrote to both tables, and keep what came after."""
+    return [recovery.undo_run(store, store.spark.read.parquet(args.undo_rows), args.run_id, args.sponsor_id)]
 
 
 def compact(store: Store, args: Namespace) -> list[Receipt]:
@@ -125,31 +127,31 @@ def redact(store: Store, args: Namespace) -> list[Receipt]:
 
 
 def list_unused(store: Store, args: Namespace) -> list[Receipt]:
-    """List the folders that the latest version doesn't need. Nothing is removed."""
+    """List the folders that no table needs. Nothing is removed."""
     for folder in housekeeping.unused_folders(store):
         print(folder)
     return []
 
 
 def copy_in(store: Store, args: Namespace) -> list[Receipt]:
-    """Fill a new store with copies of existing tables."""
+    """Fill new tables with copies of existing ones, for instance to lay them out by sponsor."""
     sources = {CURRENT: args.from_current, HISTORY: args.from_history}
     tables = {name: Table(path, args.from_format).read(store.spark) for name, path in sources.items() if path}
     return [import_tables(store, **tables)]
 
 
 def copy_out(store: Store, args: Namespace) -> list[Receipt]:
-    """Write a table, as of any version, to a new folder of plain files."""
-    Table(args.output, args.output_format).create(store.snapshot(args.version).read(args.table))
+    """Write a table, or its rows that meet a condition, to a new folder."""
+    rows = store.read(args.table)
+    Table(args.output, args.output_format).create(rows.where(args.where) if args.where else rows)
     return []
 
 
 def write_extract(store: Store, args: Namespace) -> list[Receipt]:
-    """Write whose eligibility has changed since an earlier version, and print the version to start from next."""
-    latest = store.snapshot(args.version)
-    changes = extract.extract_changes(store.snapshot(args.since), latest)
-    Table(args.output, args.output_format, schema=changes.schema).create(changes)
-    print(latest.version.number)
+    """Write whose eligibility differs from an earlier export of the current table."""
+    current = store.read(CURRENT)
+    last_sent = Table(args.last_sent).read(store.spark) if args.last_sent else current.limit(0)
+    Table(args.output, args.output_format, schema=None).create(extract.eligibility_changes(last_sent, current))
     return []
 
 

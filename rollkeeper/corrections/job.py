@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from rollkeeper.corrections import members
 from rollkeeper.operators.feed import conform_feed
 from rollkeeper.operators.rows import Stamp
-from rollkeeper.sources.status_tables import CURRENT, HISTORY
+from rollkeeper.sources.status_tables import CURRENT, HISTORY, whole_history
 from rollkeeper.sources.store import Receipt, Run, Store
 from rollkeeper.validation import require_arguments
 
@@ -18,7 +18,7 @@ def reinstate(store: Store, feed: DataFrame, event_id: str, run_time: datetime |
     feed = _checked_feed(feed, event_id)
 
     def returning(run: Run) -> DataFrame:
-        return members.reinstatements(feed, run.read(CURRENT), run.read(HISTORY))
+        return members.reinstatements(feed, run.read(CURRENT), whole_history(run))
 
     return _change_statuses(store, f"reinstate {event_id!r}", returning, Stamp.of(event_id, run_time))
 

@@ -11,7 +11,7 @@ from rollkeeper.functions.status import CLAIMED, TERMINATED, UNCLAIMED, is_live
 from rollkeeper.functions.text import is_filled
 from rollkeeper.maintenance.recovery import latest_rows
 from rollkeeper.operators.feed import is_own_record
-from rollkeeper.plans.joins import lookup
+from rollkeeper.plans.joins import lookup, salted_lookup
 from rollkeeper.plans.scratch import materialize
 from rollkeeper.schemas import ACCOUNT_COLUMNS, ATTRIBUTE_COLUMNS, KEY, STATUS_COLUMNS
 
@@ -29,8 +29,10 @@ def reinstatements(feed: DataFrame, current: DataFrame, history: DataFrame) -> D
     listings = listed.agg(F.bool_and(means_active()).alias("is_active"), F.max("transaction_date").alias("listed_at"))
     ended = current.where(F.col("status") == TERMINATED).join(listings, list(KEY))
     returning = ended.where(F.col("is_active") & (F.col("listed_at") > F.col("transaction_date")))
+    returning = materialize(returning.select(*STATUS_COLUMNS), "returning-members")
 
-    last_claims = latest_rows(history.where(is_live())).where(F.col("status") == CLAIMED)
+    past = salted_lookup(history.where(is_live()), returning.select(*KEY), KEY, "left_semi")
+    last_claims = latest_rows(past).where(F.col("status") == CLAIMED)
     accounts = last_claims.select(*KEY, F.struct(*ACCOUNT_COLUMNS).alias("account"))
     had_claimed = F.isnotnull("account")
     restored = {name: F.when(had_claimed, F.col("account")[name]).otherwise("") for name in ACCOUNT_COLUMNS}
@@ -41,21 +43,24 @@ def reinstatements(feed: DataFrame, current: DataFrame, history: DataFrame) -> D
 def terminations_by_omission(feed: DataFrame, current: DataFrame, limit: float = OMISSION_LIMIT) -> DataFrame:
     """Live members whom their sponsor's full list no longer has, as terminated but with their account.
 
-    To be safe, any record in the delivery with a similar platform id counts as a mention. A sponsor who
-    omits more than ``limit`` of its live members, or delivered nothing, loses none.
+    To be safe, any record in the delivery with a similar platform id counts as a mention. A list
+    says nothing about members whose row is newer than its latest record, or dated where the list isn't. A
+    sponsor who omits more than ``limit`` of the other live members, or delivered nothing, loses none.
     """
     if not 0 <= limit < 1:
         raise ValueError(f"limit must be at least 0 and less than 1, not {limit}")
     person = loose_platform_id().alias("person")
     mentioned = feed.select(person, F.col("delivered_by").alias("sponsor_id")).distinct()
-    live = current.where(is_live())
+    list_times = feed.groupBy(F.col("delivered_by").alias("sponsor_id")).agg(F.max("transaction_date").alias("made_at"))
+    listable = salted_lookup(current.where(is_live()), materialize(list_times, "list-times"), ["sponsor_id"], "inner")
+    live = listable.where("transaction_date IS NULL OR transaction_date <= made_at").drop("made_at")
     omitted = lookup(live.select("*", person), mentioned, ["person", "sponsor_id"], "left_anti").drop("person")
     omitted = materialize(omitted, "omitted-members")
 
     omitted_counts = omitted.groupBy("sponsor_id").agg(F.count("*").alias("omitted"))
     sponsors = live.groupBy("sponsor_id").agg(F.count("*").alias("live")).join(omitted_counts, "sponsor_id")
-    full_lists = sponsors.where(F.col("omitted") / F.col("live") <= limit).select("sponsor_id")
-    return lookup(omitted, full_lists, ["sponsor_id"], "left_semi").withColumn("status", F.lit(TERMINATED))
+    full_lists = materialize(sponsors.where(F.col("omitted") / F.col("live") <= limit).select("sponsor_id"), "sponsors")
+    return salted_lookup(omitted, full_lists, ["sponsor_id"], "left_semi").withColumn("status", F.lit(TERMINATED))
 
 
 def refreshed_attributes(feed: DataFrame, current: DataFrame) -> DataFrame:

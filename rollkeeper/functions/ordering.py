@@ -28,7 +28,11 @@ def least_attributes_first() -> list[Column]:
     return [F.asc_nulls_last(name) for name in ATTRIBUTE_COLUMNS]
 
 
+def attribute_order() -> list[Column]:
+    """Fields that make a struct sort as ``least_attributes_first`` does. Among them are the member id and group."""
+    return [field for name in ATTRIBUTE_COLUMNS for field in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
+
+
 def least_attributes() -> Column:
     """Aggregate: a struct with the member id and group of the row that ``least_attributes_first`` puts first."""
-    fields = (field for name in ATTRIBUTE_COLUMNS for field in (F.isnull(name).alias(f"no_{name}"), name))
-    return F.min(F.struct(*fields))
+    return F.min(F.struct(*attribute_order()))

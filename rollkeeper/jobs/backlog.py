@@ -1,7 +1,8 @@
 """Catching up on dated deliveries, as if each day's run had happened on time."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -9,28 +10,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.jobs.status_job import CHANGES
-from rollkeeper.operators.backlog import batch_dates, batch_history_rows, batch_stamp, judge_batches
+from rollkeeper.operators.backlog import batch_history_rows, batch_sizes, batch_stamp, judge_batches
 from rollkeeper.operators.rows import current_rows, one_change_per_member
 from rollkeeper.sources.status_tables import CURRENT, HISTORY
-from rollkeeper.sources.store import Receipt, Run, Snapshot, Store
+from rollkeeper.sources.store import Receipt, Run, Store
 
 log = logging.getLogger(__name__)
 
 BATCH_ROWS = "batch_rows"
+LATE_RECORDS = "late_records"
 
-# A longer backlog is applied in several runs. That bounds the list that is folded for each member.
-DATES_PER_RUN = 64
+_LABEL_PREFIX = "batch-"
 
 # What a run does with the records of some dates, given those dates in order.
 BatchWork = Callable[[Run, DataFrame, Sequence[date]], None]
 
 
-def replay_backlog(store: Store, backlog: DataFrame, dates_per_run: int = DATES_PER_RUN) -> list[Receipt]:
-    """Apply each ``batch_date`` that the store hasn't seen, oldest first, to both tables.
+@dataclass(frozen=True)
+class RunSize:
+    """How much one run takes on. A date is never split, however many records it has.
 
-    Each receipt's saved ``batch_rows`` are the added history rows with the date of their run.
+    The dates bound the list that is folded for each member, and the records the work that a stop can cost.
     """
-    return apply_new_batches(store, backlog, batch_dates(backlog), write_batches, dates_per_run)
+
+    dates: int = 64
+    records: int = 1_000_000_000
+
+    def groups(self, sizes: Mapping[date, int]) -> Iterator[list[date]]:
+        """Consecutive dates, as many at a time as fit."""
+        group, records = [], 0
+        for day, size in sizes.items():
+            if group and (len(group) == self.dates or records + size > self.records):
+                yield group
+                group, records = [], 0
+            group, records = [*group, day], records + size
+        if group:
+            yield group
+
+
+def replay_backlog(store: Store, backlog: DataFrame, run_size: RunSize = RunSize()) -> list[Receipt]:
+    """Apply each ``batch_date`` after the newest that the store has seen, oldest first, to both tables.
+
+    Each such receipt's saved ``batch_rows`` are the added history rows with the date of their run. An older date
+    would overwrite newer statuses. If it was never applied, a run of its own keeps it as ``late_records``.
+    """
+    sizes, applied = batch_sizes(backlog), applied_dates(store)
+    receipts = []
+    if missed := [day for day in sizes if day not in applied and is_overtaken(day, applied)]:
+        log.warning("Setting aside %d batch date(s) from before %s", len(missed), applied[-1])
+        late = records_of(backlog, missed)
+        receipts.append(store.apply(f"late {_run_id(missed)}", lambda run: run.keep(LATE_RECORDS, late)))
+    return [*receipts, *apply_new_batches(store, backlog, sizes, write_batches, run_size)]
 
 
 def write_batches(run: Run, records: DataFrame, dates: Sequence[date]) -> None:
@@ -42,30 +72,31 @@ def write_batches(run: Run, records: DataFrame, dates: Sequence[date]) -> None:
 
 
 def apply_new_batches(
-    store: Store, backlog: DataFrame, dates: Sequence[date], work: BatchWork, dates_per_run: int = DATES_PER_RUN
-) -> list[Receipt]:
-    """Hand those of the backlog's ``dates`` that aren't applied yet to ``work``, up to ``dates_per_run`` at a time.
+    store: Store, backlog: DataFrame, sizes: Mapping[date, int], work: BatchWork, run_size: RunSize
+) -> Iterator[Receipt]:
+    """Hand the dates that aren't overtaken to ``work`` in bounded groups, and yield each run once it is published.
 
     The dates are published as labels together with their rows, so none is ever applied twice.
     """
-    applied, pending = split_applied(store.snapshot(), dates)
-    if applied:
-        log.warning("Skipping %d batch date(s) that were applied before", len(applied))
 
-    def apply(run: Run, group: Sequence[date]) -> None:
-        _, due = split_applied(run.snapshot, group)
-        if due:
-            work(run, records_of(backlog, due), due)
-            run.label(*map(_label, due))
+    def apply(run: Run, dates: Sequence[date]) -> None:
+        work(run, records_of(backlog, dates), dates)
+        run.label(*(f"{_LABEL_PREFIX}{day}" for day in dates))
+
+    applied = applied_dates(store)
+    for dates in run_size.groups({day: size for day, size in sizes.items() if not is_overtaken(day, applied)}):
+        yield store.apply(_run_id(dates), partial(apply, dates=dates))
+
 
-    groups = (pending[start : start + dates_per_run] for start in range(0, len(pending), dates_per_run))
-    return [store.apply(" ".join(map(_label, group)), partial(apply, group=group)) for group in groups]
+def applied_dates(store: Store) -> list[date]:
+    """The batch dates that the store's tables reflect, oldest first."""
+    labels = (label for label in store.labels() if label.startswith(_LABEL_PREFIX))
+    return [date.fromisoformat(label.removeprefix(_LABEL_PREFIX)) for label in labels]
 
 
-def split_applied(snapshot: Snapshot, dates: Sequence[date]) -> tuple[list[date], list[date]]:
-    """Those of ``dates`` that the snapshot's tables reflect, and the others."""
-    labels = set(snapshot.version.labels)
-    return [day for day in dates if _label(day) in labels], [day for day in dates if _label(day) not in labels]
+def is_overtaken(day: date, applied: Sequence[date]) -> bool:
+    """Whether that date or a later one has been applied."""
+    return bool(applied) and day <= applied[-1]
 
 
 def records_of(backlog: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -73,5 +104,5 @@ def records_of(backlog: DataFrame, dates: Sequence[date]) -> DataFrame:
     return backlog.where(F.col("batch_date").isin(*dates))
 
 
-def _label(batch_date: date) -> str:
-    return f"batch-{batch_date}"
+def _run_id(dates: Sequence[date]) -> str:
+    return "batches " + " ".join(map(str, dates))

@@ -1,15 +1,20 @@
 """Rehearsals, on a copy of the tables, of what goes wrong in operation."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.jobs.status_job import run_feed_job
+from rollkeeper.operators.writes import last_queued_per_member
+from rollkeeper.plans.scratch import materialize, materialized, scratch_path
+from rollkeeper.plans.threads import side_by_side
 from rollkeeper.schemas import KEY
-from rollkeeper.sources.status_tables import CURRENT, HISTORY
+from rollkeeper.sources.status_tables import CURRENT, HISTORY, status_store
 from rollkeeper.sources.store import Store
 from rollkeeper.sources.tables import Table
 
@@ -22,11 +27,11 @@ class OutageError(OSError):
 
 @dataclass(frozen=True)
 class _ReadOnlyTable(Table):
-    def write_part(self, rows: DataFrame) -> tuple[str | None, int]:
-        raise OutageError(f"{self.location} is closed for writing")
+    def create(self, rows: DataFrame) -> int:
+        raise OutageError(f"{self} is closed for writing")
 
-    def send(self, rows: DataFrame) -> int:
-        raise OutageError(f"The {self.format} table is closed for writing")
+    def send(self, rows: DataFrame) -> None:
+        raise OutageError(f"{self} is closed for writing")
 
 
 def with_outage(store: Store, name: str) -> Store:
@@ -45,12 +50,10 @@ def restart_drill(store: Store, feed: DataFrame, event_id: str, run_time: dateti
     except OutageError as cause:
         log.warning("Run %s stopped after writing the history: %s", event_id, cause)
     run_feed_job(store, feed, event_id, run_time)
-    finished = store.snapshot()
-    run_feed_job(store, feed, event_id, run_time)
-    if store.snapshot().version != finished.version:
-        raise RuntimeError(f"Starting the finished run {event_id} again changed the tables")
+    if not run_feed_job(store, feed, event_id, run_time).is_repeat and not feed.isEmpty():
+        raise RuntimeError(f"The finished run {event_id} was applied again")
 
-    current, history = (finished.read(name).withColumn("target", F.lit(name)) for name in (CURRENT, HISTORY))
+    current, history = (store.read(name).withColumn("target", F.lit(name)) for name in (CURRENT, HISTORY))
     return current.union(history).groupBy("target", "sponsor_id", "status").agg(F.count("*").alias("row_count"))
 
 
@@ -60,6 +63,38 @@ def redelivery_drill(store: Store, feed: DataFrame, event_ids: tuple[str, str],
     Their records disagree with each other, so their status flips with every delivery.
     """
     run_feed_job(store, feed, event_ids[0], run_time)
-    after_first = store.read(CURRENT).select(*KEY, F.col("status").alias("first_status"))
+    after_first = materialize(store.read(CURRENT).select(*KEY, F.col("status").alias("first_status")), "statuses")
     rewritten = run_feed_job(store, feed, event_ids[1], run_time).written_rows(CURRENT)
     return after_first.join(rewritten.select(*KEY, F.col("status").alias("second_status")), list(KEY))
+
+
+def shared_table_drill(
+    current: DataFrame, history: DataFrame, feed: DataFrame, writes: DataFrame, runs: dict[str, datetime]
+) -> DataFrame:
+    """Run the job on catalog tables by name, while another system upserts ``writes`` between the ``runs``.
+
+    ``runs`` has the time of each event id. The tables are plain copies under new names, which the other system
+    writes and the result reads with nothing but Spark and those names.
+    """
+    spark = current.sparkSession
+    namespace, suffix = spark.catalog.currentDatabase(), uuid.uuid4().hex
+    tables = {name: Table.named(namespace, f"status_{name}_{suffix}") for name in (CURRENT, HISTORY)}
+    copies = [
+        partial(rows.write.saveAsTable, tables[name].name, "parquet", path=scratch_path(spark, name))
+        for name, rows in {CURRENT: current, HISTORY: history}.items()
+    ]
+    side_by_side(spark, copies)
+
+    store = status_store(spark, scratch_path(spark, "status-store"), **tables)
+    for number, (event_id, run_time) in enumerate(runs.items()):
+        if number:
+            _upsert_from_outside(tables[CURRENT].name, writes)
+        run_feed_job(store, feed, event_id, run_time)
+    return spark.table(tables[CURRENT].name)
+
+
+def _upsert_from_outside(name: str, writes: DataFrame) -> None:
+    stored = writes.sparkSession.table(name)
+    latest = last_queued_per_member(writes).select(*stored.columns)
+    with materialized(stored.join(latest, list(KEY), "left_anti").unionByName(latest), "merged") as merged:
+        merged.write.insertInto(name, overwrite=True)

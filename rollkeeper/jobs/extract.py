@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import LIVE_STATUSES, TERMINATED
 from rollkeeper.schemas import ATTRIBUTE_COLUMNS, KEY
-from rollkeeper.sources.status_tables import CURRENT
-from rollkeeper.sources.store import Snapshot
 
 
 def eligibility_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -34,18 +32,3 @@ def eligibility_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         new["status"].alias("new_status"),
         *(F.coalesce(new, old)[name].alias(name) for name in ATTRIBUTE_COLUMNS),
     ).where(F.isnotnull("action"))
-
-
-def extract_changes(earlier: Snapshot, later: Snapshot) -> DataFrame:
-    """The ``eligibility_changes`` between two versions of a store.
-
-    Only members in a part that one version lacks can differ. While they are few, the rest of the table is
-    scanned but never shuffled.
-    """
-    if not later.store.tables[CURRENT].is_files:
-        raise ValueError("A current table behind a connector has no earlier versions")
-    old_parts, new_parts = earlier.parts(CURRENT), later.parts(CURRENT)
-    unshared = [part for part in old_parts + new_parts if (part in old_parts) != (part in new_parts)]
-    touched = later.store.read_parts(CURRENT, unshared).select(*KEY)
-    before, after = (version.read(CURRENT).join(touched, list(KEY), "left_semi") for version in (earlier, later))
-    return eligibility_changes(before, after)

@@ -2,21 +2,22 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.audits.deliveries import termination_shares
 from rollkeeper.corrections.feed import mend_feed, mended_records
-from rollkeeper.jobs.queue import apply_queue
-from rollkeeper.jobs.status_job import apply_feed
+from rollkeeper.jobs.queue import append_writes, upsert_writes
+from rollkeeper.jobs.status_job import apply_feed, id_unless_empty
 from rollkeeper.operators.feed import conform_feed, rejection_reason
 from rollkeeper.operators.reports import run_outcome
 from rollkeeper.operators.rows import Stamp
 from rollkeeper.plans.joins import lookup
 from rollkeeper.plans.threads import side_by_side
-from rollkeeper.schemas import RUN_ARGUMENTS_SCHEMA
-from rollkeeper.sources.status_tables import CURRENT, HISTORY
+from rollkeeper.schemas import RUN_ARGUMENTS_SCHEMA, STATUS_COLUMNS
+from rollkeeper.sources.status_tables import ARCHIVE, CURRENT, HISTORY
 from rollkeeper.sources.store import Receipt, Run, Store
+from rollkeeper.sources.tables import BY_SPONSOR, TableError
 from rollkeeper.validation import require_arguments, require_columns
 
 NO_VALID_RUN = "no_valid_run"
@@ -36,6 +37,7 @@ def run_all_sponsors(
     *,
     mend: bool = False,
     termination_limit: float | None = None,
+    undoable: bool = False,
 ) -> Receipt:
     """Apply every sponsor's delivery with the ``event_id`` and ``started_at`` of its row in ``runs``.
 
@@ -45,7 +47,7 @@ def run_all_sponsors(
 
     With ``mend``, evident typing errors are put right first and listed in ``mended_records``. A delivery
     that would terminate more than ``termination_limit`` of its sponsor's live members is quarantined
-    whole and listed in ``held_sponsors``.
+    whole and listed in ``held_sponsors``. An ``undoable`` run keeps its ``undo_rows``.
     """
     feed, runs = _checked(feed, runs, night_id)
 
@@ -53,35 +55,42 @@ def run_all_sponsors(
         current = run.read(CURRENT)
         records = _mended(run, feed, current) if mend else feed
         guarded_runs = runs if termination_limit is None else _guarded(run, runs, records, current, termination_limit)
-        _apply_deliveries(run, records, current, guarded_runs)
+        _apply_deliveries(run, records, current, guarded_runs, undoable)
 
-    return store.apply(f"nightly {night_id!r}", work)
+    return store.apply(id_unless_empty(f"nightly {night_id!r}", feed), work)
 
 
 def run_with_queue(
     store: Store, feed: DataFrame, runs: DataFrame, writes: DataFrame, night_id: str, groups: int = 3
 ) -> list[Receipt]:
-    """Run all sponsors as ``groups`` independent jobs, while the queued writes reach the same tables.
+    """Run all sponsors as ``groups`` jobs side by side, while the queued writes reach the same tables.
 
-    Each job is published as soon as it is done, whole, and nobody waits for a lock. All judge their
-    feeds as of the start, so whatever the timing, the tables end as if the queue had come last: a
-    claim made during the night is never overwritten by a status that was derived without it.
+    The current table must have a partition per sponsor. Each job owns its sponsors' partitions: it applies their
+    deliveries, and then their queued writes, each as a run that is published whole. No partition has two writers,
+    so no update is lost, and a claim is never overwritten by a status that was derived without it. The history
+    only gains files, which any number of writers can add.
     """
     feed, runs = _checked(feed, runs, night_id)
-    start = store.pinned_snapshot(f"night {night_id!r}")
+    division = store.tables[CURRENT].inspected(store.spark).division
+    if division != BY_SPONSOR:
+        raise TableError("Jobs can run side by side only on a current table that is laid out by sponsor")
+    history_before = store.read(HISTORY).union(store.read(ARCHIVE))
 
-    def work(run: Run, group: int) -> None:
-        def in_group(sponsor: str) -> Column:
-            return F.pmod(F.xxhash64(sponsor), groups) == group
+    def run_group(group: int) -> list[Receipt]:
+        def of_group(rows: DataFrame, sponsor: str) -> DataFrame:
+            return rows.where(F.pmod(F.xxhash64(sponsor), groups) == group)
 
-        stored = run.read(CURRENT).where(in_group("sponsor_id"))
-        _apply_deliveries(run, feed.where(in_group("delivered_by")), stored, runs.where(in_group("sponsor_id")))
+        def work(run: Run) -> None:
+            _apply_deliveries(run, own_feed, run.read_near(CURRENT, own_runs), own_runs)
 
-    jobs = [
-        partial(store.apply, f"nightly {night_id!r} {group + 1}/{groups}", partial(work, group=group), start)
-        for group in range(groups)
-    ]
-    return side_by_side(store.spark, [*jobs, partial(apply_queue, store, writes, night_id)])
+        own_feed, own_runs = of_group(feed, "delivered_by"), of_group(runs, "sponsor_id")
+        name = f"{night_id} {group + 1}/{groups}"
+        delivered = store.apply(id_unless_empty(f"nightly {name!r}", own_feed), work)
+        return [delivered, upsert_writes(store, of_group(writes, "sponsor_id"), name)]
+
+    jobs = [partial(run_group, group) for group in range(groups)]
+    jobs.append(lambda: [append_writes(store, writes, night_id, history_before)])
+    return [receipt for receipts in side_by_side(store.spark, jobs) for receipt in receipts]
 
 
 def _checked(feed: DataFrame, runs: DataFrame, night_id: str) -> tuple[DataFrame, DataFrame]:
@@ -98,7 +107,7 @@ def _checked(feed: DataFrame, runs: DataFrame, night_id: str) -> tuple[DataFrame
 
 
 def _mended(run: Run, feed: DataFrame, current: DataFrame) -> DataFrame:
-    records = mend_feed(feed, current)
+    records = run.stage("mended_feed", mend_feed(feed, current))
     run.keep(MENDED_RECORDS, mended_records(records))
     return records
 
@@ -110,8 +119,11 @@ def _guarded(run: Run, runs: DataFrame, feed: DataFrame, current: DataFrame, lim
     return run.stage("guarded_runs", runs.drop("is_held").join(held, "sponsor_id", "left").fillna({"is_held": False}))
 
 
-def _apply_deliveries(run: Run, feed: DataFrame, stored: DataFrame, runs: DataFrame) -> None:
-    """Write the sound records to both tables, quarantine the others, and report on each of ``runs``."""
+def _apply_deliveries(run: Run, feed: DataFrame, stored: DataFrame, runs: DataFrame, undoable: bool = False) -> None:
+    """Write the sound records to both tables, quarantine the others, and report on each of ``runs``.
+
+    The feed is read once, into routed records. Of the sound ones, these hold only the columns that the job uses.
+    """
     arguments = runs.select("sponsor_id", F.struct("event_id", "started_at", "is_held").alias("_run"))
     stamp = Stamp(F.col("_run.event_id"), F.col("_run.started_at"))
 
@@ -119,11 +131,15 @@ def _apply_deliveries(run: Run, feed: DataFrame, stored: DataFrame, runs: DataFr
         return lookup(rows, arguments, ["sponsor_id"])
 
     run_problem = F.when(F.isnull("_run.event_id"), NO_VALID_RUN).when(F.col("_run.is_held"), HELD)
-    records = with_arguments(feed).withColumn("reason", F.coalesce(rejection_reason(), run_problem)).drop("_run")
-    write_tables = partial(apply_feed, run, records.where(F.isnull("reason")), stored, stamp, with_arguments)
-    quarantine = partial(run.keep, QUARANTINED_RECORDS, records.where(F.isnotnull("reason")))
+    routed = with_arguments(feed).withColumn("reason", F.coalesce(rejection_reason(), run_problem)).drop("_run")
+    is_sound, used = F.isnull("reason"), (*STATUS_COLUMNS, "is_terminated", "delivered_by", "reason")
+    unused = {name: F.when(~is_sound, routed[f"`{name}`"]) for name in routed.columns if name not in used}
+    records = run.stage("routed_records", routed.withColumns(unused))
+
+    write_tables = partial(apply_feed, run, records.where(is_sound), stored, stamp, with_arguments, undoable=undoable)
+    quarantine = partial(run.keep, QUARANTINED_RECORDS, records.where(~is_sound))
     side_by_side(feed.sparkSession, [write_tables, quarantine])
-    run.keep(RUN_REPORTS, _run_reports(runs, feed, run.receipt))
+    run.keep(RUN_REPORTS, _run_reports(runs, records, run.receipt))
 
 
 def _run_reports(runs: DataFrame, feed: DataFrame, receipt: Receipt) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollkeeper.audits.deliveries import TERMINATION_LIMIT
 from rollkeeper.dataset import Dataset
 from rollkeeper.jobs import backlog, drills, extract, intake, nightly, queue, status_job
-from rollkeeper.maintenance.recovery import undo_version
+from rollkeeper.maintenance.recovery import UNDO_ROWS, undo_run
 from rollkeeper.plans.scratch import scratch_path
 from rollkeeper.sources.status_tables import CURRENT, HISTORY, working_copy
 from rollkeeper.sources.store import Receipt, Store
@@ -21,14 +21,14 @@ RUN_TIME = datetime(2024, 1, 1)
 NIGHT_ID = "2024-01-01"
 
 
-def _copy_of_both(data: Dataset) -> Store:
-    return working_copy(data.spark, current=data.current, history=data.history)
+def _copy_of_both(data: Dataset, by_sponsor: bool = False) -> Store:
+    return working_copy(data.spark, by_sponsor=by_sponsor, current=data.current, history=data.history)
 
 
 def _after_sponsor_job(data: Dataset, sponsor_id: str, event_id: str, run_time: datetime) -> Store:
     require_arguments(sponsor_id=sponsor_id, event_id=event_id)
     delivery = data.feed.where(F.col("delivered_by") == sponsor_id)
-    store = _copy_of_both(data)
+    store = _copy_of_both(data, by_sponsor=True)
     status_job.run_sponsor_job(store, delivery, sponsor_id, event_id, run_time)
     return store
 
@@ -81,7 +81,7 @@ def guarded_status_job(spark: SparkSession, data_dir: str, limit: float = TERMIN
 def status_job_concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table after the sponsors' jobs and the write queue have run at the same time."""
     data = Dataset(spark, data_dir)
-    feed, store = data.feed, _copy_of_both(data)
+    feed, store = data.feed, _copy_of_both(data, by_sponsor=True)
     nightly.run_with_queue(store, feed, data.runs, data.writes, NIGHT_ID)
     return store.read(CURRENT)
 
@@ -90,23 +90,28 @@ def eligibility_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whom downstream systems must add, reinstate, end or update after the nightly job and the write queue."""
     data = Dataset(spark, data_dir)
     feed, store = data.feed, working_copy(spark, current=data.current)
-    last_sent = store.snapshot()
     nightly.run_all_sponsors(store, feed, data.runs, NIGHT_ID)
     queue.upsert_writes(store, data.writes, NIGHT_ID)
-    return extract.extract_changes(last_sent, store.snapshot())
+    return extract.eligibility_changes(data.current, store.read(CURRENT))
 
 
 def status_job_undo(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table after a run has been taken back, although queued writes have come in since."""
     data = Dataset(spark, data_dir)
-    feed, store = data.feed, working_copy(spark, current=data.current)
-    regretted = status_job.run_feed_job(store, feed, EVENT_ID, RUN_TIME)
+    feed, store = data.feed, _copy_of_both(data)
+    regretted = status_job.run_feed_job(store, feed, EVENT_ID, RUN_TIME, undoable=True)
     queue.upsert_writes(store, data.writes, NIGHT_ID)
-    if regretted.version is not None:
-        undo_version(store, regretted.version, EVENT_ID)
+    undo_run(store, regretted.saved_rows(UNDO_ROWS), EVENT_ID)
     return store.read(CURRENT)
 
 
+def status_job_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A shared catalog table, read by name, after two runs between which another system has written to it."""
+    data = Dataset(spark, data_dir)
+    runs = {EVENT_ID: RUN_TIME, "ev-2": datetime(2024, 3, 1)}
+    return drills.shared_table_drill(data.current, data.history, data.feed, data.writes, runs)
+
+
 def status_job_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table that the very first run creates from the feed alone."""
     store = working_copy(spark)

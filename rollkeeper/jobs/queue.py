@@ -9,7 +9,7 @@ from rollkeeper.functions.status import has_key
 from rollkeeper.operators.writes import last_queued_per_member, unrecorded_events
 from rollkeeper.plans.threads import side_by_side
 from rollkeeper.schemas import KEY
-from rollkeeper.sources.status_tables import CURRENT, HISTORY
+from rollkeeper.sources.status_tables import CURRENT, HISTORY, whole_history
 from rollkeeper.sources.store import Receipt, Run, Store
 
 KEYLESS_WRITES = "keyless_writes"
@@ -24,12 +24,12 @@ def upsert_writes(store: Store, writes: DataFrame, batch_id: str) -> Receipt:
     return store.apply(f"upsert {batch_id!r}", partial(_upsert, writes=writes))
 
 
-def append_writes(store: Store, writes: DataFrame, batch_id: str) -> Receipt:
-    """Append the writes to the history, except those whose event it already holds.
+def append_writes(store: Store, writes: DataFrame, batch_id: str, history: DataFrame | None = None) -> Receipt:
+    """Append the writes to the history, except those whose event it or the archive, or else ``history``, holds.
 
     Writes with an incomplete key or without an event id are kept as ``unrecordable_writes``.
     """
-    return store.apply(f"append {batch_id!r}", partial(_append, writes=writes))
+    return store.apply(f"append {batch_id!r}", partial(_append, writes=writes, history=history))
 
 
 def apply_queue(store: Store, writes: DataFrame, batch_id: str) -> Receipt:
@@ -43,14 +43,13 @@ def apply_queue(store: Store, writes: DataFrame, batch_id: str) -> Receipt:
 
 def _upsert(run: Run, writes: DataFrame) -> None:
     run.keep(KEYLESS_WRITES, writes.where(~has_key()))
-    # Only the report depends on the stored keys. Reading them from the snapshot keeps the write blind.
-    written_keys = writes.select(*KEY).distinct()
-    replaced = run.snapshot.read(CURRENT).join(written_keys, list(KEY), "left_semi").count()
+    keys = writes.where(has_key()).select(*KEY).distinct()
+    replaced = run.read_near(CURRENT, keys).join(keys, list(KEY), "left_semi").count()
     written = run.add(CURRENT, last_queued_per_member(writes))
     run.report(inserted_rows=written - replaced, replaced_rows=replaced)
 
 
-def _append(run: Run, writes: DataFrame) -> None:
+def _append(run: Run, writes: DataFrame, history: DataFrame | None = None) -> None:
     is_recordable = has_key() & F.col("event_id").isNotNull()
     run.keep(UNRECORDABLE_WRITES, writes.where(~is_recordable))
-    run.add(HISTORY, unrecorded_events(writes.where(is_recordable), run.read(HISTORY)))
+    run.add(HISTORY, unrecorded_events(writes.where(is_recordable), history or whole_history(run)))

@@ -7,39 +7,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import has_key
+from rollkeeper.maintenance.recovery import UNDO_ROWS, undo_rows
 from rollkeeper.operators.feed import conform_feed
 from rollkeeper.operators.reports import DONE, SKIPPED
 from rollkeeper.operators.rows import Stamp, current_rows, history_rows, one_change_per_member
 from rollkeeper.operators.status import changed_members, fan_out, judge_feed
 from rollkeeper.plans.scratch import observed
+from rollkeeper.schemas import KEY
 from rollkeeper.sources.feed_lines import LINE_PARSERS, RECORD_FIELDS, read_lines
 from rollkeeper.sources.status_tables import CURRENT, HISTORY
 from rollkeeper.sources.store import Receipt, Run, Store
 from rollkeeper.validation import require_arguments
 
 CHANGES = "changes"
+FORMER_ROWS = "former_rows"
 QUARANTINED_LINES = "quarantined_lines"
 
 
 def run_sponsor_job(
-    store: Store, feed: DataFrame, sponsor_id: str, event_id: str, run_time: datetime | None = None
+    store: Store,
+    feed: DataFrame,
+    sponsor_id: str,
+    event_id: str,
+    run_time: datetime | None = None,
+    *,
+    preview_rows: int = 0,
+    undoable: bool = False,
 ) -> Receipt:
     """Apply one sponsor's delivery. The run is stamped with ``run_time``, by default the present.
 
     Only that sponsor's rows are loaded, so another sponsor's member in the feed looks new and has its
-    row overwritten. To prevent that, pass the feed through ``intake.screen_feed`` first.
+    row overwritten. To prevent that, pass the feed through ``intake.screen_feed`` first. The other options
+    are those of ``apply_feed``.
     """
     require_arguments(sponsor_id=sponsor_id, event_id=event_id)
     feed, stamp = conform_feed(feed), Stamp.of(event_id, run_time)
-    run_id = f"status {event_id!r} {sponsor_id!r}"
-    return store.apply(run_id, lambda run: apply_feed(run, feed, run.read(CURRENT, sponsor_id), stamp))
+
+    def work(run: Run) -> None:
+        apply_feed(run, feed, run.read(CURRENT, sponsor_id), stamp, preview_rows=preview_rows, undoable=undoable)
+
+    return store.apply(id_unless_empty(f"status {event_id!r} {sponsor_id!r}", feed), work)
 
 
-def run_feed_job(store: Store, feed: DataFrame, event_id: str, run_time: datetime | None = None) -> Receipt:
+def run_feed_job(
+    store: Store, feed: DataFrame, event_id: str, run_time: datetime | None = None, *, undoable: bool = False
+) -> Receipt:
     """Apply a feed of any sponsors as one run, judged against the whole current table."""
     require_arguments(event_id=event_id)
     feed, stamp = conform_feed(feed), Stamp.of(event_id, run_time)
-    return store.apply(f"status {event_id!r}", lambda run: apply_feed(run, feed, run.read(CURRENT), stamp))
+    run_id = id_unless_empty(f"status {event_id!r}", feed)
+    return store.apply(run_id, lambda run: apply_feed(run, feed, run.read(CURRENT), stamp, undoable=undoable))
+
+
+def id_unless_empty(run_id: str, feed: DataFrame) -> str | None:
+    """A run on an empty feed goes unrecorded, so that the real delivery can still come under its id."""
+    return None if feed.isEmpty() else run_id
 
 
 def run_file_job(
@@ -56,7 +78,7 @@ def run_file_job(
         counts = run.receipt.report
         run.report(read_lines=counts["feed_rows"] + counts[QUARANTINED_LINES])
 
-    return store.apply(f"status {event_id!r}", work)
+    return store.apply(id_unless_empty(f"status {event_id!r}", parsed.where("is_valid")), work)
 
 
 def apply_feed(
@@ -65,13 +87,24 @@ def apply_feed(
     stored: DataFrame,
     stamp: Stamp,
     with_arguments: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    *,
+    preview_rows: int = 0,
+    undoable: bool = False,
 ) -> None:
     """The three steps of every status job. ``with_arguments`` adds any columns that ``stamp`` refers to.
 
     Each step reads what the one before has saved. So the feed is judged once, against the table as it
     was before the run, and a restart between the two writes can't make them disagree.
+
+    With ``preview_rows``, that many stored rows and changes are printed before either table is written. An
+    ``undoable`` run keeps the ``undo_rows`` that ``recovery.undo_run`` needs.
     """
     changes = _stage_changes(run, feed, stored)
+    if preview_rows:
+        stored.orderBy(*KEY).show(preview_rows, truncate=False)
+        changes.select(*KEY, F.explode("changes").alias("status")).orderBy(*KEY, "status").show(preview_rows, False)
+    if undoable:
+        run.stage(FORMER_ROWS, run.read(CURRENT).join(changes, list(KEY), "left_semi"))
     feed_rows = run.receipt.report["feed_rows"]
     # With unique stored keys, every record gets exactly one status.
     run.report(outcome=DONE if feed_rows else SKIPPED, derived_rows=feed_rows, history_rows=0, current_rows=0)
@@ -79,6 +112,9 @@ def apply_feed(
         run.add(HISTORY, history_rows(with_arguments(fan_out(feed, changes)), stamp))
         members = one_change_per_member(run.receipt.written_rows(HISTORY))
         run.add(CURRENT, current_rows(with_arguments(members), stamp))
+    if undoable:
+        written = (run.receipt.written_rows(name) for name in (CURRENT, HISTORY))
+        run.keep(UNDO_ROWS, undo_rows(run.receipt.saved_rows(FORMER_ROWS), *written))
 
 
 def _stage_changes(run: Run, feed: DataFrame, stored: DataFrame) -> DataFrame:

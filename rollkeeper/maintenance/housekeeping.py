@@ -10,7 +10,9 @@ from rollkeeper.plans.groups import over_key
 from rollkeeper.schemas import KEY, STATUS_COLUMNS
 from rollkeeper.sources.folders import Folder
 from rollkeeper.sources.status_tables import ARCHIVE, HISTORY
-from rollkeeper.sources.store import Receipt, Run, Snapshot, Store
+from rollkeeper.sources.store import KEPT, STAGED, Receipt, Run, Store
+from rollkeeper.sources.switch import replaced_folder, staging_folder
+from rollkeeper.sources.tables import Table
 
 DISTINCT_ROWS = "distinct_rows"
 
@@ -19,7 +21,7 @@ def compact_history(store: Store, run_id: str) -> Receipt:
     """Rewrite the history without exact repeats. The saved ``distinct_rows`` tell each row's ``copies``."""
 
     def work(run: Run) -> None:
-        counted = run.read(HISTORY).groupBy(*STATUS_COLUMNS).agg(F.count("*").alias("copies"))
+        counted = run.read_to_replace(HISTORY).groupBy(*STATUS_COLUMNS).agg(F.count("*").alias("copies"))
         run.replace(HISTORY, run.stage(DISTINCT_ROWS, counted))
 
     return store.apply(f"compact {run_id!r}", work)
@@ -36,7 +38,7 @@ def archive_history(store: Store, cutoff: datetime, run_id: str) -> Receipt:
     is_old = F.isnotnull("transaction_date") & (F.col("transaction_date") < instant(cutoff))
 
     def work(run: Run) -> None:
-        history = run.read(HISTORY)
+        history = run.read_to_replace(HISTORY)
         old = run.stage("old_rows", mark_superseded(history.where(is_old)))
         if run.add(ARCHIVE, old.where("is_superseded")):
             still_needed = old.where(~F.col("is_superseded")).drop("is_superseded")
@@ -45,33 +47,25 @@ def archive_history(store: Store, cutoff: datetime, run_id: str) -> Receipt:
     return store.apply(f"archive {run_id!r}", work)
 
 
-def consolidate(store: Store, max_parts: int = 16) -> Receipt | None:
-    """Merge the recent parts of each table that runs have left in more than ``max_parts``. No row changes.
+def unused_folders(store: Store) -> list[str]:
+    """The folders that no table needs: the files that runs have replaced, and what stopped runs had staged.
 
-    Leading parts that outweigh all later ones together are left alone, so the bulk of a table is
-    rewritten only once as many rows again have been written.
+    The library removes only what the running process has written itself. These can be deleted once no run is
+    under way or waiting to be restarted.
     """
+    spark = store.spark
+    tables = (table.inspected(spark) for table in [*store.tables.values(), *kept_tables(store).values()])
+    locations = [table.location for table in tables if table.is_files]
+    folders = [beside(spark, location) for location in locations for beside in (replaced_folder, staging_folder)]
+    staged = Folder(spark, store.journal_folder / STAGED)
+    return [folder / name for folder in folders for name in folder.names()] + list(_saved_folders(staged).values())
 
-    def fragmented(snapshot: Snapshot) -> list[str]:
-        return [name for name in store.tables if len(snapshot.parts(name)) > max_parts]
-
-    def work(run: Run) -> None:
-        for name in fragmented(run.snapshot):
-            parts = run.snapshot.parts(name)
-            while len(parts) > 2 and parts[0].rows > sum(part.rows for part in parts[1:]):
-                parts = parts[1:]
-            run.replace(name, store.read_parts(name, parts), parts)
-
-    latest = store.snapshot()
-    return store.apply(f"consolidate {latest.version.number}", work, latest) if fragmented(latest) else None
 
+def kept_tables(store: Store) -> dict[str, Table]:
+    """Each folder of side output that a run has kept, as a table with the columns it has."""
+    folders = _saved_folders(Folder(store.spark, store.journal_folder / KEPT))
+    return {name: Table(location, schema=None) for name, location in folders.items()}
 
-def unused_folders(store: Store) -> list[str]:
-    """The tables' folders that the latest version doesn't need: replaced parts and those of unfinished runs.
 
-    The library never removes them, because a restart or a reader of an older version may still want
-    them. They can be deleted once no run is under way or waiting to be restarted.
-    """
-    in_use = {part.folder for part in store.snapshot().version.parts}
-    folders = (Folder(store.spark, table.location) for table in store.tables.values() if table.is_files)
-    return [folder / name for folder in folders for name in folder.names() if name not in in_use]
+def _saved_folders(area: Folder) -> dict[str, str]:
+    return {name.replace("/", "-"): area / name for kind in area.names() for name in area.names(kind)}

@@ -52,9 +52,8 @@ def archive_history(spark: SparkSession, data_dir: str, cutoff: datetime = ARCHI
     """Every history row with the ``tier``, archive or active, in which it lies after archiving."""
     store = working_copy(spark, history=Dataset(spark, data_dir).history)
     housekeeping.archive_history(store, cutoff, RUN_ID)
-    tables = store.snapshot()
-    archived = tables.read(ARCHIVE).withColumn("tier", F.lit("archive"))
-    return archived.union(tables.read(HISTORY).withColumn("tier", F.lit("active")))
+    archived = store.read(ARCHIVE).withColumn("tier", F.lit("archive"))
+    return archived.union(store.read(HISTORY).withColumn("tier", F.lit("active")))
 
 
 def redact_expired_members(spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:

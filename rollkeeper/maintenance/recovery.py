@@ -1,6 +1,7 @@
 """Finding where the two tables disagree, restoring either from the other, and undoing bad runs."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 from rollkeeper.functions.ordering import latest_first, least_attributes_first
 from rollkeeper.functions.times import instant
 from rollkeeper.plans.groups import first_per_key
-from rollkeeper.schemas import AUDIT_COLUMNS, KEY
-from rollkeeper.sources.status_tables import CURRENT, HISTORY
+from rollkeeper.plans.joins import narrowed, salted_lookup
+from rollkeeper.schemas import AUDIT_COLUMNS, KEY, STATUS_COLUMNS
+from rollkeeper.sources.status_tables import ARCHIVE, CURRENT, HISTORY, whole_history
 from rollkeeper.sources.store import Receipt, Run, Store
 
+RESTORED_ROWS = "restored_rows"
+UNDO_ROWS = "undo_rows"
 UNDONE_ROWS = "undone_rows"
 
 
@@ -83,39 +87,54 @@ def roll_back(store: Store, cutoff: datetime, run_id: str, history: DataFrame |
     is_recent = time.isNotNull() & (time >= instant(cutoff))
 
     def work(run: Run) -> None:
-        current = run.read(CURRENT)
-        earlier = (run.read(HISTORY) if history is None else history).where(time < instant(cutoff))
-        restored = latest_rows(earlier).join(current.where(is_recent).select(*KEY), list(KEY))
-        run.report(kept_rows=run.replace(CURRENT, current.where(~is_recent)))
-        run.report(restored_rows=run.add(CURRENT, restored))
+        current = run.read_to_replace(CURRENT)
+        recent = run.stage("recent_keys", current.where(is_recent).select(*KEY))
+        earlier = (whole_history(run) if history is None else history).where(time < instant(cutoff))
+        restored = run.stage(RESTORED_ROWS, latest_rows(salted_lookup(earlier, recent, KEY, "left_semi")))
+        total = run.replace(CURRENT, current.where(~is_recent).union(restored))
+        restored_rows = run.receipt.saved[RESTORED_ROWS].count
+        run.report(kept_rows=total - restored_rows, restored_rows=restored_rows)
 
     return store.apply(f"rollback {run_id!r}", work)
 
 
 def rolled_back_rows(receipt: Receipt) -> DataFrame:
-    """The current table as ``roll_back`` left it, with ``is_restored`` marking the rows from the history."""
-    kept = receipt.store.read_parts(CURRENT, [part for part in receipt.written if part.replaces])
-    restored = receipt.store.read_parts(CURRENT, [part for part in receipt.written if not part.replaces])
-    return kept.withColumn("is_restored", F.lit(False)).union(restored.withColumn("is_restored", F.lit(True)))
+    """The current table after ``roll_back``, with ``is_restored`` marking the rows from the history."""
+    restored = receipt.saved_rows(RESTORED_ROWS).select(*KEY, F.lit(True).alias("is_restored"))
+    return receipt.store.read(CURRENT).join(restored, list(KEY), "left").fillna({"is_restored": False})
 
 
-def undo_version(store: Store, number: int, run_id: str, sponsor_id: str | None = None) -> Receipt:
-    """Take back the current rows that one version upserted, for one sponsor or all, and keep what came after.
+def undo_rows(former: DataFrame, upserted: DataFrame, appended: DataFrame) -> DataFrame:
+    """The current rows that a run replaces, those it writes, and its history rows, told apart by ``kind``."""
+    kinds = {"former": former, "upserted": upserted, "appended": appended}
+    return reduce(DataFrame.unionByName, (rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()))
 
-    A member whose row is still the one written then gets its former row back, or is removed if it was new.
-    The rows taken back are kept as ``undone_rows``. The history stays a record of what did happen.
+
+def undo_run(store: Store, saved: DataFrame, run_id: str, sponsor_id: str | None = None) -> Receipt:
+    """Take back a run, given its ``undo_rows``, for one sponsor or all. Members written again since stay as they are.
+
+    Every other member gets its former row back, or is removed if it was new. The run's rows for it also leave the
+    history, so that head counts, bills and a rebuild agree with the current table, and its archived rows return
+    there. What was taken back is kept as ``undone_rows``.
     """
-    if number < 1 or not store.tables[CURRENT].is_files:
-        raise ValueError("Only a published version of a current table in files can be undone")
-    before, written = store.snapshot(number - 1), store.snapshot(number).version.written
-    if any(part.replaces for part in written):
-        raise ValueError(f"Version {number} rewrote a table; export the version before it instead")
+    saved = saved if sponsor_id is None else saved.where(F.col("sponsor_id") == sponsor_id)
+
+    def of_kind(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.where(F.col("kind") == kind).select(*STATUS_COLUMNS)
 
     def work(run: Run) -> None:
-        current = run.read(CURRENT)
-        if run.keep(UNDONE_ROWS, current.intersect(store.read_parts(CURRENT, written, sponsor_id))):
-            undone = run.receipt.saved_rows(UNDONE_ROWS).select(*KEY)
-            former = before.read(CURRENT, sponsor_id).join(undone, list(KEY), "left_semi")
-            run.replace(CURRENT, current.join(undone, list(KEY), "left_anti").union(former))
+        tables = {name: run.read_to_replace(name) for name in (CURRENT, HISTORY, ARCHIVE)}
+        upserted = of_kind(saved, "upserted")
+        members = run.stage("members", narrowed(tables[CURRENT], upserted, KEY).intersect(upserted).select(*KEY))
+
+        def rows_of(rows: DataFrame, how: str) -> DataFrame:
+            return salted_lookup(rows, members, KEY, how)
+
+        if run.keep(UNDONE_ROWS, rows_of(saved, "left_semi")):
+            undone = run.receipt.saved_rows(UNDONE_ROWS)
+            past = rows_of(tables[HISTORY].union(tables[ARCHIVE]), "left_semi").exceptAll(of_kind(undone, "appended"))
+            run.replace(CURRENT, rows_of(tables[CURRENT], "left_anti").union(of_kind(undone, "former")))
+            run.replace(HISTORY, rows_of(tables[HISTORY], "left_anti").union(past))
+            run.replace(ARCHIVE, rows_of(tables[ARCHIVE], "left_anti"))
 
     return store.apply(f"undo {run_id!r}", work)

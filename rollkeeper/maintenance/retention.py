@@ -1,5 +1,6 @@
 """Forgetting who a member was once the time for keeping their data is over."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,12 @@ from pyspark.sql import functions as F
 
 from rollkeeper.functions.status import TERMINATED
 from rollkeeper.functions.times import instant
+from rollkeeper.maintenance.housekeeping import kept_tables, unused_folders
 from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.schemas import ACCOUNT_COLUMNS, KEY
-from rollkeeper.sources.status_tables import CURRENT, HISTORY
+from rollkeeper.sources.status_tables import CURRENT, whole_history
 from rollkeeper.sources.store import Receipt, Run, Store
+from rollkeeper.sources.tables import Table
 
 EXPIRED_MEMBERS = "expired_members"
 
@@ -28,21 +31,37 @@ def expired_members(current: DataFrame, history: DataFrame, cutoff: datetime) ->
 def redacted(status_rows: DataFrame, members: DataFrame) -> DataFrame:
     """All ``status_rows``, with null in the identifying columns of those that belong to ``members``."""
     marked = salted_lookup(status_rows, members.withColumn("_is_redacted", F.lit(True)), KEY)
-    kept = {name: F.when(F.isnull("_is_redacted"), F.col(name)) for name in IDENTIFYING_COLUMNS}
+    present = (name for name in IDENTIFYING_COLUMNS if name in status_rows.columns)
+    kept = {name: F.when(F.isnull("_is_redacted"), F.col(name)) for name in present}
     return marked.withColumns(kept).drop("_is_redacted")
 
 
 def redact_expired(store: Store, cutoff: datetime, run_id: str) -> Receipt:
-    """Redact the ``expired_members`` in every table of the store.
+    """Redact the ``expired_members`` in every table of the store, and in the quarantines and other side outputs.
 
     Keys, statuses and dates stay, so past head counts and bills still add up and a stale feed can't enrol
-    the member anew. The former values remain in the replaced folders until those are deleted.
+    the member anew. Former files that this process wrote are deleted. The library deletes no others, so the report
+    lists them as ``folders_to_delete``; the redaction is complete once they are gone.
     """
+    tables = {**store.tables, **_identifying_side_outputs(store)}
 
     def work(run: Run) -> None:
-        if run.keep(EXPIRED_MEMBERS, expired_members(run.read(CURRENT), run.read(HISTORY), cutoff)):
+        contents = {name: run.read_to_replace(name) for name in tables}
+        if run.keep(EXPIRED_MEMBERS, expired_members(contents[CURRENT], whole_history(run), cutoff)):
             expired = run.receipt.saved_rows(EXPIRED_MEMBERS)
-            for name in store.tables:
-                run.replace(name, redacted(run.read(name), expired))
+            for name, rows in contents.items():
+                run.replace(name, redacted(rows, expired))
 
-    return store.apply(f"redact {run_id!r}", work)
+    receipt = Store(store.spark, store.journal, tables).apply(f"redact {run_id!r}", work)
+    store.discard_staged()
+    receipt.report["folders_to_delete"] = unused_folders(store)
+    return receipt
+
+
+def _identifying_side_outputs(store: Store) -> dict[str, Table]:
+    tables = {name: replace(table, schema=table.read(store.spark).schema) for name, table in kept_tables(store).items()}
+    return {
+        name: table
+        for name, table in tables.items()
+        if {*KEY} <= {*table.schema.names} and {*IDENTIFYING_COLUMNS} & {*table.schema.names}
+    }

@@ -18,12 +18,17 @@ from rollkeeper.plans.joins import narrowed
 from rollkeeper.schemas import KEY
 
 
-def batch_dates(backlog: DataFrame) -> list[date]:
-    """The days on which the deliveries of a backlog arrived, oldest first."""
-    dates = [day for (day,) in conform_feed(backlog, ["batch_date"]).select("batch_date").distinct().collect()]
-    if None in dates:
+def batch_sizes(backlog: DataFrame) -> dict[date, int]:
+    """The days on which the deliveries of a backlog arrived, oldest first, each with its number of records."""
+    sizes = dict(conform_feed(backlog, ["batch_date"]).groupBy("batch_date").count().collect())
+    if None in sizes:
         raise ValueError("Every record of a backlog needs a batch_date")
-    return sorted(dates)
+    return dict(sorted(sizes.items()))
+
+
+def batch_dates(backlog: DataFrame) -> list[date]:
+    """The days of ``batch_sizes``."""
+    return list(batch_sizes(backlog))
 
 
 def batch_stamp() -> Stamp:

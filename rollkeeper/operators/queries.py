@@ -63,6 +63,12 @@ def change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.change_preview(data.feed, data.current)
 
 
+def stored_rows_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first twenty stored rows of each sponsor who delivered, and how many it has."""
+    data = Dataset(spark, data_dir)
+    return reports.stored_preview(data.feed, data.current)
+
+
 def sorted_status_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing listing, written as files that ascend by platform id in name order, and read back."""
     data = Dataset(spark, data_dir)

@@ -68,6 +68,14 @@ def change_preview(feed: DataFrame, current: DataFrame, lines: int = 20) -> Data
     return named.select("delivered_by", "line_no", *KEY, "status", "total_changes")
 
 
+def stored_preview(feed: DataFrame, current: DataFrame, lines: int = 20) -> DataFrame:
+    """The first ``lines`` stored rows, by platform id, of each sponsor who delivered, and its number of rows."""
+    delivering = conform_feed(feed, ["delivered_by"]).select(F.col("delivered_by").alias("sponsor_id")).distinct()
+    first = top_per_group(current, ["sponsor_id"], [F.col("platform_id")], lines)
+    shown = first.join(delivering, "sponsor_id", "left_semi")
+    return shown.select(F.col("position").alias("line_no"), *current.columns, F.col("group_size").alias("stored_rows"))
+
+
 def status_listing(feed: DataFrame, current: DataFrame) -> DataFrame:
     """Every record with the status its own delivery's run derives, sorted and ranked by platform id."""
     feed = conform_feed(feed, ["delivered_by"]).select(*REQUIRED_FEED_COLUMNS, "delivered_by")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.functions.ordering import least_attributes_first, status_rank
+from rollkeeper.functions.ordering import attribute_order, status_rank
 from rollkeeper.functions.status import has_key
 from rollkeeper.plans.groups import first_per_key
 from rollkeeper.plans.joins import salted_lookup
-from rollkeeper.schemas import KEY
+from rollkeeper.schemas import ATTRIBUTE_COLUMNS, KEY
 
 
 def last_queued_per_member(writes: DataFrame) -> DataFrame:
@@ -18,12 +18,11 @@ def last_queued_per_member(writes: DataFrame) -> DataFrame:
 def last_dated_per_member(writes: DataFrame) -> DataFrame:
     """Each member's latest write, undated ones being oldest and ties going to the highest ``write_id``.
 
-    A write with an incomplete key competes with no other. This is an aggregation, so it works on a stream.
+    This is an aggregation, so it works on a stream.
     """
     order = ["transaction_date", "write_id"]
     others = [name for name in writes.columns if name not in (*KEY, *order)]
-    members = writes.groupBy(*KEY, F.when(~has_key(), F.col("write_id")).alias("keyless_id"))
-    latest = members.agg(F.max(F.struct(*order, *others)).alias("write"))
+    latest = writes.where(has_key()).groupBy(*KEY).agg(F.max(F.struct(*order, *others)).alias("write"))
     return latest.select(*KEY, "write.*").select(*writes.columns)
 
 
@@ -32,10 +31,11 @@ def strongest_per_member(writes: DataFrame) -> DataFrame:
 
     Ties go to the least member id, group and ``write_id``, so the order of arrival never matters.
     """
-    keyed = writes.where(has_key())
-    winners = first_per_key(keyed, KEY, [status_rank(), *least_attributes_first(), F.asc("write_id")])
-    counts = keyed.groupBy(*KEY).agg(F.count_distinct("write_id").alias("candidates"))
-    return winners.join(counts, list(KEY)).select(*writes.columns, "candidates")
+    others = [name for name in writes.columns if name not in (*KEY, *ATTRIBUTE_COLUMNS, "write_id")]
+    ranked = F.struct(status_rank().alias("rank"), *attribute_order(), "write_id", *others)
+    members = writes.where(has_key()).groupBy(*KEY)
+    winners = members.agg(F.min(ranked).alias("write"), F.count_distinct("write_id").alias("candidates"))
+    return winners.select(*KEY, "write.*", "candidates").select(*writes.columns, "candidates")
 
 
 def unrecorded_events(writes: DataFrame, history: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,15 +14,30 @@ from rollkeeper.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _OWN_FOLDER = f"rollkeeper-{uuid.uuid4().hex}"
+_block_folder: ContextVar[Folder | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A folder that this process makes below ``spark.checkpoint.dir``, and that goes when the process ends."""
+    if folder := _block_folder.get():
+        return folder
     shared = Folder(spark, _shared_location(spark))
     shared.create_until_exit(_OWN_FOLDER)
     return Folder(spark, shared / _OWN_FOLDER)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Whatever this thread puts in scratch space within the block goes at its end, so a service fills no disk."""
+    scratch, name = scratch_folder(spark), f"block-{uuid.uuid4().hex}"
+    token = _block_folder.set(Folder(spark, scratch / name))
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        scratch.discard(name)
+
+
 def _shared_location(spark: SparkSession) -> str:
     """Only a local session, which has no other machines, gets a default."""
     context = spark.sparkContext

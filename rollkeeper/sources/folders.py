@@ -3,16 +3,25 @@
 import json
 import re
 import uuid
+from functools import cached_property
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
 
+def partition_name(spark: SparkSession, column: str, value: str | None) -> str:
+    """The name that Spark gives the folder of a partition."""
+    names = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return names.getPartitionPathString(column, value)
+
+
 class Folder:
-    """A folder on shared storage. All names are relative to it."""
+    """A folder on shared storage. All names are relative to it, and the empty name is the folder itself."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._make_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._make_path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -21,6 +30,11 @@ class Folder:
     def _path(self, name: str):
         return self._make_path(self / name)
 
+    @cached_property
+    def address(self) -> str:
+        """The location in full, with its file system."""
+        return self._files.makeQualified(self._path("")).toString()
+
     def create(self) -> None:
         self._files.mkdirs(self._path(""))
 
@@ -28,28 +42,57 @@ class Folder:
         """Make a sub-folder that is removed when this process ends. One that is already there is left alone."""
         if not self.holds(name):
             self._files.mkdirs(self._path(name))
-            self._files.deleteOnExit(self._path(name))
+            self.discard_at_exit(name)
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
-    def holds_any(self, prefix: str) -> bool:
-        """Whether the name of any entry starts with ``prefix``, which has no wildcards."""
-        literal_location = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.location)
-        return len(self._files.globStatus(self._make_path(f"{literal_location}/{prefix}*")) or ()) > 0
-
-    def names(self) -> list[str]:
-        """What lies directly in the folder, in order, without the entries that Spark hides."""
-        entries = self._files.listStatus(self._path("")) if self.holds("") else []
-        return sorted(name for entry in entries if (name := entry.getPath().getName())[0] not in "._")
+    def names(self, name: str = "") -> list[str]:
+        """What lies directly in the folder or a sub-folder, in order, without the entries that Spark hides."""
+        return self._below(name, 1)
+
+    def files(self, name: str, depth: int) -> list[str]:
+        """The data files at or below ``name``, if the folder is a table with that many partition columns."""
+        return self._below(name, depth + 1 - len(PurePosixPath(name).parts))
+
+    def any_file(self) -> str | None:
+        """The location of one data file, at any depth."""
+        name = ""
+        while inside := self.names(name):
+            name = inside[0]
+        return self / name if self._files.isFile(self._path(name)) else None
+
+    def partition_columns(self) -> list[str]:
+        """The columns by which the table in this folder is partitioned, outermost first."""
+        name = ""
+        while inside := [entry for entry in self.names(name) if "=" in PurePosixPath(entry).name]:
+            name = inside[0]
+        return [part.partition("=")[0] for part in PurePosixPath(name).parts]
+
+    def _below(self, name: str, levels: int) -> list[str]:
+        """The entries cross from the JVM as one text, since a call for each would take longer than the listing."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{self.address}/{name}")
+        entries = self._files.globStatus(self._make_path(literal + "/*" * levels))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n") if paths else ""
+        names = (path.removeprefix(f"{self.address}/") for path in listing.split("\n") if path)
+        return sorted(name for name in names if not re.search("(^|/)[._]", name))
 
     def move(self, name: str, target: "Folder") -> None:
-        if not self._files.rename(self._path(name), target._path(name)):
+        """Rename a file or sub-folder to the same name within another folder, where it must not exist yet."""
+        destination = target._path(name)
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._path(name), destination):
             raise OSError(f"Could not move {self / name} to {target.location}")
 
     def discard(self, name: str) -> None:
-        """Remove a sub-folder that the caller has itself just created."""
+        """Remove a file or sub-folder that this process has itself created."""
         self._files.delete(self._path(name), True)
+        self._files.cancelDeleteOnExit(self._path(name))
+
+    def discard_at_exit(self, name: str) -> None:
+        """Like ``discard``, when this process ends."""
+        self._files.deleteOnExit(self._path(name))
 
     def read_record(self, name: str) -> dict | None:
         """The JSON record of that name, or None."""

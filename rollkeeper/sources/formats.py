@@ -18,7 +18,9 @@ PARQUET_OPTIONS = {
 FILE_FORMATS = {
     "parquet": PARQUET_OPTIONS,
     "orc": {},
+    "avro": {},
     "json": EXACT_TIMES,
+    "xml": {**EXACT_TIMES, "rowTag": "row", "ignoreSurroundingSpaces": "false"},
     "csv": {
         **EXACT_TIMES,
         "header": "true",
@@ -29,3 +31,5 @@ FILE_FORMATS = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
+
+SELF_DESCRIBING_FORMATS = ("parquet", "orc", "avro")

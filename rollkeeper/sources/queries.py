@@ -1,9 +1,14 @@
-"""Loading and copying the current table of a data folder."""
+"""Loading and copying the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rollkeeper.plans.scratch import scratch_path
-from rollkeeper.sources.tables import Table, copy_verified
+from rollkeeper.sources.tables import BY_SPONSOR, Table, copy_verified
+
+# The history from 2023 on, without what members did themselves unless it ended their coverage.
+RECENT_CHANGES = (
+    "transaction_date >= TIMESTAMP_NTZ '2023-01-01' AND (status = 'terminated' OR created_by != 'member_portal')"
+)
 
 
 def _current_table(data_dir: str) -> Table:
@@ -15,7 +20,14 @@ def load_sponsor_status(spark: SparkSession, data_dir: str, sponsor_id: str | No
     return _current_table(data_dir).read(spark, sponsor_id)
 
 
+def load_table_where(
+    spark: SparkSession, data_dir: str, table: Table | None = None, condition: Column | str | None = RECENT_CHANGES
+) -> DataFrame:
+    """The rows of any table, by default the history, for which a condition is true; all rows if it is None."""
+    return (table or Table(f"{data_dir}/status_history.parquet", schema=None)).read(spark, where=condition)
+
+
 def status_table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table, copied into one folder per sponsor, checked and read back."""
-    target = Table(scratch_path(spark, "status-by-sponsor"), by_sponsor=True)
+    target = Table(scratch_path(spark, "status-by-sponsor"), division=BY_SPONSOR)
     return copy_verified(_current_table(data_dir).read(spark), target)

@@ -1,13 +1,15 @@
 """The store that holds the status tables."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollkeeper.plans.scratch import scratch_path
+from rollkeeper.plans.threads import side_by_side
 from rollkeeper.schemas import KEY
 from rollkeeper.sources.store import Receipt, Run, Store
-from rollkeeper.sources.tables import Table
+from rollkeeper.sources.tables import BY_SPONSOR, Table, TableError
 
 CURRENT = "current"
 HISTORY = "history"
@@ -20,38 +22,41 @@ def status_store(
     *,
     current: Table | None = None,
     history: Table | None = None,
-    by_sponsor: bool = False,
+    by_sponsor: bool = True,
 ) -> Store:
-    """The status tables and their journal, all below ``folder`` unless a table is given.
+    """The status tables and their journal, all below ``folder`` unless a table is given where it lies.
 
-    Choose ``by_sponsor`` where sponsors run one at a time: a run then lists and reads only its own
-    sponsor's files. A job over all sponsors gains nothing from it and saves a shuffle without.
+    A new current table has a partition per sponsor, so that a run reads and rewrites only the sponsors that it
+    touches. Where every run touches nearly all of them, ``by_sponsor=False`` saves a shuffle.
     """
+    new_current = Table(f"{folder}/{CURRENT}", division=BY_SPONSOR if by_sponsor else None)
     tables = {
-        CURRENT: replace(current or Table(f"{folder}/{CURRENT}", by_sponsor=by_sponsor), key=KEY),
+        CURRENT: replace(current or new_current, key=KEY),
         HISTORY: history or Table(f"{folder}/{HISTORY}"),
         ARCHIVE: Table(f"{folder}/{ARCHIVE}"),
     }
     return Store(spark, f"{folder}/journal", tables)
 
 
+def whole_history(run: Run) -> DataFrame:
+    """The history together with the rows that have moved to the archive."""
+    return run.read(HISTORY).union(run.read(ARCHIVE))
+
+
 def import_tables(store: Store, **contents: DataFrame) -> Receipt:
-    """Fill a new store with copies of existing tables. Calling it again changes nothing."""
+    """Fill tables that don't exist yet with copies of others. Calling it again changes nothing."""
 
     def copy(run: Run) -> None:
-        if run.snapshot.version.number:
-            raise ValueError(f"{store.journal} is in use; tables can be imported only into a new store")
-        run.add_all(contents)
+        if in_use := [name for name in contents if run.read(name).inputFiles()]:
+            raise TableError(f"Rows can be imported only into new tables, but these are in use: {', '.join(in_use)}")
+        side_by_side(store.spark, [partial(run.replace, name, rows) for name, rows in contents.items()])
 
     return store.apply("import", copy)
 
 
-def working_copy(spark: SparkSession, **contents: DataFrame) -> Store:
-    """A new status store in scratch space, on which a job can run without touching the originals.
-
-    It isn't laid out by sponsor: that costs a shuffle of the whole table, which pays only over many runs.
-    """
-    store = status_store(spark, scratch_path(spark, "status-store"))
+def working_copy(spark: SparkSession, *, by_sponsor: bool = False, **contents: DataFrame) -> Store:
+    """A new status store in scratch space, on which a job can run without touching the originals."""
+    store = status_store(spark, scratch_path(spark, "status-store"), by_sponsor=by_sponsor)
     if contents:
         import_tables(store, **contents)
     return store

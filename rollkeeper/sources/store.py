@@ -1,50 +1,39 @@
-"""Tables that change together, exactly once per run.
+"""Runs that change several ordinary tables exactly once, however often they are stopped and started.
 
-A run never touches existing files. Spark writes its rows to new folders, called parts, and the run
-then publishes them as the journal's next version. So readers see all of a run or none of it, a stop
-at any point leaves the tables as they were, and the cost of a write follows the rows it changes
-rather than the size of the table.
+A run records each finished step in the journal, and a restart skips those. For tables of files the steps only
+stage new files. One marker then commits the run, and a few renames put all of them in place; if the run stops
+among those, whoever uses the store next finishes them. Any other table is written at once, from a saved copy.
 
-Tables behind a connector can't hold writes back. They receive each write at once, from a staged
-copy; all they gain is that a restarted run skips the writes it has finished.
+Plain files can't keep writers apart. Use a store from one process at a time; its threads may run side by
+side on different partitions. A run that finds a partition changed by somebody else fails rather than undo that.
 """
 
 import hashlib
-import itertools
 import logging
-from collections.abc import Callable, Mapping, Sequence
+import threading
+import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollkeeper.plans.scratch import scratch_path
+from rollkeeper.plans.scratch import observed
 from rollkeeper.plans.threads import side_by_side
+from rollkeeper.sources import switch
 from rollkeeper.sources.folders import Folder
-from rollkeeper.sources.journal import Journal, Part, Version, parts_from
-from rollkeeper.sources.tables import PART_PREFIX, Table
+from rollkeeper.sources.switch import Switch
+from rollkeeper.sources.tables import Table, TableError
 
 log = logging.getLogger(__name__)
 
+# The folders of a journal.
+RUNS, STAGED, KEPT, COMMITTED, LABELS = "runs", "staged", "kept", "committed", "labels"
 
-@dataclass(frozen=True)
-class Snapshot:
-    """All tables of a store as of one version."""
-
-    store: "Store"
-    version: Version
-
-    def parts(self, name: str) -> list[Part]:
-        """The parts of a table, oldest first."""
-        return [part for part in self.version.parts if part.table == name]
-
-    def read(self, name: str, sponsor_id: str | None = None) -> DataFrame:
-        """One sponsor's rows of a table, or all of them. A table that was never written is empty."""
-        table = self.store.tables[name]
-        if not table.is_files:
-            return table.read(self.store.spark, sponsor_id)
-        return self.store.read_parts(name, self.parts(name), sponsor_id)
+# Keeps this process's readers and runs away from tables whose renames are under way.
+_renaming = threading.RLock()
 
 
 @dataclass(frozen=True)
@@ -52,36 +41,38 @@ class SavedRows:
     """Rows that a run saved outside the tables, as Parquet, and the ``figures`` that it observed on them."""
 
     location: str
-    folder: str | None
+    is_kept: bool
     count: int
     schema: dict
     figures: dict
 
     def read(self, spark: SparkSession) -> DataFrame:
         table = Table(self.location, schema=StructType.fromJson(self.schema))
-        return table.read_parts(spark, [self.folder] if self.count else [])
+        return table.read_entries(spark, switch.WHOLE_TABLE if self.count else [])
 
 
 @dataclass
 class Receipt:
     """What a run did. ``report`` has ``<table>_rows`` for each table written, and the job's own figures.
 
-    ``version`` is the number under which it was published, or None if it changed nothing that has versions.
+    Rows that were only staged can be read until ``Store.discard_staged`` or the end of the process that ran.
     """
 
     store: "Store"
     report: dict = field(default_factory=dict)
-    written: list[Part] = field(default_factory=list)
     labels: list[str] = field(default_factory=list)
     saved: dict[str, SavedRows] = field(default_factory=dict)
+    switches: dict[str, Switch] = field(default_factory=dict)
     is_repeat: bool = False
-    version: int | None = None
 
     def written_rows(self, name: str) -> DataFrame:
-        """The rows that the run wrote to a table."""
-        if name in self.saved and not self.store.tables[name].is_files:
+        """The rows that the run appended or upserted to a table."""
+        spark, table = self.store.spark, self.store.tables[name]
+        if name in self.saved:
             return self.saved_rows(name)
-        return self.store.read_parts(name, self.written)
+        if name in self.switches:
+            return self.switches[name].written_rows(spark, table.inspected(spark))
+        return table.read_entries(spark, [])
 
     def saved_rows(self, name: str) -> DataFrame:
         """The rows that the run staged or kept under that name."""
@@ -89,70 +80,89 @@ class Receipt:
 
     def kept_folders(self) -> dict[str, str]:
         """Where the run's side outputs lie, as plain Parquet files. Those without rows have no folder."""
-        return {
-            name: f"{saved.location}/{saved.folder}"
-            for name, saved in self.saved.items()
-            if saved.count and saved.location == self.store.side_output(name)
-        }
+        return {name: saved.location for name, saved in self.saved.items() if saved.is_kept and saved.count}
 
     def as_record(self) -> dict:
-        written, saved = list(map(asdict, self.written)), {name: asdict(rows) for name, rows in self.saved.items()}
-        return {"report": self.report, "written": written, "labels": self.labels, "saved": saved}
+        saved, switches = ({name: asdict(one) for name, one in all_.items()} for all_ in (self.saved, self.switches))
+        return {"report": self.report, "labels": self.labels, "saved": saved, "switches": switches}
 
     @classmethod
-    def from_record(cls, store: "Store", record: dict, *, is_repeat: bool) -> "Receipt":
-        saved = {name: SavedRows(**rows) for name, rows in record["saved"].items()}
-        return cls(store, record["report"], parts_from(record["written"]), record["labels"], saved, is_repeat)
+    def from_record(cls, store: "Store", record: dict) -> "Receipt":
+        saved = {name: SavedRows(**fields) for name, fields in record["saved"].items()}
+        switches = {name: Switch(**fields) for name, fields in record["switches"].items()}
+        return cls(store, record["report"], record["labels"], saved, switches, is_repeat=True)
 
 
 class Run:
-    """What a job works with: a snapshot to read, and writes that are published together at its end.
+    """What a job works with. It may write each table once; after a stop, finished steps return their saved results."""
 
-    Each finished write is recorded. After a stop the job is called again with the same snapshot,
-    and the writes it had finished return their saved results.
-    """
-
-    def __init__(self, snapshot: Snapshot, records: Folder):
-        self.snapshot = snapshot
-        self.receipt = Receipt(snapshot.store)
-        self._store = snapshot.store
+    def __init__(self, store: "Store", records: Folder | None):
+        self.store, self.receipt = store, Receipt(store)
+        self.made_folders: list[str] = []
+        self.made_switches: list[Switch] = []
         self._records = records
-        self._tables_read: set[str] = set()
         self._steps: set[str] = set()
+        self._files_seen: dict[str, list[str]] = {}
 
     def read(self, name: str, sponsor_id: str | None = None) -> DataFrame:
-        """A table as it was when the run began. The run's writes to it then depend on that state."""
-        self._tables_read.add(name)
-        return self.snapshot.read(name, sponsor_id)
+        """A table, or one sponsor's rows of it, without this run's staged writes."""
+        return self.store.read(name, sponsor_id)
+
+    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
+        """The partitions of a table in which ``rows`` would fall, or all of a table without a division."""
+        table = self._table(name)
+        if not (table.is_files and table.division):
+            return self.read(name)
+        values = rows.select(table.division.value()).distinct().collect()
+        return table.read_partitions(self.store.spark, (value for (value,) in values))
+
+    def read_to_replace(self, name: str) -> DataFrame:
+        """A whole table of files. Should it change from now on, even across a restart, ``replace`` will fail."""
+        table = self._table(name)
+        if not table.is_files:
+            raise TableError(f"{table} isn't a table of plain files and can't be replaced safely")
+        listing = self._once(f"list-{name}", lambda: {"files": switch.table_files(self.store.spark, table)})
+        self._files_seen[name] = listing["files"]
+        return self.read(name)
 
     def add(self, name: str, rows: DataFrame) -> int:
         """Append ``rows`` and return their number. For a keyed table: an upsert, one row per key."""
-        return self._write(name, rows)
+        table = self._table(name)
+        if not table.is_files:
+            count = self._send(name, table, table.conform(rows))
+        elif table.key:
+            count = self._upsert(name, table, table.conform(rows))
+        else:
+            count = self._stage_once(name, partial(switch.stage_append, table, rows))
+        self.report(**{f"{name}_rows": count})
+        return count
 
     def add_all(self, rows_by_table: Mapping[str, DataFrame]) -> None:
         """``add`` to several tables at the same time."""
-        side_by_side(self._store.spark, [partial(self.add, name, rows) for name, rows in rows_by_table.items()])
-
-    def replace(self, name: str, rows: DataFrame, parts: Sequence[Part] | None = None) -> int:
-        """Put ``rows`` in the place of all that the table held when the run began, or of its last ``parts``."""
-        if not self._store.tables[name].is_files:
-            raise ValueError(f"Table {name} lies behind a connector and can't be replaced safely")
-        self._tables_read.add(name)
-        return self._write(name, rows, self.snapshot.parts(name) if parts is None else parts)
+        side_by_side(self.store.spark, [partial(self.add, name, rows) for name, rows in rows_by_table.items()])
+
+    def replace(self, name: str, rows: DataFrame) -> int:
+        """Put ``rows`` in the place of a whole table. If they derive from it, read it with ``read_to_replace``."""
+        if name not in self._files_seen:
+            self.read_to_replace(name)
+        stage = partial(switch.stage_replacement, self._table(name), rows, self._files_seen[name])
+        count = self._stage_once(name, stage)
+        self.report(**{f"{name}_rows": count})
+        return count
 
     def stage(self, name: str, rows: DataFrame, figures: Callable[[], dict] = dict) -> DataFrame:
-        """Save, in scratch space, an intermediate result that later steps share.
+        """Save an intermediate result that later steps share.
 
         ``figures`` is called once the rows are written, typically to read an observation. It may raise to
         refuse them; what it returns is reported, also after a restart.
         """
-        self.report(**self._save(name, rows, scratch_path(self._store.spark, name), figures).figures)
+        self.report(**self._save(name, rows, STAGED, figures).figures)
         return self.receipt.saved_rows(name)
 
     def keep(self, name: str, rows: DataFrame) -> int:
-        """Save a side output, such as a quarantine or a report, below ``<journal>/<name>``; return its row count."""
+        """Save a side output, such as a quarantine or a report, for good; return its row count."""
         # A few rows from each of many input files would otherwise make as many tiny files.
-        count = self._save(name, rows.hint("rebalance"), self._store.side_output(name)).count
+        count = self._save(name, rows.hint("rebalance"), KEPT).count
         self.report(**{name: count})
         return count
 
@@ -161,142 +171,153 @@ class Run:
         self.receipt.report.update(figures)
 
     def label(self, *labels: str) -> None:
-        """Publish markers along with the rows; later runs find them in ``snapshot.version.labels``."""
+        """Publish markers along with the rows; later runs find them in ``Store.labels``."""
         self.receipt.labels.extend(labels)
 
-    def finish(self) -> Receipt:
-        """Record that the run has nothing more to write."""
-        return Receipt.from_record(self._store, self._once("outcome", self.receipt.as_record), is_repeat=False)
-
-    def _save(self, name: str, rows: DataFrame, location: str, figures: Callable[[], dict] = dict) -> SavedRows:
+    def _table(self, name: str) -> Table:
+        with _renaming:
+            return self.store.tables[name].inspected(self.store.spark)
+
+    def _send(self, name: str, table: Table, rows: DataFrame) -> int:
+        saved = self._save(name, rows, STAGED)
+        if saved.count:
+            self._once(f"send-{name}", lambda: table.send(saved.read(self.store.spark)) or {"rows": saved.count})
+        return saved.count
+
+    def _upsert(self, name: str, table: Table, rows: DataFrame) -> int:
+        """The merge isn't a recorded step: a restart does it again, with the table as it is by then."""
+        value = F.coalesce(table.division.value(), F.lit("")) if table.division else F.lit("")
+        rows, seen = observed(rows, partitions=F.collect_set(value))
+        saved = self._save(name, rows, STAGED, lambda: {"partitions": list(seen.get["partitions"])})
+        if saved.count:
+            merged = switch.stage_upsert(table, saved.read(self.store.spark), saved.figures["partitions"])
+            self.made_switches.append(merged)
+            self.receipt.switches[name] = merged
+        return saved.count
+
+    def _stage_once(self, name: str, stage: Callable[[], Switch]) -> int:
+        def staged() -> dict:
+            self.made_switches.append(made := stage())
+            return asdict(made)
+
+        self.receipt.switches[name] = Switch(**self._once(f"write-{name}", staged))
+        return self.receipt.switches[name].rows
+
+    def _save(self, name: str, rows: DataFrame, area: str, figures: Callable[[], dict] = dict) -> SavedRows:
         def save() -> dict:
-            folder, count = Table(location, schema=rows.schema).write_part(rows)
-            return asdict(SavedRows(location, folder, count, rows.schema.jsonValue(), figures()))
+            journal, folder = self.store.journal_folder, f"{area}/{name}/rows-{uuid.uuid4().hex}"
+            table = Table(f"{journal.address}/{folder}", schema=rows.schema, partitions=())
+            if not (count := table.create(rows)):
+                journal.discard(folder)
+            elif area == STAGED:
+                self.made_folders.append(folder)
+            else:
+                switch.note_as_own(self.store.spark, table)
+            return asdict(SavedRows(journal / folder, area == KEPT, count, rows.schema.jsonValue(), figures()))
 
         self.receipt.saved[name] = SavedRows(**self._once(f"save-{name}", save))
         return self.receipt.saved[name]
 
-    def _write(self, name: str, rows: DataFrame, instead_of: Sequence[Part] | None = None) -> int:
-        table = self._store.tables[name]
-        if not table.is_files:
-            rows = self.stage(name, table.conform(rows))
-
-        def write() -> dict:
-            folder, count = table.write_part(rows) if table.is_files else (None, table.send(rows))
-            return {"folder": folder, "rows": count}
-
-        result = self._once(f"{'add' if instead_of is None else 'replace'}-{name}", write)
-        replaced = [part.folder for part in instead_of or ()]
-        part = Part(name, **result, is_blind=name not in self._tables_read, replaces=replaced)
-        if part.rows or part.replaces:
-            self.receipt.written.append(part)
-        self.report(**{f"{name}_rows": self.receipt.report.get(f"{name}_rows", 0) + part.rows})
-        return part.rows
-
     def _once(self, step: str, action: Callable[[], dict]) -> dict:
-        """The result that an earlier start recorded for the step, or else that of ``action``, now recorded.
-
-        The first finished step ties the run to its version. One that failed before that may start afresh.
-        """
+        """The result that an earlier start recorded for the step, or else that of ``action``, now recorded."""
         if step in self._steps:
             raise ValueError(f"A run can take the step '{step}' only once")
         self._steps.add(step)
-        if saved := self._records.read_record(step):
-            return saved
-        result = action()
-        start = {"version": self.snapshot.version.number}
-        if self._records.claim_record("start", start) != start:
-            raise RuntimeError("The same run is under way elsewhere")
-        return self._records.claim_record(step, result)
+        if self._records is None:
+            return action()
+        return self._records.read_record(step) or self._records.claim_record(step, action())
 
 
 class Store:
-    """Named tables, and the ``journal`` folder in which their versions and runs are recorded."""
+    """Named tables, and the ``journal`` folder in which the runs on them are recorded."""
 
     def __init__(self, spark: SparkSession, journal: str, tables: Mapping[str, Table]):
         self.spark, self.journal, self.tables = spark, journal.rstrip("/"), dict(tables)
-        self._versions = Journal(spark, f"{self.journal}/versions")
+        self.journal_folder = Folder(spark, journal)
+        self._committed = Folder(spark, self.journal_folder / COMMITTED)
+        self._spent_folders: list[str] = []
+        self._is_checked = False
 
     def side_output(self, name: str) -> str:
         """The folder below which every run puts what it keeps under that name."""
-        return f"{self.journal}/{name}"
-
-    def snapshot(self, number: int | None = None) -> Snapshot:
-        """The tables as of a version, by default the latest."""
-        version = self._versions.version(self._versions.latest_number() if number is None else number)
-        if version.number == 0:
-            self._refuse_foreign_files()
-        return Snapshot(self, version)
+        return self.journal_folder / f"{KEPT}/{name}"
 
-    def pinned_snapshot(self, name: str) -> Snapshot:
-        """The tables as they were when this name was first asked for, which may be before a restart."""
-        receipt = self.apply(f"pin {name}", lambda run: run.report(version=run.snapshot.version.number))
-        return self.snapshot(receipt.report["version"])
+    def labels(self) -> list[str]:
+        """The markers that runs have published, in order."""
+        self._finish_committed()
+        return Folder(self.spark, self.journal_folder / LABELS).names()
 
     def read(self, name: str, sponsor_id: str | None = None) -> DataFrame:
-        """A table as of the latest version. Use one ``snapshot`` to read several consistently."""
-        return self.snapshot().read(name, sponsor_id)
+        """One sponsor's rows of a table, or all. A table whose location doesn't exist yet is empty.
 
-    def read_parts(self, name: str, parts: Sequence[Part], sponsor_id: str | None = None) -> DataFrame:
-        """The rows in those of ``parts``, oldest first, that belong to the named table."""
-        folders = [part.folder for part in parts if part.table == name and part.folder]
-        return self.tables[name].read_parts(self.spark, folders, sponsor_id)
-
-    def apply(self, run_id: str, work: Callable[[Run], object], as_of: Snapshot | None = None) -> Receipt:
-        """Call ``work`` and publish its writes, unless a run with this id has been published before.
-
-        The run reads the latest version, or ``as_of``. If another run meanwhile decided on the same
-        rows, it starts over on the new state. After a stop, call this again with the same input.
+        Like any read of plain files, the result is good until a run replaces those files.
+        """
+        table = self.tables[name]
+        with _renaming:
+            self._finish_committed()
+            if table.is_files and not table.name and not Folder(self.spark, table.location).holds(""):
+                return table.read_entries(self.spark, [])
+            return table.read(self.spark, sponsor_id)
+
+    def apply(self, run_id: str | None, work: Callable[[Run], object]) -> Receipt:
+        """Call ``work`` and publish its writes, unless a run with this id has done so before.
+
+        After a stop, call this again with the same input. A run without an id records no steps and never
+        counts as a repeat. Tables that can't take their writes are refused before anything is written.
         """
-        folder = f"{self.journal}/runs/{hashlib.sha256(run_id.encode()).hexdigest()}"
-        for attempt in itertools.count():
-            snapshot, receipt = self._attempt(work, Folder(self.spark, f"{folder}/{attempt}"), as_of)
-            if self._publish(run_id, snapshot.version, receipt):
-                log.info("Run %s %s: %s", run_id, "had finished" if receipt.is_repeat else "finished", receipt.report)
-                return receipt
-            log.info("Run %s overlaps with another run and starts over", run_id)
-            as_of = None
-
-    def _attempt(
-        self, work: Callable[[Run], object], records: Folder, as_of: Snapshot | None
-    ) -> tuple[Snapshot, Receipt]:
-        """Do what is left of the attempt that ``records`` describes."""
-        start = records.read_record("start")
-        snapshot = self.snapshot(start["version"]) if start else as_of or self.snapshot()
-        if outcome := records.read_record("outcome"):
-            return snapshot, Receipt.from_record(self, outcome, is_repeat=True)
-        run = Run(snapshot, records)
+        self._finish_committed()
+        self._check_tables()
+        run_key = hashlib.sha256(run_id.encode()).hexdigest() if run_id else uuid.uuid4().hex
+        records = Folder(self.spark, self.journal_folder / f"{RUNS}/{run_key}")
+        if outcome := records.read_record(run_key):
+            log.info("Run %s had finished: %s", run_id, outcome["report"])
+            return Receipt.from_record(self, outcome)
+
+        run = Run(self, records if run_id else None)
         work(run)
-        return snapshot, run.finish()
-
-    def _publish(self, run_id: str, seen: Version, receipt: Receipt) -> bool:
-        """Claim the first free version after ``seen``, unless one in between clashes with the run."""
-        written = [part for part in receipt.written if self.tables[part.table].is_files]
-        if not written and not receipt.labels:
-            return True
-        latest = seen
-        while True:
-            latest = self._versions.propose(latest.followed_by(run_id, written, receipt.labels, seen.number))
-            if latest.run_id == run_id:
-                receipt.version = latest.number
-                return True
-            if set(receipt.labels) & set(latest.labels) or any(self._clashes(part, latest) for part in written):
-                return False
-
-    def _clashes(self, mine: Part, other: Version) -> bool:
-        """Whether a run that ``mine`` didn't see has decided on the same rows."""
-        theirs = [part for part in other.written if part.table == mine.table and not part.is_blind]
-        if mine.is_blind or not theirs:
-            return False
-        key = list(self.tables[mine.table].key)
-        if not key or any(part.replaces for part in [mine, *theirs]):
-            return True
-        shared = self.read_parts(mine.table, [mine]).join(self.read_parts(mine.table, theirs), key, "left_semi")
-        return not shared.isEmpty()
-
-    def _refuse_foreign_files(self) -> None:
-        """Taking somebody's existing table for an empty one would make every member look new."""
-        for name, table in self.tables.items():
-            entries = Folder(self.spark, table.location).names() if table.is_files else []
-            if not all(entry.startswith(PART_PREFIX) for entry in entries):
-                raise ValueError(f"{table.location} holds other files; import them into an empty {name} table")
+        if run_id or run.receipt.switches:
+            self._publish(run_key, run)
+        for folder in run.made_folders:
+            self.journal_folder.discard_at_exit(folder)
+            self._spent_folders.append(folder)
+        log.info("Run %s finished: %s", run_id, run.receipt.report)
+        return run.receipt
+
+    def discard_staged(self) -> None:
+        """Delete now, rather than at exit, what the runs finished through this object have staged."""
+        while self._spent_folders:
+            self.journal_folder.discard(self._spent_folders.pop())
+
+    def _check_tables(self) -> None:
+        with _renaming:
+            if not self._is_checked:
+                for table in self.tables.values():
+                    table.require_writable(self.spark)
+                self._is_checked = True
+
+    def _publish(self, run_key: str, run: Run) -> None:
+        with _renaming:
+            for staged in run.receipt.switches.values():
+                staged.require_unchanged(self.spark)
+            self._committed.claim_record(run_key, run.receipt.as_record())
+            self._finish_committed()
+        for staged in run.made_switches:
+            staged.tidy(self.spark)
+
+    def _finish_committed(self) -> None:
+        """Make the renames of each committed run. Its marker then moves to its records, as its outcome."""
+        with _renaming:
+            for run_key in self._committed.names():
+                receipt = Receipt.from_record(self, self._committed.read_record(run_key))
+                for name, staged in receipt.switches.items():
+                    staged.complete(self.spark)
+                    self._tell_catalog(name, is_partitioned=staged.depth > 0)
+                for label in receipt.labels:
+                    Folder(self.spark, self.journal_folder / f"{LABELS}/{label}").create()
+                self._committed.move(run_key, Folder(self.spark, self.journal_folder / f"{RUNS}/{run_key}"))
+
+    def _tell_catalog(self, name: str, is_partitioned: bool) -> None:
+        if catalog_name := name in self.tables and self.tables[name].name:
+            if is_partitioned:
+                self.spark.sql(f"REPAIR TABLE {catalog_name} SYNC PARTITIONS")
+            self.spark.catalog.refreshTable(catalog_name)

@@ -1,135 +1,213 @@
-"""A table as a format, options and a location, always read with its declared schema."""
+"""An ordinary table, addressed by its catalog name or by format, options and location."""
 
 import hashlib
-import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollkeeper.plans.groups import first_per_key
 from rollkeeper.plans.scratch import observed
 from rollkeeper.schemas import STATUS_SCHEMA
-from rollkeeper.sources.folders import Folder
-from rollkeeper.sources.formats import FILE_FORMATS, PARQUET_OPTIONS
+from rollkeeper.sources.folders import Folder, partition_name
+from rollkeeper.sources.formats import FILE_FORMATS, PARQUET_OPTIONS, SELF_DESCRIBING_FORMATS
 
-PART_PREFIX = "rows-"
+# How a table takes an upsert: its files are written anew, it supports MERGE INTO, or an append replaces by key.
+REWRITE, MERGE, KEYED_APPEND = UPSERT_MODES = ("rewrite", "merge", "keyed_append")
+
+
+class TableError(ValueError):
+    """A table can't be loaded, or can't take the write that a job needs."""
+
+
+@dataclass(frozen=True)
+class Division:
+    """A partition column, and the SQL expression that gives a row's value for it. One key must have one value."""
+
+    name: str
+    expression: str
+
+    def value(self) -> Column:
+        return F.expr(self.expression).cast("string")
+
+
+# A folder named by the id itself would turn '' into null, and merge ids that differ in case on some file systems.
+BY_SPONSOR = Division("sponsor", "sha2(sponsor_id, 256)")
+
+
+def by_week(time: str) -> Division:
+    """One partition for each week of a date or time column, named by its Monday."""
+    return Division("week", f"trunc(cast({time} AS date), 'week')")
 
 
 @dataclass(frozen=True)
 class Table:
     """Where and how a table is kept.
 
-    ``format`` is a file format or the name of any other Spark data source, such as the connector of
-    a keyed database, which ``options`` then address. With a ``key``, a newer row replaces an older
-    one. ``by_sponsor`` gives each sponsor its own folder, so that reading one lists no other's files.
+    ``format`` is a file format or the name of any other Spark data source, which ``options`` then address.
+    Without a ``schema``, the table is read with the columns it has. With a ``key``, a newer row replaces an
+    older one; files are rewritten for that, and any other table needs its ``upsert`` mode stated. A new table
+    of files is partitioned by its ``division``, whereas an existing one keeps the ``partitions`` it has.
     """
 
     location: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    schema: StructType = field(default_factory=lambda: STATUS_SCHEMA)
+    schema: StructType | None = field(default_factory=lambda: STATUS_SCHEMA)
     key: Sequence[str] = ()
-    by_sponsor: bool = False
+    upsert: str | None = None
+    division: Division | None = None
+    partitions: Sequence[str] | None = None
+    name: str | None = None
+
+    @classmethod
+    def named(cls, namespace: str, name: str, **settings: object) -> "Table":
+        """A table of the session's catalogs. The namespace may start with a catalog, as in ``lake.members``."""
+        parts = (part.replace("`", "``") for part in [*namespace.split("."), name] if part)
+        return cls(name=".".join(f"`{part}`" for part in parts), **settings)
 
     def __post_init__(self) -> None:
-        if self.is_files and not self.location:
-            raise ValueError(f"A {self.format} table needs a location")
+        if self.is_files and not (self.location or self.name):
+            raise TableError(f"A {self.format} table needs a location or a name")
+
+    def __str__(self) -> str:
+        return self.name or self.location or f"the {self.format} table"
 
     @property
     def is_files(self) -> bool:
         return self.format.lower() in FILE_FORMATS
 
-    def read(self, spark: SparkSession, sponsor_id: str | None = None) -> DataFrame:
-        """One sponsor's rows, or all rows. No character of the id has a special meaning."""
-        if self.is_files and self.by_sponsor:
-            return self._read_folders(spark, [self.location], sponsor_id)
-        reader = self._reader(spark) if self.is_files else spark.read.format(self.format).options(**self.options)
-        return _of_sponsor(self.conform(reader.load(self.location)), sponsor_id)
-
-    def read_parts(self, spark: SparkSession, parts: Sequence[str], sponsor_id: str | None = None) -> DataFrame:
-        """Like ``read``, from the named results of ``write_part``. For a key, the last part to have it counts."""
-
-        def rows_of(*names: str) -> DataFrame:
-            return self._read_folders(spark, [f"{self.location}/{name}" for name in names], sponsor_id)
-
-        if not self.key or len(parts) < 2:
-            return rows_of(*parts)
-        bulk, *later = parts
-        newest = written_since = rows_of(*later)
-        if len(later) > 1:
-            aged = (rows_of(part).withColumn("_age", F.lit(age)) for age, part in enumerate(reversed(later)))
-            newest = first_per_key(reduce(DataFrame.union, aged), self.key, [F.asc("_age")]).drop("_age")
-        # The bulk of the table is only filtered, which needs no shuffle while the later parts are small.
-        return newest.unionByName(rows_of(bulk).join(written_since, list(self.key), "left_anti"))
-
-    def _read_folders(self, spark: SparkSession, paths: list[str], sponsor_id: str | None) -> DataFrame:
-        """Rows that this class wrote. Each folder shows whether it is divided by sponsor, so both kinds can mix."""
-        if sponsor_id is not None:
-            paths = [own for path in paths if (own := _sponsor_folder(Folder(spark, path), sponsor_id))]
-        rows = self._reader(spark).option("recursiveFileLookup", True).load(paths) if paths else self._no_rows(spark)
-        return _of_sponsor(rows, sponsor_id)
-
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format(self.format).schema(self.schema).options(**self._file_options())
-
-    def _no_rows(self, spark: SparkSession) -> DataFrame:
+    def inspected(self, spark: SparkSession) -> "Table":
+        """This table with the format, location and partitions that the catalog or its folders show."""
+        if self.partitions is not None:
+            return self
+        if self.name:
+            return self._as_catalogued(spark)
+        if not self.is_files:
+            return replace(self, partitions=())
+        folder = Folder(spark, self.location)
+        is_new = self.division and not (folder.names() or folder.any_file())
+        return self._laid_out([self.division.name] if is_new else folder.partition_columns(), location=folder.address)
+
+    def _as_catalogued(self, spark: SparkSession) -> "Table":
+        self.read(spark)
+        try:
+            entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
+        except AnalysisException:
+            # Only the session catalog answers. The tables of other catalogs are written through their connector.
+            entry = {}
+        if entry.get("provider", "").lower() not in FILE_FORMATS or "num_buckets" in entry:
+            return replace(self, format="catalog", partitions=())
+        found = {"format": entry["provider"], "options": entry.get("storage_properties", {})}
+        return self._laid_out(entry.get("partition_columns", []), location=entry["location"], **found)
+
+    def _laid_out(self, partitions: Sequence[str], **found: object) -> "Table":
+        known = [self.division, BY_SPONSOR, *(Division(name, name) for name in self.key)]
+        division = next((one for one in known if one and [one.name] == partitions[:1]), None)
+        return replace(self, partitions=tuple(partitions), division=division, **found)
+
+    def read(self, spark: SparkSession, sponsor_id: str | None = None, where: Column | str | None = None) -> DataFrame:
+        """All rows, or those of one sponsor and for which a condition is true. Both reach the source's scan.
+
+        No character of the sponsor's id has a special meaning.
+        """
+        try:
+            if self.name:
+                rows = self.conform(spark.table(self.name))
+            elif sponsor_id is not None and self.is_files and self.inspected(spark).division == BY_SPONSOR:
+                rows = self.read_partitions(spark, [hashlib.sha256(sponsor_id.encode()).hexdigest()])
+            else:
+                rows = self._load(spark, self.location)
+            rows = rows if sponsor_id is None else rows.where(F.col("sponsor_id") == sponsor_id)
+            return rows if where is None else rows.where(where)
+        except AnalysisException as cause:
+            raise TableError(f"Could not load {self}: {cause.getMessage()}") from cause
+
+    def read_partitions(self, spark: SparkSession, values: Iterable[str | None]) -> DataFrame:
+        """The rows with any of these values of the division. No other partition's files are even listed."""
+        folder, name = Folder(spark, self.location), self.inspected(spark).division.name
+        return self.read_entries(spark, filter(folder.holds, {partition_name(spark, name, value) for value in values}))
+
+    def read_entries(self, spark: SparkSession, names: Iterable[str]) -> DataFrame:
+        """The rows in some of the files or folders below the location."""
+        if paths := [f"{self.location}/{name}" for name in sorted(names)]:
+            return self._load(spark, paths, **({"basePath": self.location} if self.partitions else {}))
         nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
         return spark.range(0).limit(0).select(*nulls)
 
+    def _load(self, spark: SparkSession, paths: str | list[str] | None, **options: str) -> DataFrame:
+        reader = spark.read.format(self.format).options(**self._all_options(), **options)
+        return self.conform((reader.schema(self.schema) if self.schema and self.is_files else reader).load(paths))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``, in their declared order and types."""
-        if [(c.name, c.dataType) for c in rows.schema] == [(c.name, c.dataType) for c in self.schema]:
+        if not self.schema or _types(rows.schema) == _types(self.schema):
             return rows
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
 
+    def require_writable(self, spark: SparkSession) -> None:
+        """Raise TableError if a write could leave a key twice, or lose or retype a column."""
+        table = self.inspected(spark)
+        if self.key and self.upsert not in ((None, REWRITE) if table.is_files else (MERGE, KEYED_APPEND)):
+            raise TableError(
+                f"{self} can't be upserted by key. Unbucketed files take the mode '{REWRITE}'; "
+                f"any other table must be declared '{MERGE}' or '{KEYED_APPEND}'"
+            )
+        if self.key and self.upsert == MERGE:
+            try:
+                table._merge(table.read_entries(spark, []))
+            except PySparkException as cause:
+                raise TableError(f"{self} can't be upserted by key: it doesn't support MERGE INTO") from cause
+        if table.is_files and (own_schema := table._own_schema(spark)):
+            differences = {*_types(own_schema)} ^ {*_types(self.schema)}
+            if strangers := {name for name, _ in differences} - {*table.partitions}:
+                raise TableError(f"{self} differs from its declared layout in: {', '.join(sorted(strangers))}")
+
+    def _own_schema(self, spark: SparkSession) -> StructType | None:
+        if self.name:
+            return spark.table(self.name).schema
+        if self.format.lower() in SELF_DESCRIBING_FORMATS and (file := Folder(spark, self.location).any_file()):
+            return replace(self, schema=None)._load(spark, file).schema
+        return None
+
     def create(self, rows: DataFrame) -> int:
         """Write ``rows`` as a new table of files and return their number. Never overwrites."""
-        return self._write_files(rows, self.location)
-
-    def write_part(self, rows: DataFrame) -> tuple[str | None, int]:
-        """Write ``rows`` to a new sub-folder; return its name and their number. No rows, no folder."""
-        part = f"{PART_PREFIX}{uuid.uuid4().hex}"
-        count = self._write_files(rows, f"{self.location}/{part}")
-        if count == 0:
-            Folder(rows.sparkSession, self.location).discard(part)
-        return (part if count else None), count
-
-    def send(self, rows: DataFrame) -> int:
-        """Append staged ``rows``, if any, through the connector. A keyed database takes that as an upsert."""
-        count = rows.count()
-        if count:
-            rows.write.format(self.format).options(**self.options).mode("append").save(self.location)
-        return count
-
-    def _write_files(self, rows: DataFrame, path: str) -> int:
-        rows = self.conform(rows)
-        if self.by_sponsor:
-            # A folder named by the id itself would turn '' into null and merge ids that differ in
-            # case on some file systems. Rebalancing splits large sponsors and packs small ones.
-            rows = rows.withColumn("sponsor", F.sha2("sponsor_id", 256)).hint("rebalance", "sponsor")
+        table, rows = self.inspected(rows.sparkSession), self.conform(rows)
+        if table.division and table.division.name not in rows.columns:
+            rows = rows.withColumn(table.division.name, table.division.value())
+        if table.partitions:
+            # Rebalancing splits large partitions and gives each small one a single file.
+            rows = rows.hint("rebalance", *table.partitions)
         rows, written = observed(rows, rows=F.count("*"))
-        writer = rows.write.format(self.format).options(**self._file_options())
-        (writer.partitionBy("sponsor") if self.by_sponsor else writer).save(path)
+        rows.write.format(self.format).options(**self._all_options()).save(self.location, partitionBy=table.partitions)
         return written.get["rows"]
 
-    def _file_options(self) -> dict[str, str]:
-        return {**FILE_FORMATS.get(self.format.lower(), {}), **self.options}
+    def send(self, rows: DataFrame) -> None:
+        """Write ``rows`` through the table's own connector: by MERGE INTO if that is its mode, else as an append."""
+        if self.key and self.upsert == MERGE:
+            self._merge(rows)
+        elif self.name:
+            rows.select(*rows.sparkSession.table(self.name).columns).write.insertInto(self.name)
+        else:
+            rows.write.format(self.format).options(**self.options).mode("append").save(self.location)
 
+    def _merge(self, rows: DataFrame) -> None:
+        target = self.name or f"{self.format}.`{self.location}`"
+        same_key = reduce(and_, (F.col(f"{target}.{name}") == F.col(f"news.{name}") for name in self.key))
+        rows.alias("news").mergeInto(target, same_key).whenMatched().updateAll().whenNotMatched().insertAll().merge()
 
-def _of_sponsor(rows: DataFrame, sponsor_id: str | None) -> DataFrame:
-    return rows if sponsor_id is None else rows.where(F.col("sponsor_id") == sponsor_id)
+    def _all_options(self) -> dict[str, str]:
+        """A catalog table's other readers know only the options that the catalog has."""
+        return {**({} if self.name else FILE_FORMATS.get(self.format.lower(), {})), **self.options}
 
 
-def _sponsor_folder(folder: Folder, sponsor_id: str) -> str | None:
-    """The narrowest folder that holds all of a sponsor's rows, or None if it has none."""
-    own = f"sponsor={hashlib.sha256(sponsor_id.encode()).hexdigest()}"
-    if folder.holds(own):
-        return folder / own
-    return None if folder.holds_any("sponsor=") else folder.location
+def _types(schema: StructType) -> list[tuple]:
+    return [(column.name, column.dataType) for column in schema]
 
 
 def write_routed(rows: DataFrame, route: str, location: str) -> DataFrame:

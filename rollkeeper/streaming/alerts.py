@@ -2,9 +2,11 @@
 
 A join of the two streams would pair every claim of a placeholder id with every one of its notices.
 Instead, both go to one table of events, and each batch redoes a point-in-time lookup for the members
-it mentions. An alert is keyed by its claim, so a nearer notice that comes late corrects it.
+it mentions. Both tables are partitioned by week, and a batch reads only the weeks in which its events can
+match. An alert is keyed by its claim, so a nearer notice that comes late corrects it.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from rollkeeper.plans.as_of import as_of_join
 from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.schemas import KEY, LONG, TEXT, TIME, layout
 from rollkeeper.sources.store import Run, Store
-from rollkeeper.sources.tables import Table
+from rollkeeper.sources.tables import Table, by_week
 from rollkeeper.streaming.sinks import start_runs
 
 EVENTS = "events"
@@ -26,12 +28,14 @@ ALERTS = "alerts"
 EVENT_SCHEMA = layout(write_id=LONG, platform_id=TEXT, sponsor_id=TEXT, transaction_date=TIME)
 ALERT_SCHEMA = layout(write_id=LONG, platform_id=TEXT, sponsor_id=TEXT, claimed_at=TIME, notice_at=TIME)
 
+_BY_WEEK = by_week("transaction_date")
+
 
 def alert_store(spark: SparkSession, folder: str) -> Store:
     """The ``alerts``, and all ``events`` seen so far, matched or not."""
     tables = {
-        EVENTS: Table(f"{folder}/{EVENTS}", schema=EVENT_SCHEMA),
-        ALERTS: Table(f"{folder}/{ALERTS}", schema=ALERT_SCHEMA, key=("write_id",)),
+        EVENTS: Table(f"{folder}/{EVENTS}", schema=EVENT_SCHEMA, division=_BY_WEEK),
+        ALERTS: Table(f"{folder}/{ALERTS}", schema=ALERT_SCHEMA, key=("write_id",), division=by_week("claimed_at")),
     }
     return Store(spark, f"{folder}/journal", tables)
 
@@ -43,17 +47,29 @@ def start_claim_alerts(
     claims = writes.where(F.col("status") == CLAIMED).select(*EVENT_SCHEMA.names)
     notices = records.where(terminates()).select(F.lit(None), *KEY, "transaction_date")
     events = claims.union(notices).where(has_key() & F.isnotnull("transaction_date"))
+    reach = math.ceil(within / timedelta(weeks=1))
 
     def work(run: Run, batch: DataFrame) -> None:
-        earlier = run.read(EVENTS)
-        if run.add(EVENTS, batch.distinct()):
-            arrived = run.receipt.written_rows(EVENTS)
-            concerned = salted_lookup(earlier, arrived.select(*KEY).distinct(), KEY, "left_semi").union(arrived)
-            run.add(ALERTS, _alerts(concerned, earlier.union(arrived), within))
+        if not run.add(EVENTS, batch.distinct()):
+            return
+        arrived = run.receipt.written_rows(EVENTS)
+        nearby = run.read_near(EVENTS, _weeks_around(arrived, -reach, reach))
+        # An earlier claim may have its notice in a week that wasn't read, and the batch can't change its alert.
+        open_weeks = [week for (week,) in _weeks_around(arrived, 0, reach).select(_BY_WEEK.value()).collect()]
+        relevant = nearby.where(F.isnull("write_id") | _BY_WEEK.value().isin(open_weeks))
+        concerned = salted_lookup(relevant, arrived.select(*KEY).distinct(), KEY, "left_semi").union(arrived)
+        run.add(ALERTS, _alerts(concerned, nearby.union(arrived), within))
 
     return start_runs(events, store, "claim-alerts", work, trigger)
 
 
+def _weeks_around(events: DataFrame, first: int, last: int) -> DataFrame:
+    """One day of every week that lies from ``first`` to ``last`` weeks after that of an event."""
+    mondays = events.select(_BY_WEEK.value().cast("date").alias("monday")).distinct()
+    days = F.sequence(F.date_add("monday", 7 * first), F.date_add("monday", 7 * last), F.expr("INTERVAL 7 DAYS"))
+    return mondays.select(F.explode(days).alias("transaction_date")).distinct()
+
+
 def _alerts(events: DataFrame, all_events: DataFrame, within: timedelta) -> DataFrame:
     claims, notices = events.where(F.isnotnull("write_id")), events.where(F.isnull("write_id")).drop("write_id")
     matched = as_of_join(claims, notices, KEY, "transaction_date", like=all_events)

@@ -12,11 +12,11 @@ from rollkeeper.operators.status import with_stored
 from rollkeeper.plans.groups import first_per_key
 from rollkeeper.plans.joins import narrowed
 from rollkeeper.schemas import BACKLOG_SCHEMA, DATE, LONG, TEXT, layout
-from rollkeeper.sources.formats import PARQUET_OPTIONS
 from rollkeeper.sources.store import Run, Store
-from rollkeeper.sources.tables import Table
-from rollkeeper.streaming.sinks import start, start_runs, start_update_runs
+from rollkeeper.sources.tables import Division, Table, by_week
+from rollkeeper.streaming.sinks import start_runs, start_update_runs
 
+ROUTED = "records"
 FIRST_RECORDS = "first_records"
 DAILY_COUNTS = "daily_counts"
 
@@ -28,49 +28,53 @@ DAILY_COUNTS_SCHEMA = layout(
 )
 
 
-def route_records(records: DataFrame, current: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def route_records(records: DataFrame, current: DataFrame) -> DataFrame:
     """``records`` with their ``status`` and ``route``: null_key, other_sponsor, new, changed or unchanged."""
     stored, status = F.col("stored"), F.col("status")
-    judged = with_stored(conform_feed(records, ["delivered_by"]), current, like=like)
+    judged = with_stored(conform_feed(records, ["delivered_by"]), current)
     outcome = F.when(stored.isNull(), "new").when(is_change(status, stored), "changed").otherwise("unchanged")
     route = F.coalesce(rejection_reason(), outcome)
     return judged.withColumn("status", derived_status(stored)).withColumn("route", route).drop("stored")
 
 
-def start_routing(
-    records: DataFrame, current: DataFrame, folder: str, like: DataFrame | None = None, **trigger: object
-) -> StreamingQuery:
+def start_routing(records: DataFrame, current: DataFrame, folder: str, **trigger: object) -> StreamingQuery:
     """Write each record, judged against a fixed ``current`` table, to ``<folder>/records/route=<route>``.
 
-    A stream can't be sampled. Pass stored records ``like`` it to have their hot keys spread from the start;
-    any others are left to adaptive execution.
+    Each micro-batch is sampled for its own hot keys, and a small one doesn't shuffle the table.
     """
-    writer = route_records(records, current, like).writeStream.format("parquet").partitionBy("route")
-    return start(writer.options(path=f"{folder}/records", **PARQUET_OPTIONS), f"{folder}/progress", trigger)
+    store = _routed_store(current.sparkSession, folder, conform_feed(records, ["delivered_by"]).schema)
+    return start_runs(records, store, "routing", lambda run, batch: run.add(ROUTED, route_records(batch, current)), trigger)
 
 
 def read_routed(spark: SparkSession, folder: str, schema: StructType = BACKLOG_SCHEMA) -> DataFrame:
-    """All that ``start_routing`` has written. Spark's own log of the folder hides unfinished batches."""
-    return spark.read.schema(layout(schema, status=TEXT, route=TEXT)).parquet(f"{folder}/records")
+    """All that ``start_routing`` has written."""
+    return _routed_store(spark, folder, schema).read(ROUTED)
+
+
+def _routed_store(spark: SparkSession, folder: str, schema: StructType) -> Store:
+    table = Table(f"{folder}/{ROUTED}", schema=layout(schema, status=TEXT, route=TEXT), division=Division("route", "route"))
+    return Store(spark, f"{folder}/journal", {ROUTED: table})
 
 
 def first_records_store(spark: SparkSession, folder: str, schema: StructType = BACKLOG_SCHEMA) -> Store:
-    """The ``first_records`` passed on so far, each with the ``fingerprint`` of its content."""
-    table = Table(f"{folder}/{FIRST_RECORDS}", schema=layout(schema, fingerprint=BinaryType()))
+    """The ``first_records`` passed on so far, by the week of their own time, each with a ``fingerprint``."""
+    columns = layout(schema, fingerprint=BinaryType())
+    table = Table(f"{folder}/{FIRST_RECORDS}", schema=columns, division=by_week("transaction_date"))
     return Store(spark, f"{folder}/journal", {FIRST_RECORDS: table})
 
 
 def start_deduplication(records: DataFrame, store: Store, **trigger: object) -> StreamingQuery:
     """Append each distinct record once to a ``first_records_store``, with its earliest ``batch_date``.
 
-    Repeats may come at any later time, so the output's own fingerprint column serves as the memory. A
-    streaming ``dropDuplicates`` would send all copies of a record to one task and keep any date.
+    Repeats may come at any later time, so the output's own fingerprint column serves as the memory. A repeat
+    has the same ``transaction_date``, so a batch reads only the weeks of its own records. A streaming
+    ``dropDuplicates`` would send all copies of a record to one task and keep any date.
     """
     content = fingerprint(name for name in records.columns if name != "batch_date")
 
     def work(run: Run, batch: DataFrame) -> None:
         earliest = first_per_key(batch, ["fingerprint"], [F.asc("batch_date")])
-        seen = narrowed(run.read(FIRST_RECORDS).select("fingerprint"), batch, ["fingerprint"])
+        seen = narrowed(run.read_near(FIRST_RECORDS, batch).select("fingerprint"), batch, ["fingerprint"])
         run.add(FIRST_RECORDS, earliest.join(seen, "fingerprint", "left_anti"))
 
     return start_runs(records.withColumn("fingerprint", content), store, "deduplication", work, trigger)

@@ -11,21 +11,47 @@ from rollkeeper.plans.scratch import scratch_path
 from rollkeeper.sources.folders import Folder
 from rollkeeper.sources.formats import PARQUET_OPTIONS
 
+# A bound on one micro-batch for services that may take their input in any order and grouping.
+BATCH_BYTES = 64 << 30
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+
+def read_arrivals(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    *,
+    max_bytes: int | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """The Parquet files that arrive below ``folder``, as a stream.
 
-    Move each delivery in as one finished sub-folder. A micro-batch then holds whole deliveries, however
-    many files they have.
+    Move each delivery in as one finished sub-folder. A micro-batch then holds whole deliveries, however many
+    files they have, and the services that need those cut it into bounded runs themselves. For the others,
+    ``max_bytes`` bounds the micro-batch.
+
+    An aggregation's state has as many parts as there are shuffle partitions at its first start, for the life of
+    its checkpoint. ``state_partitions`` sets that for this stream alone, in a session of its own.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    if state_partitions:
+        spark = _copy_of(spark)
+        spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(folder)
+
+
+def _copy_of(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    return session
 
 
 class Replay:
     """A stored table laid out as files, one folder per value of ``arrival``, to arrive in that order."""
 
-    def __init__(self, rows: DataFrame, arrival: Column):
-        self._spark, self._schema = rows.sparkSession, rows.schema
+    def __init__(self, rows: DataFrame, arrival: Column, max_bytes: int | None = None):
+        self._spark, self._schema, self._max_bytes = rows.sparkSession, rows.schema, max_bytes
         root = scratch_path(self._spark, "replay")
         self._waiting, self._inbox = Folder(self._spark, f"{root}/waiting"), Folder(self._spark, f"{root}/inbox")
         writer = rows.withColumn("arrival", arrival).write.options(**PARQUET_OPTIONS)
@@ -33,7 +59,7 @@ class Replay:
         self._inbox.create()
 
     def stream(self) -> DataFrame:
-        return read_arrivals(self._spark, self._inbox.location, self._schema)
+        return read_arrivals(self._spark, self._inbox.location, self._schema, max_bytes=self._max_bytes)
 
     def deliver(self, share: float) -> None:
         """Let the first ``share`` of the waiting folders arrive."""

@@ -14,17 +14,17 @@ from rollkeeper.plans.scratch import scratch_path
 from rollkeeper.schemas import KEY
 from rollkeeper.sources.status_tables import CURRENT, import_tables, working_copy
 from rollkeeper.streaming import alerts, feeds, status
-from rollkeeper.streaming.inbox import Replay, play
+from rollkeeper.streaming.inbox import BATCH_BYTES, Replay, play
 
 
-def _deliveries(data: Dataset, columns: Sequence[str] = ("*",)) -> Replay:
-    """The backlog in whole deliveries, oldest first."""
-    return Replay(data.backlog.select(*columns), F.col("batch_date"))
+def _deliveries(data: Dataset, columns: Sequence[str] = ("*",), max_bytes: int | None = None) -> Replay:
+    """The backlog, oldest first: in whole deliveries, unless ``max_bytes`` cuts them."""
+    return Replay(data.backlog.select(*columns), F.col("batch_date"), max_bytes)
 
 
 def _writes(data: Dataset, columns: Sequence[str] = ("*",)) -> Replay:
     """All queued writes in two arbitrary halves, since a queue promises no order."""
-    return Replay(data.writes.select(*columns), F.xxhash64("write_id") < 0)
+    return Replay(data.writes.select(*columns), F.xxhash64("write_id") < 0, BATCH_BYTES)
 
 
 def stream_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def stream_feed_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of each delivery were routed as rejected, new, changed or unchanged."""
     data = Dataset(spark, data_dir)
     folder = scratch_path(spark, "routed-feed")
-    play(partial(feeds.start_routing, current=data.current, folder=folder, like=data.backlog), _deliveries(data))
+    play(partial(feeds.start_routing, current=data.current, folder=folder), _deliveries(data, max_bytes=BATCH_BYTES))
     routes = feeds.read_routed(spark, folder).groupBy("batch_date", "delivered_by", "route")
     return routes.agg(F.count("*").alias("row_count"))
 
@@ -71,7 +71,8 @@ def stream_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, terminations, missing flags and late arrivals per sponsor and day."""
     store = feeds.daily_counts_store(spark, scratch_path(spark, "daily-counts"))
-    play(partial(feeds.start_daily_counts, store=store), _deliveries(Dataset(spark, data_dir), feeds.COUNTED_COLUMNS))
+    deliveries = _deliveries(Dataset(spark, data_dir), feeds.COUNTED_COLUMNS, BATCH_BYTES)
+    play(partial(feeds.start_daily_counts, store=store), deliveries)
     return store.read(feeds.DAILY_COUNTS)
 
 
@@ -80,6 +81,6 @@ def stream_claims_after_termination(spark: SparkSession, data_dir: str) -> DataF
     data = Dataset(spark, data_dir)
     store = alerts.alert_store(spark, scratch_path(spark, "claim-alerts"))
     writes = _writes(data, ["write_id", *KEY, "transaction_date", "status"])
-    deliveries = _deliveries(data, ["batch_date", *KEY, "transaction_date", "is_terminated"])
+    deliveries = _deliveries(data, ["batch_date", *KEY, "transaction_date", "is_terminated"], BATCH_BYTES)
     play(partial(alerts.start_claim_alerts, store=store), writes, deliveries)
     return store.read(alerts.ALERTS)

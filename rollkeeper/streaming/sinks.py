@@ -1,24 +1,13 @@
 """Starting streams, and writing their micro-batches to a store exactly once."""
 
-import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rollkeeper.maintenance.housekeeping import consolidate
-from rollkeeper.plans.scratch import scratch_folder
-from rollkeeper.sources.folders import Folder
-from rollkeeper.sources.formats import PARQUET_OPTIONS
+from rollkeeper.plans.scratch import scratch_path, short_lived_scratch
 from rollkeeper.sources.store import Run, Store
-
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def start(writer: DataStreamWriter, checkpoint: str, trigger: Mapping[str, object]) -> StreamingQuery:
-    """Start or resume a stream whose progress is saved in ``checkpoint``."""
-    return (writer.trigger(**trigger) if trigger else writer).option("checkpointLocation", checkpoint).start()
+from rollkeeper.sources.tables import Table
 
 
 def start_batches(
@@ -28,16 +17,19 @@ def start_batches(
     handle: Callable[[DataFrame, int], object],
     trigger: Mapping[str, object],
 ) -> StreamingQuery:
-    """Pass each micro-batch and its number to ``handle``, and keep the store from fragmenting.
+    """Start or resume a stream that passes each micro-batch and its number to ``handle``.
 
-    The stream's progress lies in the store's journal, so the two can only be reset together.
+    What a batch has staged goes once it is done. The stream's progress lies in the store's journal, so the two
+    can only be reset together.
     """
 
     def handle_and_tidy(batch: DataFrame, number: int) -> None:
-        handle(batch, number)
-        consolidate(store)
+        with short_lived_scratch(store.spark):
+            handle(batch, number)
+        store.discard_staged()
 
-    return start(writer.foreachBatch(handle_and_tidy), f"{store.journal}/streams/{name}", trigger)
+    writer = writer.foreachBatch(handle_and_tidy).option("checkpointLocation", f"{store.journal}/streams/{name}")
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def start_runs(
@@ -59,37 +51,8 @@ def start_update_runs(
     def handle(updated: DataFrame, number: int) -> None:
         # Computing the batch is what advances the aggregation's state. That must happen exactly once,
         # also if the run turns out to have been applied before.
-        with _saved_for_now(updated, store.spark) as saved:
-            store.apply(f"{name} {number}", lambda run: work(run, saved))
-
-    with _state_defaults(groups.sparkSession):
-        return start_batches(groups.writeStream.outputMode("update"), store, name, handle, trigger)
-
-
-@contextmanager
-def _saved_for_now(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """``rows`` as read from a new scratch folder, which goes again afterwards so that a service fills no disk."""
-    scratch, name = scratch_folder(spark), f"micro-batch-{uuid.uuid4().hex}"
-    rows.write.options(**PARQUET_OPTIONS).parquet(scratch / name)
-    try:
-        yield spark.read.schema(rows.schema).parquet(scratch / name)
-    finally:
-        scratch.discard(name)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, a stream started here keeps its state on disk, in a part per core."""
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+        saved = Table(scratch_path(store.spark, "micro-batch"), schema=updated.schema)
+        saved.create(updated)
+        store.apply(f"{name} {number}", lambda run: work(run, saved.read(store.spark)))
+
+    return start_batches(groups.writeStream.outputMode("update"), store, name, handle, trigger)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollkeeper.functions.status import has_key
-from rollkeeper.jobs.backlog import BatchWork, apply_new_batches, records_of, split_applied, write_batches
+from rollkeeper.jobs import backlog
+from rollkeeper.jobs.backlog import LATE_RECORDS, BatchWork, RunSize
 from rollkeeper.jobs.queue import KEYLESS_WRITES
-from rollkeeper.operators.backlog import batch_dates, change_notices
+from rollkeeper.operators.backlog import batch_sizes, change_notices
 from rollkeeper.operators.writes import last_dated_per_member
 from rollkeeper.schemas import AUDIT_COLUMNS, DATE, FLAG, KEY, REQUIRED_FEED_COLUMNS, TEXT, layout
 from rollkeeper.sources.status_tables import CURRENT
@@ -19,7 +20,6 @@ from rollkeeper.sources.tables import Table
 from rollkeeper.streaming.sinks import start_batches, start_update_runs
 
 NOTICES = "notices"
-LATE_RECORDS = "late_records"
 
 # The columns of a delivery that the status job and the notices use.
 JOB_COLUMNS = (*REQUIRED_FEED_COLUMNS, *AUDIT_COLUMNS, "batch_date")
@@ -29,31 +29,35 @@ _KEY_SCHEMA = layout(platform_id=TEXT, sponsor_id=TEXT)
 NOTICE_SCHEMA = layout(_KEY_SCHEMA, batch_date=DATE, old_status=TEXT, new_status=TEXT, is_new=FLAG)
 
 
-def start_status_job(deliveries: DataFrame, store: Store, **trigger: object) -> StreamingQuery:
+def start_status_job(
+    deliveries: DataFrame, store: Store, run_size: RunSize = RunSize(), **trigger: object
+) -> StreamingQuery:
     """Apply each arriving ``batch_date`` as one run of the status job, to both tables.
 
-    The store records which dates it has applied, so neither a micro-batch delivered again nor a backfill
-    of the same dates changes anything. A date must arrive whole: records that come after their date was
-    applied are kept as ``late_records``, to be delivered again under a later one.
+    Whatever has piled up is admitted in whole dates, ``run_size`` at a time, and each group is published before
+    the next is read. The store records which dates it has applied, so neither a micro-batch delivered again nor
+    a backfill of the same dates changes anything. A date must arrive whole and in order: records that come after
+    their date or a later one was applied are kept as ``late_records``, to be delivered again under a new one.
     """
     records = deliveries.select(*(name for name in deliveries.columns if name in JOB_COLUMNS))
-    return _start_dated_runs(records, store, "status-job", write_batches, trigger)
+    return _start_dated_runs(records, store, "status-job", backlog.write_batches, run_size, trigger)
 
 
 def _start_dated_runs(
-    records: DataFrame, store: Store, name: str, work: BatchWork, trigger: Mapping[str, object]
+    records: DataFrame, store: Store, name: str, work: BatchWork, run_size: RunSize, trigger: Mapping[str, object]
 ) -> StreamingQuery:
     def handle(batch: DataFrame, number: int) -> None:
-        dates = batch_dates(batch)
+        sizes = batch_sizes(batch)
 
         def keep_late_records(run: Run) -> None:
-            late, _ = split_applied(run.snapshot, dates)
-            if late:
-                run.keep(LATE_RECORDS, records_of(batch, late))
+            applied = backlog.applied_dates(store)
+            if late := [day for day in sizes if backlog.is_overtaken(day, applied)]:
+                run.keep(LATE_RECORDS, backlog.records_of(batch, late))
 
         # This is settled first and only once, or a batch delivered again would find its own dates late.
         store.apply(f"{name} {number}", keep_late_records)
-        apply_new_batches(store, batch, dates, work)
+        for _ in backlog.apply_new_batches(store, batch, sizes, work, run_size):
+            store.discard_staged()
 
     return start_batches(records.writeStream, store, name, handle, trigger)
 
@@ -67,7 +71,9 @@ def notice_store(spark: SparkSession, folder: str) -> Store:
     return Store(spark, f"{folder}/journal", tables)
 
 
-def start_change_notices(deliveries: DataFrame, store: Store, **trigger: object) -> StreamingQuery:
+def start_change_notices(
+    deliveries: DataFrame, store: Store, run_size: RunSize = RunSize(), **trigger: object
+) -> StreamingQuery:
     """Append to a ``notice_store`` one notice per ``batch_date`` and member whose status changes."""
 
     def work(run: Run, records: DataFrame, dates: Sequence[date]) -> None:
@@ -75,7 +81,7 @@ def start_change_notices(deliveries: DataFrame, store: Store, **trigger: object)
             members = run.receipt.written_rows(NOTICES).groupBy(*KEY)
             run.add(CURRENT, members.agg(F.max_by("new_status", "batch_date").alias("status")))
 
-    return _start_dated_runs(deliveries.select(*NOTICE_COLUMNS), store, "notices", work, trigger)
+    return _start_dated_runs(deliveries.select(*NOTICE_COLUMNS), store, "notices", work, run_size, trigger)
 
 
 def start_latest_writes(writes: DataFrame, store: Store, **trigger: object) -> StreamingQuery:
@@ -83,7 +89,7 @@ def start_latest_writes(writes: DataFrame, store: Store, **trigger: object) -> S
 
     The stream's state holds each member's best write so far, which settles ties by ``write_id`` across
     batches. That write replaces the stored row unless the row is dated later. So writes may come late,
-    twice or in any order. Those with an incomplete key are kept as ``keyless_writes``.
+    twice or in any order. Those with an incomplete key bypass the state and are kept as ``keyless_writes``.
     """
 
     def work(run: Run, updated: DataFrame) -> None:
@@ -95,4 +101,5 @@ def start_latest_writes(writes: DataFrame, store: Store, **trigger: object) -> S
         outdated = stored.join(usable, list(KEY)).where(is_outdated).select(*KEY)
         run.add(CURRENT, usable.join(outdated, list(KEY), "left_anti"))
 
-    return start_update_runs(last_dated_per_member(writes), store, "latest-writes", work, trigger)
+    updates = last_dated_per_member(writes).union(writes.where(~has_key()))
+    return start_update_runs(updates, store, "latest-writes", work, trigger)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollkeeper.dataset import Dataset
-from rollkeeper.jobs.backlog import replay_backlog
+from rollkeeper.jobs.backlog import LATE_RECORDS, RunSize, replay_backlog
 from rollkeeper.jobs.status_job import run_feed_job
 from rollkeeper.operators.backlog import batch_dates, change_notices
 from rollkeeper.schemas import BACKLOG_SCHEMA
@@ -18,7 +18,7 @@ from tests.support import bag, files_below, frame, read_rows, record, session_se
 def test_a_replay_equals_the_runs_one_by_one(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     replayed, stepped = (working_copy(spark, current=data.current) for _ in range(2))
-    assert len(replay_backlog(replayed, data.backlog, dates_per_run=3)) == 2
+    assert len(replay_backlog(replayed, data.backlog, RunSize(dates=3))) == 2
     for day in BATCH_DATES:
         delivery = data.backlog.where(F.col("batch_date") == day)
         run_feed_job(stepped, delivery, f"ev-{day}", datetime.combine(day, time()))
@@ -54,6 +54,20 @@ def test_no_date_is_applied_twice(spark, new_store, tmp_path):
     assert files_below(tmp_path) == files
 
 
+def test_an_older_date_cannot_overwrite_a_newer_one(spark, new_store):
+    store = new_store()
+    replay_backlog(store, frame(spark, BACKLOG_SCHEMA, [record("a", "true", batch_date=date(2024, 1, 15))]))
+    [receipt] = replay_backlog(store, frame(spark, BACKLOG_SCHEMA, [record("a", None, batch_date=date(2024, 1, 8))]))
+    assert bag(store.read(CURRENT), "status", "event_id") == {("terminated", "ev-2024-01-15"): 1}
+    assert bag(receipt.saved_rows(LATE_RECORDS), "batch_date") == {(date(2024, 1, 8),): 1}
+
+
+def test_runs_take_whole_dates_up_to_their_size():
+    sizes = {date(2024, 1, day): records for day, records in enumerate([4, 6, 1, 50, 1, 1, 1, 1], 1)}
+    groups = RunSize(dates=3, records=10).groups(sizes)
+    assert [[day.day for day in group] for group in groups] == [[1, 2], [3], [4], [5, 6, 7], [8]]
+
+
 def test_a_record_without_a_date_is_refused(spark, new_store):
     with pytest.raises(ValueError, match="needs a batch_date"):
         replay_backlog(new_store(), frame(spark, BACKLOG_SCHEMA, [record("a", "true")]))

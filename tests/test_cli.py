@@ -24,15 +24,20 @@ def command(spark, tmp_path, capsys):
 
 def test_import_guarded_night_and_export(spark, command, data_root, tmp_path):
     data = f"{data_root}/sf0.001"
-    command("import", "--from-current", f"{data}/status_current.parquet", "--by-sponsor")
+
+    def assert_export_matches(definition):
+        command("export", "--output", tmp_path / definition)
+        assert_matches_sql(Table(str(tmp_path / definition)).read(spark), data, sql_statement(definition))
+
+    command("import", "--from-current", f"{data}/status_current.parquet")
+    assert_export_matches("status_table_copy")
     night = ["--feed", f"{data}/member_feed.parquet", "--runs", f"{data}/sponsor_runs.parquet", "--night-id", "n1"]
-    [report] = command("nightly", *night, "--termination-limit", 0.3)
-    assert json.loads(report)["current_rows"] > 0
+    report = json.loads(*command("nightly", *night, "--termination-limit", 0.3, "--undoable"))
+    assert report["current_rows"] > 0
+    assert_export_matches("guarded_status_job")
 
-    for version, definition in {2: "guarded_status_job", 1: "status_table_copy"}.items():
-        output = str(tmp_path / definition)
-        command("export", "--version", version, "--output", output)
-        assert_matches_sql(Table(output).read(spark), data, sql_statement(definition))
+    command("undo", "--undo-rows", report["kept"]["undo_rows"], "--run-id", "u1")
+    assert_matches_sql(Table(str(tmp_path / "store/current")).read(spark), data, sql_statement("status_table_copy"))
 
 
 def test_a_sponsors_csv_feed_with_a_preview(spark, command, tmp_path):
@@ -48,8 +53,8 @@ def test_a_sponsors_csv_feed_with_a_preview(spark, command, tmp_path):
     assert json.loads(command("sponsor", *arguments)[0])["is_repeat"]
 
     command("rebuild", *formats, "--run-id", "r1")
-    [replaced] = command("unused", *formats)
-    assert status_by_id(Table(replaced, "orc").read(spark)) == {"007": "terminated", "7": "unclaimed"}
+    assert all("/staged/" in folder for folder in command("unused", *formats))
+    assert status_by_id(spark.read.orc(str(tmp_path / "now"))) == {"007": "terminated", "7": "unclaimed"}
 
 
 @pytest.mark.parametrize(
@@ -77,7 +82,7 @@ def test_a_night_its_quarantine_and_the_extract(spark, command, data_root, tmp_p
     assert spark.read.parquet(report["kept"]["quarantined_records"]).count() == report["quarantined_records"]
 
     command("queue", "--writes", f"{data}/status_writes.parquet", "--run-id", "q1")
-    assert command("extract", "--since", 1, "--output", output) == ["3"]
+    command("extract", "--last-sent", f"{data}/status_current.parquet", "--output", output)
     assert_matches_sql(spark.read.parquet(output), data, sql_statement("eligibility_extract"))
 
 

@@ -1,11 +1,12 @@
 """Corrections act only where the evidence leaves no doubt, and have nothing to do the second time."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from rollkeeper.corrections.feed import mend_feed, mended_records
 from rollkeeper.corrections.job import refresh_attributes, reinstate, terminate_omitted
+from rollkeeper.maintenance.housekeeping import archive_history
 from rollkeeper.sources.status_tables import CURRENT, HISTORY
 from tests.support import RUN_TIME, bag, feed_of, record, status_by_id, status_row, statuses_of
 
@@ -61,6 +62,21 @@ def test_returning_members_get_their_last_claim_back(spark, new_store):
     assert reinstate(store, feed, "fix-2", RUN_TIME).report == {"history_rows": 0}
 
 
+def test_a_claim_that_has_moved_to_the_archive_comes_back_too(spark, new_store):
+    ended = status_row("a", "terminated", SUMMER)
+    store = new_store([ended], [status_row("a", "claimed", SPRING, cw_user_uuid="account"), ended])
+    assert archive_history(store, AUTUMN, "monthly").report["archive_rows"] == 1
+    reinstate(store, feed_of(spark, record("a", "false", transaction_date=WINTER)), "fix-1", RUN_TIME)
+    assert bag(store.read(CURRENT), "status", "cw_user_uuid") == {("claimed", "account"): 1}
+
+
+def test_a_member_enrolled_after_the_list_was_made_is_spared(spark, new_store):
+    times = {"listed": SPRING, "at the instant": SUMMER, "just after": SUMMER + timedelta(microseconds=1)}
+    store = new_store([status_row(name, "claimed", time) for name, time in times.items()])
+    terminate_omitted(store, feed_of(spark, record("listed", "false", transaction_date=SUMMER)), "fix", RUN_TIME, 0.5)
+    assert status_by_id(store.read(CURRENT).where("status != 'claimed'")) == {"at the instant": "terminated"}
+
+
 def test_only_a_nearly_full_list_terminates_by_omission(spark, new_store):
     stored = [
         status_row(f"{sponsor}{number}", "claimed", sponsor_id=sponsor, cw_user_id="user")

@@ -1,39 +1,25 @@
-"""What downstream systems are told about the changes between two versions."""
+"""What downstream systems are told about the changes between two states of the current table."""
 
-from rollkeeper.jobs.extract import extract_changes
-from rollkeeper.maintenance.housekeeping import consolidate
-from rollkeeper.sources.status_tables import CURRENT
+from rollkeeper.jobs.extract import eligibility_changes
 from tests.support import status_row, statuses_of
 
 
-def actions(earlier, later):
-    return dict(extract_changes(earlier, later).select("platform_id", "action").collect())
+def actions(spark, *states):
+    before, after = (statuses_of(spark, *(status_row(*member) for member in state.items())) for state in states)
+    return dict(eligibility_changes(before, after).select("platform_id", "action").collect())
 
 
-def test_only_net_changes_of_eligibility_are_sent(spark, new_store):
-    before = {"same": "claimed", "undone": "claimed", "claims": "unclaimed", "leaves": "claimed"}
+def test_only_net_changes_of_eligibility_are_sent(spark):
+    before = {"same": "claimed", "claims": "unclaimed", "leaves": "claimed"}
     before |= {"returns": "terminated", "never eligible": "pending"}
-    store = new_store([status_row(key, status) for key, status in before.items()])
-    sent = store.snapshot()
+    after = before | {"leaves": None, "joins": "unclaimed", "never eligible": "terminated"}
+    after |= {"claims": "claimed", "returns": "unclaimed"}
+    assert actions(spark, before, after) == {"claims": "update", "leaves": "end", "returns": "reinstate", "joins": "add"}
+    assert actions(spark, after, after) == {}
 
-    def upsert(run_id, statuses):
-        rows = statuses_of(spark, *(status_row(key, status) for key, status in statuses.items()))
-        store.apply(run_id, lambda run: run.add(CURRENT, rows))
 
-    upsert("first", {"undone": "terminated", "leaves": None, "joins": "unclaimed", "never eligible": "terminated"})
-    upsert("second", {"undone": "claimed", "claims": "claimed", "returns": "unclaimed"})
-    expected = {"claims": "update", "leaves": "end", "returns": "reinstate", "joins": "add"}
-    assert actions(sent, store.snapshot()) == expected
-
-    unmerged = store.snapshot()
-    consolidate(store, max_parts=1)
-    assert actions(sent, store.snapshot()) == expected
-    assert actions(unmerged, store.snapshot()) == actions(sent, sent) == {}
-
-
-def test_a_removed_member_is_ended_under_its_last_member_id(spark, new_store):
-    store = new_store([status_row("removed", "claimed", member_id="m1")])
-    store.apply("clear", lambda run: run.replace(CURRENT, statuses_of(spark)))
-    assert actions(store.snapshot(0), store.snapshot(1)) == {"removed": "add"}
-    [change] = extract_changes(store.snapshot(1), store.snapshot(2)).collect()
+def test_a_removed_member_is_ended_under_its_last_member_id(spark):
+    nobody, member = statuses_of(spark), statuses_of(spark, status_row("removed", "claimed", member_id="m1"))
+    assert eligibility_changes(nobody, member).first().action == "add"
+    [change] = eligibility_changes(member, nobody).collect()
     assert (change.action, change.new_status, change.member_id) == ("end", None, "m1")

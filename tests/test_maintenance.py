@@ -2,16 +2,18 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollkeeper.jobs.drills import OutageError, with_outage
-from rollkeeper.jobs.queue import upsert_writes
+from rollkeeper.jobs.queue import append_writes, upsert_writes
 from rollkeeper.jobs.status_job import run_feed_job
 from rollkeeper.maintenance.housekeeping import archive_history, compact_history
-from rollkeeper.maintenance.recovery import rebuild_current, reconcile, repair_history, roll_back, undo_version
+from rollkeeper.maintenance.recovery import UNDO_ROWS, rebuild_current, reconcile, repair_history, roll_back, undo_run
 from rollkeeper.maintenance.retention import redact_expired
+from rollkeeper.plans.scratch import materialize
 from rollkeeper.sources.status_tables import ARCHIVE, CURRENT, HISTORY
-from tests.support import RUN_TIME, bag, feed_of, record, status_by_id, status_row, writes_of
+from tests.support import RUN_TIME, bag, feed_of, record, status_by_id, status_row, statuses_of, writes_of
 
 SPRING, SUMMER, WINTER = datetime(2023, 4, 1), datetime(2023, 7, 1), datetime(2023, 12, 1)
 PAST = [
@@ -26,9 +28,9 @@ PAST = [
 def test_a_second_repair_appends_nothing(new_store):
     store = new_store([status_row("a", "terminated"), status_row("b", None), status_row("c", "claimed")], PAST)
     assert status_by_id(repair_history(store, "first").written_rows(HISTORY)) == {"b": None, "c": "claimed"}
-    version = store.snapshot().version
+    files = store.read(HISTORY).inputFiles()
     assert repair_history(store, "second").report == {"history_rows": 0}
-    assert store.snapshot().version == version
+    assert store.read(HISTORY).inputFiles() == files
 
 
 def test_a_rebuilt_table_agrees_with_the_history(new_store):
@@ -50,16 +52,30 @@ def test_undoing_a_run_spares_later_writes_and_other_sponsors(spark, new_store):
     store = new_store([status_row(name, "claimed", SPRING, cw_user_id="user") for name in ("wronged", "helped since")])
     before = bag(store.read(CURRENT).where("platform_id = 'wronged'"))
     records = [record(name, "true") for name in ("wronged", "helped since", "invented")]
-    bad_run = run_feed_job(store, feed_of(spark, *records, record("other", "true", "s2")), "ev-1", RUN_TIME)
+    feed = feed_of(spark, *records, record("other", "true", "s2"))
+    saved = run_feed_job(store, feed, "ev-1", RUN_TIME, undoable=True).saved_rows(UNDO_ROWS)
     upsert_writes(store, writes_of(spark, status_row("helped since", "unclaimed", write_id=1)), "desk")
 
-    undoing = undo_version(store, bad_run.version, "first", "s1")
+    undo_run(store, saved, "first", "s1")
     expected = {"wronged": "claimed", "helped since": "unclaimed", "other": "terminated"}
     assert status_by_id(store.read(CURRENT)) == expected
     assert bag(store.read(CURRENT).where("platform_id = 'wronged'")) == before
-    assert undo_version(store, bad_run.version, "second", "s1").report == {"undone_rows": 0}
-    with pytest.raises(ValueError, match="rewrote a table"):
-        undo_version(store, undoing.version, "third")
+    assert undo_run(store, saved, "second", "s1").report == {"undone_rows": 0}
+
+
+def test_after_an_undo_the_tables_agree_and_a_rebuild_terminates_nobody(spark, new_store):
+    claimed = status_row("wronged", "claimed", SPRING, cw_user_id="user")
+    store = new_store([claimed], [claimed])
+    before = bag(store.read(CURRENT))
+    feed = feed_of(spark, *(record(name, "true", transaction_date=SUMMER) for name in ("wronged", "invented")))
+    bad_run = run_feed_job(store, feed, "ev-1", RUN_TIME, undoable=True)
+    archive_history(store, WINTER, "monthly")
+
+    undo_run(store, bad_run.saved_rows(UNDO_ROWS), "undo")
+    assert bag(store.read(HISTORY)) == before and store.read(ARCHIVE).isEmpty()
+    assert reconcile(store.read(CURRENT), store.read(HISTORY)).isEmpty()
+    rebuild_current(store, "rebuild")
+    assert bag(store.read(CURRENT)) == before
 
 
 def test_a_stopped_compaction_loses_no_row(new_store):
@@ -93,12 +109,32 @@ def test_redaction_reaches_every_table_and_spares_recent_members(new_store):
     current = rows("expired", left) + rows("heard of since", left) + rows("live", joined)
     store = new_store(current, rows("expired", joined, left) + rows("heard of since", ("claimed", WINTER)))
     archive_history(store, WINTER, "archive")
-    before = store.snapshot()
+    before = {name: materialize(store.read(name), name) for name in store.tables}
 
-    assert redact_expired(store, SUMMER, "too early").report == {"expired_members": 0}
+    assert redact_expired(store, SUMMER, "too early").report["expired_members"] == 0
     assert redact_expired(store, WINTER, "in time").report["expired_members"] == 1
     for table in (CURRENT, HISTORY, ARCHIVE):
-        former, present = before.read(table), store.read(table)
+        former, present = before[table], store.read(table)
         assert bag(present.drop("member_id", "cw_user_uuid")) == bag(former.drop("member_id", "cw_user_uuid"))
         changed = present.exceptAll(former)
         assert bag(changed, "platform_id", "member_id", "cw_user_uuid") == {("expired", None, None): 1}
+
+
+def test_redaction_leaves_ids_only_in_other_writers_files_and_lists_those(spark, new_store, tmp_path):
+    expired = status_row("expired", "terminated", SPRING, member_id="forget me")
+    statuses_of(spark, expired).write.parquet(str(tmp_path / "store" / HISTORY))
+    store = new_store()
+    queued = writes_of(spark, {**expired, "write_id": 1})
+    upsert_writes(store, queued, "staged copy")
+    assert append_writes(store, queued, "quarantine").report["unrecordable_writes"] == 1
+
+    [listed] = redact_expired(store, WINTER, "yearly").report["folders_to_delete"]
+    files = (file for file in tmp_path.rglob("part-*.parquet") if "forget me" in str(pq.read_table(file).to_pylist()))
+    assert [f"file:{file.parent}" for file in files] == [listed]
+
+
+def test_an_archived_event_is_not_appended_again(spark, new_store):
+    old = status_row("a", "unclaimed", SPRING, event_id="e1")
+    store = new_store(history=[old, status_row("a", "claimed", SUMMER)])
+    assert archive_history(store, WINTER, "monthly").report["archive_rows"] == 1
+    assert append_writes(store, writes_of(spark, {**old, "write_id": 1}), "again").report["history_rows"] == 0

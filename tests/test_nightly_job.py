@@ -82,6 +82,19 @@ def test_a_mass_termination_is_held_even_if_only_mending_reveals_it(spark, new_s
     assert status_by_id(store.read(CURRENT, "s1")) == {"a": "terminated", "new": "unclaimed"}
 
 
+@pytest.mark.parametrize("safeguards", [{}, {"termination_limit": 0.3}, {"termination_limit": 0.3, "mend": True}])
+def test_the_raw_feed_is_read_at_most_twice(spark, odd_dir, safeguards):
+    data, scans = Dataset(spark, odd_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        yield from batches
+        scans.add(1)
+
+    feed = data.feed.coalesce(1).mapInArrow(counted, data.feed.schema)
+    run_all_sponsors(working_copy(spark, current=data.current), feed, data.runs, "night", **safeguards)
+    assert 1 <= scans.value <= 2
+
+
 def test_two_runs_for_one_sponsor_are_refused(spark, new_store, mixed_feed, tmp_path):
     with pytest.raises(ValueError, match="'s1' needs an id and exactly one run"):
         run_all_sponsors(new_store(), mixed_feed, runs_of(spark, ("s1", "e1"), ("s1", "e2")), "night")
@@ -105,9 +118,9 @@ def test_the_guard_holds_whole_deliveries_and_releases_all_else(spark, tmp_path)
     assert bag(guarded.released) == bag(feed_of(spark, *others))
 
 
-def test_concurrent_writers_lose_nothing_and_every_version_is_whole(spark, odd_dir):
+def test_concurrent_writers_lose_nothing(spark, odd_dir):
     data = Dataset(spark, odd_dir)
-    together, in_turn = (working_copy(spark, current=data.current) for _ in range(2))
+    together, in_turn = (working_copy(spark, by_sponsor=True, current=data.current) for _ in range(2))
     receipts = run_with_queue(together, data.feed, data.runs, data.writes, "night")
     append_writes(in_turn, data.writes, "night")
     run_all_sponsors(in_turn, data.feed, data.runs, "night")
@@ -115,21 +128,25 @@ def test_concurrent_writers_lose_nothing_and_every_version_is_whole(spark, odd_d
 
     for table in (CURRENT, HISTORY):
         assert bag(together.read(table)) == bag(in_turn.read(table))
-    versions = [together.snapshot(number).version for number in range(2, together.snapshot().version.number + 1)]
-    assert len(versions) == sum(bool(receipt.written) for receipt in receipts) > 2
-    assert all({part.table for part in version.written} == {CURRENT, HISTORY} for version in versions)
+    assert sum(bool(receipt.report.get("current_rows")) for receipt in receipts) > 2
+
+
+def test_jobs_run_side_by_side_only_on_a_table_by_sponsor(spark, new_store):
+    with pytest.raises(ValueError, match="laid out by sponsor"):
+        run_with_queue(new_store(by_sponsor=False), feed_of(spark), runs_of(spark), writes_of(spark), "night")
 
 
 def test_a_claim_made_during_the_night_outlasts_the_restart_of_its_job(spark, new_store):
     store, runs = new_store([status_row("a", "unclaimed")]), runs_of(spark, ("s1", "e1"))
-    feed, claim = feed_of(spark, record("a", None)), writes_of(spark, status_row("a", "claimed", write_id=1))
+    feed = feed_of(spark, record("a", None))
+    claim = writes_of(spark, status_row("a", "claimed", write_id=1, event_id="portal-1"))
     unreadable = feed.where(F.raise_error("A failure that is made up for the test").isNull())
     with pytest.raises(PySparkException, match="made up"):
         run_with_queue(store, unreadable, runs, claim, "night", groups=1)
-    assert status_by_id(store.read(CURRENT)) == {"a": "claimed"}
+    assert status_by_id(store.read(HISTORY)) == {"a": "claimed"}
 
-    job, queue = run_with_queue(store, feed, runs, claim, "night", groups=1)
-    assert job.report["current_rows"] == 1 and queue.is_repeat
+    job, upsert, append = run_with_queue(store, feed, runs, claim, "night", groups=1)
+    assert job.report["current_rows"] == upsert.report["current_rows"] == 1 and append.is_repeat
     assert status_by_id(store.read(CURRENT)) == {"a": "claimed"}
 
 

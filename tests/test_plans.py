@@ -10,6 +10,8 @@ from tests.support import session_settings
 # The most shuffles that a query may take when nothing is small enough to be broadcast.
 SHUFFLES = {
     "load_sponsor_status": 0,
+    "load_table_where": 0,
+    "upsert_current": 0,
     "changed_status": 1,
     "status_intervals": 1,
     "feed_status_as_of": 1,
@@ -19,6 +21,7 @@ SHUFFLES = {
     "continuous_enrollment": 1,
     "eligible_member_days": 2,
     "payer_order": 2,
+    "one_row_per_key": 2,
     "derive_status": 2,
     "monthly_transitions": 2,
     "claim_cohorts": 2,
@@ -57,3 +60,8 @@ def test_the_change_set_reads_three_columns_of_each_table_and_sorts_nothing(plan
         "platform_id:string,sponsor_id:string,status:string",
     ]
     assert "Sort" not in plan
+
+
+def test_one_row_per_key_scans_once_and_joins_nothing(plan_of):
+    plan = plan_of("one_row_per_key")
+    assert plan.count("FileScan") == 1 and "Join" not in plan

@@ -34,7 +34,9 @@ WITH_EARLY_STEPS = [
     "redact_expired_members",
     "rollback_to_time",
     "sorted_status_listing",
+    "status_job_concurrent_writers",
     "status_job_from_csv",
+    "status_job_in_place",
     "status_job_restart",
     "status_job_undo",
     "status_rollup",

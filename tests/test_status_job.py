@@ -12,7 +12,7 @@ from rollkeeper.jobs.status_job import QUARANTINED_LINES, run_feed_job, run_file
 from rollkeeper.schemas import STATUS_SCHEMA
 from rollkeeper.sources.feed_lines import CSV_HEADER
 from rollkeeper.sources.status_tables import CURRENT, HISTORY, status_store
-from rollkeeper.sources.tables import Table
+from rollkeeper.sources.tables import KEYED_APPEND, Table
 from tests.support import RUN_TIME, bag, feed_of, files_below, record, status_by_id, status_row
 
 STORED = [status_row("stays", "claimed"), status_row("leaves", "claimed"), status_row("other", "claimed", None, "s2")]
@@ -32,12 +32,12 @@ def table_files(store):
 
 def test_a_run_writes_both_tables_and_reports_its_counts(new_store, feed):
     store = new_store(STORED, by_sponsor=True)
-    before = table_files(store)
+    other_sponsors_files = store.read(CURRENT, "s2").inputFiles()
     receipt = run_sponsor_job(store, feed, "s1", "ev-1", RUN_TIME)
 
     assert status_by_id(store.read(CURRENT)) == AFTER
     assert bag(store.read(HISTORY), "platform_id", "status") == ADDED
-    assert before.items() <= table_files(store).items()
+    assert store.read(CURRENT, "s2").inputFiles() == other_sponsors_files
     assert receipt.report == {
         "outcome": "done",
         "feed_rows": 5,
@@ -60,10 +60,31 @@ def test_the_run_time_defaults_to_the_present_second(new_store, feed):
 @pytest.mark.parametrize(("records", "outcome"), [([], "skipped"), ([record("stays", "false")], "done")])
 def test_without_changes_nothing_is_written(spark, new_store, records, outcome):
     store = new_store(STORED)
-    before, version = table_files(store), store.snapshot().version
+    before = table_files(store)
     receipt = run_sponsor_job(store, feed_of(spark, *records), "s1", "ev-1", RUN_TIME)
     assert (receipt.report["outcome"], receipt.report["stored_rows"]) == (outcome, 2)
-    assert (table_files(store), store.snapshot().version) == (before, version)
+    assert table_files(store) == before
+
+
+def test_an_empty_feed_leaves_its_event_id_free_for_the_real_one(spark, new_store, feed, tmp_path):
+    store = new_store(STORED)
+    before = files_below(tmp_path)
+    assert run_sponsor_job(store, feed_of(spark), "s1", "ev-1", RUN_TIME).report["outcome"] == "skipped"
+    assert files_below(tmp_path) == before
+    assert not run_sponsor_job(store, feed, "s1", "ev-1", RUN_TIME).is_repeat
+    assert status_by_id(store.read(CURRENT)) == AFTER
+
+
+def test_the_preview_shows_stored_rows_and_changes_before_any_write(new_store, feed, capsys):
+    with pytest.raises(OutageError):
+        run_sponsor_job(with_outage(new_store(STORED), HISTORY), feed, "s1", "ev-1", RUN_TIME, preview_rows=20)
+    shown = [line.replace(" ", "").split("|") for line in capsys.readouterr().out.splitlines() if "|s1" in line]
+    assert [(cells[1], cells[-4 if len(cells) > 5 else -2]) for cells in shown] == [
+        ("leaves", "claimed"),
+        ("stays", "claimed"),
+        ("joins", "unclaimed"),
+        ("leaves", "terminated"),
+    ]
 
 
 def test_bad_arguments_fail_before_anything_is_written(new_store, feed, tmp_path):
@@ -97,7 +118,7 @@ def test_a_stopped_run_shows_nothing_and_its_restart_doubles_nothing(spark, new_
     restarted = run_feed_job(reopened, feed, "ev-1", RUN_TIME)
     assert status_by_id(reopened.read(CURRENT)) == AFTER
     assert bag(reopened.read(HISTORY), "platform_id", "status") == ADDED
-    assert len(list((tmp_path / "store" / HISTORY).iterdir())) == 1
+    assert bag(spark.read.parquet(str(tmp_path / "store" / HISTORY)), "platform_id", "status") == ADDED
 
     files = files_below(tmp_path)
     repeated = run_feed_job(reopened, feed, "ev-1", RUN_TIME)
@@ -124,7 +145,7 @@ def test_each_table_can_have_its_own_format_and_location(spark, feed, tmp_path):
     store = status_store(spark, str(tmp_path / "store"), **tables)
     run_feed_job(store, feed, "ev-1", RUN_TIME)
     assert status_by_id(store.read(CURRENT)) == {"stays": "unclaimed", "leaves": "terminated", "joins": "unclaimed"}
-    assert list(tmp_path.glob("now/*/*.orc")) and list(tmp_path.glob("past/*/*.json"))
+    assert list(tmp_path.glob("now/*.orc")) and list(tmp_path.glob("past/*.json"))
 
 
 def keyed_connector():
@@ -169,7 +190,7 @@ def test_tables_behind_a_connector_get_each_write_once(spark, feed, tmp_path):
         (tmp_path / name).mkdir()
     for row in STORED:
         (tmp_path / CURRENT / row["platform_id"]).write_text(json.dumps(row))
-    current = Table(format="Connector", options={"folder": str(tmp_path / CURRENT), "keyed": "true"})
+    current = Table(format="Connector", options={"folder": str(tmp_path / CURRENT), "keyed": "true"}, upsert=KEYED_APPEND)
     history = Table(format="Connector", options={"folder": str(tmp_path / HISTORY)})
     store = status_store(spark, str(tmp_path / "store"), current=current, history=history)
 

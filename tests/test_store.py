@@ -1,15 +1,20 @@
 """Tables in files: what comes back, and what readers and concurrent writers see."""
 
+import uuid
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from rollkeeper.maintenance.housekeeping import consolidate, unused_folders
+from rollkeeper.maintenance.housekeeping import unused_folders
+from rollkeeper.schemas import STATUS_COLUMNS
 from rollkeeper.sources.folders import Folder
-from rollkeeper.sources.formats import FILE_FORMATS
 from rollkeeper.sources.status_tables import CURRENT, HISTORY, import_tables, status_store
-from rollkeeper.sources.tables import Table, copy_verified
-from tests.support import bag, status_by_id, status_row, statuses_of
+from rollkeeper.sources.tables import BY_SPONSOR, KEYED_APPEND, MERGE, Table, TableError, copy_verified
+from tests.support import bag, files_below, plan_text, status_by_id, status_row, statuses_of
+
+# The file formats that Spark reads without further packages.
+BUILT_IN_FORMATS = ["parquet", "orc", "json", "xml", "csv"]
 
 SPONSORS = ["001", "01", "1", "1e3", "", " ", "o'brel", "Tavo/7", "tavo/7", "a=b%20", "é", "x' OR '1'='1"]
 AWKWARD_ROWS = [
@@ -23,14 +28,14 @@ def put(spark, store, run_id, table=CURRENT, **statuses):
     return store.apply(run_id, lambda run: run.add(table, rows))
 
 
-@pytest.mark.parametrize("file_format", FILE_FORMATS)
+@pytest.mark.parametrize("file_format", BUILT_IN_FORMATS)
 def test_values_come_back_unchanged(spark, tmp_path, file_format):
     rows = statuses_of(spark, *AWKWARD_ROWS)
     assert bag(copy_verified(rows, Table(str(tmp_path / "copy"), file_format))) == bag(rows)
 
 
 def test_one_sponsor_is_read_from_its_own_folder_alone(spark, tmp_path):
-    table = Table(str(tmp_path / "copy"), by_sponsor=True)
+    table = Table(str(tmp_path / "copy"), division=BY_SPONSOR)
     assert bag(copy_verified(statuses_of(spark, *AWKWARD_ROWS), table)) == bag(statuses_of(spark, *AWKWARD_ROWS))
     for sponsor in SPONSORS:
         own = table.read(spark, sponsor)
@@ -47,7 +52,7 @@ def test_a_table_partitioned_by_another_tool_keeps_ids_as_text(spark, tmp_path):
     assert bag(loaded, "sponsor_id") == {("001",): 1}
 
 
-def test_the_layout_may_change_from_run_to_run(spark, new_store):
+def test_a_table_keeps_the_layout_that_it_has(spark, new_store):
     new_store([status_row("a", "claimed"), status_row("b", "claimed")], by_sponsor=False)
     put(spark, new_store(by_sponsor=True), "second", b="terminated")
     for by_sponsor in (True, False):
@@ -56,14 +61,107 @@ def test_the_layout_may_change_from_run_to_run(spark, new_store):
         assert store.read(CURRENT, "s2").isEmpty()
 
 
-def test_later_runs_win_and_earlier_versions_stay_readable(spark, new_store):
+def test_later_runs_win_and_a_plain_reader_sees_one_row_per_key(spark, new_store):
     store = new_store([status_row("a", "unclaimed"), status_row("b", "unclaimed")])
     put(spark, store, "second", a="claimed", c="unclaimed")
     put(spark, store, "third", a=None)
-    assert status_by_id(store.read(CURRENT)) == {"a": None, "b": "unclaimed", "c": "unclaimed"}
-    assert status_by_id(store.snapshot(1).read(CURRENT)) == {"a": "unclaimed", "b": "unclaimed"}
-    with pytest.raises(ValueError, match="no version 4"):
-        store.snapshot(4)
+    for rows in (store.read(CURRENT), spark.read.parquet(store.tables[CURRENT].location)):
+        assert status_by_id(rows) == {"a": None, "b": "unclaimed", "c": "unclaimed"}
+        assert "Join" not in plan_text(rows) and "Exchange" not in plan_text(rows)
+
+
+def test_an_upsert_opens_only_the_sponsors_that_it_touches(spark, new_store):
+    store = new_store([status_row("a", "unclaimed"), status_row("a", "unclaimed", sponsor_id="s2")])
+    [untouched] = (file for file in files_below(store.tables[CURRENT].location) if file.as_uri() in files_of(store, "s2"))
+    # The damage is made up for the test: whoever opens this file fails.
+    untouched.write_bytes(b"not Parquet")
+    put(spark, store, "second", a="claimed")
+    assert status_by_id(store.read(CURRENT, "s1")) == {"a": "claimed"}
+    assert untouched.read_bytes() == b"not Parquet"
+
+
+def files_of(store, sponsor_id):
+    return [uri.replace("=", "%3D") for uri in store.read(CURRENT, sponsor_id).inputFiles()]
+
+
+@pytest.mark.parametrize(
+    ("file_format", "partitions"),
+    [*((name, []) for name in BUILT_IN_FORMATS), ("parquet", ["sponsor_id"]), ("parquet", ["status", "sponsor_id"])],
+)
+def test_an_existing_table_is_upserted_where_it_lies(spark, tmp_path, file_format, partitions):
+    before = statuses_of(spark, status_row("a", "claimed"), status_row("b", "claimed", sponsor_id="o'b/=2"))
+    table = Table(str(tmp_path / "theirs"), file_format)
+    Table(table.location, file_format, partitions=partitions).create(before)
+    their_files = {file.name for file in files_below(table.location)}
+
+    put(spark, status_store(spark, str(tmp_path / "store"), current=table), "first", a="terminated", c="unclaimed")
+    assert status_by_id(table.read(spark)) == {"a": "terminated", "b": "claimed", "c": "unclaimed"}
+    assert Folder(spark, table.location).partition_columns() == partitions
+    assert their_files <= {file.name for file in files_below(tmp_path)}
+
+
+@pytest.fixture
+def catalog_table(spark, tmp_path):
+    """Saves one claimed member as a catalog table, with the given arguments of the writer."""
+    name = f"members_{uuid.uuid4().hex}"
+
+    def save(prepare=lambda rows: rows.write):
+        prepare(statuses_of(spark, status_row("a", "claimed"))).saveAsTable(name, path=str(tmp_path / name))
+        return name
+
+    yield save
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+@pytest.mark.parametrize(
+    "prepare",
+    [lambda rows: rows.write, lambda rows: rows.write.partitionBy("sponsor_id"), lambda rows: rows.write.format("csv")],
+    ids=["plain", "partitioned", "csv"],
+)
+def test_a_catalog_table_is_upserted_by_name(spark, tmp_path, catalog_table, prepare):
+    name = catalog_table(prepare)
+    store = status_store(spark, str(tmp_path / "store"), current=Table.named("default", name))
+    news = statuses_of(spark, status_row("a", "terminated"), *(status_row(id_, "new", sponsor_id=id_[1:]) for id_ in ("b2", "c")))
+    for run_id in ("first", "second"):
+        store.apply(run_id, lambda run: run.add(CURRENT, news))
+        assert status_by_id(spark.table(name)) == {"a": "terminated", "b2": "new", "c": "new"}
+
+
+@pytest.mark.parametrize(
+    ("prepare", "mode", "problem"),
+    [
+        (lambda rows: rows.write.bucketBy(2, "platform_id"), None, "can't be upserted"),
+        (lambda rows: rows.write.bucketBy(2, "platform_id"), MERGE, "doesn't support MERGE"),
+        (lambda rows: rows.write, KEYED_APPEND, "can't be upserted"),
+        (lambda rows: rows.withColumn("theirs", F.lit(1)).write, None, "layout in: theirs"),
+    ],
+    ids=["bucketed", "no merge", "append to files", "extra column"],
+)
+def test_a_table_that_cannot_take_the_upsert_is_refused_first(spark, tmp_path, catalog_table, prepare, mode, problem):
+    current = Table.named("default", catalog_table(prepare), upsert=mode)
+    before = files_below(tmp_path)
+    with pytest.raises(TableError, match=problem):
+        put(spark, status_store(spark, str(tmp_path / "store"), current=current), "first", HISTORY, a="terminated")
+    assert files_below(tmp_path) == before
+
+
+def test_a_connector_needs_its_upsert_mode_stated(spark, tmp_path):
+    with pytest.raises(TableError, match="can't be upserted"):
+        put(spark, status_store(spark, str(tmp_path), current=Table(format="jdbc")), "first", a="terminated")
+    assert not files_below(tmp_path)
+
+
+def test_a_condition_reaches_the_files_and_a_mistake_names_the_table(spark, catalog_table, tmp_path):
+    name = catalog_table()
+    for table in (Table.named("default", name, schema=None), Table(str(tmp_path / name), schema=None)):
+        assert table.read(spark).columns == list(STATUS_COLUMNS)
+        assert "EqualTo(status,claimed)" in plan_text(table.read(spark, where=F.col("status") == "claimed"))
+        assert table.read(spark, where="created_by != 'anybody'").isEmpty()
+        with pytest.raises(TableError, match=f"{name}.*colour"):
+            table.read(spark, where=F.col("colour") == "red")
+    for missing in (Table.named("default", "nowhere"), Table(str(tmp_path / "nowhere"))):
+        with pytest.raises(TableError, match="Could not load .*nowhere.*NOT_FOUND"):
+            missing.read(spark)
 
 
 def test_a_failed_run_publishes_none_of_its_writes(spark, new_store, tmp_path):
@@ -80,69 +178,48 @@ def test_a_failed_run_publishes_none_of_its_writes(spark, new_store, tmp_path):
     assert status_by_id(Table(leftover).read(spark)) == {"b": "claimed"}
 
 
-def append_letter(spark, store, letter, key, meanwhile=lambda: None):
-    """A run that reads a member's status and writes it back longer; ``meanwhile`` overtakes its first attempt."""
-    attempts = []
-
-    def work(run):
-        status = status_by_id(run.read(CURRENT))[key]
-        if not attempts:
-            meanwhile()
-        attempts.append(status)
-        run.add(CURRENT, statuses_of(spark, status_row(key, status + letter)))
-
-    store.apply(letter, work)
-    return len(attempts)
-
+@pytest.mark.parametrize("renames_before_the_stop", range(4))
+def test_a_stop_among_the_renames_is_finished_by_the_next_user(spark, new_store, monkeypatch, renames_before_the_stop):
+    store, move, allowed = new_store([status_row("a", "claimed")]), Folder.move, iter(range(renames_before_the_stop))
+    rows = statuses_of(spark, status_row("a", "terminated"))
 
-def test_a_run_that_was_overtaken_on_its_rows_starts_over(spark, new_store):
-    store = new_store([status_row("a", "")])
-    assert append_letter(spark, store, "x", "a", lambda: append_letter(spark, store, "y", "a")) == 2
-    assert status_by_id(store.read(CURRENT)) == {"a": "yx"}
+    def failing_move(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("A failure that is made up for the test")
+        move(*arguments)
 
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(Folder, "move", failing_move)
+        store.apply("stopped", lambda run: run.add_all({CURRENT: rows, HISTORY: rows}))
 
-def test_runs_on_different_rows_dont_disturb_each_other(spark, new_store):
-    store = new_store([status_row("a", ""), status_row("b", "")])
-    assert append_letter(spark, store, "x", "a", lambda: append_letter(spark, store, "y", "b")) == 1
-    assert status_by_id(store.read(CURRENT)) == {"a": "x", "b": "y"}
+    reopened = new_store()
+    assert bag(reopened.read(CURRENT)) == bag(reopened.read(HISTORY)) == bag(rows)
+    assert reopened.apply("stopped", None).is_repeat
 
 
-def test_a_portal_write_during_a_run_stays_on_top(spark, new_store):
-    store = new_store([status_row("a", "")])
-    assert append_letter(spark, store, "x", "a", lambda: put(spark, store, "portal", a="claimed")) == 1
-    assert status_by_id(store.read(CURRENT)) == {"a": "claimed"}
-
+def test_a_run_never_undoes_what_another_writer_did_meanwhile(spark, new_store):
+    store = new_store([status_row("a", "unclaimed")], [status_row("old", "claimed")])
 
-def test_rows_appended_during_a_rewrite_survive_it(spark, new_store):
-    store = new_store(history=[status_row("old", "claimed")])
+    def upsert(run):
+        run.add(CURRENT, statuses_of(spark, status_row("a", "terminated")))
+        put(spark, store, "portal", b="claimed")
 
     def rewrite(run):
+        history = run.read_to_replace(HISTORY)
         put(spark, store, "append", HISTORY, new="claimed")
-        run.replace(HISTORY, run.read(HISTORY))
+        run.replace(HISTORY, history)
 
-    store.apply("rewrite", rewrite)
+    for work in (upsert, rewrite):
+        with pytest.raises(TableError, match="changed during the run"):
+            store.apply(work.__name__, work)
     assert status_by_id(store.read(HISTORY)) == {"old": "claimed", "new": "claimed"}
-
-
-def test_consolidation_changes_no_row_and_spares_the_bulk(spark, new_store):
-    store = new_store([status_row(f"p{number}", "unclaimed") for number in range(10)])
-    for number in range(3):
-        put(spark, store, f"run {number}", p0=f"status {number}", **{f"new{number}": "claimed"})
-    before = store.snapshot()
-
-    assert consolidate(store, max_parts=4) is None
-    consolidate(store, max_parts=3)
-    after = store.snapshot()
-    assert bag(after.read(CURRENT)) == bag(before.read(CURRENT))
-    assert [part.rows for part in after.parts(CURRENT)] == [10, 4]
-    assert after.parts(CURRENT)[0] == before.parts(CURRENT)[0]
-    assert len(unused_folders(store)) == 3
+    store.apply("upsert", upsert)
+    assert status_by_id(store.read(CURRENT)) == {"a": "terminated", "b": "claimed"}
 
 
 def test_existing_files_are_never_taken_for_an_empty_table(spark, tmp_path):
     statuses_of(spark, status_row("a", "claimed")).write.parquet(str(tmp_path / CURRENT))
-    with pytest.raises(ValueError, match="holds other files"):
-        status_store(spark, str(tmp_path)).read(CURRENT)
+    assert status_by_id(status_store(spark, str(tmp_path)).read(CURRENT, "s1")) == {"a": "claimed"}
 
 
 def test_importing_needs_a_new_store(spark, new_store):

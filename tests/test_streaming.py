@@ -6,6 +6,8 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from rollkeeper.jobs.backlog import RunSize
+from rollkeeper.maintenance.housekeeping import unused_folders
 from rollkeeper.schemas import BACKLOG_SCHEMA, WRITE_SCHEMA
 from rollkeeper.sources.status_tables import CURRENT, HISTORY
 from rollkeeper.streaming import alerts, feeds, status
@@ -54,11 +56,11 @@ def test_the_status_job_applies_a_redelivered_batch_once(new_store, deliveries,
     store = new_store([status_row("a", "claimed")])
     deliveries.add(record("a", "true", batch_date=MONDAY), record("a", None, batch_date=MONDAY))
     work_off(status.start_status_job, deliveries.stream, store)
-    version = store.snapshot().version
+    files = [store.read(table).inputFiles() for table in (CURRENT, HISTORY)]
 
     forget_the_last_batch(tmp_path)
     work_off(status.start_status_job, deliveries.stream, store)
-    assert store.snapshot().version == version
+    assert [store.read(table).inputFiles() for table in (CURRENT, HISTORY)] == files
     assert status_by_id(store.read(CURRENT)) == {"a": "terminated"}
     assert bag(store.read(HISTORY), "status") == {("terminated",): 2, (None,): 2}
 
@@ -89,6 +91,42 @@ def test_notices_chain_across_a_restart(spark, deliveries, tmp_path):
     }
 
 
+def test_a_service_admits_bounded_runs_and_leaves_nothing_staged(spark, new_store, deliveries, tmp_path):
+    store = new_store([status_row("a", "claimed")])
+    for weeks in ([0, 1], [2]):
+        deliveries.add(*(record(f"p{week}", "false", batch_date=MONDAY + timedelta(weeks=week)) for week in weeks))
+        work_off(status.start_status_job, deliveries.stream, store, RunSize(records=1))
+        assert unused_folders(store) == []
+    assert len(list(tmp_path.glob("store/journal/runs/*/write-history"))) == store.read(HISTORY).count() == 3
+
+
+def test_state_has_the_stated_parts_and_no_keyless_write(spark, new_store, writes):
+    settings = spark.conf.getAll
+    writes.add(status_row("a", "claimed", write_id=1), *(status_row(None, "x", write_id=id_) for id_ in (2, 3)))
+    store, stream = new_store(), read_arrivals(spark, str(writes.folder), WRITE_SCHEMA, state_partitions=3)
+    query = status.start_latest_writes(stream, store, availableNow=True)
+    query.awaitTermination()
+
+    [state] = query.lastProgress["stateOperators"]
+    assert (state["numShufflePartitions"], state["numRowsTotal"]) == (3, 1)
+    assert spark.read.parquet(f"{store.side_output(status.KEYLESS_WRITES)}/*").count() == 2
+    assert spark.conf.getAll == settings
+
+
+def test_a_batch_reads_only_the_weeks_in_which_it_can_match(spark, deliveries, writes, tmp_path):
+    first = feeds.first_records_store(spark, str(tmp_path / "first"))
+    claims = alerts.alert_store(spark, str(tmp_path / "alerts"))
+    for number, time in enumerate([NOON - timedelta(365), NOON]):
+        deliveries.add(record("a", "true", batch_date=MONDAY, transaction_date=time))
+        writes.add(status_row("a", "claimed", time, write_id=number))
+        work_off(feeds.start_deduplication, deliveries.stream, first)
+        work_off(alerts.start_claim_alerts, writes.stream, deliveries.stream, claims)
+        assert len(list(tmp_path.glob("*/*/week=*"))) == 3 * (number + 1)
+        # The damage is made up for the test: whoever opens last year's files fails.
+        for file in tmp_path.glob("*/*/week=2023-*/*.parquet"):
+            file.write_bytes(b"not Parquet")
+
+
 def test_late_writes_never_overwrite_newer_ones(new_store, writes):
     store = new_store([status_row("newer", "stored", NOON), status_row("tied", "stored", NOON)])
     writes.add(status_row("tied", "second", NOON, write_id=2), status_row("new", "dated", NOON, write_id=3))

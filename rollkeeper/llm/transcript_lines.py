@@ -59,8 +59,8 @@ def read_lines(transcript: str) -> Lines:
             speaker = NO_MARKER
         elif is_fenced or marker.lastindex != own_style:
             speaker = DOUBTFUL_MARKER
-        elif (speaker := role_number(marker[own_style])) is None:
-            speaker = names.setdefault(marker[own_style].lower(), min(FIRST_NAME + len(names), LATER_NAME))
+        else:
+            speaker = _speaker(marker[own_style].lower(), names)
         content = text.strip()
         after_break = AFTER_BREAK if own_style else AFTER_BARE_BREAK
         place = BLANK if not content else after_break if follows_break and not is_fenced else RUN_ON
@@ -72,6 +72,14 @@ def read_lines(transcript: str) -> Lines:
     return Lines(texts, lengths, np.array(symbols))
 
 
+def _speaker(name: str, earlier: dict[str, int]) -> int:
+    """The symbol for a name. One that is no role's is likely a speaker's only while fewer than two have spoken."""
+    role = role_number(name)
+    if role == ROLES.index("system"):
+        return role
+    return earlier.setdefault(name, min(FIRST_NAME + len(earlier), LATER_NAME) if role is None else role)
+
+
 def _own_style(texts: list[str], markers: list[re.Match | None]) -> int | None:
     """The style of the marker that opens the transcript, or else the one most used with the name of a role."""
     if opening := next((marker for text, marker in zip(texts, markers) if text.strip()), None):

@@ -85,7 +85,8 @@ def fit_transcript_model(labelled: DataFrame | None = None) -> TranscriptModel:
     """
     counts = _prior_counts()
     if labelled is not None:
-        partial = labelled.select("transcript", "openings").dropna().mapInArrow(_count, "cell long, count long")
+        examples = labelled.select(F.make_valid_utf8("transcript").alias("transcript"), "openings").dropna()
+        partial = examples.mapInArrow(_count, "cell long, count long")
         for cell, count in partial.groupBy("cell").sum("count").collect():
             counts.flat[cell] += count
     first, transitions, *emissions = np.split(counts, _SECTIONS[:-1], axis=1)

@@ -7,11 +7,13 @@ subdomains too. One with a path covers that path and all below it, on that very
 ``timestamp_ntz``.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.llm.documents import extended
-from rollkeeper.plans.as_of import as_of_join
+from rollkeeper.llm.interval_join import join_as_of
 from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.plans.ordered import Scanner, following, in_key_order
 from rollkeeper.plans.scratch import materialize, observed
@@ -19,7 +21,7 @@ from rollkeeper.plans.scratch import materialize, observed
 # Of a pattern's entries at one instant, the first in this order counts.
 ACTIONS = ("block", "allow", "remove")
 
-_URL_PARTS = r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]]*+\]|[^/?#:\s]*+)[^/?#]*+([^?#\s]*+)"
+_URL_PARTS = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]]*+\]|[^/?#:]*+)[^/?#]*+([^?#]*+)"
 _VERDICT = ("action", "pattern", "category", "valid_from", "valid_to")
 
 
@@ -76,28 +78,31 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _verdicts(probes: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The as-of join merges a pattern's probes and intervals in time order, and cuts busy patterns into slices."""
-    patterns = materialize(intervals.select("pattern").distinct(), "list-patterns")
-    listed = materialize(salted_lookup(probes, patterns, ["pattern"], "left_semi"), "probes")
-    placed = as_of_join(listed, intervals.withColumnRenamed("valid_from", "time"), ["pattern"], "time")
-    active = placed.where("latest IS NOT NULL AND (latest.valid_to IS NULL OR time < latest.valid_to)")
-    verdict = F.col("latest").withField("valid_from", F.col("latest.time")).withField("pattern", F.col("pattern"))
-    decided = active.groupBy("url", "time").agg(F.max_by(verdict, "specificity").alias("verdict"))
-    return decided.select("url", "time", *(f"verdict.{name}" for name in _VERDICT))
+    """For each visit that any interval covers, the most specific one."""
+    active = join_as_of(probes, intervals, "pattern", "time")
+    decided = active.groupBy("url", "time").agg(F.max_by("interval", "specificity").alias("interval"))
+    return decided.select("url", "time", *(f"interval.{name}" for name in _VERDICT))
 
 
 def _probes(visits: DataFrame, max_labels: int, max_segments: int) -> DataFrame:
     """Each visit with every ``pattern`` that would cover it, down to the depth that the list reaches."""
     labels, segments = F.col("labels"), F.col("segments")
-    domains = F.transform(F.slice(labels, 1, max_labels), lambda _, n: F.array_join(F.slice(labels, -n - 1, n + 1), "."))
-    paths = F.transform(F.slice(segments, 1, max_segments), lambda _, n: _path_pattern(labels, F.slice(segments, 1, n + 1)))
+
+    def domain(_: Column, depth: Column) -> Column:
+        return F.array_join(F.slice(labels, -depth - 1, depth + 1), ".")
+
+    def path(_: Column, depth: Column) -> Column:
+        return _path_pattern(labels, F.slice(segments, 1, depth + 1))
+
+    domains = F.transform(F.slice(labels, 1, max_labels), domain)
+    paths = F.transform(F.slice(segments, 1, max_segments), path)
     addressed = visits.withColumns(dict(zip(("labels", "segments"), _address(F.col("url")))))
     return addressed.select("url", "time", F.posexplode(F.concat(domains, paths)).alias("specificity", "pattern"))
 
 
 def _address(url: Column) -> tuple[Column, Column]:
     """The labels of the host and the segments of the path, with escapes decoded and dot segments resolved."""
-    host, path = (F.regexp_extract(url, _URL_PARTS, group) for group in (1, 2))
+    host, path = (F.regexp_extract(F.btrim(url, F.lit(string.whitespace)), _URL_PARTS, group) for group in (1, 2))
     decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
 
     def descend(above: Column, segment: Column) -> Column:

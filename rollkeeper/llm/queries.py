@@ -12,7 +12,7 @@ from rollkeeper.llm.mixing import draw_copies, repeating_weights, repetition_rat
 from rollkeeper.llm.passages.repeats import find_repeated_passages
 from rollkeeper.llm.secret_scan import BASE_RULES, BlobLedger
 from rollkeeper.llm.simhash import near_duplicate_groups
-from rollkeeper.plans.groups import over_key
+from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.plans.scratch import materialize, scratch_path
 
 # The house mix: the weights that the sources take in turn, its size beside the corpus, and the most repeats.
@@ -60,7 +60,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which one with the same text stays and how many there are."""
     with open_digest_index(spark, scratch_path(spark, "digest-index")) as index:
         judged = [find_copies(delivery, index) for delivery in _deliveries(read_table(spark, data_dir, "documents"))]
-    sized = over_key(materialize(reduce(DataFrame.union, judged), "copies"), ["keep_id"], group_size=F.count("*"))
+    copies = materialize(reduce(DataFrame.union, judged), "copies")
+    sizes = materialize(copies.groupBy("keep_id").agg(F.count("*").alias("group_size")), "group-sizes")
+    sized = salted_lookup(copies, sizes, ["keep_id"])
     return sized.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
@@ -74,7 +76,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spans, ",")
 
     kinds = [rule.kind for rule in BASE_RULES]
     counts = (F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds)

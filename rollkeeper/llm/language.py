@@ -13,25 +13,30 @@ from rollkeeper.llm.batches import BLOCK_BYTES, block_slices, bounds_of, map_tex
 
 UNDETERMINED = "und"
 
-# With the number of buckets, this bounds the matrix that is collected and broadcast.
-MAX_LANGUAGES = 256
+# Bounds the buckets times the languages: the counts that a task holds, and the matrix that is broadcast.
+MAX_CELLS = 1 << 25
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
 class NGrams:
-    """All runs of up to ``longest`` characters of the lower-cased text, hashed into ``2 ** bits`` buckets."""
+    """All runs of up to ``longest`` characters of the lower-cased text; each length has ``2 ** bits`` buckets."""
 
     longest: int = 4
-    bits: int = 17
+    bits: int = 16
+
+    @property
+    def buckets(self) -> int:
+        return self.longest << self.bits
 
     def counts(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The sparse text-by-bucket count matrix, as a sum of (rows, buckets, counts) pieces of bounded size."""
         padded = [f" {text.lower()} " for text in texts]
         characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
         bounds = bounds_of([len(text) for text in padded])
-        row_keys = (np.arange(len(texts)) << self.bits).astype(np.min_scalar_type(len(texts) << self.bits))
+        row_bits = (self.buckets - 1).bit_length()
+        row_keys = (np.arange(len(texts)) << row_bits).astype(np.min_scalar_type(len(texts) << row_bits))
         for start in range(0, len(characters), BLOCK_BYTES):
             piece = characters[start : start + BLOCK_BYTES + self.longest - 1]
             rows = np.repeat(row_keys, np.diff(bounds.clip(start, start + len(piece))))
@@ -40,11 +45,11 @@ class NGrams:
                 size = min(BLOCK_BYTES, len(piece) - offset)
                 hashes = (hashes[:size] + piece[offset : offset + size]) * _MULTIPLIER
                 within_text = rows[:size] == rows[offset : offset + size]
-                cells.append((rows[:size] | hashes >> (32 - self.bits))[within_text])
+                cells.append((rows[:size] | hashes >> (32 - self.bits) | offset << self.bits)[within_text])
             ordered = np.sort(np.concatenate(cells))
             firsts = run_starts(ordered)
             filled = ordered[firsts].astype(np.int64)
-            yield filled >> self.bits, filled & ((1 << self.bits) - 1), np.diff(firsts, append=len(ordered))
+            yield filled >> row_bits, filled & ((1 << row_bits) - 1), np.diff(firsts, append=len(ordered))
 
 
 @dataclass(frozen=True)
@@ -59,7 +64,7 @@ class LanguageModel:
     def predict(self, text: Column) -> Column:
         """A struct with the most probable language of the whole text, ``lang_pred``, and its ``score``.
 
-        The score is the posterior probability times the share of the text's n-grams that training has seen,
+        The score is the posterior probability times the share of the text's characters that training has seen,
         so it is low for unknown scripts. Ties go to the first language in code point order. Null and texts
         without a letter get ``und`` and 0, and so does everything if the model has learned no language.
         """
@@ -75,8 +80,9 @@ class LanguageModel:
             firsts = run_starts(rows)
             for language, column in enumerate(matrix.T):
                 joint[rows[firsts], language] += np.add.reduceat(column[buckets] * counts, firsts)
-            seen[rows[firsts]] += np.add.reduceat((matrix[:, 0][buckets] < 0) * counts, firsts)
-            total[rows[firsts]] += np.add.reduceat(counts, firsts)
+            single = np.flatnonzero(buckets >> self.ngrams.bits == 0)
+            seen += np.bincount(rows[single], counts[single] * (matrix[buckets[single], 0] < 0), len(texts))
+            total += np.bincount(rows[single], counts[single], len(texts))
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
         names = pa.array([*self.languages, UNDETERMINED])
@@ -90,12 +96,13 @@ def fit_language_model(labelled: DataFrame, ngrams: NGrams = NGrams(), smoothing
     Each task sends one count per language and bucket, and no text is shuffled.
     """
     examples = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string").cast("binary")).dropna()
-    languages = sorted(lang for (lang,) in examples.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The lang column has more than {MAX_LANGUAGES} different values")
+    most = MAX_CELLS // ngrams.buckets
+    languages = sorted(lang for (lang,) in examples.select("lang").distinct().limit(most + 1).collect())
+    if len(languages) > most:
+        raise ValueError(f"The lang column has more than {most} different values; choose fewer buckets")
 
     # The last row counts documents, for the priors.
-    counts = np.zeros(((1 << ngrams.bits) + 1, len(languages)))
+    counts = np.zeros((ngrams.buckets + 1, len(languages)))
     partial = examples.mapInArrow(lambda batches: _count(batches, languages, ngrams), "cell long, count long")
     totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
@@ -111,7 +118,7 @@ def fit_language_model(labelled: DataFrame, ngrams: NGrams = NGrams(), smoothing
 
 def _count(batches: Iterator[pa.RecordBatch], languages: list[str], ngrams: NGrams) -> Iterator[pa.RecordBatch]:
     numbers = {language: number for number, language in enumerate(languages)}
-    totals = np.zeros(((1 << ngrams.bits) + 1) * len(languages), np.int64)
+    totals = np.zeros((ngrams.buckets + 1) * len(languages), np.int64)
     for batch in batches:
         for block in block_slices(batch["text"]):
             labels = np.array([numbers[language] for language in batch["lang"][block].to_pylist()])

@@ -42,10 +42,13 @@ items AS (SELECT item_id, words, least(len(words), 10) AS size FROM texts WHERE
 windows AS (
   SELECT item_id, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
   FROM items),
+ahead AS (
+  SELECT doc_id, start,
+         list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS next
+  FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts WHERE doc_id IS NOT NULL)),
 runs AS (
-  SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
-         unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
-  FROM texts, (SELECT DISTINCT size FROM items) WHERE doc_id IS NOT NULL),
+  SELECT doc_id, size, start, array_to_string(next[:size], ' ') AS run
+  FROM ahead, (SELECT DISTINCT size FROM items) WHERE len(next) >= size),
 hits AS (
   SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids
   FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word FROM runs JOIN windows USING (run))

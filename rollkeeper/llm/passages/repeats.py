@@ -75,7 +75,8 @@ def _align(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[p
 def _passages(chain: dict, rules: PassageRules) -> Iterator[tuple]:
     words, source = (np.frombuffer(chain[name], f"<u{_WORD_BYTES}") for name in ("words", "source_words"))
     offset, source_offset = chain["offset"], chain["source_offset"]
-    seeded = [Match(one["start"] - offset, one["source_start"] - source_offset, one["length"]) for one in chain["matches"]]
+    places = (match.values() for match in chain["matches"])
+    seeded = [Match(start - offset, source_start - source_offset, length) for start, source_start, length in places]
     for matches in passages_in(align_chain(words, source, seeded), rules):
         first, last = matches[0], matches[-1]
         own = chain["doc_id"], offset + first.start, offset + last.end
@@ -97,13 +98,18 @@ def remove_repeated_passages(documents: DataFrame, rules: PassageRules = Passage
     cuts = materialize(find_repeated_passages(documents, rules).groupBy("doc_id").agg(spans), "cuts")
 
     def cut(rows: DataFrame) -> DataFrame:
-        # The words are the one element of an array, so that they are extracted once for all spans.
-        words = F.array(F.regexp_extract_all("text", F.lit(f"[{BLANKS}]*+[^{BLANKS}]*"), 0))
-        resumes, pauses = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("text").cast("long"))
-        kept = F.transform(
-            words, lambda all_: F.zip_with(resumes, pauses, lambda a, b: F.slice(all_, a + 1, F.greatest(b - a, F.lit(0))))
-        )
-        text = F.when(F.isnull("spans"), F.col("text")).otherwise(F.array_join(F.flatten(kept[0]), ""))
+        text = F.when(F.isnull("spans"), F.col("text")).otherwise(_without_spans(F.col("text"), F.col("spans")))
         return rows.join(cuts, "doc_id", "left").withColumn("text", text)
 
     return extended(documents, ["doc_id", "text"], cut, ["text"])
+
+
+def _without_spans(text: Column, spans: Column) -> Column:
+    resumes, pauses = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text).cast("long"))
+
+    def kept(words: Column) -> Column:
+        return F.zip_with(resumes, pauses, lambda start, end: F.slice(words, start + 1, F.greatest(start, end) - start))
+
+    # As the one element of an array, the words are extracted once rather than for each span.
+    words = F.array(F.regexp_extract_all(text, F.lit(f"[{BLANKS}]*+[^{BLANKS}]*"), 0))
+    return F.array_join(F.flatten(F.transform(words, kept)[0]), "")

@@ -36,15 +36,17 @@ class Rule:
         return hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:16]
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 DEFAULT_RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
-    Rule("url_password", r"://[^\s/:@]++:([^\s/@]++)@", 1, 6),
+    Rule("url_password", r"://[^\s/:@]++:([^\s/@]++)@", group=1, min_length=6),
 )
 
 _FINDING = "struct<start: long, end: long, secret_start: long, kind: string, version: string>"

@@ -38,7 +38,7 @@ class Switch:
         """The new rows, wherever they lie at present. Once they are in place, a later rewrite moves them away."""
         staged = self._staged(spark)
         is_waiting = bool(self.new_files) and staged.holds(self.new_files[0])
-        return replace(table, location=staged.location if is_waiting else self.location).read_entries(spark, self.new_files)
+        return (replace(table, location=staged.location) if is_waiting else table).read_entries(spark, self.new_files)
 
     def require_unchanged(self, spark: SparkSession) -> None:
         """Raise TableError if the switch would undo what another writer has done meanwhile."""
@@ -117,7 +117,7 @@ def stage_upsert(table: Table, rows: DataFrame, partition_values: Sequence[str])
 
     # In a partition column, and in CSV with Spark's own options, an empty text comes back as null.
     lossy = table.key if table.name and table.format.lower() == "csv" else table.partitions
-    rows = rows.withColumns({name: F.nullif(name, F.lit("")) for name, kind in rows.dtypes if name in lossy and kind == "string"})
+    rows = rows.withColumns({name: F.nullif(name, F.lit("")) for name in lossy if (name, "string") in rows.dtypes})
     same_key = [stored[name].eqNullSafe(rows[name]) for name in table.key]
     return _stage(table, stored.join(rows, same_key, "left_anti").union(rows), entries, old_files)
 

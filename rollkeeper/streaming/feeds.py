@@ -43,7 +43,11 @@ def start_routing(records: DataFrame, current: DataFrame, folder: str, **trigger
     Each micro-batch is sampled for its own hot keys, and a small one doesn't shuffle the table.
     """
     store = _routed_store(current.sparkSession, folder, conform_feed(records, ["delivered_by"]).schema)
-    return start_runs(records, store, "routing", lambda run, batch: run.add(ROUTED, route_records(batch, current)), trigger)
+
+    def work(run: Run, batch: DataFrame) -> None:
+        run.add(ROUTED, route_records(batch, current))
+
+    return start_runs(records, store, "routing", work, trigger)
 
 
 def read_routed(spark: SparkSession, folder: str, schema: StructType = BACKLOG_SCHEMA) -> DataFrame:
@@ -52,7 +56,8 @@ def read_routed(spark: SparkSession, folder: str, schema: StructType = BACKLOG_S
 
 
 def _routed_store(spark: SparkSession, folder: str, schema: StructType) -> Store:
-    table = Table(f"{folder}/{ROUTED}", schema=layout(schema, status=TEXT, route=TEXT), division=Division("route", "route"))
+    columns = layout(schema, status=TEXT, route=TEXT)
+    table = Table(f"{folder}/{ROUTED}", schema=columns, division=Division("route", "route"))
     return Store(spark, f"{folder}/journal", {ROUTED: table})
 
 

@@ -24,8 +24,8 @@ def stories(spark, **members):
 
 
 def test_periods_merge_repeats_and_a_termination_wins_its_instant(spark):
-    entries = [("unclaimed", day(0)), ("unclaimed", day(1)), ("claimed", day(40)), ("terminated", day(40)), (None, None)]
-    history = stories(spark, a=entries)
+    entries = [("unclaimed", day(0)), ("unclaimed", day(1)), ("claimed", day(40)), ("terminated", day(40))]
+    history = stories(spark, a=[*entries, (None, None)])
     assert_rows(
         timeline.status_periods(history),
         ("a", "s1", 1, "unclaimed", day(0), day(40)),
@@ -130,12 +130,14 @@ def test_excess_days_run_from_the_earliest_notice_to_the_delivery(spark):
     records = [record(key, "true", batch_date=FEBRUARY, transaction_date=time) for key, time in notices]
     records += [record(key, "true", batch_date=MARCH, transaction_date=day(0)) for key in ("late", "unstored")]
     current = stories(spark, **{key: [("claimed",)] for key, _ in notices})
-    assert_rows(billing.late_terminations(frame(spark, BACKLOG_SCHEMA, records), current), ("s1", FEBRUARY, 4, 1, 1, 10, 10))
+    backlog = frame(spark, BACKLOG_SCHEMA, records)
+    assert_rows(billing.late_terminations(backlog, current), ("s1", FEBRUARY, 4, 1, 1, 10, 10))
 
 
 def test_of_duplicates_the_latest_claim_is_kept(spark):
     members = [("a", "unclaimed", day(9)), ("b", "claimed", None), ("c", "claimed", day(1)), ("d", "claimed", day(1))]
-    rows = [status_row(*member, member_id="m") for member in [*members, ("e", "terminated"), ("f", "claimed", None, "s2")]]
+    members += [("e", "terminated"), ("f", "claimed", None, "s2")]
+    rows = [status_row(*member, member_id="m") for member in members]
     rows += [status_row(key, "claimed", member_id="") for key in "gh"]
     surplus = billing.duplicate_memberships(statuses_of(spark, *rows))
     assert_rows(surplus.select("platform_id", "kept_platform_id", "memberships"), *((key, "c", 4) for key in "abd"))

@@ -53,7 +53,8 @@ def test_members_are_missing_only_from_a_sponsor_who_delivered(spark):
 
 def test_a_reinstatement_is_blocked_if_every_record_says_active(spark):
     current = statuses_of(spark, *(status_row(key, "terminated", NOON) for key in ("newer", "tied", "disputed")))
-    listed = [("newer", "false", NOON + TICK), ("tied", "no", NOON), ("disputed", "false", NOON), ("disputed", None, NOON)]
+    listed = [("newer", "false", NOON + TICK), ("tied", "no", NOON)]
+    listed += [("disputed", "false", NOON), ("disputed", None, NOON)]
     feed = feed_of(spark, *(record(key, flag, transaction_date=time) for key, flag, time in listed))
     blocked = impact.blocked_reinstatements(feed, current)
     assert_rows(blocked.select("platform_id", blocked.columns[-1]), ("newer", True), ("tied", False))

@@ -14,7 +14,8 @@ def test_only_net_changes_of_eligibility_are_sent(spark):
     before |= {"returns": "terminated", "never eligible": "pending"}
     after = before | {"leaves": None, "joins": "unclaimed", "never eligible": "terminated"}
     after |= {"claims": "claimed", "returns": "unclaimed"}
-    assert actions(spark, before, after) == {"claims": "update", "leaves": "end", "returns": "reinstate", "joins": "add"}
+    expected = {"claims": "update", "leaves": "end", "returns": "reinstate", "joins": "add"}
+    assert actions(spark, before, after) == expected
     assert actions(spark, after, after) == {}
 
 

@@ -190,7 +190,8 @@ def test_tables_behind_a_connector_get_each_write_once(spark, feed, tmp_path):
         (tmp_path / name).mkdir()
     for row in STORED:
         (tmp_path / CURRENT / row["platform_id"]).write_text(json.dumps(row))
-    current = Table(format="Connector", options={"folder": str(tmp_path / CURRENT), "keyed": "true"}, upsert=KEYED_APPEND)
+    keyed = {"folder": str(tmp_path / CURRENT), "keyed": "true"}
+    current = Table(format="Connector", options=keyed, upsert=KEYED_APPEND)
     history = Table(format="Connector", options={"folder": str(tmp_path / HISTORY)})
     store = status_store(spark, str(tmp_path / "store"), current=current, history=history)
 

@@ -2,6 +2,8 @@
 
 import uuid
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,7 +74,7 @@ def test_later_runs_win_and_a_plain_reader_sees_one_row_per_key(spark, new_store
 
 def test_an_upsert_opens_only_the_sponsors_that_it_touches(spark, new_store):
     store = new_store([status_row("a", "unclaimed"), status_row("a", "unclaimed", sponsor_id="s2")])
-    [untouched] = (file for file in files_below(store.tables[CURRENT].location) if file.as_uri() in files_of(store, "s2"))
+    [untouched] = (Path(urlparse(uri).path) for uri in store.read(CURRENT, "s2").inputFiles())
     # The damage is made up for the test: whoever opens this file fails.
     untouched.write_bytes(b"not Parquet")
     put(spark, store, "second", a="claimed")
@@ -80,10 +82,6 @@ def test_an_upsert_opens_only_the_sponsors_that_it_touches(spark, new_store):
     assert untouched.read_bytes() == b"not Parquet"
 
 
-def files_of(store, sponsor_id):
-    return [uri.replace("=", "%3D") for uri in store.read(CURRENT, sponsor_id).inputFiles()]
-
-
 @pytest.mark.parametrize(
     ("file_format", "partitions"),
     [*((name, []) for name in BUILT_IN_FORMATS), ("parquet", ["sponsor_id"]), ("parquet", ["status", "sponsor_id"])],
@@ -121,7 +119,8 @@ def catalog_table(spark, tmp_path):
 def test_a_catalog_table_is_upserted_by_name(spark, tmp_path, catalog_table, prepare):
     name = catalog_table(prepare)
     store = status_store(spark, str(tmp_path / "store"), current=Table.named("default", name))
-    news = statuses_of(spark, status_row("a", "terminated"), *(status_row(id_, "new", sponsor_id=id_[1:]) for id_ in ("b2", "c")))
+    joining = [status_row("b2", "new", sponsor_id="2"), status_row("c", "new", sponsor_id="")]
+    news = statuses_of(spark, status_row("a", "terminated"), *joining)
     for run_id in ("first", "second"):
         store.apply(run_id, lambda run: run.add(CURRENT, news))
         assert status_by_id(spark.table(name)) == {"a": "terminated", "b2": "new", "c": "new"}

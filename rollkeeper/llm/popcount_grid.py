@@ -28,6 +28,9 @@ from rollkeeper.plans.scratch import materialize
 # How often a cell that fills one block is expected to appear in the sample that finds crowded cells.
 SAMPLE_HITS = 16
 
+# A point becomes a hundred rows, so the size of its file is no guide to the size of a task.
+POINTS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class PopcountGrid:
@@ -133,9 +136,10 @@ def spanning_links(fingerprints: DataFrame, grid: PopcountGrid) -> DataFrame:
 
     A tile reports fewer edges than it has points, so a dense group is never expanded into its pairs.
     """
-    fingerprints = fingerprints.select("fingerprint")
-    sample = fingerprints.sample(min(1.0, SAMPLE_HITS / grid.block_rows), seed=0)
-    cells, sampled = (rows.mapInArrow(grid.enter_cells, "cell long, fingerprint long") for rows in (fingerprints, sample))
+    tasks = max(fingerprints.count() // POINTS_PER_TASK, fingerprints.sparkSession.sparkContext.defaultParallelism)
+    points = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
+    sample = points.where(F.pmod(F.xxhash64("fingerprint", F.lit(0)), grid.block_rows) < SAMPLE_HITS)
+    cells, sampled = (rows.mapInArrow(grid.enter_cells, "cell long, fingerprint long") for rows in (points, sample))
     blocks = F.ceil(F.count("*") / min(SAMPLE_HITS, grid.block_rows)).alias("blocks")
     crowded = materialize(sampled.groupBy("cell").agg(blocks).where(F.col("blocks") > 1), "crowded-cells")
 

@@ -14,7 +14,6 @@ from rollkeeper.llm.documents import one_row_per_id, without_ids
 from rollkeeper.llm.popcount_grid import PopcountGrid, spanning_links
 from rollkeeper.llm.words import BETWEEN_BLANKS, Words
 from rollkeeper.plans.components import connected_components
-from rollkeeper.plans.groups import over_key
 from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.plans.scratch import materialize
 
@@ -78,7 +77,8 @@ def fingerprint_groups(fingerprints: DataFrame, grid: PopcountGrid = PopcountGri
     distinct = materialize(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
     components = connected_components(spanning_links(distinct, grid)).withColumnRenamed("node", "fingerprint")
     members = materialize(components.join(distinct, "fingerprint"), "linked")
-    named = over_key(members, ["component"], least_id=F.min("first_id")).select("fingerprint", "least_id")
+    least_ids = materialize(members.groupBy("component").agg(F.min("first_id").alias("least_id")), "least-ids")
+    named = salted_lookup(members, least_ids, ["component"]).select("fingerprint", "least_id")
     component_id = F.coalesce("least_id", "first_id").alias("component_id")
     classes = materialize(distinct.join(named, "fingerprint", "left").select("fingerprint", component_id), "classes")
     return salted_lookup(fingerprints.select("doc_id", "fingerprint"), classes, ["fingerprint"], "inner")

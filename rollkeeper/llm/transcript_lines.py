@@ -68,8 +68,7 @@ def read_lines(transcript: str) -> Lines:
         symbols.append((speaker, place, length_class, _ENDINGS.get(content[-1:], 0)))
         is_fenced ^= content.count("```") % 2 == 1
         follows_break = not content
-    lengths = [marker.end() if marker and marker.lastindex == own_style else 0 for marker in markers]
-    return Lines(texts, lengths, np.array(symbols))
+    return Lines(texts, [marker.end() if marker else 0 for marker in markers], np.array(symbols))
 
 
 def _speaker(name: str, earlier: dict[str, int]) -> int:
@@ -81,8 +80,8 @@ def _speaker(name: str, earlier: dict[str, int]) -> int:
 
 
 def _own_style(texts: list[str], markers: list[re.Match | None]) -> int | None:
-    """The style of the marker that opens the transcript, or else the one most used with the name of a role."""
+    """The style of the marker that opens the transcript, or else one that names a role again and again."""
     if opening := next((marker for text, marker in zip(texts, markers) if text.strip()), None):
         return opening.lastindex
     styles = Counter(one.lastindex for one in markers if one and role_number(one[one.lastindex]) is not None)
-    return max(styles, key=styles.get, default=None)
+    return next((style for style, uses in styles.most_common(1) if uses > 1), None)

@@ -67,6 +67,11 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def eight_bytes_from(text: bytes) -> np.ndarray:
+    """For each position, the eight bytes from there on as one number, the first byte lowest."""
+    return np.ndarray(len(text), "<u8", text + bytes(8), strides=(1,))
+
+
 def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     """An Arrow column whose rows are the stretches of ``values`` between consecutive ``bounds``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -9,9 +9,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The penalty is quadratic for weights below this size and linear above it, which leaves few large weights.
-_PENALTY_BEND = 0.5
-
 
 class SparseRows(NamedTuple):
     """A matrix as the row, column and value of each entry that isn't 0."""
@@ -36,7 +33,7 @@ def level_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarra
 def fit_cumulative_link(
     features: SparseRows, levels: np.ndarray, penalty: float, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds of greatest penalised likelihood. Every level from 0 to the highest must occur."""
+    """The weights and thresholds of greatest likelihood under a ridge penalty. No level below the highest may lack."""
     shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     width, by_feature = features.shape[1], features.transposed()
 
@@ -47,13 +44,12 @@ def fit_cumulative_link(
         scores = features.times(weights)
         over, under = scores - cuts[levels + 1], cuts[levels] - scores
         span = -np.expm1(-np.diff(cuts))[levels]
-        size = np.hypot(weights, _PENALTY_BEND)
         value = (np.logaddexp(0, over) + np.logaddexp(0, under) - np.log(span)).sum()
 
         too_high, too_low, apart = _sigmoid(over), _sigmoid(under), 1 / span - 1
         by_cut = np.bincount(levels, too_low + apart, len(cuts)) - np.bincount(levels + 1, too_high + apart, len(cuts))
-        by_weight = by_feature.times(too_high - too_low) + penalty * weights / size
-        return value + penalty * (size - _PENALTY_BEND).sum(), np.concatenate([by_weight, by_cut[1:-1]])
+        by_weight = by_feature.times(too_high - too_low) + penalty * weights
+        return value + penalty / 2 * weights @ weights, np.concatenate([by_weight, by_cut[1:-1]])
 
     start = np.concatenate([np.zeros(width), np.log(shares / (1 - shares))])
     squares = np.bincount(features.columns, features.values**2, width)

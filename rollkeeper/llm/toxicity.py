@@ -1,9 +1,10 @@
 """Grading toxicity by cumulative-link ordinal regression on sparse word features.
 
-A text's features are the square roots of its lower-cased words' shares. They have length 1 whatever the
-length of the text, and a few rare words still weigh in a long one.
+A text's features are the square roots of the shares of its lower-cased words, and of their stems, by which a
+rare form of a word counts like the others. The root lets a few such words weigh even in a long text.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +19,18 @@ from rollkeeper.llm.ordinal import SparseRows, fit_cumulative_link, level_probab
 from rollkeeper.llm.words import LETTERS_AND_DIGITS, Words
 from rollkeeper.plans.scratch import materialized
 
-_FEATURE_BITS = 40
+_STEM_BYTES = 5
+
+# A feature is a stem itself, or a hash of a word with one more bit set.
+_FEATURE_BITS = 8 * _STEM_BYTES + 1
+
+# The examples with a feature must be graded this many standard deviations above the mean. Common words aren't.
+_MIN_LIFT = 0.25
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """One weight for each of the sorted word hashes in ``vocabulary``, and one threshold between two ``grades``."""
+    """One weight for each of the sorted features in ``vocabulary``, and one threshold between two ``grades``."""
 
     grades: np.ndarray
     vocabulary: np.ndarray
@@ -52,10 +59,11 @@ class ToxicityModel:
 
 
 def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, word hash and value of each feature, by row."""
+    """The row, feature and value of each entry of the sparse matrix, by row."""
     words = Words.split([text.decode(errors="replace").lower().encode() for text in texts], LETTERS_AND_DIGITS)
-    hashes = (words.hashes() >> (64 - _FEATURE_BITS)).astype(np.int64)
-    cells = np.sort(np.repeat(np.arange(len(texts)) << _FEATURE_BITS, words.counts) | hashes)
+    row_keys = np.repeat(np.arange(len(texts), dtype=np.uint64) << _FEATURE_BITS, words.counts)
+    hashes, stems = words.hashes() >> (64 - _FEATURE_BITS) | 1 << (_FEATURE_BITS - 1), words.stems(_STEM_BYTES)
+    cells = np.sort(np.concatenate([row_keys | hashes, (row_keys | stems)[stems > 0]]).view(np.int64))
     firsts = run_starts(cells)
     rows, features = np.divmod(cells[firsts], 1 << _FEATURE_BITS)
     return rows, features, np.sqrt(np.diff(firsts, append=len(cells)) / words.counts[rows])
@@ -71,14 +79,17 @@ def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    max_features: int = 2_000,
-    penalty: float = 0.01,
+    max_features: int = 20_000,
+    max_values: int = 2_000_000,
+    penalty: float = 1e-4,
     tolerance: float = 1e-5,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``grade``): whole numbers that rise with severity, from 0 for harmless.
 
-    The fit uses the ``max_examples`` labelled ids with the least hash, and the ``max_features`` words that go
-    with the grade most clearly in them. Spark computes those features; only that bounded matrix is collected.
+    The fit uses the ``max_examples`` labelled ids with the least hash. Spark computes their features and ranks
+    those that clearly go with a high grade. The best ``max_features`` are collected, as far as they have
+    ``max_values`` values in all.
+
     Null labels are ignored, of several for one id the highest counts, and repeated document ids are treated as in
     ``one_row_per_id``. With fewer than two different grades, the model gives every text that grade, or 0.
     """
@@ -93,7 +104,7 @@ def fit_toxicity_model(
         if len(grades) < 2:
             return ToxicityModel(np.append(grades, 0)[:1], np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
         entries = examples.select("doc_id", "grade", F.inline("features"))
-        vocabulary = _telling_features(entries, targets["grade"].to_numpy(), max_features)
+        vocabulary = _telling_features(entries, targets["grade"].to_numpy(), max_features, max_values)
         listed = F.broadcast(examples.sparkSession.createDataFrame(pa.table({"feature": vocabulary})))
         kept = entries.drop("grade").join(listed, "feature", "left_semi").toArrow()
 
@@ -104,15 +115,18 @@ def fit_toxicity_model(
     return ToxicityModel(grades, vocabulary, *fit_cumulative_link(matrix, levels, penalty, tolerance))
 
 
-def _telling_features(entries: DataFrame, grades: np.ndarray, limit: int) -> np.ndarray:
-    """The sorted features, of at least two examples, whose values correlate most with a high grade."""
-    value = F.col("value").cast("double")
-    spread = F.sum(value**2) - F.sum(value) ** 2 / len(grades)
-    correlation = F.sum(value * (F.col("grade") - float(grades.mean()))) / F.sqrt(F.greatest(spread, F.lit(1e-12)))
-    # Rounding keeps the order of summation out of the ranking.
-    ranked = entries.groupBy("feature").agg(F.round(correlation, 9).alias("correlation"), F.count("*").alias("rows"))
-    best = ranked.where((F.col("rows") > 1) & (F.col("correlation") > 0)).orderBy(F.desc("correlation"), "feature")
-    return np.sort(best.limit(limit).toArrow()["feature"].to_numpy())
+def _telling_features(entries: DataFrame, grades: np.ndarray, max_features: int, max_values: int) -> np.ndarray:
+    """The sorted features whose values correlate most with a high grade, if beyond chance and by a margin."""
+    value, lift = F.col("value").cast("double"), (F.col("grade") - float(grades.mean())) / float(grades.std())
+    spread = F.greatest(F.sum(value**2) - F.sum(value) ** 2 / len(grades), F.lit(1e-12))
+    # Rounding keeps the order of summation out of the choice.
+    z_score = F.round(F.sum(value * lift) / F.sqrt(spread), 6).alias("z_score")
+    scored = entries.groupBy("feature").agg(z_score, F.round(F.avg(lift), 6).alias("lift"), F.count("*").alias("rows"))
+    # As in the Bayesian information criterion, the bar rises with the number of examples.
+    is_telling = (F.col("z_score") > math.sqrt(2 * math.log(len(grades)))) & (F.col("lift") >= _MIN_LIFT)
+    ranked = scored.where(is_telling & (F.col("rows") > 1)).orderBy(F.desc("z_score"), "feature")
+    best = ranked.limit(max_features).toArrow()
+    return np.sort(best["feature"].to_numpy()[np.cumsum(best["rows"].to_numpy()) <= max_values])
 
 
 def grade_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

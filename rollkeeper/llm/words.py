@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import xxhash
 
-from rollkeeper.llm.batches import bounds_of, ranges
+from rollkeeper.llm.batches import bounds_of, eight_bytes_from, ranges
 
 # The ASCII white space characters, for use within a character class of a regular expression.
 BLANKS = r"\x20\x09-\x0D"
@@ -55,6 +55,11 @@ class Words:
         """A 64-bit hash of each word."""
         return np.fromiter(map(xxhash.xxh3_64_intdigest, self.joined.split()), np.uint64, self.bounds[-1])
 
+    def stems(self, length: int) -> np.ndarray:
+        """The first ``length`` bytes, at most 8, of each word as one number; 0 for a word that has no more."""
+        leading = eight_bytes_from(self.joined)[self.starts[:-1]] & np.uint64((1 << 8 * length) - 1)
+        return leading * (np.diff(self.starts) > length + 1)
+
     def shingle_counts(self, length: int) -> np.ndarray:
         """How many runs of ``length`` words each text has. One with fewer words, but not none, is one run."""
         return np.where(self.counts > 0, np.maximum(self.counts - length + 1, 1), 0)

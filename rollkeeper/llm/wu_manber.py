@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from rollkeeper.llm.batches import eight_bytes_from
+
 # Patterns are compared by at most this many leading bytes before the direct comparison; it is the longest shift.
 MAX_HEAD_BYTES = 32
 
@@ -30,7 +32,7 @@ class ShiftTable(NamedTuple):
 
     @classmethod
     def build(cls, source: bytes, starts: np.ndarray, patterns: np.ndarray, head: int) -> "ShiftTable":
-        block, loads = min(8, (head + 1) // 2), _loads(source)
+        block, loads = min(8, (head + 1) // 2), eight_bytes_from(source)
         bits = min(max((len(starts) * head * 4).bit_length(), 10), 26)
         shifts = np.full(1 << bits, head - block + 1, np.uint8)
         for offset in range(head - block + 1):
@@ -41,7 +43,7 @@ class ShiftTable(NamedTuple):
 
     def candidates(self, text: bytes) -> Iterator[tuple[int, np.ndarray]]:
         """The positions at which a pattern may start, each with the patterns to test there."""
-        loads, spare_bits = _loads(text), 33 - len(self.shifts).bit_length()
+        loads, spare_bits = eight_bytes_from(text), 33 - len(self.shifts).bit_length()
         cursors = np.arange(self.head, len(text) + 1, LANE_BYTES)
         limits, stops = np.minimum(cursors + LANE_BYTES, len(text) + 1), [cursors[:0]]
         while len(cursors):
@@ -84,11 +86,6 @@ class Patterns(NamedTuple):
                         yield position, pattern
 
 
-def _loads(text: bytes) -> np.ndarray:
-    """For each position, the eight bytes from there on as one number."""
-    return np.ndarray(len(text), "<u8", text + bytes(8), strides=(1,))
-
-
 def _block_hashes(loads: np.ndarray, positions: np.ndarray, block: int) -> np.ndarray:
     return (loads[positions] & np.uint64((1 << 8 * block) - 1)) * _MULTIPLIER >> 32
 

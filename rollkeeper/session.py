@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Writing rows to a few routes at once then needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "6",
+    # A few hundred partitions, such as one per sponsor, are listed faster than a job for that would start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "500",
     # Streams keep their state on disk rather than in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -91,8 +91,9 @@ class Table:
         if not self.is_files:
             return replace(self, partitions=())
         folder = Folder(spark, self.location)
-        is_new = self.division and not (folder.names() or folder.any_file())
-        return self._laid_out([self.division.name] if is_new else folder.partition_columns(), location=folder.address)
+        partitions = folder.partition_columns()
+        is_new = self.division and not (partitions or folder.names() or folder.any_file())
+        return self._laid_out([self.division.name] if is_new else partitions, location=folder.address)
 
     def _as_catalogued(self, spark: SparkSession) -> "Table":
         self.read(spark)

@@ -9,13 +9,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.llm.batches import BLOCK_BYTES, block_slices, bounds_of, map_texts, run_starts, structs
+from rollkeeper.llm.batches import block_slices, bounds_of, map_texts, run_starts, structs
 
 UNDETERMINED = "und"
 
 # Bounds the buckets times the languages: the counts that a task holds, and the matrix that is broadcast.
 MAX_CELLS = 1 << 25
 
+# The n-grams of this many characters are sorted at a time, which still fits in cache.
+PIECE_CHARACTERS = 1 << 15
+
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -37,12 +40,12 @@ class NGrams:
         bounds = bounds_of([len(text) for text in padded])
         row_bits = (self.buckets - 1).bit_length()
         row_keys = (np.arange(len(texts)) << row_bits).astype(np.min_scalar_type(len(texts) << row_bits))
-        for start in range(0, len(characters), BLOCK_BYTES):
-            piece = characters[start : start + BLOCK_BYTES + self.longest - 1]
+        for start in range(0, len(characters), PIECE_CHARACTERS):
+            piece = characters[start : start + PIECE_CHARACTERS + self.longest - 1]
             rows = np.repeat(row_keys, np.diff(bounds.clip(start, start + len(piece))))
             hashes, cells = np.ones(len(piece), np.uint32), []
             for offset in range(min(self.longest, len(piece))):
-                size = min(BLOCK_BYTES, len(piece) - offset)
+                size = min(PIECE_CHARACTERS, len(piece) - offset)
                 hashes = (hashes[:size] + piece[offset : offset + size]) * _MULTIPLIER
                 within_text = rows[:size] == rows[offset : offset + size]
                 cells.append((rows[:size] | hashes >> (32 - self.bits) | offset << self.bits)[within_text])

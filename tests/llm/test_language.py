@@ -45,7 +45,7 @@ def test_cutting_long_texts_into_pieces_changes_no_count(monkeypatch):
         return dense
 
     whole = matrix()
-    monkeypatch.setattr(language, "BLOCK_BYTES", 7)
+    monkeypatch.setattr(language, "PIECE_CHARACTERS", 7)
     assert (matrix() == whole).all() and whole[0].sum() == plain_ngrams(prose(0, 40), 4).total()
 
 

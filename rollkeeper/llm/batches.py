@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Working arrays are a few dozen times as large as the text that they describe, and should stay in cache.
 BLOCK_BYTES = 1 << 18
 
+# 2 ** 64 divided by the golden ratio.
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 Arrays = dict[str, np.ndarray]
 
 
@@ -72,6 +75,17 @@ def eight_bytes_from(text: bytes) -> np.ndarray:
     return np.ndarray(len(text), "<u8", text + bytes(8), strides=(1,))
 
 
+def hash_together(*parts: np.ndarray) -> np.ndarray:
+    """For each position, a 64-bit hash of the parts' unsigned 64-bit values there, in their order."""
+    hashes = np.zeros(len(parts[0]), np.uint64)
+    for part in parts:
+        hashes += part
+        for _ in range(2):
+            hashes ^= hashes >> 32
+            hashes *= HASH_MULTIPLIER
+    return hashes ^ hashes >> 32
+
+
 def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     """An Arrow column whose rows are the stretches of ``values`` between consecutive ``bounds``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

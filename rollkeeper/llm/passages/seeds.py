@@ -7,15 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollkeeper.llm.batches import lists, map_texts, structs
+from rollkeeper.llm.batches import hash_together, lists, map_texts, structs
 from rollkeeper.llm.passages.rules import PassageRules
 from rollkeeper.llm.words import BETWEEN_BLANKS, Words
 from rollkeeper.plans.hot_keys import HotKeys
 from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.plans.scratch import materialize
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
 
 def seeds(documents: DataFrame, rules: PassageRules) -> DataFrame:
     """``doc_id`` and ``position`` of each k-mer whose hash is the least in some window, with two hashes.
@@ -37,12 +35,12 @@ def _minimizers(texts: list[bytes], rules: PassageRules) -> pa.Array:
         padded = np.pad(values, len(offsets))
         return [padded[len(offsets) + offset :][:total] for offset in offsets]
 
-    short = reduce(_combined, shifted(words.hashes(), range(size)))
+    short = hash_together(*shifted(words.hashes(), range(size)))
     least = reduce(np.minimum, shifted(short, range(rules.window))) * (words_left >= size + rules.window - 1)
     chosen = np.flatnonzero(short == reduce(np.maximum, shifted(least, range(1 - rules.window, 1))))
 
     covering = [*range(0, rules.min_matches - size, size), rules.min_matches - size]
-    long = reduce(_combined, (short.take(chosen + offset, mode="clip") for offset in covering))
+    long = hash_together(*(short.take(chosen + offset, mode="clip") for offset in covering))
     bounds = np.searchsorted(chosen, words.bounds)
     found = structs(
         position=(chosen - np.repeat(words.bounds[:-1], np.diff(bounds))).astype(np.int32),
@@ -52,10 +50,6 @@ def _minimizers(texts: list[bytes], rules: PassageRules) -> pa.Array:
     return lists(bounds, found)
 
 
-def _combined(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
-    return (hashes ^ hashes >> 29) * _MULTIPLIER + more
-
-
 def anchors(saved_seeds: DataFrame, rules: PassageRules) -> DataFrame:
     """Join each seed to its first occurrence, if that lies in a document with a smaller id.
 

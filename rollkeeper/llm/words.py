@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import xxhash
 
-from rollkeeper.llm.batches import bounds_of, eight_bytes_from, ranges
+from rollkeeper.llm.batches import bounds_of, eight_bytes_from, hash_together, ranges
 
 # The ASCII white space characters, for use within a character class of a regular expression.
 BLANKS = r"\x20\x09-\x0D"
@@ -52,8 +52,14 @@ class Words:
         return np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.joined.split()), np.uint64, self.bounds[-1])
+        """A 64-bit hash of each word. Its length and its first and last eight bytes tell nearly every word."""
+        starts, lengths, loads = self.starts[:-1], np.diff(self.starts) - 1, eight_bytes_from(self.joined)
+        beyond_word = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
+        ends = (loads[start] << beyond_word for start in (starts, starts + np.maximum(lengths - 8, 0)))
+        hashes = hash_together(lengths.astype(np.uint64), *ends)
+        for word in np.flatnonzero(lengths > 16):
+            hashes[word] = xxhash.xxh3_64_intdigest(self.joined[starts[word] : starts[word] + lengths[word]])
+        return hashes
 
     def stems(self, length: int) -> np.ndarray:
         """The first ``length`` bytes, at most 8, of each word as one number; 0 for a word that has no more."""

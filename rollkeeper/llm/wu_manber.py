@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rollkeeper.llm.batches import eight_bytes_from
+from rollkeeper.llm.batches import HASH_MULTIPLIER, eight_bytes_from
 
 # Patterns are compared by at most this many leading bytes before the direct comparison; it is the longest shift.
 MAX_HEAD_BYTES = 32
@@ -13,8 +13,6 @@ MAX_HEAD_BYTES = 32
 # The text is cut into lanes of this many bytes, whose cursors all advance in one array operation.
 LANE_BYTES = 512
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
 
 class ShiftTable(NamedTuple):
     """The tables for patterns of at least ``head`` bytes, which look at ``block`` bytes at a time.
@@ -87,7 +85,7 @@ class Patterns(NamedTuple):
 
 
 def _block_hashes(loads: np.ndarray, positions: np.ndarray, block: int) -> np.ndarray:
-    return (loads[positions] & np.uint64((1 << 8 * block) - 1)) * _MULTIPLIER >> 32
+    return (loads[positions] & np.uint64((1 << 8 * block) - 1)) * HASH_MULTIPLIER >> 32
 
 
 def _keys(loads: np.ndarray, starts: np.ndarray, head: int, block: int) -> np.ndarray:

@@ -74,7 +74,7 @@ def shared_table_drill(
     """Run the job on catalog tables by name, while another system upserts ``writes`` between the ``runs``.
 
     ``runs`` has the time of each event id. The tables are plain copies under new names, which the other system
-    writes and the result reads with nothing but Spark and those names.
+    writes and the result reads with nothing but Spark and those names. They stay in the session's catalog.
     """
     spark = current.sparkSession
     namespace, suffix = spark.catalog.currentDatabase(), uuid.uuid4().hex

@@ -90,6 +90,11 @@ class Folder:
         self._files.delete(self._path(name), True)
         self._files.cancelDeleteOnExit(self._path(name))
 
+    def discard_if_empty(self) -> None:
+        """Like ``discard`` for the folder itself, unless any file lies below it."""
+        if self.holds("") and not self._files.getContentSummary(self._path("")).getFileCount():
+            self.discard("")
+
     def discard_at_exit(self, name: str) -> None:
         """Like ``discard``, when this process ends."""
         self._files.deleteOnExit(self._path(name))

@@ -55,7 +55,10 @@ def import_tables(store: Store, **contents: DataFrame) -> Receipt:
 
 
 def working_copy(spark: SparkSession, *, by_sponsor: bool = False, **contents: DataFrame) -> Store:
-    """A new status store in scratch space, on which a job can run without touching the originals."""
+    """A new status store in scratch space, on which a job can run without touching the originals.
+
+    Ask for ``by_sponsor`` unless the job touches nearly all sponsors anyway.
+    """
     store = status_store(spark, scratch_path(spark, "status-store"), by_sponsor=by_sponsor)
     if contents:
         import_tables(store, **contents)

@@ -16,6 +16,7 @@ from rollkeeper.sources.tables import Table, TableError
 
 WHOLE_TABLE = ("",)
 
+_SUCCESS_MARKER = "_SUCCESS"
 _files_written_here: set[str] = set()
 
 
@@ -60,9 +61,11 @@ class Switch:
         replaced = Folder(spark, replaced_folder(spark, self.location) / self.batch)
         moved = _files(replaced, self.entries, self.depth) if self.old_files else []
         own = [file for file in moved if f"{self.location}/{file}" in _files_written_here]
-        for entry in WHOLE_TABLE if moved and own == moved else own:
-            replaced.discard(entry)
+        for file in [*own, _SUCCESS_MARKER] if own == moved else own:
+            if f"{self.location}/{file}" in _files_written_here:
+                replaced.discard(file)
         _files_written_here.difference_update(f"{self.location}/{file}" for file in own)
+        replaced.discard_if_empty()
 
     def _staged(self, spark: SparkSession) -> Folder:
         return Folder(spark, staging_folder(spark, self.location) / self.batch)
@@ -94,7 +97,7 @@ def _files(folder: Folder, entries: Sequence[str], depth: int) -> list[str]:
 
 def note_as_own(spark: SparkSession, table: Table) -> None:
     """Remember that this process has just created all of a table's files."""
-    _files_written_here.update(f"{table.location}/{file}" for file in table_files(spark, table))
+    _files_written_here.update(f"{table.location}/{file}" for file in [*table_files(spark, table), _SUCCESS_MARKER])
 
 
 def stage_append(table: Table, rows: DataFrame) -> Switch:
@@ -127,5 +130,6 @@ def _stage(table: Table, rows: DataFrame, entries: Sequence[str] | None, old_fil
     staged = replace(table, location=staging_folder(spark, table.location) / batch)
     count = staged.create(rows)
     files = table_files(spark, staged) if count or entries else []
-    _files_written_here.update(f"{table.location}/{file}" for file in files)
+    moved_in = [*files, _SUCCESS_MARKER] if entries == WHOLE_TABLE else files
+    _files_written_here.update(f"{table.location}/{file}" for file in moved_in)
     return Switch(table.location, len(table.partitions), batch, count, entries or files, files, old_files)

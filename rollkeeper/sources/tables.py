@@ -74,6 +74,8 @@ class Table:
     def __post_init__(self) -> None:
         if self.is_files and not (self.location or self.name):
             raise TableError(f"A {self.format} table needs a location or a name")
+        if self.upsert == MERGE and not self.name:
+            raise TableError("MERGE INTO needs the table's name in a catalog")
 
     def __str__(self) -> str:
         return self.name or self.location or f"the {self.format} table"
@@ -198,9 +200,8 @@ class Table:
             rows.write.format(self.format).options(**self.options).mode("append").save(self.location)
 
     def _merge(self, rows: DataFrame) -> None:
-        target = self.name or f"{self.format}.`{self.location}`"
-        same_key = reduce(and_, (F.col(f"{target}.{name}") == F.col(f"news.{name}") for name in self.key))
-        rows.alias("news").mergeInto(target, same_key).whenMatched().updateAll().whenNotMatched().insertAll().merge()
+        same_key = reduce(and_, (F.col(f"{self.name}.{name}") == F.col(f"news.{name}") for name in self.key))
+        rows.alias("news").mergeInto(self.name, same_key).whenMatched().updateAll().whenNotMatched().insertAll().merge()
 
     def _all_options(self) -> dict[str, str]:
         """A catalog table's other readers know only the options that the catalog has."""

@@ -98,6 +98,16 @@ def test_an_existing_table_is_upserted_where_it_lies(spark, tmp_path, file_forma
     assert their_files <= {file.name for file in files_below(tmp_path)}
 
 
+def test_only_files_of_this_process_are_deleted_once_replaced(spark, new_store, tmp_path):
+    store = new_store([status_row("a", "unclaimed")], by_sponsor=False)
+    put(spark, store, "second", a="claimed")
+    assert not list(tmp_path.glob("store/_current.replaced/*"))
+
+    (tmp_path / "store" / CURRENT / "_their_notes").touch()
+    put(spark, store, "third", a="terminated")
+    assert [file.name for file in files_below(tmp_path / "store/_current.replaced")] == ["_their_notes"]
+
+
 @pytest.fixture
 def catalog_table(spark, tmp_path):
     """Saves one claimed member as a catalog table, with the given arguments of the writer."""

@@ -67,7 +67,10 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the number of findings of each base rule, a digest of those, and all spans."""
+    """For each document, the number of findings of each base rule, a digest of those, and all spans.
+
+    A span is a whole match. ``secret_spans`` has the same findings from where the secret itself starts.
+    """
     ledger = BlobLedger(spark, scratch_path(spark, "blob-ledger"))
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scanned = reduce(DataFrame.union, [ledger.scan(delivery) for delivery in _deliveries(documents)])
@@ -75,14 +78,15 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
-    def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+    def listed(findings: Column, start: str = "start") -> Column:
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one[start], one["end"]))
         return F.array_join(spans, ",")
 
     kinds = [rule.kind for rule in BASE_RULES]
     counts = (F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds)
     base_digest = F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256")
-    return scanned.select("doc_id", *counts, base_digest, listed(F.col("findings")).alias("spans"))
+    spans = listed(F.col("findings")).alias("spans"), listed(F.col("findings"), "secret_start").alias("secret_spans")
+    return scanned.select("doc_id", *counts, base_digest, *spans)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,7 +117,7 @@ def _scanned(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     them make up the whole text, though, so a running sum of their lengths does.
     """
     matches = F.flatten(F.array_compact(F.array(*(_matches(rule) for rule in dict.fromkeys(rules)))))
-    rows = blobs.select("blob", "versions", F.inline_outer(matches)).repartition("blob")
+    rows = blobs.select("blob", "versions", F.inline_outer(matches))
     so_far = Window.partitionBy("blob", "version").orderBy("number")
     placed = rows.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
     start = F.col("end") - F.col("length")

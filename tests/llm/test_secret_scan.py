@@ -1,14 +1,16 @@
 """Findings against Python's own regular expressions, and what the ledger spares. All credentials are made up."""
 
+import hashlib
 import random
 import re
 from dataclasses import replace
 
 import pytest
 
+from rollkeeper.llm.queries import secret_findings
 from rollkeeper.llm.secret_scan import DEFAULT_RULES, BlobLedger, Rule
 from tests.llm.corpora import documents_of, numbered, with_clashing_columns
-from tests.support import assert_rows, bag
+from tests.support import assert_rows, bag, read_rows
 
 PLAIN_RULES = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
@@ -43,6 +45,18 @@ def test_findings_equal_those_of_plain_expressions(spark, ledger):
     assert [list(map(tuple, findings)) for (findings,) in found] == list(map(plain_findings, texts))
 
 
+def test_the_report_counts_and_digests_the_base_findings(spark, data_root):
+    def report(text):
+        findings = plain_findings(text)
+        spans = ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in findings)
+        counts = (sum(finding[0] == kind for finding in findings) for kind in PLAIN_RULES)
+        return *counts, hashlib.sha256(spans.encode()).hexdigest(), spans
+
+    data_dir = f"{data_root}/sf0.01"
+    expected = ((row["doc_id"], *report(row["text"])) for row in read_rows(data_dir, "documents"))
+    assert_rows(secret_findings(spark, data_dir).drop("secret_spans"), *expected)
+
+
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, ledger):
     pin, code = Rule("pin", r"pin (\d+)", 1, 4), Rule("code", r"#\w+")
 

@@ -49,6 +49,9 @@ DEFAULT_RULES = (
     Rule("url_password", r"://[^\s/:@]++:([^\s/@]++)@", group=1, min_length=6),
 )
 
+# A hash table of this many digests takes about 100 MB.
+MAX_BROADCAST_BLOBS = 500_000
+
 _FINDING = "struct<start: long, end: long, secret_start: long, kind: string, version: string>"
 _LEDGER_SCHEMA = f"blob binary, versions array<string>, findings array<{_FINDING}>"
 
@@ -78,36 +81,50 @@ class BlobLedger:
         versions = [rule.version for rule in rules]
         blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("blob")
         paths = materialize(files.withColumn("blob", blob).drop("text"), "paths")
-        blobs = paths.select("blob").distinct()
-
-        pending, seen = observed(self._pending(blobs, versions), blobs=F.count("*"))
-        pending = materialize(pending, "pending-blobs")
-        if seen.get["blobs"]:
-            texts = narrowed(files.select(blob, "text"), pending, ["blob"]).dropDuplicates(["blob"])
-            _scanned(texts.join(pending, "blob"), rules).write.mode("append").parquet(self._location)
-
-        found = materialize(self._findings(blobs, versions), "findings")
+        if unseen := self._unseen(files.select(blob, "text"), paths, versions):
+            _scanned(unseen, rules).write.mode("append").parquet(self._location)
+        found = materialize(self._findings(paths, versions), "findings")
 
         def join_back(rows: DataFrame) -> DataFrame:
             return salted_lookup(rows, found, ["blob"]).withColumn("findings", F.coalesce("findings", F.array()))
 
         return extended(paths, ["blob"], join_back, ["findings"])
 
-    def _pending(self, blobs: DataFrame, versions: list[str]) -> DataFrame:
-        """The blobs that lack any of the rule versions, each with those it lacks."""
-        done = self.scans().groupBy("blob").agg(F.flatten(F.collect_list("versions")).alias("done"))
+    def _unseen(self, texts: DataFrame, paths: DataFrame, versions: list[str]) -> DataFrame | None:
+        """Each blob that lacks any rule version, once, with its text and the ``versions`` it lacks; or None."""
+        scans = narrowed(self.scans(), paths, ["blob"])
+        done = scans.groupBy("blob").agg(F.flatten(F.collect_list("versions")).alias("done"))
         missing = F.array_except(F.lit(versions), F.coalesce("done", F.array())).alias("versions")
-        return blobs.join(done, "blob", "left").select("blob", missing).where(F.size("versions") > 0)
-
-    def _findings(self, blobs: DataFrame, versions: list[str]) -> DataFrame:
-        """The ordered findings of the blobs that have any under these rule versions."""
-        recorded = self.scans().select("blob", F.inline("findings")).where(F.col("version").isin(versions))
+        recurs, is_due = (F.isnotnull("done") | (F.col("count") > 1)).alias("recurs"), F.size("versions") > 0
+        blobs = paths.groupBy("blob").count().join(done, "blob", "left").select("blob", missing, recurs)
+        blobs, counts = observed(blobs, due=F.count_if(is_due), recurring=F.count_if("recurs"))
+        blobs = materialize(blobs, "blobs")
+        if not counts.get["due"]:
+            return None
+
+        def once_each(listed: DataFrame, at_most: int) -> DataFrame:
+            due = listed.where(is_due).drop("recurs")
+            if at_most <= MAX_BROADCAST_BLOBS:
+                return texts.join(F.broadcast(due), "blob").dropDuplicates(["blob"])
+            return texts.dropDuplicates(["blob"]).join(due, "blob")
+
+        if counts.get["recurring"] > MAX_BROADCAST_BLOBS:
+            return once_each(blobs, counts.get["due"])
+        # A text that is new and has no copy is scanned where it lies.
+        single = texts.join(F.broadcast(blobs.where("recurs")), "blob", "left_anti")
+        recurring = once_each(blobs.where("recurs"), counts.get["recurring"])
+        return single.withColumn("versions", F.lit(versions)).unionByName(recurring)
+
+    def _findings(self, paths: DataFrame, versions: list[str]) -> DataFrame:
+        """The ordered findings under these rule versions, of at least the blobs that the paths have."""
+        scans = narrowed(self.scans(), paths, ["blob"])
+        recorded = scans.select("blob", F.inline("findings")).where(F.col("version").isin(versions))
         ordered = F.struct("start", F.array_position(F.lit(versions), F.col("version")), "kind", "end", "secret_start")
         findings = F.transform(
             F.sort_array(F.collect_set(ordered)),
             lambda found: F.struct(*(found[name].alias(name) for name in ("kind", "start", "end", "secret_start"))),
         )
-        return recorded.join(blobs, "blob", "left_semi").groupBy("blob").agg(findings.alias("findings"))
+        return recorded.groupBy("blob").agg(findings.alias("findings"))
 
 
 def _scanned(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:

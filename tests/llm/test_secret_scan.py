@@ -57,7 +57,9 @@ def test_the_report_counts_and_digests_the_base_findings(spark, data_root):
     assert_rows(secret_findings(spark, data_dir).drop("secret_spans"), *expected)
 
 
-def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, ledger):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, ledger, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("rollkeeper.llm.secret_scan.MAX_BROADCAST_BLOBS", broadcast_limit)
     pin, code = Rule("pin", r"pin (\d+)", 1, 4), Rule("code", r"#\w+")
 
     def scan(texts, rules):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollkeeper.llm.batches import map_texts
+from rollkeeper.llm.batches import lists, map_texts
 from rollkeeper.llm.documents import extended, one_row_per_id, with_ids
 from rollkeeper.llm.passages.alignment import align_chain, passages_in, similarity
 from rollkeeper.llm.passages.chaining import Match, chains
@@ -24,7 +24,6 @@ from rollkeeper.llm.words import BETWEEN_BLANKS, BLANKS, Words
 from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.plans.scratch import materialize, materialized
 
-_WORD_BYTES = 4
 _PLACES = ("doc_id", "start", "end", "source_doc_id", "source_start", "source_end")
 _PASSAGE = pa.schema({**dict.fromkeys([*_PLACES, "equal_words"], pa.int64()), "similarity": pa.float64()})
 
@@ -42,7 +41,7 @@ def find_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRu
         chained = materialize(chains(anchors(saved_seeds, rules), rules), "chains")
 
     involved = chained.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
-    hashes = map_texts(F.col("text"), _word_hashes, "binary").alias("words")
+    hashes = map_texts(F.col("text"), _word_hashes, "array<int>").alias("words")
     words = materialize(with_ids(texts, involved).select("doc_id", hashes), "words")
     excerpts = chained
     for side in ("source_", ""):
@@ -52,8 +51,7 @@ def find_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRu
 
 def _word_hashes(texts: list[bytes]) -> pa.Array:
     words = Words.split(texts, BETWEEN_BLANKS)
-    hashes = words.hashes().astype(f"<u{_WORD_BYTES}")
-    return pa.array([part.tobytes() for part in np.split(hashes, words.bounds[1:-1])], pa.binary())
+    return lists(words.bounds, words.hashes().astype(np.int32))
 
 
 def _with_excerpt(chained: DataFrame, words: DataFrame, side: str, margin: int, like: DataFrame) -> DataFrame:
@@ -61,19 +59,20 @@ def _with_excerpt(chained: DataFrame, words: DataFrame, side: str, margin: int,
     first, last = F.element_at("matches", 1), F.element_at("matches", -1)
     offset = F.greatest(first[f"{side}start"] - margin, F.lit(0))
     length = last[f"{side}start"] + last["length"] + margin - offset
-    excerpt = F.col("all_words").substr((offset * _WORD_BYTES + 1).cast("int"), (length * _WORD_BYTES).cast("int"))
+    excerpt = F.slice("all_words", (offset + 1).cast("int"), length.cast("int"))
     joined = salted_lookup(chained, words.toDF(f"{side}doc_id", "all_words"), [f"{side}doc_id"], "inner", like=like)
     return joined.select(*chained.columns, offset.alias(f"{side}offset"), excerpt.alias(f"{side}words"))
 
 
 def _align(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [passage for row in batch.to_struct_array() for passage in _passages(row.as_py(), rules)]
+        excerpts = ((row.values.to_numpy() for row in batch[name]) for name in ("words", "source_words"))
+        chained = (row.as_py() for row in batch.drop_columns(["words", "source_words"]).to_struct_array())
+        found = [passage for arguments in zip(chained, *excerpts) for passage in _passages(*arguments, rules)]
         yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_PASSAGE)))
 
 
-def _passages(chain: dict, rules: PassageRules) -> Iterator[tuple]:
-    words, source = (np.frombuffer(chain[name], f"<u{_WORD_BYTES}") for name in ("words", "source_words"))
+def _passages(chain: dict, words: np.ndarray, source: np.ndarray, rules: PassageRules) -> Iterator[tuple]:
     offset, source_offset = chain["offset"], chain["source_offset"]
     places = (match.values() for match in chain["matches"])
     seeded = [Match(start - offset, source_start - source_offset, length) for start, source_start, length in places]

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -98,18 +99,19 @@ def fit_language_model(labelled: DataFrame, ngrams: NGrams = NGrams(), smoothing
 
     Each task sends one count per language and bucket, and no text is shuffled.
     """
-    examples = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string").cast("binary")).dropna()
+    examples = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string").cast("binary"))
     most = MAX_CELLS // ngrams.buckets
-    languages = sorted(lang for (lang,) in examples.select("lang").distinct().limit(most + 1).collect())
+    languages = sorted(lang for (lang,) in examples.select("lang").dropna().distinct().limit(most + 1).collect())
     if len(languages) > most:
         raise ValueError(f"The lang column has more than {most} different values; choose fewer buckets")
 
     # The last row counts documents, for the priors.
     counts = np.zeros((ngrams.buckets + 1, len(languages)))
-    partial = examples.mapInArrow(lambda batches: _count(batches, languages, ngrams), "cell long, count long")
+    partial = examples.dropna().mapInArrow(lambda batches: _count(batches, languages, ngrams), "cell long, count long")
     totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-    counts, documents = counts[:-1], counts[-1]
+    has_texts = counts[-1] > 0
+    languages, counts, documents = list(compress(languages, has_texts)), counts[:-1, has_texts], counts[-1, has_texts]
 
     is_seen = counts.any(axis=1)
     smoothed = counts[is_seen] + smoothing

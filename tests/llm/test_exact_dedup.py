@@ -9,6 +9,7 @@ import pytest
 from rollkeeper.llm.exact_dedup import drop_copies, find_copies, open_digest_index
 from tests.llm.corpora import documents_of, numbered, prose, with_clashing_columns
 from tests.support import assert_rows, bag, plan_text
+from tests.test_retries import failing_once
 
 
 @pytest.fixture
@@ -40,7 +41,8 @@ def test_the_index_is_sorted_and_never_shuffled(spark, index, tmp_path):
 
 
 @pytest.mark.usefixtures("small_keys_are_hot")
-def test_odd_rows_and_a_hot_group(spark, index):
+def test_odd_rows_and_a_hot_group(spark, index, monkeypatch):
+    monkeypatch.setattr("rollkeeper.llm.documents.MAX_BROADCAST_IDS", 0)
     long_text = prose(0, 100_000)
     rows = [(1, None), (2, ""), (3, " "), (None, "nameless"), (4, "b"), (4, "a"), (4, "a")]
     rows += [(5, f"{long_text} x"), (6, f"{long_text} y"), *((number, "hot") for number in range(10, 400))]
@@ -50,3 +52,9 @@ def test_odd_rows_and_a_hot_group(spark, index):
     endings = kept.selectExpr("doc_id", "right(text, 1)")
     assert_rows(endings, (1, None), (3, " "), (4, "a"), (5, "x"), (6, "y"), (10, "t"))
     assert drop_copies(documents.limit(0), index).isEmpty()
+
+
+def test_failing_tasks_add_no_digest_twice(spark, index):
+    copies = find_copies(failing_once(numbered(spark, ["a", "b", "a"])), index)
+    assert_rows(copies.select("doc_id", "keep_id"), (0, 0), (1, 1), (2, 0))
+    assert index.entries().count() == 2

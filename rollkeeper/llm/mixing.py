@@ -71,31 +71,28 @@ def _words_per_weight(sources: DataFrame, total_share: float, max_rate: float) -
         level = raised
 
 
-def draw_copies(rows: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """``rows`` (``doc_id``, ``source``) with their source's columns of ``rates`` and their number of ``copies``.
+def emit_copies(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+    """Each document as often as it is drawn, numbered from 0 in ``copy``, which replaces a column of that name.
 
-    That is the whole part of the rate, plus one with a probability of its fraction. The draw is a hash of
-    seed and id, so reruns and retried tasks agree, and rows with the same id, or with none, draw alike.
+    That is the whole part of its source's rate, plus once with a probability of the fraction. The draw is a hash
+    of seed and id, so reruns and retried tasks agree, and rows with the same id, or with none, draw alike. Texts
+    aren't shuffled while ``rates`` is small enough to broadcast.
     """
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("doc_id").cast("string")))
     draw = F.conv(F.substring(digest, 1, _DRAW_DIGITS), 16, 10).cast("long") / 16**_DRAW_DIGITS
     copies = F.floor("rate") + (draw < F.col("rate") % 1).cast("long")
-    return salted_lookup(rows, rates, ["source"], "inner", nulls_match=True).withColumn("copies", copies)
-
-
-def mix_sources(
-    documents: DataFrame, weigh: Weigher, total_share: float = 1.0, max_rate: float = 4.0, seed: int = 0
-) -> DataFrame:
-    """Each document as often as it is drawn, numbered from 0 in ``copy``, which replaces a column of that name.
-
-    Texts aren't shuffled while the table of sources is small enough to broadcast.
-    """
-    sizes = documents.select("source", word_count(F.col("text")).alias("size"))
-    rates = repetition_rates(sizes, weigh, total_share, max_rate)
 
     def emit(rows: DataFrame) -> DataFrame:
-        drawn = draw_copies(rows, rates, seed)
+        drawn = salted_lookup(rows, rates, ["source"], "inner", nulls_match=True).withColumn("copies", copies)
         numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
         return drawn.withColumn("copy", F.explode(numbers))
 
     return extended(documents, ["doc_id", "source"], emit, ["copy"])
+
+
+def mix_sources(
+    documents: DataFrame, weigh: Weigher, total_share: float = 1.0, max_rate: float = 4.0, seed: int = 0
+) -> DataFrame:
+    """``emit_copies`` at the ``repetition_rates`` of the documents' own sizes."""
+    sizes = documents.select("source", word_count(F.col("text")).alias("size"))
+    return emit_copies(documents, repetition_rates(sizes, weigh, total_share, max_rate), seed)

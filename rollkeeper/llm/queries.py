@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollkeeper.llm.decontamination import find_contamination
 from rollkeeper.llm.exact_dedup import find_copies, open_digest_index
 from rollkeeper.llm.language import fit_language_model, identify_languages
-from rollkeeper.llm.mixing import draw_copies, repeating_weights, repetition_rates, word_count
+from rollkeeper.llm.mixing import emit_copies, repeating_weights, repetition_rates, word_count
 from rollkeeper.llm.passages.repeats import find_repeated_passages
 from rollkeeper.llm.secret_scan import BASE_RULES, BlobLedger
 from rollkeeper.llm.simhash import near_duplicate_groups
@@ -33,9 +33,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
     documents = read_table(spark, data_dir, "documents")
     sizes = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    drawn = draw_copies(sizes, repetition_rates(sizes, **MIX))
-    taken = (F.col("copies") * F.col("size")).alias("taken")
-    return drawn.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    rates = repetition_rates(sizes, **MIX)
+    mixed = emit_copies(sizes, rates).groupBy("doc_id").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
+    report = salted_lookup(sizes, rates, ["source"], "inner", nulls_match=True).join(mixed, "doc_id", "left")
+    columns = ("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    return report.select(*columns).fillna(0, ["taken", "copies"])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

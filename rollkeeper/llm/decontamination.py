@@ -2,7 +2,8 @@
 
 Words are runs of letters and digits, with A-Z in lower case; null has none. A window is ``window_words``
 consecutive words of an item, and an item with fewer, but not none, is one window. Items without an id count
-under the empty id, and rows with one id are one item. Every document row is judged by its own text alone.
+under the empty id, and rows with one id are one item. Every document row is judged by its own whole text,
+however long, also if it is repeated or has no id. An empty table stays empty, and an empty benchmark hits nothing.
 """
 
 from collections.abc import Iterator

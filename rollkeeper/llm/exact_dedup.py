@@ -2,7 +2,8 @@
 
 Texts are equal if they are identical once each run of blanks is one space; null counts as empty. The
 first delivery to bring a text decides which document stays: its smallest ``doc_id`` with that text.
-Missing and repeated ids are treated as in ``one_row_per_id``, and other columns play no part.
+Missing and repeated ids are treated as in ``one_row_per_id``, and other columns play no part. Texts of
+any length are compared whole, and an empty delivery gives no rows and adds none.
 """
 
 import uuid

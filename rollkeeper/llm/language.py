@@ -1,4 +1,7 @@
-"""Language identification by multinomial naive Bayes over hashed character n-grams."""
+"""Language identification by multinomial naive Bayes over hashed character n-grams.
+
+Every row, also a repeated one, is judged by its own whole text, however long. An empty table stays empty.
+"""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass

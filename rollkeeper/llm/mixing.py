@@ -1,7 +1,8 @@
 """Mixing sources to target weights by repeating and sampling their documents. Native DataFrame code only.
 
 A document's ``size`` is its number of words between blanks; null has none. A null source is a source
-like any other, and every row counts as a document, also a repeated one.
+like any other, and every row counts as a document, also a repeated one. Texts of any length are counted
+whole, and an empty table gives an empty mix.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -2,7 +2,8 @@
 
 Words lie between blanks and are compared with A-Z in lower case; null has none. Of two documents, that with
 the smaller id is the earlier one. Repeats within one document don't count. Missing and repeated ids are
-treated as in ``one_row_per_id``, and other columns play no part.
+treated as in ``one_row_per_id``, and other columns play no part. Texts of any length are searched whole, and an
+empty table gives an empty result.
 """
 
 from collections.abc import Iterator

@@ -77,6 +77,7 @@ class BlobLedger:
         any of those names. A finding has its ``kind``, the ``start`` and ``end`` of the match and the
         ``secret_start`` within it, in code points from 0 with the end excluded. Findings are ordered by start,
         then as the rules are listed. Null counts as the empty text, and repeated rows each get their findings.
+        Texts of any length are scanned whole, and an empty table gives no rows and adds none.
         """
         versions = [rule.version for rule in rules]
         blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("blob")

@@ -1,4 +1,7 @@
-"""Near-duplicate groups by SimHash: fingerprints, the links between them, and connected components."""
+"""Near-duplicate groups by SimHash: fingerprints, the links between them, and connected components.
+
+Texts of any length are read whole, and an empty table gives an empty result.
+"""
 
 from functools import partial
 from itertools import repeat

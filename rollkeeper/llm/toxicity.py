@@ -2,6 +2,7 @@
 
 A text's features are the square roots of the shares of its lower-cased words, and of their stems, by which a
 rare form of a word counts like the others. The root lets a few such words weigh even in a long text.
+Every row, also a repeated one, is graded by its own whole text. An empty table stays empty.
 """
 
 import math

@@ -152,8 +152,8 @@ def render_turns(turns: Column) -> Column:
 def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
     """Every row with the ``turns`` of its ``transcript`` and their ``rendered`` text, without a shuffle.
 
-    The two replace columns of their names. A null or blank transcript has no turns and renders as empty.
+    The two replace columns of their names. A null or blank transcript has no turns and renders as empty. Any other
+    is parsed whole, however long; repeated rows stay repeated, and an empty table stays empty.
     """
-    return transcripts.withColumn("turns", model.parse(F.col("transcript"))).withColumn(
-        "rendered", render_turns(F.col("turns"))
-    )
+    parsed = transcripts.withColumn("turns", model.parse(F.col("transcript")))
+    return parsed.withColumn("rendered", render_turns(F.col("turns")))

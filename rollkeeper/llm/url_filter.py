@@ -4,7 +4,8 @@ The list is a log of dated entries: ``pattern``, ``action``, ``category``, ``lis
 The action is ``block``, ``allow`` (an exception) or ``remove``. A pattern that is a host covers its
 subdomains too. One with a path covers that path and all below it, on that very host, with or without
 ``www.``. Scheme, user, port, query, fragment and the case of the host play no part. Times are taken as
-``timestamp_ntz``.
+``timestamp_ntz``. A URL may have any length, repeated captures each get their verdict, and an empty list
+blocks nothing.
 """
 
 import string

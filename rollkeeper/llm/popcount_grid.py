@@ -45,7 +45,7 @@ class PopcountGrid:
     segment_bits: int = 2
     axis_groups: int = 3
     groups_per_grid: int = 2
-    block_rows: int = 256
+    block_rows: int = 2048
 
     def __post_init__(self):
         if self.segment_bits not in (2, 4, 8, 16):

@@ -9,9 +9,10 @@ import xxhash
 from pyspark.sql import functions as F
 
 from rollkeeper.llm.popcount_grid import PopcountGrid
+from rollkeeper.llm.queries import simhash_groups
 from rollkeeper.llm.simhash import drop_near_duplicates, fingerprint_groups, simhash
 from tests.llm.corpora import documents_of, numbered, prose, with_clashing_columns
-from tests.support import bag
+from tests.support import assert_rows, bag, read_rows
 
 
 def plain_simhash(text):
@@ -64,6 +65,14 @@ def test_groups_equal_those_of_all_pairs(spark, grid):
     assert dict(groups.select("doc_id", "component_id").collect()) == plain_groups(fingerprints, grid.max_distance)
 
 
+def test_the_report_on_the_sample_data(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    ids, texts = zip(*sorted((row["doc_id"], row["text"]) for row in read_rows(data_dir, "documents")))
+    fingerprints = list(map(plain_simhash, texts))
+    expected = ((ids[row], f"{fingerprints[row]:016x}", ids[to]) for row, to in plain_groups(fingerprints, 4).items())
+    assert_rows(simhash_groups(spark, data_dir), *expected)
+
+
 def test_one_document_of_each_group_stays_unchanged(spark):
     long_text = prose(0, 5_000)
     rows = [(3, long_text), (2, f"{long_text} more"), *[(4, prose(1, 50))] * 2, (None, "x"), (5, None), (6, " ")]

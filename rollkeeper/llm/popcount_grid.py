@@ -14,14 +14,14 @@ axes and then the exact Hamming distance.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations, count
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.llm.batches import whole_groups
+from rollkeeper.llm.batches import run_starts, whole_groups
 from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.plans.scratch import materialize
 
@@ -86,31 +86,39 @@ class PopcountGrid:
                     cells, exists = home, np.ones(len(home), bool)
                     for axis, move in step:
                         moved = points[axes[axis]] + move
-                        cells, exists = cells + move * strides[axis], exists & (moved >= 0)
-                        exists &= moved <= self.segment_bits
+                        cells = cells + move * strides[axis]
+                        exists &= (moved >= 0) & (moved <= self.segment_bits)
                     yield pa.record_batch({"cell": cells[exists], "fingerprint": fingerprints[exists]})
 
     def link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For rows sorted by ``tile``: edges that connect whatever the links within the tiles connect."""
         for rows in whole_groups(batches, "tile"):
-            shares_tile = rows["tile"][1:] == rows["tile"][:-1]
-            has_company = np.append(shares_tile, False) | np.insert(shares_tile, 0, False)
-            goes_on = np.append(shares_tile, False)[has_company]
-            fingerprints, nodes = np.unique(rows["fingerprint"][has_company], return_inverse=True)
-            bits, unary = fingerprints.view(np.uint64), self.unary_points(fingerprints)[nodes]
-
-            leaders, left = np.arange(len(fingerprints)), np.flatnonzero(goes_on)
-            for offset in count(1):
-                if not len(left):
-                    break
-                in_range = left[np.bitwise_count(unary[left] ^ unary[left + offset]) <= self.max_distance]
-                a, b = nodes[in_range], nodes[in_range + offset]
-                is_link = np.bitwise_count(bits[a] ^ bits[b]) <= self.max_distance
-                _unite(leaders, a[is_link], b[is_link])
-                left = left[goes_on[left + offset]]
+            sizes = np.diff(run_starts(rows["tile"]), append=len(rows["tile"]))
+            fingerprints, nodes = np.unique(rows["fingerprint"][np.repeat(sizes > 1, sizes)], return_inverse=True)
+            leaders = self._leaders(fingerprints, nodes, sizes[sizes > 1])
             follows = leaders != np.arange(len(leaders))
             yield pa.record_batch({"a": fingerprints[leaders[follows]], "b": fingerprints[follows]})
 
+    def _leaders(self, fingerprints: np.ndarray, nodes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each fingerprint, the first that it is connected to. ``nodes`` lists those of each tile in turn.
+
+        All tiles compare their rows at the same offset at once. One that is connected throughout has no more to
+        tell, so a dense group costs far less than its pairs.
+        """
+        bits, unary = fingerprints.view(np.uint64), self.unary_points(fingerprints)[nodes]
+        last_rows = np.repeat(np.cumsum(sizes) - 1, sizes)
+        leaders, rows, offset = np.arange(len(fingerprints)), np.arange(len(nodes)), 1
+        while len(rows := rows[rows + offset <= last_rows[rows]]):
+            in_range = rows[np.bitwise_count(unary[rows] ^ unary[rows + offset]) <= self.max_distance]
+            a, b = nodes[in_range], nodes[in_range + offset]
+            is_link = np.bitwise_count(bits[a] ^ bits[b]) <= self.max_distance
+            _unite(leaders, a[is_link], b[is_link])
+            if offset.bit_count() == 1:
+                changes = np.cumsum(np.diff(leaders[nodes], prepend=0) != 0)
+                rows = rows[changes[rows] != changes[last_rows[rows]]]
+            offset += 1
+        return leaders
+
 
 def _steps(axes: int, reach: int) -> Iterator[tuple[tuple[int, int], ...]]:
     """Every offset of Manhattan length up to ``reach``, as its (axis, move) pairs with a move other than 0."""

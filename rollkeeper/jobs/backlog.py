@@ -48,11 +48,13 @@ class RunSize:
             yield group
 
 
-def replay_backlog(store: Store, backlog: DataFrame, run_size: RunSize = RunSize()) -> list[Receipt]:
+def replay_backlog(
+    store: Store, backlog: DataFrame, run_size: RunSize = RunSize(), *, save_rows: bool = False
+) -> list[Receipt]:
     """Apply each ``batch_date`` after the newest that the store has seen, oldest first, to both tables.
 
-    Each such receipt's saved ``batch_rows`` are the added history rows with the date of their run. An older date
-    would overwrite newer statuses. If it was never applied, a run of its own keeps it as ``late_records``.
+    An older date would overwrite newer statuses. If it was never applied, a run of its own keeps it as
+    ``late_records``. ``save_rows`` is as in ``write_batches``.
     """
     sizes, applied = batch_sizes(backlog), applied_dates(store)
     receipts = []
@@ -60,13 +62,19 @@ def replay_backlog(store: Store, backlog: DataFrame, run_size: RunSize = RunSize
         log.warning("Setting aside %d batch date(s) from before %s", len(missed), applied[-1])
         late = records_of(backlog, missed)
         receipts.append(store.apply(f"late {_run_id(missed)}", lambda run: run.keep(LATE_RECORDS, late)))
-    return [*receipts, *apply_new_batches(store, backlog, sizes, write_batches, run_size)]
+    work = partial(write_batches, save_rows=save_rows)
+    return [*receipts, *apply_new_batches(store, backlog, sizes, work, run_size)]
 
 
-def write_batches(run: Run, records: DataFrame, dates: Sequence[date]) -> None:
-    """Append every date's changed records to the history, and upsert each changed member's final row."""
+def write_batches(run: Run, records: DataFrame, dates: Sequence[date], save_rows: bool = False) -> None:
+    """Append every date's changed records to the history, and upsert each changed member's final row.
+
+    With ``save_rows``, the receipt's saved ``batch_rows`` are the added history rows with the date of their run.
+    """
     changes = run.stage(CHANGES, judge_batches(records, run.read(CURRENT), dates).drop("stored"))
-    added = run.stage(BATCH_ROWS, batch_history_rows(records, changes))
+    added = batch_history_rows(records, changes)
+    if save_rows:
+        added = run.stage(BATCH_ROWS, added)
     final_rows = current_rows(one_change_per_member(added, F.desc("batch_date")), batch_stamp())
     run.add_all({HISTORY: added, CURRENT: final_rows})
 

@@ -162,7 +162,7 @@ def backlog_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def backlog_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rows that replaying the backlog appends, each with the date of its run."""
     data = Dataset(spark, data_dir)
-    receipts = backlog.replay_backlog(_copy_of_both(data), data.backlog)
+    receipts = backlog.replay_backlog(_copy_of_both(data), data.backlog, save_rows=True)
     added = [receipt.saved_rows(backlog.BATCH_ROWS) for receipt in receipts]
     none = data.history.limit(0).withColumn("batch_date", F.lit(None).cast("date"))
     return reduce(DataFrame.union, added, none)

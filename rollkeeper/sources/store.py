@@ -293,6 +293,8 @@ class Store:
             if not self._is_checked:
                 for table in self.tables.values():
                     table.require_writable(self.spark)
+                    if f"{self.journal_folder.address}/".startswith(f"{table.inspected(self.spark).location}/"):
+                        raise TableError(f"The journal must lie outside {table}")
                 self._is_checked = True
 
     def _publish(self, run_key: str, run: Run) -> None:

@@ -48,10 +48,13 @@ def _copy_of(spark: SparkSession) -> SparkSession:
 
 
 class Replay:
-    """A stored table laid out as files, one folder per value of ``arrival``, to arrive in that order."""
+    """A stored table laid out as files, one folder per value of ``arrival``, to arrive in that order.
 
-    def __init__(self, rows: DataFrame, arrival: Column, max_bytes: int | None = None):
-        self._spark, self._schema, self._max_bytes = rows.sparkSession, rows.schema, max_bytes
+    The ``options`` are those of ``read_arrivals``.
+    """
+
+    def __init__(self, rows: DataFrame, arrival: Column, **options: int | None):
+        self._spark, self._schema, self._options = rows.sparkSession, rows.schema, options
         root = scratch_path(self._spark, "replay")
         self._waiting, self._inbox = Folder(self._spark, f"{root}/waiting"), Folder(self._spark, f"{root}/inbox")
         writer = rows.withColumn("arrival", arrival).write.options(**PARQUET_OPTIONS)
@@ -59,7 +62,7 @@ class Replay:
         self._inbox.create()
 
     def stream(self) -> DataFrame:
-        return read_arrivals(self._spark, self._inbox.location, self._schema, max_bytes=self._max_bytes)
+        return read_arrivals(self._spark, self._inbox.location, self._schema, **self._options)
 
     def deliver(self, share: float) -> None:
         """Let the first ``share`` of the waiting folders arrive."""

@@ -17,14 +17,14 @@ from rollkeeper.streaming import alerts, feeds, status
 from rollkeeper.streaming.inbox import BATCH_BYTES, Replay, play
 
 
-def _deliveries(data: Dataset, columns: Sequence[str] = ("*",), max_bytes: int | None = None) -> Replay:
+def _deliveries(data: Dataset, columns: Sequence[str] = ("*",), **options: int | None) -> Replay:
     """The backlog, oldest first: in whole deliveries, unless ``max_bytes`` cuts them."""
-    return Replay(data.backlog.select(*columns), F.col("batch_date"), max_bytes)
+    return Replay(data.backlog.select(*columns), F.col("batch_date"), **options)
 
 
-def _writes(data: Dataset, columns: Sequence[str] = ("*",)) -> Replay:
+def _writes(data: Dataset, columns: Sequence[str] = ("*",), **options: int | None) -> Replay:
     """All queued writes in two arbitrary halves, since a queue promises no order."""
-    return Replay(data.writes.select(*columns), F.xxhash64("write_id") < 0, BATCH_BYTES)
+    return Replay(data.writes.select(*columns), F.xxhash64("write_id") < 0, max_bytes=BATCH_BYTES, **options)
 
 
 def stream_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +44,11 @@ def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(status.NOTICES)
 
 
-def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_latest(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """The current table after the queued writes, of which none has overwritten a newer row."""
     data = Dataset(spark, data_dir)
     store = working_copy(spark, current=data.current)
-    play(partial(status.start_latest_writes, store=store), _writes(data))
+    play(partial(status.start_latest_writes, store=store), _writes(data, state_partitions=state_partitions))
     return store.read(CURRENT)
 
 
@@ -68,10 +68,14 @@ def stream_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(feeds.FIRST_RECORDS).drop("fingerprint")
 
 
-def stream_feed_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records, terminations, missing flags and late arrivals per sponsor and day."""
+def stream_feed_daily_counts(spark: SparkSession, data_dir: str, state_partitions: int = 8) -> DataFrame:
+    """Records, terminations, missing flags and late arrivals per sponsor and day.
+
+    The state has one row per sponsor and day, however many records there are, so a few parts are enough.
+    """
+    data = Dataset(spark, data_dir)
     store = feeds.daily_counts_store(spark, scratch_path(spark, "daily-counts"))
-    deliveries = _deliveries(Dataset(spark, data_dir), feeds.COUNTED_COLUMNS, BATCH_BYTES)
+    deliveries = _deliveries(data, feeds.COUNTED_COLUMNS, max_bytes=BATCH_BYTES, state_partitions=state_partitions)
     play(partial(feeds.start_daily_counts, store=store), deliveries)
     return store.read(feeds.DAILY_COUNTS)
 
@@ -81,6 +85,6 @@ def stream_claims_after_termination(spark: SparkSession, data_dir: str) -> DataF
     data = Dataset(spark, data_dir)
     store = alerts.alert_store(spark, scratch_path(spark, "claim-alerts"))
     writes = _writes(data, ["write_id", *KEY, "transaction_date", "status"])
-    deliveries = _deliveries(data, ["batch_date", *KEY, "transaction_date", "is_terminated"], BATCH_BYTES)
+    deliveries = _deliveries(data, ["batch_date", *KEY, "transaction_date", "is_terminated"], max_bytes=BATCH_BYTES)
     play(partial(alerts.start_claim_alerts, store=store), writes, deliveries)
     return store.read(alerts.ALERTS)

@@ -1,23 +1,11 @@
 """Tasks that fail and are run again change neither the rows that a job writes nor the counts it reports."""
 
 import pytest
-from pyspark import TaskContext
 
 from rollkeeper.dataset import Dataset
 from rollkeeper.jobs.nightly import QUARANTINED_RECORDS, run_all_sponsors
 from rollkeeper.sources.status_tables import CURRENT, HISTORY, working_copy
-from tests.support import bag
-
-
-def failing_once(rows):
-    """The same rows, except that every task that reads them fails after its last row at the first attempt."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("A failure that is made up for the test")
-
-    return rows.mapInArrow(pass_on, rows.schema)
+from tests.support import bag, failing_once
 
 
 @pytest.mark.usefixtures("small_keys_are_hot")

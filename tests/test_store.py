@@ -160,6 +160,12 @@ def test_a_connector_needs_its_upsert_mode_stated(spark, tmp_path):
     assert not files_below(tmp_path)
 
 
+def test_a_table_must_not_hold_the_journal(spark, tmp_path):
+    with pytest.raises(TableError, match="must lie outside"):
+        put(spark, status_store(spark, str(tmp_path), current=Table(str(tmp_path))), "first", a="terminated")
+    assert not files_below(tmp_path)
+
+
 def test_a_condition_reaches_the_files_and_a_mistake_names_the_table(spark, catalog_table, tmp_path):
     name = catalog_table()
     for table in (Table.named("default", name, schema=None), Table(str(tmp_path / name), schema=None)):

@@ -8,8 +8,7 @@ import pytest
 
 from rollkeeper.llm.exact_dedup import drop_copies, find_copies, open_digest_index
 from tests.llm.corpora import documents_of, numbered, prose, with_clashing_columns
-from tests.support import assert_rows, bag, plan_text
-from tests.test_retries import failing_once
+from tests.support import assert_rows, bag, failing_once, plan_text
 
 
 @pytest.fixture

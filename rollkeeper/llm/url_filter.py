@@ -67,7 +67,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
     intervals = materialize(intervals, "list-intervals")
     visit = [F.col("url").cast("string"), F.col("fetched_at").cast("timestamp_ntz").alias("time")]
-    visits = captures.select(*visit).dropna().distinct()
+    visits = captures.select(*visit).dropna()
     probes = _probes(visits, deepest.get["labels"] or 0, deepest.get["segments"] or 0)
     verdicts = materialize(_verdicts(probes, intervals), "verdicts")
 

@@ -96,7 +96,7 @@ def best_chains(matches: list[Match], rules: PassageRules) -> Iterator[list[Matc
 def chains(anchors: DataFrame, rules: PassageRules) -> DataFrame:
     """``doc_id``, ``source_doc_id`` and the ordered ``matches`` of each chain.
 
-    Anchors are grouped by the later document, which has at most two per word, and not by their source.
+    Anchors are grouped by the later document, which has at most three per word, and not by their source.
     """
     layout = "doc_id long, source_doc_id long, matches array<struct<start: long, source_start: long, length: long>>"
     return anchors.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(partial(_chain, rules=rules), layout)

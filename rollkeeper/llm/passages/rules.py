@@ -17,7 +17,7 @@ class PassageRules:
 
     min_matches: int = 40
     min_similarity: float = 0.8
-    seed_words: int = 8
+    seed_words: int = 5
     window: int = 11
     gap_cost: float = 0.05
     max_gap: int = 100
@@ -28,3 +28,8 @@ class PassageRules:
             raise ValueError("A passage must have room for two seeds, and a window for one")
         if not 0.5 <= self.min_similarity <= 1:
             raise ValueError("min_similarity must lie between 0.5 and 1")
+
+    @property
+    def seed_lengths(self) -> dict[str, int]:
+        """The words that each of a seed's hashes covers."""
+        return {"short": self.seed_words, "middle": 2 * self.seed_words, "long": self.min_matches}

@@ -14,15 +14,18 @@ from rollkeeper.plans.hot_keys import HotKeys
 from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.plans.scratch import materialize
 
+# A hash is compared only among the seeds that agree in the shorter ones.
+_KEYS = {"short": ["short"], "middle": ["short", "middle"], "long": ["short", "middle", "long"]}
+
 
 def seeds(documents: DataFrame, rules: PassageRules) -> DataFrame:
-    """``doc_id`` and ``position`` of each k-mer whose hash is the least in some window, with two hashes.
+    """``doc_id`` and ``position`` of each k-mer whose hash is the least in some window, with three hashes.
 
-    ``short`` is that of the k-mer, and survives edits nearby. ``long`` covers ``min_matches`` words, if the
-    text has them. It leads to a document that shares a whole passage, even where every short k-mer is a
-    common phrase that first occurs somewhere else.
+    ``short`` is that of the k-mer, and survives edits nearby. The larger a corpus, though, the more of its k-mers
+    are common phrases that first occur somewhere else. So ``middle`` and ``long`` cover more words, if the text
+    has them: they still lead to a document that shares a passage with a few edits, or with none.
     """
-    layout = "array<struct<position: int, short: long, long: long>>"
+    layout = "array<struct<position: int, short: long, middle: int, long: long>>"
     return documents.select("doc_id", F.inline(map_texts(F.col("text"), partial(_minimizers, rules=rules), layout)))
 
 
@@ -39,13 +42,17 @@ def _minimizers(texts: list[bytes], rules: PassageRules) -> pa.Array:
     least = reduce(np.minimum, shifted(short, range(rules.window))) * (words_left >= size + rules.window - 1)
     chosen = np.flatnonzero(short == reduce(np.maximum, shifted(least, range(1 - rules.window, 1))))
 
-    covering = [*range(0, rules.min_matches - size, size), rules.min_matches - size]
-    long = hash_together(*(short.take(chosen + offset, mode="clip") for offset in covering))
+    def longer(name: str, kind: type) -> pa.Array:
+        length = rules.seed_lengths[name]
+        parts = (short.take(chosen + offset, mode="clip") for offset in [*range(0, length - size, size), length - size])
+        return pa.array(hash_together(*parts).astype(kind), mask=words_left[chosen] < length)
+
     bounds = np.searchsorted(chosen, words.bounds)
     found = structs(
         position=(chosen - np.repeat(words.bounds[:-1], np.diff(bounds))).astype(np.int32),
         short=short[chosen].view(np.int64),
-        long=pa.array(long.view(np.int64), mask=words_left[chosen] < rules.min_matches),
+        middle=longer("middle", np.int32),
+        long=longer("long", np.int64),
     )
     return lists(bounds, found)
 
@@ -53,7 +60,7 @@ def _minimizers(texts: list[bytes], rules: PassageRules) -> pa.Array:
 def anchors(saved_seeds: DataFrame, rules: PassageRules) -> DataFrame:
     """Join each seed to its first occurrence, if that lies in a document with a smaller id.
 
-    A seed gives at most two rows (``doc_id``, ``position``, ``source_doc_id``, ``source_position``, ``length``),
+    A seed gives at most three rows (``doc_id``, ``position``, ``source_doc_id``, ``source_position``, ``length``),
     however many documents share it.
     """
     hot = HotKeys.find(saved_seeds, ["short"])
@@ -62,13 +69,13 @@ def anchors(saved_seeds: DataFrame, rules: PassageRules) -> DataFrame:
     if hot:
         placed = placed.unionByName(_firsts_by_lookup(frequent))
 
-    def anchor(first: str, length: int) -> Column:
-        source = (F.col(first)[name].alias(f"source_{name}") for name in ("doc_id", "position"))
-        return F.struct(*source, F.lit(length).alias("length"))
-
-    adds_something = ~F.col("first_short").eqNullSafe(F.col("first_long"))
-    both = anchor("first_long", rules.min_matches), F.when(adds_something, anchor("first_short", rules.seed_words))
-    return placed.select("doc_id", "position", F.inline(F.array(*both))).where("source_doc_id < doc_id")
+    found, longer = [], F.lit(None)
+    for name, length in reversed(rules.seed_lengths.items()):
+        first = F.col(f"first_{name}")
+        source = (first[field].alias(f"source_{field}") for field in ("doc_id", "position"))
+        found.append(F.when(~first.eqNullSafe(longer), F.struct(*source, F.lit(length).alias("length"))))
+        longer = first
+    return placed.select("doc_id", "position", F.inline(F.array(*found))).where("source_doc_id < doc_id")
 
 
 def _first() -> Column:
@@ -76,17 +83,20 @@ def _first() -> Column:
 
 
 def _firsts_by_window(rows: DataFrame) -> DataFrame:
-    """One shuffle serves both hashes, since equal long seeds have equal short ones."""
-    by_short, by_long = Window.partitionBy("short"), Window.partitionBy("short", "long")
+    """One shuffle serves all hashes, since equal longer seeds have equal short ones."""
+    by_short = Window.partitionBy("short")
     placed = rows.withColumns({"first_short": _first().over(by_short), "last_id": F.max("doc_id").over(by_short)})
     shared = placed.where(F.col("first_short.doc_id") < F.col("last_id")).drop("last_id")
-    return shared.withColumn("first_long", F.when(F.isnotnull("long"), _first().over(by_long)))
+    for name in ("long", "middle"):
+        first = _first().over(Window.partitionBy(*_KEYS[name]))
+        shared = shared.withColumn(f"first_{name}", F.when(F.isnotnull(name), first))
+    return shared
 
 
 def _firsts_by_lookup(rows: DataFrame) -> DataFrame:
     """For seeds too frequent for one task."""
     placed = rows
-    for name in ("short", "long"):
-        firsts = materialize(rows.groupBy(name).agg(_first().alias(f"first_{name}")), "first-seeds")
-        placed = salted_lookup(placed, firsts, [name], like=rows)
+    for name, key in _KEYS.items():
+        firsts = materialize(rows.groupBy(*key).agg(_first().alias(f"first_{name}")), "first-seeds")
+        placed = salted_lookup(placed, firsts, key, like=rows)
     return placed

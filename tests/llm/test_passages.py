@@ -1,5 +1,6 @@
 """Chaining and alignment against quadratic programs, and passages that the tests plant."""
 
+import random
 from itertools import pairwise
 
 import pytest
@@ -67,6 +68,25 @@ def test_a_passage_of_common_phrases_is_found_although_each_first_occurs_elsewhe
     assert_rows(found.select(*PLACES), (21, 0, 50, 20, 0, 50))
 
 
+def test_an_edited_passage_of_common_phrases_is_found(spark):
+    passage = invented_words(0, 100)
+    phrases = [" ".join(passage[start : start + 9] * 3) for start in range(92)]
+    edited = [word if number % 25 != 24 else "changed" for number, word in enumerate(passage)]
+    found = find_repeated_passages(numbered(spark, [*phrases, " ".join(passage), " ".join(edited)]))
+    assert_rows(found.select(*PLACES), (93, 0, 99, 92, 0, 99))
+
+
+@pytest.mark.parametrize(("length", "edits"), [(60, 6), (120, 21)])
+def test_recall_of_passages_with_random_edits(spark, length, edits):
+    texts = []
+    for seed in range(100):
+        passage, changed = invented_words(seed, length), random.Random(seed).sample(range(length), edits)
+        edited = [f"{word}x" if number in changed else word for number, word in enumerate(passage)]
+        texts += [f"{prose(seed + 100, 80)} {' '.join(passage)}", f"{' '.join(edited)} {prose(seed + 200, 80)}"]
+    pairs = bag(find_repeated_passages(numbered(spark, texts)), "doc_id", "source_doc_id").keys()
+    assert len(pairs) >= 95 and pairs <= {(number + 1, number) for number in range(0, 200, 2)}
+
+
 def test_unrelated_text_between_two_passages_is_spared(spark):
     texts = [f"{prose(0, 200)} {prose(seed, 90)} {prose(3, 60)}" for seed in (1, 2)]
     assert_rows(find_repeated_passages(numbered(spark, texts)).select("start", "end"), (0, 200), (290, 350))

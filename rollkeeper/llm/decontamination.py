@@ -93,16 +93,17 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
 def _search(texts: list[bytes], windows: Broadcast) -> pa.Array:
     patterns, lengths, owners, item_ids = windows.value
     words = Words.split(texts, LETTERS_AND_DIGITS)
-    is_hit, items = np.zeros(words.bounds[-1], bool), [set() for _ in texts]
-    for position, window in Patterns(*patterns).occurrences(words.joined):
-        first = words.starts.searchsorted(position + 1)
+    is_hit, occurring = np.zeros(words.bounds[-1], bool), [{} for _ in texts]
+    for position, equal in Patterns(*patterns).occurrences(words.joined):
+        first, window = words.starts.searchsorted(position + 1), equal[0]
         row = words.bounds.searchsorted(first, "right") - 1
         if first + lengths[window] <= words.bounds[row + 1]:
             is_hit[first : first + lengths[window]] = True
-            items[row].add(item_ids[owners[window]])
+            occurring[row][window] = equal
 
     hits = np.flatnonzero(is_hit)
     bounds = np.searchsorted(hits, words.bounds)
     within_text = (hits - np.repeat(words.bounds[:-1], np.diff(bounds))).astype(np.int32)
+    items = ({item_ids[owner] for equal in own.values() for owner in owners[equal]} for own in occurring)
     found = pa.array([sorted(ids) for ids in items], pa.list_(pa.string()))
     return structs(n_words=words.counts, hit_words=lists(bounds, within_text), item_ids=found)

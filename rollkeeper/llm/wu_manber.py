@@ -1,11 +1,13 @@
 """Multi-pattern search by block shifts (Wu and Manber, "A fast algorithm for multi-pattern searching", 1994)."""
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 
-from rollkeeper.llm.batches import HASH_MULTIPLIER, eight_bytes_from
+from rollkeeper.llm.batches import HASH_MULTIPLIER, eight_bytes_from, run_starts
 
 # Patterns are compared by at most this many leading bytes before the direct comparison; it is the longest shift.
 MAX_HEAD_BYTES = 32
@@ -39,6 +41,13 @@ class ShiftTable(NamedTuple):
         order = np.argsort(keys)
         return cls(head, block, shifts, keys[order], patterns[order])
 
+    def sort_buckets(self, spelling: Callable[[int], bytes]) -> None:
+        """Put the patterns that share a key in the order of their bytes."""
+        bounds = np.append(run_starts(self.keys), len(self.keys))
+        for number in np.flatnonzero(np.diff(bounds) > 1):
+            bucket = self.patterns[bounds[number] : bounds[number + 1]]
+            bucket[:] = sorted(bucket, key=spelling)
+
     def candidates(self, text: bytes) -> Iterator[tuple[int, np.ndarray]]:
         """The positions at which a pattern may start, each with the patterns to test there."""
         loads, spare_bits = eight_bytes_from(text), 33 - len(self.shifts).bit_length()
@@ -71,17 +80,38 @@ class Patterns(NamedTuple):
         """Patterns of similar length share a table, so that a short one doesn't shorten the shifts of all."""
         heads = np.minimum(ends - starts, MAX_HEAD_BYTES)
         classes = np.ceil(np.log2(heads))
-        groups = (np.flatnonzero(classes == kind).astype(np.int32) for kind in np.unique(classes))
-        tables = [tuple(ShiftTable.build(source, starts[group], group, int(heads[group].min()))) for group in groups]
-        return cls(source, starts.astype(np.int32), ends.astype(np.int32), tables)
-
-    def occurrences(self, text: bytes) -> Iterator[tuple[int, int]]:
-        """Every (position, pattern) at which a pattern occurs, overlapping ones included."""
+        compiled = cls(source, starts.astype(np.int32), ends.astype(np.int32), [])
+        for group in (np.flatnonzero(classes == kind).astype(np.int32) for kind in np.unique(classes)):
+            table = ShiftTable.build(source, starts[group], group, int(heads[group].min()))
+            table.sort_buckets(compiled.spelling)
+            compiled.tables.append(tuple(table))
+        return compiled
+
+    def spelling(self, pattern: int) -> bytes:
+        return self.source[self.starts[pattern] : self.ends[pattern]]
+
+    def occurrences(self, text: bytes) -> Iterator[tuple[int, np.ndarray]]:
+        """Every occurrence, overlapping ones included, as its position and all the patterns with that spelling."""
         for table in self.tables:
-            for position, patterns in ShiftTable(*table).candidates(text):
-                for pattern in patterns:
-                    if text.startswith(self.source[self.starts[pattern] : self.ends[pattern]], position):
-                        yield position, pattern
+            for position, bucket in ShiftTable(*table).candidates(text):
+                yield from ((position, equal) for equal in self._confirmed(bucket, text, position))
+
+    def _confirmed(self, bucket: np.ndarray, text: bytes, position: int) -> Iterator[np.ndarray]:
+        """Compare by bisection, since the patterns from one template all fall in one bucket."""
+
+        def text_beside(spelling: bytes) -> bytes:
+            return text[position : position + len(spelling)]
+
+        after = bisect_left(bucket, True, key=lambda pattern: (own := self.spelling(pattern)) > text_beside(own))
+        while after:
+            nearest = self.spelling(bucket[after - 1])
+            if nearest == text_beside(nearest):
+                first = bisect_left(bucket, nearest, hi=after - 1, key=self.spelling)
+                yield bucket[first:after]
+                after = first
+            else:
+                shared = commonprefix([nearest, text_beside(nearest)])
+                after = bisect_right(bucket, shared, hi=after - 1, key=self.spelling)
 
 
 def _block_hashes(loads: np.ndarray, positions: np.ndarray, block: int) -> np.ndarray:

@@ -26,11 +26,22 @@ def test_the_search_finds_every_occurrence(dice):
     cuts = [(dice.randrange(len(text) + 1), dice.randint(1, 60)) for _ in range(dice.randrange(12))]
     patterns = [text[start : start + length] or b"b" for start, length in cuts]
     bounds = bounds_of([len(pattern) for pattern in patterns])
-    found = Patterns.compile(b"".join(patterns), bounds[:-1], bounds[1:]).occurrences(text)
+    occurrences = Patterns.compile(b"".join(patterns), bounds[:-1], bounds[1:]).occurrences(text)
+    found = [(start, number) for start, equal in occurrences for number in equal]
     places = product(range(len(text)), range(len(patterns)))
     assert sorted(found) == [(start, number) for start, number in places if text.startswith(patterns[number], start)]
 
 
+def test_repeated_and_templated_patterns_take_few_comparisons(monkeypatch):
+    template = b"which of the following statements is true of %d?"
+    patterns = [template % number for number in range(3_000)] + [template % 7] * 3_000
+    bounds = bounds_of([len(pattern) for pattern in patterns])
+    compiled, compared = Patterns.compile(b"".join(patterns), bounds[:-1], bounds[1:]), []
+    monkeypatch.setattr(Patterns, "spelling", lambda _, number: compared.append(number) or patterns[number])
+    [(position, equal)] = compiled.occurrences(template % 7 + template % 5_000)
+    assert position == 0 and sorted(equal) == [7, *range(3_000, 6_000)] and len(compared) < 100
+
+
 def plain_report(text, items, size):
     def words_of(value):
         return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (value or "").encode().lower())

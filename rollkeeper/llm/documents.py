@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollkeeper.plans.groups import first_per_key
-from rollkeeper.plans.scratch import materialize
+from rollkeeper.plans.scratch import materialize, observed
 
-# A hash table of this many ids takes about 100 MB.
-MAX_BROADCAST_IDS = 2_000_000
+# A block has one bit for each of 64 consecutive ids. A hash table of this many takes about 130 MB.
+MAX_BROADCAST_BLOCKS = 2_000_000
 
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
@@ -23,11 +23,20 @@ def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _join_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A list that a count shows to be short is broadcast; beyond that the join shuffles both sides."""
-    listed = materialize(ids.select("doc_id"), "ids")
-    if listed.count() <= MAX_BROADCAST_IDS:
-        listed = F.broadcast(listed)
-    return documents.join(listed, documents["doc_id"] == listed["doc_id"], how)
+    """The ids are packed into blocks. If a count shows those to be few they are broadcast; else both sides shuffle."""
+    block, bit = _block_and_bit(F.col("doc_id"))
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
+    blocks, counted = observed(ids.groupBy(block.alias("block")).agg(bits), blocks=F.count("*"))
+    blocks = materialize(blocks, "id-blocks")
+    if counted.get["blocks"] <= MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    block, bit = _block_and_bit(documents["doc_id"])
+    return documents.join(blocks, (block == blocks["block"]) & (F.bit_get(blocks["bits"], bit) == 1), how)
+
+
+def _block_and_bit(doc_id: Column) -> tuple[Column, Column]:
+    number = doc_id.cast("long")
+    return F.shiftright(number, 6), number.bitwiseAND(63).cast("int")
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def find_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRu
     with materialized(seeds(texts, rules), "seeds") as saved_seeds:
         chained = materialize(chains(anchors(saved_seeds, rules), rules), "chains")
 
-    involved = chained.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
+    involved = chained.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
     hashes = map_texts(F.col("text"), _word_hashes, "array<int>").alias("words")
     words = materialize(with_ids(texts, involved).select("doc_id", hashes), "words")
     excerpts = chained

@@ -41,7 +41,7 @@ def test_the_index_is_sorted_and_never_shuffled(spark, index, tmp_path):
 
 @pytest.mark.usefixtures("small_keys_are_hot")
 def test_odd_rows_and_a_hot_group(spark, index, monkeypatch):
-    monkeypatch.setattr("rollkeeper.llm.documents.MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr("rollkeeper.llm.documents.MAX_BROADCAST_BLOCKS", 0)
     long_text = prose(0, 100_000)
     rows = [(1, None), (2, ""), (3, " "), (None, "nameless"), (4, "b"), (4, "a"), (4, "a")]
     rows += [(5, f"{long_text} x"), (6, f"{long_text} y"), *((number, "hot") for number in range(10, 400))]

@@ -29,10 +29,25 @@ FEATURE_SIZES = (NO_MARKER + 1, AFTER_BARE_BREAK + 1, _LONGEST_CLASS + 1, len(_E
 
 _ROLE_NUMBERS = {name: number for number, names in enumerate(ROLE_NAMES.values()) for name in names}
 _NAME = r"([^\W\d][\w-]{0,23}(?: [\w-]{1,23})?)"
-_STYLES = (r"\*\*N(?::\*\*|\*\*:)", r"#{1,6} N(?::|\s*$)", r"\[N\]:?", r"<\|N\|>", r"<N>", r"N>(?!\S)", r"N:(?!\S)")
+
+# The ways in which a marker sets off its name, N. The first two are those of common chat templates.
+_STYLES = (
+    r"<\|im_start\|>N\s*$",
+    r"<\|start_header_id\|>N<\|end_header_id\|>",
+    r"\*\*N(?::\*\*|\*\*:)",
+    r"#{1,6} N(?::|\s*$)",
+    r"\[N\]:?",
+    r"<\|N\|>",
+    r"<N>",
+    r"N>(?!\S)",
+    r"N:(?!\S)",
+)
 _CLOCK = r"(?:\[?\d\d?:\d\d(?::\d\d)?\]? )?"
 _MARKER = re.compile(_CLOCK + "(?:" + "|".join(_STYLES).replace("N", _NAME) + ") ?")
 
+# The tokens with which chat templates close a turn. The next turn may follow on the same line.
+_TURN_END = r"<\|(?:im_end|eot_id|end)\|>(?:\r?\n|(?=<\|)|$)"
+
 
 class Lines(NamedTuple):
     """Each line's text, the length of its marker (0 if none) and one symbol per feature."""
@@ -49,7 +64,8 @@ def role_number(name: str | None) -> int | None:
 
 def read_lines(transcript: str) -> Lines:
     """Markers inside a code fence, or in another style than the transcript's own, are doubtful: likely quoted."""
-    texts = re.split(r"\r?\n", transcript)
+    line_end = rf"{_TURN_END}|\r?\n" if transcript.startswith("<|") else r"\r?\n"
+    texts = re.split(line_end, transcript.removeprefix("<|begin_of_text|>"))
     markers = [_MARKER.match(text) for text in texts]
     own_style = _own_style(texts, markers)
 

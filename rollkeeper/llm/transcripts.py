@@ -62,7 +62,7 @@ class TranscriptModel(NamedTuple):
     def parse(self, transcript: Column) -> Column:
         """The turns (``role``, ``text``) of a whole transcript; none if it is null or blank.
 
-        Only markers and the blanks around a turn are dropped.
+        Only markers, a chat template's own tokens and the blanks around a turn are dropped.
         """
         return map_texts(transcript, self._parse_block, "array<struct<role: string, text: string>>")
 

@@ -18,6 +18,9 @@ CASES = {
     "**Customer:** Hi?\n**Agent**: Hello.": HELLO,
     "[10:01] <ada> Hi?\n[10:02] <bo> Hello.": HELLO,
     "Hi?\n\nHello.": HELLO,
+    "<|user|>\nHi?<|end|>\n<|assistant|>\nHello.<|end|>": HELLO,
+    "<|begin_of_text|><|start_header_id|>user<|end_header_id|>\n\nHi?<|eot_id|>"
+    "<|start_header_id|>assistant<|end_header_id|>\n\nHello.<|eot_id|>": HELLO,
     "[SYS] Be brief.\n[HUMAN] Hi?\n[AI] Hello.\n[TOOL] 42": [("system", "Be brief."), *HELLO, ("tool", "42")],
     "Q: Hi?\nA: Type\n```\nQ: x\n```\nNote: done": [HELLO[0], ("assistant", "Type\n```\nQ: x\n```\nNote: done")],
     "<|user|>\nHi?\n<|assistant|>\nIt says\nUser: bye": [HELLO[0], ("assistant", "It says\nUser: bye")],
@@ -46,6 +49,12 @@ def test_the_prior_alone_reads_common_styles(spark):
     assert parsed(spark, fit_transcript_model(), CASES) == CASES
 
 
+def test_rendered_turns_parse_back_to_themselves(spark):
+    model, rows = fit_transcript_model(), spark.createDataFrame([(text,) for text in CASES], "transcript string")
+    rendered = {row.rendered: CASES[row.transcript] for row in format_transcripts(rows, model).collect()}
+    assert parsed(spark, model, rendered) == rendered
+
+
 def test_a_fitted_model_recovers_roles_from_the_shape_of_lines(spark):
     # Half of the markers are lost. Only that users ask short questions tells where their turns begin.
     dice = random.Random(0)

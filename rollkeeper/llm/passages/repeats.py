@@ -8,6 +8,7 @@ empty table gives an empty result.
 
 from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,8 @@ def find_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRu
     words = materialize(with_ids(texts, involved).select("doc_id", hashes), "words")
     excerpts = chained
     for side in ("source_", ""):
-        excerpts = _with_excerpt(excerpts, words, side, rules.margin, like=chained)
+        needed = with_ids(words, chained.select(F.col(f"{side}doc_id").alias("doc_id")))
+        excerpts = _with_excerpt(excerpts, needed, side, rules.margin, like=chained)
     return _outermost(excerpts.mapInArrow(partial(_align, rules=rules), from_arrow_schema(_PASSAGE)))
 
 
@@ -75,7 +77,7 @@ def _align(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[p
 
 def _passages(chain: dict, words: np.ndarray, source: np.ndarray, rules: PassageRules) -> Iterator[tuple]:
     offset, source_offset = chain["offset"], chain["source_offset"]
-    places = (match.values() for match in chain["matches"])
+    places = map(itemgetter(*Match._fields), chain["matches"])
     seeded = [Match(start - offset, source_start - source_offset, length) for start, source_start, length in places]
     for matches in passages_in(align_chain(words, source, seeded), rules):
         first, last = matches[0], matches[-1]

@@ -1,4 +1,5 @@
 """Substring deduplication by seeding, collinear chaining and alignment.
 
-``repeats`` has the two operators. ``seeds``, ``chaining`` and ``alignment`` are their steps.
+``repeats`` has the two operators. ``seeds``, ``chaining`` and ``alignment`` are their steps. ``holders`` and
+``extension`` search on where a seed's first occurrence gives no passage.
 """

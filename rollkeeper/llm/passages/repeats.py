@@ -20,8 +20,9 @@ from rollkeeper.llm.batches import lists, map_texts
 from rollkeeper.llm.documents import extended, one_row_per_id, with_ids
 from rollkeeper.llm.passages.alignment import align_chain, passages_in, similarity
 from rollkeeper.llm.passages.chaining import Match, chains
+from rollkeeper.llm.passages.holders import extended_seeds, holders_of_open_seeds, with_coverage
 from rollkeeper.llm.passages.rules import PassageRules
-from rollkeeper.llm.passages.seeds import anchors, seeds
+from rollkeeper.llm.passages.seeds import anchors, seeds, shared_seeds
 from rollkeeper.llm.words import BETWEEN_BLANKS, BLANKS, Words
 from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.plans.scratch import materialize, materialized
@@ -37,19 +38,46 @@ def find_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRu
     share, the ``similarity``. Each copy is tied to the first document with its text, not to every other copy.
     A passage that lies within another is left out. If the first document has only part of an exact repeat, up
     to ``window - 1`` words at either end of it may go unreported.
+
+    Seeds are first followed to their first occurrences. Those that no passage then covers are compared with all
+    their earlier holders, so a source is found however many documents before it have its phrases.
     """
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"))
     with materialized(seeds(texts, rules), "seeds") as saved_seeds:
-        chained = materialize(chains(anchors(saved_seeds, rules), rules), "chains")
+        shared = materialize(shared_seeds(saved_seeds), "shared-seeds")
+    direct = _anchored_passages(anchors(shared, rules), texts, rules)
+    # Spark frees the disk space of finished shuffles only after a garbage collection.
+    documents.sparkSession._jvm.System.gc()
+
+    with materialized(holders_of_open_seeds(shared, direct, rules), "holders") as holders:
+        pieces = materialize(extended_seeds(holders, _words_of(texts, holders), rules), "extended-seeds")
+    if pieces.isEmpty():
+        return _outermost(direct)
+    # Chaining joins the pieces of a long passage. Where its alignment leaves a seed out, the piece itself stands.
+    joined = _anchored_passages(_anchors_in(pieces, rules), texts, rules)
+    left_out = with_coverage(pieces, joined, rules).where("NOT is_covered").select(*_PASSAGE.names)
+    return _outermost(direct.union(joined).union(left_out))
+
+
+def _anchors_in(pieces: DataFrame, rules: PassageRules) -> DataFrame:
+    matches = pieces.select("doc_id", "source_doc_id", F.inline("matches")).where(F.col("length") >= rules.seed_words)
+    return matches.withColumnsRenamed({"start": "position", "source_start": "source_position"})
 
+
+def _anchored_passages(anchored: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Chain the anchors and align the chains, into a written table."""
+    chained = materialize(chains(anchored, rules), "chains")
     involved = chained.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
-    hashes = map_texts(F.col("text"), _word_hashes, "array<int>").alias("words")
-    words = materialize(with_ids(texts, involved).select("doc_id", hashes), "words")
-    excerpts = chained
-    for side in ("source_", ""):
-        needed = with_ids(words, chained.select(F.col(f"{side}doc_id").alias("doc_id")))
-        excerpts = _with_excerpt(excerpts, needed, side, rules.margin, like=chained)
-    return _outermost(excerpts.mapInArrow(partial(_align, rules=rules), from_arrow_schema(_PASSAGE)))
+    with materialized(_words_of(texts, involved), "words") as words:
+        excerpts = chained
+        for side in ("source_", ""):
+            needed = with_ids(words, chained.select(F.col(f"{side}doc_id").alias("doc_id")))
+            excerpts = _with_excerpt(excerpts, needed, side, rules.margin, like=chained)
+        return materialize(excerpts.mapInArrow(partial(_align, rules=rules), from_arrow_schema(_PASSAGE)), "passages")
+
+
+def _words_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    return with_ids(texts, ids).select("doc_id", map_texts(F.col("text"), _word_hashes, "array<int>").alias("words"))
 
 
 def _word_hashes(texts: list[bytes]) -> pa.Array:

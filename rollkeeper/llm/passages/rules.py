@@ -9,7 +9,8 @@ class PassageRules:
 
     A passage is an alignment with at least ``min_matches`` equal words, which make up ``min_similarity`` of it.
     Of every ``window`` positions one is seeded, so an exact repeat of ``min_matches + window - 1`` words, by
-    default 50, is always found. A fuzzy one needs two intact seeds of ``seed_words``.
+    default 50, is always found. A fuzzy one needs an intact seed of ``seed_words`` within whose ``reach`` it is a
+    passage, or else two whose first occurrences lie in its source.
 
     A chain pays ``gap_cost`` for each word that it skips in either document, ends at a gap of over ``max_gap``,
     and is aligned with ``margin`` more words on each side.
@@ -33,3 +34,13 @@ class PassageRules:
     def seed_lengths(self) -> dict[str, int]:
         """The words that each of a seed's hashes covers."""
         return {"short": self.seed_words, "middle": 2 * self.seed_words, "long": self.min_matches}
+
+    @property
+    def span(self) -> int:
+        """The most words over which a passage of just ``min_matches`` equal ones can spread."""
+        return int(self.min_matches / self.min_similarity + 1e-9)
+
+    @property
+    def reach(self) -> int:
+        """The words on each side of a single seed by which its holders are compared."""
+        return max(self.margin, self.span - self.seed_words)

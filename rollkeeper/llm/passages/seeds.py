@@ -57,25 +57,29 @@ def _minimizers(texts: list[bytes], rules: PassageRules) -> pa.Array:
     return lists(bounds, found)
 
 
-def anchors(saved_seeds: DataFrame, rules: PassageRules) -> DataFrame:
-    """Join each seed to its first occurrence, if that lies in a document with a smaller id.
-
-    A seed gives at most three rows (``doc_id``, ``position``, ``source_doc_id``, ``source_position``, ``length``),
-    however many documents share it.
-    """
+def shared_seeds(saved_seeds: DataFrame) -> DataFrame:
+    """At least the seeds that several documents have, each with the first occurrences of its three hashes."""
     hot = HotKeys.find(saved_seeds, ["short"])
     ordinary, frequent = hot.split(saved_seeds)
     placed = _firsts_by_window(ordinary)
     if hot:
         placed = placed.unionByName(_firsts_by_lookup(frequent))
+    return placed.drop("middle", "long")
+
 
+def anchors(shared: DataFrame, rules: PassageRules) -> DataFrame:
+    """Join each seed to its first occurrence, if that lies in a document with a smaller id.
+
+    A seed gives at most three rows (``doc_id``, ``position``, ``source_doc_id``, ``source_position``, ``length``),
+    however many documents share it.
+    """
     found, longer = [], F.lit(None)
     for name, length in reversed(rules.seed_lengths.items()):
         first = F.col(f"first_{name}")
         source = (first[field].alias(f"source_{field}") for field in ("doc_id", "position"))
         found.append(F.when(~first.eqNullSafe(longer), F.struct(*source, F.lit(length).alias("length"))))
         longer = first
-    return placed.select("doc_id", "position", F.inline(F.array(*found))).where("source_doc_id < doc_id")
+    return shared.select("doc_id", "position", F.inline(F.array(*found))).where("source_doc_id < doc_id")
 
 
 def _first() -> Column:

@@ -3,13 +3,17 @@
 import random
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollkeeper.llm.passages.alignment import align
+from rollkeeper.llm.passages.alignment import align, align_chain, passages_in
 from rollkeeper.llm.passages.chaining import Match, chain_scores
+from rollkeeper.llm.passages.extension import Holders
 from rollkeeper.llm.passages.repeats import find_repeated_passages, remove_repeated_passages
+from rollkeeper.llm.passages.rules import PassageRules
 from rollkeeper.llm.queries import repeated_passages
 from tests.llm.corpora import documents_of, invented_words, numbered, prose, with_clashing_columns
 from tests.support import assert_rows, bag, read_rows
@@ -48,6 +52,39 @@ def test_an_alignment_has_the_fewest_edits(words, source):
     assert sum(after.gap_after(before) for before, after in pairwise(matches)) == edit_distance(words, source)
 
 
+@pytest.mark.parametrize(("vocabulary", "run"), [(30, 1), (5_000, 1), (4, 12)])
+def test_the_search_among_holders_equals_aligning_every_pair(vocabulary, run):
+    dice, rules, rows = random.Random(run), PassageRules(), []
+    known = [dice.getrandbits(32) - (1 << 31) for _ in range(vocabulary)]
+    originals = [np.repeat(dice.choices(known, k=50), run).tolist() for _ in range(6)]
+
+    def side():
+        words = dice.choice(originals)[: min(dice.randrange(70), 46)]
+        for place in dice.choices(range(50), k=dice.randrange(12)):
+            words[place : place + dice.randrange(3)] = dice.choices(known, k=dice.randrange(3))
+        return words[: rules.reach]
+
+    for number in range(150):
+        left = side()[::-1]
+        words = [*left, *known[:1] * 5, *side()]
+        rows.append({"cell": number // 120, "doc_id": number // 2, "position": len(left), "offset": 0, "words": words})
+
+    def gives_passage(row, source):
+        seed = Match(row["position"], source["position"], 5)
+        found = passages_in(align_chain(np.array(row["words"]), np.array(source["words"]), [seed]), rules)
+        return any(matches[0].start <= seed.start < matches[-1].end for matches in found)
+
+    expected = {}
+    for number, row in enumerate(rows):
+        for other, source in enumerate(rows):
+            if source["cell"] == row["cell"] and source["doc_id"] < row["doc_id"] and gives_passage(row, source):
+                expected.setdefault(number, other)
+    batch = pa.RecordBatch.from_pylist(rows)
+    batch = batch.set_column(4, "words", batch["words"].cast(pa.list_(pa.int32())))
+    found = Holders(batch, rules).first_passages(np.arange(len(rows)))
+    assert {row: source for row, source, _ in found} == expected and 20 < len(expected) < 140
+
+
 def test_exact_and_edited_passages_are_found_and_short_ones_are_not(spark):
     passage = invented_words(0, 120)
     edited = [*passage[:25], "changed", *passage[26:55], *passage[57:90], "added", *passage[90:]]
@@ -76,6 +113,45 @@ def test_an_edited_passage_of_common_phrases_is_found(spark):
     assert_rows(found.select(*PLACES), (93, 0, 99, 92, 0, 99))
 
 
+def lines_of(passage):
+    """Made-up texts that hold each of the passage's phrases, but are too short to be passages."""
+    return [" ".join(passage[start : start + 30]) for start in range(0, len(passage) - 20, 10)]
+
+
+def changed_at(passage, *places):
+    """The passage with words changed on purpose, made up for the tests."""
+    return " ".join(f"{word}x" if number in places else word for number, word in enumerate(passage))
+
+
+@pytest.mark.parametrize("length", [60, 300])
+def test_an_edited_passage_of_frequent_lines_is_found_and_removed(spark, length):
+    passage, places = invented_words(0, length), range(30, length, 30)
+    lines = lines_of(passage) * 40
+    source, copy = len(lines), len(lines) + 1
+    documents = numbered(spark, [*lines, " ".join(passage), f"before {changed_at(passage, *places)} after"])
+    equal = length - len(places)
+    assert_rows(find_repeated_passages(documents), (copy, 1, length + 1, source, 0, length, equal, equal / length))
+    cleaned = remove_repeated_passages(documents).select("doc_id", "text")
+    assert_rows(cleaned, *enumerate([*lines, " ".join(passage), "before after"]))
+
+
+def test_a_source_that_has_the_phrases_before_the_passage_is_found(spark):
+    passage = invented_words(0, 60)
+    phrases = " ".join(f"{line} {prose(seed, 130)}" for seed, line in enumerate(lines_of(passage), 1))
+    found = find_repeated_passages(numbered(spark, [f"{phrases} {' '.join(passage)}", changed_at(passage, 30)]))
+    assert_rows(found.select(*PLACES), (1, 0, 60, 0, 640, 700))
+
+
+@pytest.mark.usefixtures("small_keys_are_hot")
+def test_holders_of_all_the_lines_in_another_order_do_not_hide_the_first_source(spark):
+    passage = invented_words(0, 60)
+    decoys = [f" {prose(seed, 25)} ".join(reversed(lines_of(passage))) for seed in range(1, 71)]
+    # Made up for the test: each copy has a word of its own in the middle.
+    copies = [" ".join([*passage[:30], f"changed{number}", *passage[31:]]) for number in range(50)]
+    found = find_repeated_passages(numbered(spark, [*decoys, *copies]))
+    assert_rows(found.select(*PLACES), *((number, 0, 60, 70, 0, 60) for number in range(71, 120)))
+
+
 @pytest.mark.parametrize(("length", "edits"), [(60, 6), (120, 21)])
 def test_recall_of_passages_with_random_edits(spark, length, edits):
     texts = []

@@ -1,5 +1,6 @@
 """Substring deduplication by seeding, collinear chaining and alignment.
 
 ``repeats`` has the two operators. ``seeds``, ``chaining`` and ``alignment`` are their steps. ``holders`` and
-``extension`` search on where a seed's first occurrence gives no passage.
+``extension`` search on where a seed's first occurrence gives no passage. ``excerpts`` spares the alignment of
+hopeless chains, and ``packing`` is the form in which words travel between the steps.
 """

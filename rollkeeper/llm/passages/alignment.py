@@ -16,13 +16,13 @@ def align_chain(words: np.ndarray, source: np.ndarray, chain: list[Match]) -> li
     found = []
     for before, after in pairwise([Match(0, 0, 0), *chain, Match(len(words), len(source), 0)]):
         gap = align(words[before.end : after.start].tolist(), source[before.source_end : after.source_start].tolist())
-        found += [Match(before.end + start, before.source_end + other, length) for start, other, length in gap]
+        found += [Match(before.end + start, before.source_end + other, size) for start, other, size in gap if size]
         found.append(after)
 
     joined = []
     for match in found:
         if joined and not match.gap_after(joined[-1]):
-            joined[-1] = joined[-1]._replace(length=joined[-1].length + match.length)
+            joined[-1] = Match(joined[-1].start, joined[-1].source_start, joined[-1].length + match.length)
         elif match.length:
             joined.append(match)
     return joined
@@ -30,6 +30,8 @@ def align_chain(words: np.ndarray, source: np.ndarray, chain: list[Match]) -> li
 
 def align(words: list[int], source: list[int]) -> list[tuple[int, int, int]]:
     """The equal words, as (start, source start, length), of an alignment with the fewest edits."""
+    if set(words).isdisjoint(source):
+        return [(0, 0, 0), (len(words), len(source), 0)]
     head = len(commonprefix([words, source]))
     tail = len(commonprefix([words[head:][::-1], source[head:][::-1]]))
     end, source_end = len(words) - tail, len(source) - tail

@@ -196,21 +196,11 @@ def _may_extend(steps_inwards: Iterator[np.ndarray], rules: PassageRules) -> np.
 def _may_align(words: np.ndarray, source: np.ndarray, rules: PassageRules) -> np.ndarray:
     """Whether the best alignments from the seed outwards allow a passage. An equal word scores 1, an edit costs 1.
 
-    A value is its score in ``unit``s plus its equal words. The table holds it raised by a unit for each word used
-    of either text, which makes gaps free.
+    A value is its score in ``unit``s plus its equal words.
     """
     kind = np.min_scalar_type(-4 * (rules.reach + 1) ** 2).type
     unit, lengths = kind(rules.reach + 1), np.arange(rules.reach + 1, dtype=kind)[:, None, None]
-    row = np.zeros((unit, *words.shape[1:]), kind)
-    best = row - unit * lengths
-    for used, word in enumerate(words, 1):
-        np.maximum(row[1:], row[:-1] + unit + (source == word) * (2 * unit + 1), out=row[1:])
-        for power in range(rules.reach.bit_length()):
-            row[1 << power :] = np.maximum(row[1 << power :], row[: -(1 << power)])
-        # An alignment's length is that in the text of which it uses more.
-        values = row - unit * (lengths + used)
-        values[used] = values[: used + 1].max(axis=0)
-        np.maximum(best[used:], values[used:], out=best[used:])
+    best = _best_by_length(words, source, unit)
 
     is_kept = (best.max(axis=0) % unit).sum(axis=0) + rules.seed_words >= rules.min_matches
     scores = best[:, :, is_kept] // unit
@@ -219,3 +209,28 @@ def _may_align(words: np.ndarray, source: np.ndarray, rules: PassageRules) -> np
     least = (2 * rules.min_similarity - 1) * np.maximum(length, rules.span) - 1e-6
     is_kept[is_kept] = ((score >= np.ceil(least).astype(kind)) & (length >= rules.min_matches)).any(axis=(0, 1))
     return is_kept
+
+
+def _best_by_length(words: np.ndarray, source: np.ndarray, unit: np.integer) -> np.ndarray:
+    """The best value of an alignment of each length, which is that in the text of which it uses more.
+
+    The table is filled by diagonals, whose cells use equally many words of the two texts together. Those don't depend
+    on each other, so a whole diagonal of all pairs takes one step.
+    """
+    reach = len(words)
+    best, two_back, one_back, diagonal = np.zeros((4, reach + 1, *words.shape[1:]), unit.dtype)
+    best[1] = one_back[:2] = -unit
+    for used in range(2, 2 * reach + 1):
+        if used <= reach:
+            best[used] = diagonal[0] = diagonal[used] = -unit * used
+        first, middle, after = max(1, used - reach), (used + 1) // 2, min(reach + 1, used)
+        before, cells = slice(first - 1, after - 1), diagonal[first:after]
+        np.multiply(words[before] == source[before][::-1], 2 * unit + 1, out=cells)
+        cells += two_back[before]
+        for gapped in (one_back[before], one_back[first:after]):
+            np.maximum(cells, gapped, out=cells)
+        cells -= unit
+        for by_length in (cells, cells[::-1]):
+            np.maximum(best[middle:after], by_length[middle - first :], out=best[middle:after])
+        two_back, one_back, diagonal = one_back, diagonal, two_back
+    return best

@@ -8,17 +8,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollkeeper.llm.passages.alignment import similarity
 from rollkeeper.llm.passages.chaining import Match
 from rollkeeper.llm.passages.extension import Holders
+from rollkeeper.llm.passages.packing import packed_slice, unpacked
 from rollkeeper.llm.passages.rules import PassageRules
 from rollkeeper.plans.hot_keys import DEFAULT_MIN_ROWS, MIN_ROWS_SETTING
-from rollkeeper.plans.joins import lookup, salted_lookup
-from rollkeeper.plans.scratch import materialize
+from rollkeeper.plans.joins import salted_lookup
+from rollkeeper.plans.scratch import materialize, observed
+
+# A hash table of this many open seeds takes about 100 MB.
+MAX_BROADCAST_SEEDS = 1_000_000
 
 _NUMBERS = ("doc_id", "position", "start", "end", "source_doc_id", "source_position", "source_start", "source_end")
 _EXTENDED = pa.schema(
@@ -30,13 +34,11 @@ _EXTENDED = pa.schema(
 )
 
 
-def with_coverage(seeds: DataFrame, passages: DataFrame, rules: PassageRules) -> DataFrame:
-    """The seeds with ``is_covered``: whether one of the passages has all their words."""
-    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    start, end = F.col("position"), F.col("position") + rules.seed_words
-    is_covered = F.exists("spans", lambda span: (span["start"] <= start) & (end <= span["end"]))
-    joined = lookup(seeds, materialize(spans, "spans"), ["doc_id"])
-    return joined.withColumn("is_covered", F.coalesce(is_covered, F.lit(False))).drop("spans")
+def uncovered(seeds: DataFrame, passages: DataFrame, rules: PassageRules) -> DataFrame:
+    """The seeds of which none of the passages has all the words."""
+    spans = passages.select("doc_id", "start", "end").toDF("span_doc_id", "span_start", "span_end")
+    is_within = F.col("position").between(F.col("span_start"), F.col("span_end") - rules.seed_words)
+    return seeds.join(spans, (F.col("doc_id") == F.col("span_doc_id")) & is_within, "left_anti")
 
 
 def holders_of_open_seeds(shared: DataFrame, passages: DataFrame, rules: PassageRules) -> DataFrame:
@@ -44,17 +46,27 @@ def holders_of_open_seeds(shared: DataFrame, passages: DataFrame, rules: Passage
 
     A seed is open if an earlier document has it and none of the passages covers it.
     """
-    is_open = (F.col("first_short.doc_id") < F.col("doc_id")) & ~F.col("is_covered")
-    marked = with_coverage(shared, passages, rules).select("doc_id", "position", "short", is_open.alias("is_open"))
-    counts = marked.groupBy("short").agg(
-        F.count("*").alias("all_count"),
-        F.count_if("is_open").alias("open_count"),
-        F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_open_id"),
-    )
-    wanted = materialize(counts.where("open_count > 0"), "open-seeds")
-    holders = salted_lookup(marked, wanted, ["short"], "inner", like=shared).where("is_open OR doc_id < last_open_id")
+    places = ("doc_id", "position", "short", "all_count")
+    repeated = shared.where(F.col("first_short.doc_id") < F.col("doc_id")).select(*places)
+    opened = materialize(uncovered(repeated, passages, rules), "open-places")
+    counts = opened.groupBy("short").agg(F.count("*").alias("open_count"), F.max("doc_id").alias("last_open_id"))
+    counts, counted = observed(counts, seeds=F.count("*"))
+    wanted = materialize(counts, "open-seeds")
+
+    marked = shared.select(*places, F.lit(False).alias("is_open")).union(opened.withColumn("is_open", F.lit(True)))
+    if counted.get["seeds"] <= MAX_BROADCAST_SEEDS:
+        holders = marked.join(F.broadcast(wanted), "short")
+    else:
+        holders = salted_lookup(marked, wanted, ["short"], "inner", like=shared)
     seed = F.struct("position", "short", "is_open", "all_count", "open_count")
-    return holders.groupBy("doc_id").agg(F.sort_array(F.collect_list(seed)).alias("seeds"))
+    by_document = holders.where("is_open OR doc_id < last_open_id").groupBy("doc_id")
+    listed = by_document.agg(F.sort_array(F.collect_list(seed)).alias("seeds"))
+
+    # An open seed can be listed twice, and then its open entry is the last.
+    def is_last(entry: Column, number: Column) -> Column:
+        return ~entry["position"].eqNullSafe(F.get("seeds", number + 1)["position"])
+
+    return listed.withColumn("seeds", F.filter("seeds", is_last))
 
 
 def extended_seeds(holders: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
@@ -65,7 +77,7 @@ def extended_seeds(holders: DataFrame, words: DataFrame, rules: PassageRules) ->
     rows = holders.join(words, "doc_id").select("doc_id", "words", F.inline("seeds"))
     offset = F.greatest(F.col("position") - rules.reach, F.lit(0))
     length = F.col("position") + rules.seed_words + rules.reach - offset
-    cells = _in_cells(rows.withColumns({"offset": offset, "words": F.slice("words", offset + 1, length)}))
+    cells = _in_cells(rows.withColumns({"offset": offset, "words": packed_slice(F.col("words"), offset, length)}))
     ordered = cells.repartition("cell").sortWithinPartitions("cell", "doc_id", "position")
     found = ordered.mapInArrow(partial(_extend, rules=rules), from_arrow_schema(_EXTENDED))
     first = F.min_by(F.struct("*"), F.struct("source_doc_id", "source_position"))
@@ -92,11 +104,11 @@ def _in_cells(rows: DataFrame) -> DataFrame:
 
 
 def _extend(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
-    for rows in _whole_cells(batches):
+    for rows in map(_without_copies, _whole_cells(batches)):
         places = np.column_stack([rows[name].to_numpy() for name in ("doc_id", "position", "offset")])
         open_rows = np.flatnonzero(rows["is_open"].to_numpy(zero_copy_only=False))
         found = []
-        for row, source, matches in Holders(rows, rules).first_passages(open_rows):
+        for row, source, matches in Holders(unpacked(rows, "words"), rules).first_passages(open_rows):
             (*seed, offset), (*source_seed, source_offset) = places[[row, source]].tolist()
             matches = [Match(offset + start, source_offset + other, length) for start, other, length in matches]
             own = *seed, matches[0].start, matches[-1].end
@@ -105,6 +117,15 @@ def _extend(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[
         yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_EXTENDED)))
 
 
+def _without_copies(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Of holders with the same words around their seed, only the first can be a first source. Open ones all stay."""
+    seed_starts = rows["position"].to_numpy() - rows["offset"].to_numpy()
+    columns = rows["cell"].to_numpy(), seed_starts, rows["words"].to_numpy(zero_copy_only=False)
+    excerpts, firsts = zip(*(column.tolist() for column in columns)), {}
+    is_first = [firsts.setdefault(excerpt, row) == row for row, excerpt in enumerate(excerpts)]
+    return rows.filter(rows["is_open"].to_numpy(zero_copy_only=False) | is_first)
+
+
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches that are sorted by ``cell``, cut anew so that no cell is split."""
     held = []

@@ -8,22 +8,22 @@ empty table gives an empty result.
 
 from collections.abc import Iterator
 from functools import partial
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollkeeper.llm.batches import lists, map_texts
 from rollkeeper.llm.documents import extended, one_row_per_id, with_ids
 from rollkeeper.llm.passages.alignment import align_chain, passages_in, similarity
 from rollkeeper.llm.passages.chaining import Match, chains
-from rollkeeper.llm.passages.holders import extended_seeds, holders_of_open_seeds, with_coverage
+from rollkeeper.llm.passages.excerpts import promising_chains
+from rollkeeper.llm.passages.holders import extended_seeds, holders_of_open_seeds, uncovered
+from rollkeeper.llm.passages.packing import packed_slice, packed_words, unpacked
 from rollkeeper.llm.passages.rules import PassageRules
 from rollkeeper.llm.passages.seeds import anchors, seeds, shared_seeds
-from rollkeeper.llm.words import BETWEEN_BLANKS, BLANKS, Words
+from rollkeeper.llm.words import BLANKS
 from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.plans.scratch import materialize, materialized
 
@@ -46,8 +46,7 @@ def find_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRu
     with materialized(seeds(texts, rules), "seeds") as saved_seeds:
         shared = materialize(shared_seeds(saved_seeds), "shared-seeds")
     direct = _anchored_passages(anchors(shared, rules), texts, rules)
-    # Spark frees the disk space of finished shuffles only after a garbage collection.
-    documents.sparkSession._jvm.System.gc()
+    _free_finished_shuffles(documents.sparkSession)
 
     with materialized(holders_of_open_seeds(shared, direct, rules), "holders") as holders:
         pieces = materialize(extended_seeds(holders, _words_of(texts, holders), rules), "extended-seeds")
@@ -55,10 +54,15 @@ def find_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRu
         return _outermost(direct)
     # Chaining joins the pieces of a long passage. Where its alignment leaves a seed out, the piece itself stands.
     joined = _anchored_passages(_anchors_in(pieces, rules), texts, rules)
-    left_out = with_coverage(pieces, joined, rules).where("NOT is_covered").select(*_PASSAGE.names)
+    left_out = uncovered(pieces, joined, rules).select(*_PASSAGE.names)
     return _outermost(direct.union(joined).union(left_out))
 
 
+def _free_finished_shuffles(spark: SparkSession) -> None:
+    """Spark frees their disk space only after a garbage collection."""
+    spark._jvm.System.gc()
+
+
 def _anchors_in(pieces: DataFrame, rules: PassageRules) -> DataFrame:
     matches = pieces.select("doc_id", "source_doc_id", F.inline("matches")).where(F.col("length") >= rules.seed_words)
     return matches.withColumnsRenamed({"start": "position", "source_start": "source_position"})
@@ -67,6 +71,7 @@ def _anchors_in(pieces: DataFrame, rules: PassageRules) -> DataFrame:
 def _anchored_passages(anchored: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Chain the anchors and align the chains, into a written table."""
     chained = materialize(chains(anchored, rules), "chains")
+    _free_finished_shuffles(texts.sparkSession)
     involved = chained.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
     with materialized(_words_of(texts, involved), "words") as words:
         excerpts = chained
@@ -77,12 +82,7 @@ def _anchored_passages(anchored: DataFrame, texts: DataFrame, rules: PassageRule
 
 
 def _words_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    return with_ids(texts, ids).select("doc_id", map_texts(F.col("text"), _word_hashes, "array<int>").alias("words"))
-
-
-def _word_hashes(texts: list[bytes]) -> pa.Array:
-    words = Words.split(texts, BETWEEN_BLANKS)
-    return lists(words.bounds, words.hashes().astype(np.int32))
+    return with_ids(texts, ids).select("doc_id", packed_words(F.col("text")).alias("words"))
 
 
 def _with_excerpt(chained: DataFrame, words: DataFrame, side: str, margin: int, like: DataFrame) -> DataFrame:
@@ -90,28 +90,28 @@ def _with_excerpt(chained: DataFrame, words: DataFrame, side: str, margin: int,
     first, last = F.element_at("matches", 1), F.element_at("matches", -1)
     offset = F.greatest(first[f"{side}start"] - margin, F.lit(0))
     length = last[f"{side}start"] + last["length"] + margin - offset
-    excerpt = F.slice("all_words", (offset + 1).cast("int"), length.cast("int"))
+    excerpt = packed_slice(F.col("all_words"), offset, length)
     joined = salted_lookup(chained, words.toDF(f"{side}doc_id", "all_words"), [f"{side}doc_id"], "inner", like=like)
     return joined.select(*chained.columns, offset.alias(f"{side}offset"), excerpt.alias(f"{side}words"))
 
 
 def _align(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        excerpts = ((row.values.to_numpy() for row in batch[name]) for name in ("words", "source_words"))
-        chained = (row.as_py() for row in batch.drop_columns(["words", "source_words"]).to_struct_array())
-        found = [passage for arguments in zip(chained, *excerpts) for passage in _passages(*arguments, rules)]
+        places = batch.select(["doc_id", "offset", "source_doc_id", "source_offset"]).columns
+        places = np.column_stack([column.to_numpy() for column in places])
+        found = [
+            _passage(matches, *places[row].tolist())
+            for row, words, source, chain in promising_chains(unpacked(batch, "words", "source_words"), rules)
+            for matches in passages_in(align_chain(words, source, chain), rules)
+        ]
         yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_PASSAGE)))
 
 
-def _passages(chain: dict, words: np.ndarray, source: np.ndarray, rules: PassageRules) -> Iterator[tuple]:
-    offset, source_offset = chain["offset"], chain["source_offset"]
-    places = map(itemgetter(*Match._fields), chain["matches"])
-    seeded = [Match(start - offset, source_start - source_offset, length) for start, source_start, length in places]
-    for matches in passages_in(align_chain(words, source, seeded), rules):
-        first, last = matches[0], matches[-1]
-        own = chain["doc_id"], offset + first.start, offset + last.end
-        earlier = chain["source_doc_id"], source_offset + first.source_start, source_offset + last.source_end
-        yield *own, *earlier, sum(match.length for match in matches), similarity(matches)
+def _passage(matches: list[Match], doc_id: int, offset: int, source_doc_id: int, source_offset: int) -> tuple:
+    first, last = matches[0], matches[-1]
+    own = doc_id, offset + first.start, offset + last.end
+    earlier = source_doc_id, source_offset + first.source_start, source_offset + last.source_end
+    return *own, *earlier, sum(match.length for match in matches), similarity(matches)
 
 
 def _outermost(passages: DataFrame) -> DataFrame:

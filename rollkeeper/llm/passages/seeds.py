@@ -58,7 +58,10 @@ def _minimizers(texts: list[bytes], rules: PassageRules) -> pa.Array:
 
 
 def shared_seeds(saved_seeds: DataFrame) -> DataFrame:
-    """At least the seeds that several documents have, each with the first occurrences of its three hashes."""
+    """At least the seeds that several documents have, each with the first occurrences of its three hashes.
+
+    ``all_count`` says how often the corpus has the seed.
+    """
     hot = HotKeys.find(saved_seeds, ["short"])
     ordinary, frequent = hot.split(saved_seeds)
     placed = _firsts_by_window(ordinary)
@@ -89,7 +92,8 @@ def _first() -> Column:
 def _firsts_by_window(rows: DataFrame) -> DataFrame:
     """One shuffle serves all hashes, since equal longer seeds have equal short ones."""
     by_short = Window.partitionBy("short")
-    placed = rows.withColumns({"first_short": _first().over(by_short), "last_id": F.max("doc_id").over(by_short)})
+    totals = {"first_short": _first(), "last_id": F.max("doc_id"), "all_count": F.count("*")}
+    placed = rows.withColumns({name: total.over(by_short) for name, total in totals.items()})
     shared = placed.where(F.col("first_short.doc_id") < F.col("last_id")).drop("last_id")
     for name in ("long", "middle"):
         first = _first().over(Window.partitionBy(*_KEYS[name]))
@@ -101,6 +105,7 @@ def _firsts_by_lookup(rows: DataFrame) -> DataFrame:
     """For seeds too frequent for one task."""
     placed = rows
     for name, key in _KEYS.items():
-        firsts = materialize(rows.groupBy(*key).agg(_first().alias(f"first_{name}")), "first-seeds")
+        counts = [F.count("*").alias("all_count")] if name == "short" else []
+        firsts = materialize(rows.groupBy(*key).agg(_first().alias(f"first_{name}"), *counts), "first-seeds")
         placed = salted_lookup(placed, firsts, key, like=rows)
     return placed

@@ -11,12 +11,16 @@ from hypothesis import strategies as st
 
 from rollkeeper.llm.passages.alignment import align, align_chain, passages_in
 from rollkeeper.llm.passages.chaining import Match, chain_scores
+from rollkeeper.llm.passages.excerpts import promising_chains
 from rollkeeper.llm.passages.extension import Holders
+from rollkeeper.llm.passages.holders import holders_of_open_seeds
 from rollkeeper.llm.passages.repeats import find_repeated_passages, remove_repeated_passages
 from rollkeeper.llm.passages.rules import PassageRules
+from rollkeeper.llm.passages.seeds import shared_seeds
 from rollkeeper.llm.queries import repeated_passages
+from rollkeeper.plans.scratch import materialize
 from tests.llm.corpora import documents_of, invented_words, numbered, prose, with_clashing_columns
-from tests.support import assert_rows, bag, read_rows
+from tests.support import assert_rows, bag, plan_text, read_rows
 
 PLACES = ("doc_id", "start", "end", "source_doc_id", "source_start", "source_end")
 
@@ -85,6 +89,61 @@ def test_the_search_among_holders_equals_aligning_every_pair(vocabulary, run):
     assert {row: source for row, source, _ in found} == expected and 20 < len(expected) < 140
 
 
+@pytest.mark.parametrize("rules", [PassageRules(), PassageRules(min_matches=12, min_similarity=1)])
+def test_most_chains_without_a_passage_are_ruled_out_and_none_with_one(rules):
+    dice, rows, chains = random.Random(0), [], []
+    for _ in range(1_000):
+        source, rate = dice.choices(range(-200, 200), k=dice.randrange(40, 90)), dice.random() ** 0.5
+        words, chain = [], []
+        for place, word in enumerate(source):
+            if place in (10, 25):
+                chain.append(Match(len(words), place, 4))
+            is_intact = 10 <= place < 14 or 25 <= place < 29 or dice.random() > rate
+            words += [word] if is_intact else dice.choices(range(-200, 200), k=dice.randrange(3))
+        matches = [Match(start + 7, other + 3, length)._asdict() for start, other, length in chain]
+        rows.append({"matches": matches, "offset": 7, "words": words, "source_offset": 3, "source_words": source})
+        chains.append((words, source, chain))
+    batch = pa.RecordBatch.from_pylist(rows)
+    for number, name in ((2, "words"), (4, "source_words")):
+        batch = batch.set_column(number, name, batch[name].cast(pa.list_(pa.int32())))
+
+    def gives_passage(words, source, chain):
+        return any(passages_in(align_chain(np.array(words), np.array(source), chain), rules))
+
+    expected = {row for row, chain in enumerate(chains) if gives_passage(*chain)}
+    promising = promising_chains(batch, rules)
+    kept = {row: (words.tolist(), source.tolist(), chain) for row, words, source, chain in promising}
+    assert all(chain == chains[row] for row, chain in kept.items())
+    assert expected <= kept.keys() and 20 < len(expected) <= len(kept) < 300
+
+
+def test_a_passage_just_at_both_limits_is_found(spark):
+    passage = invented_words(0, 50)
+    found = find_repeated_passages(numbered(spark, [" ".join(passage), changed_at(passage, *range(20, 30))]))
+    assert_rows(found, (1, 0, 50, 0, 0, 50, 40, 0.8))
+
+
+def holders_of_two_seeds(spark):
+    """Documents 0 to 3 have two seeds each. Passages cover all repeats but those of the second in 1 and 2."""
+    rows = [(doc_id, position, position, None, None) for doc_id in range(4) for position in (0, 46)]
+    seeds = spark.createDataFrame(rows, "doc_id long, position int, short long, middle int, long long")
+    passages = spark.createDataFrame([(1, 0, 50), (2, 0, 50), (3, 0, 51)], "doc_id long, start long, end long")
+    return holders_of_open_seeds(materialize(shared_seeds(seeds), "shared-seeds"), passages, PassageRules())
+
+
+@pytest.mark.usefixtures("small_keys_are_hot")
+def test_few_open_seeds_pick_their_holders_without_moving_the_other_seeds(spark):
+    assert plan_text(holders_of_two_seeds(spark)).count("hashpartitioning") == 1
+
+
+@pytest.mark.usefixtures("small_keys_are_hot")
+@pytest.mark.parametrize("max_seeds", [100, 0], ids=["broadcast", "shuffled"])
+def test_each_holder_up_to_the_last_open_one_is_listed_once(spark, monkeypatch, max_seeds):
+    monkeypatch.setattr("rollkeeper.llm.passages.holders.MAX_BROADCAST_SEEDS", max_seeds)
+    holders = holders_of_two_seeds(spark).selectExpr("doc_id", "inline(seeds)")
+    assert_rows(holders, (0, 46, 46, False, 4, 2), (1, 46, 46, True, 4, 2), (2, 46, 46, True, 4, 2))
+
+
 def test_exact_and_edited_passages_are_found_and_short_ones_are_not(spark):
     passage = invented_words(0, 120)
     edited = [*passage[:25], "changed", *passage[26:55], *passage[57:90], "added", *passage[90:]]

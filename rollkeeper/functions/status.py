@@ -14,6 +14,8 @@ So a feed never revives a terminated member and never creates a claim.
 there is no such row, which is not the same as a row whose status is null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,6 +89,12 @@ def flag_bit() -> Column:
     return F.when(terminates(), 1).when(F.col("is_terminated").isNotNull(), 2).otherwise(4)
 
 
+def merged_bits(numbers: Sequence[Column]) -> Column:
+    """The kinds that occur in any of several such numbers, nulls aside. However many they are, it nests no deeper."""
+    kinds = (1 << place for place in range(len(FLAG_KINDS)))
+    return sum(F.array_max(F.array(F.lit(0), *(bits.bitwiseAND(kind) for bits in numbers))) for kind in kinds)
+
+
 def flags_from_bits(bits: Column) -> Column:
     """Such a number as a stand-in for ``flag_counts``: positive for exactly the kinds that occur."""
     return F.struct(*(bits.bitwiseAND(1 << place).alias(kind) for place, kind in enumerate(FLAG_KINDS)))

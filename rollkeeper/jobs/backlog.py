@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.jobs.status_job import CHANGES
+from rollkeeper.jobs.status_job import record_counts, stage_members
 from rollkeeper.operators.backlog import batch_history_rows, batch_sizes, batch_stamp, judge_batches
 from rollkeeper.operators.rows import current_rows, one_change_per_member
 from rollkeeper.sources.status_tables import CURRENT, HISTORY
@@ -22,8 +22,8 @@ LATE_RECORDS = "late_records"
 
 _LABEL_PREFIX = "batch-"
 
-# What a run does with the records of some dates, given those dates in order.
-BatchWork = Callable[[Run, DataFrame, Sequence[date]], None]
+# What a run does with the records of some dates, given those dates in order with their numbers of records.
+BatchWork = Callable[[Run, DataFrame, Mapping[date, int]], None]
 
 
 @dataclass(frozen=True)
@@ -48,13 +48,11 @@ class RunSize:
             yield group
 
 
-def replay_backlog(
-    store: Store, backlog: DataFrame, run_size: RunSize = RunSize(), *, save_rows: bool = False
-) -> list[Receipt]:
+def replay_backlog(store: Store, backlog: DataFrame, run_size: RunSize = RunSize()) -> list[Receipt]:
     """Apply each ``batch_date`` after the newest that the store has seen, oldest first, to both tables.
 
     An older date would overwrite newer statuses. If it was never applied, a run of its own keeps it as
-    ``late_records``. ``save_rows`` is as in ``write_batches``.
+    ``late_records``.
     """
     sizes, applied = batch_sizes(backlog), applied_dates(store)
     receipts = []
@@ -62,19 +60,17 @@ def replay_backlog(
         log.warning("Setting aside %d batch date(s) from before %s", len(missed), applied[-1])
         late = records_of(backlog, missed)
         receipts.append(store.apply(f"late {_run_id(missed)}", lambda run: run.keep(LATE_RECORDS, late)))
-    work = partial(write_batches, save_rows=save_rows)
-    return [*receipts, *apply_new_batches(store, backlog, sizes, work, run_size)]
+    return [*receipts, *apply_new_batches(store, backlog, sizes, write_batches, run_size)]
 
 
-def write_batches(run: Run, records: DataFrame, dates: Sequence[date], save_rows: bool = False) -> None:
+def write_batches(run: Run, records: DataFrame, sizes: Mapping[date, int]) -> None:
     """Append every date's changed records to the history, and upsert each changed member's final row.
 
-    With ``save_rows``, the receipt's saved ``batch_rows`` are the added history rows with the date of their run.
+    The receipt's saved ``batch_rows`` are the added history rows with the date of their run. Both tables are
+    written from those, so the records are joined to their changes once.
     """
-    changes = run.stage(CHANGES, judge_batches(records, run.read(CURRENT), dates).drop("stored"))
-    added = batch_history_rows(records, changes)
-    if save_rows:
-        added = run.stage(BATCH_ROWS, added)
+    judged = stage_members(run, judge_batches(records, run.read(CURRENT), list(sizes), keep_large=True).drop("stored"))
+    added = run.stage(BATCH_ROWS, batch_history_rows(records, judged, record_counts(run, sum(sizes.values()))))
     final_rows = current_rows(one_change_per_member(added, F.desc("batch_date")), batch_stamp())
     run.add_all({HISTORY: added, CURRENT: final_rows})
 
@@ -88,7 +84,7 @@ def apply_new_batches(
     """
 
     def apply(run: Run, dates: Sequence[date]) -> None:
-        work(run, records_of(backlog, dates), dates)
+        work(run, records_of(backlog, dates), {day: sizes[day] for day in dates})
         run.label(*(f"{_LABEL_PREFIX}{day}" for day in dates))
 
     applied = applied_dates(store)

@@ -12,6 +12,7 @@ from rollkeeper.operators.feed import conform_feed
 from rollkeeper.operators.reports import DONE, SKIPPED
 from rollkeeper.operators.rows import Stamp, current_rows, history_rows, one_change_per_member
 from rollkeeper.operators.status import changed_members, fan_out, judge_feed
+from rollkeeper.plans.hot_keys import KeyCounts
 from rollkeeper.plans.scratch import observed
 from rollkeeper.schemas import KEY
 from rollkeeper.sources.feed_lines import LINE_PARSERS, RECORD_FIELDS, read_lines
@@ -117,6 +118,21 @@ def apply_feed(
         run.keep(UNDO_ROWS, undo_rows(run.receipt.saved_rows(FORMER_ROWS), *written))
 
 
+def stage_members(run: Run, members: DataFrame, figures: Callable[[], dict] = dict) -> DataFrame:
+    """Save judged ``members``, with their ``feed_rows``, as the run's changes. ``figures`` is as in ``Run.stage``."""
+    members, seen = observed(members, most_records=F.coalesce(F.max("feed_rows"), F.lit(0)))
+    saved = run.stage(CHANGES, members, lambda: figures() | seen.get)
+    # This figure only shapes the plan, so it is recorded but not reported.
+    run.receipt.report.pop("most_records", None)
+    return saved
+
+
+def record_counts(run: Run, total: int) -> KeyCounts | None:
+    """The records per member that ``stage_members`` saved, or None if the run resumes from changes without them."""
+    most = run.receipt.saved[CHANGES].figures.get("most_records")
+    return None if most is None else KeyCounts(run.receipt.saved_rows(CHANGES), KEY, "feed_rows", total, most)
+
+
 def _stage_changes(run: Run, feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The changed members, saved; the same pass counts both tables and checks the stored keys.
 

@@ -10,10 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.functions.status import flag_bit, flags_from_bits, has_key, member_changes, stored_after
+from rollkeeper.functions.status import flag_bit, flags_from_bits, has_key, member_changes, merged_bits, stored_after
 from rollkeeper.operators.feed import conform_feed
 from rollkeeper.operators.rows import Stamp, history_rows
 from rollkeeper.operators.status import fan_out, stored_statuses
+from rollkeeper.plans.hot_keys import KeyCounts, min_hot_rows
 from rollkeeper.plans.joins import narrowed
 from rollkeeper.schemas import KEY
 
@@ -37,15 +38,20 @@ def batch_stamp() -> Stamp:
     return Stamp(F.concat(F.lit("ev-"), day.cast("string")), day.cast("timestamp_ntz"))
 
 
-def judge_batches(backlog: DataFrame, current: DataFrame, dates: Sequence[date]) -> DataFrame:
+def judge_batches(
+    backlog: DataFrame, current: DataFrame, dates: Sequence[date], *, keep_large: bool = False
+) -> DataFrame:
     """For each member and ``batch_date`` with ``changes``: those, and what was ``stored`` before that run.
 
-    ``dates`` are the backlog's ``batch_dates``.
+    ``dates`` are the backlog's ``batch_dates``, and ``feed_rows`` counts the member's records on all of them.
+    With ``keep_large``, members who have enough records to be a hot key are listed even without changes.
     """
     records = conform_feed(backlog, ["batch_date"]).where(has_key())
     members = _flags_by_date(records, dates).join(narrowed(stored_statuses(current), records, KEY), list(KEY), "left")
+    stays = F.col("feed_rows") > min_hot_rows(backlog.sparkSession) if keep_large else F.lit(False)
     # If none of a member's records is news at the outset, none ever becomes so. That spares most of the folding.
-    changing = members.where(F.size(member_changes(flags_from_bits(F.col("all_bits")), F.col("stored"))) > 0)
+    news = member_changes(flags_from_bits(F.col("all_bits")), F.col("stored"))
+    changing = members.where(stays | (F.size(news) > 0))
     listed = changing.withColumn("batch", F.filter("batch", lambda batch: batch["bits"].isNotNull()))
 
     def add_next_state(states: Column, batch: Column) -> Column:
@@ -53,22 +59,26 @@ def judge_batches(backlog: DataFrame, current: DataFrame, dates: Sequence[date])
 
     all_but_last = F.slice("batch", 1, F.size("batch") - 1)
     states = listed.withColumn("stored", F.aggregate(all_but_last, F.array("stored"), add_next_state))
-    runs = states.select(*KEY, F.inline(F.arrays_zip("batch", "stored")))
+    runs = states.select(*KEY, "feed_rows", F.inline(F.arrays_zip("batch", "stored")))
     changes = member_changes(flags_from_bits(F.col("batch.bits")), F.col("stored"))
-    return runs.select(*KEY, "batch.batch_date", "stored", changes.alias("changes")).where(F.size("changes") > 0)
+    judged = runs.select(*KEY, "batch.batch_date", "stored", changes.alias("changes"), "feed_rows")
+    return judged.where(stays | (F.size("changes") > 0))
 
 
 def _flags_by_date(records: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Per member, the kinds of record in each ``batch`` and in all: a small number per date, however many records."""
     records = records.withColumn("bit", flag_bit())
-    batches = (F.struct(day, F.bit_or(F.when(F.col("batch_date") == day, F.col("bit")))) for day in map(F.lit, dates))
-    by_date = F.array(*batches).cast("array<struct<batch_date: date, bits: int>>")
-    return records.groupBy(*KEY).agg(by_date.alias("batch"), F.bit_or("bit").alias("all_bits"))
+    days = [F.lit(day) for day in dates]
+    bits = [F.bit_or(F.when(F.col("batch_date") == day, F.col("bit"))) for day in days]
+    by_date = F.array(*map(F.struct, days, bits)).cast("array<struct<batch_date: date, bits: int>>")
+    totals = merged_bits(bits).alias("all_bits"), F.count("*").alias("feed_rows")
+    return records.groupBy(*KEY).agg(by_date.alias("batch"), *totals)
 
 
-def batch_history_rows(backlog: DataFrame, judged: DataFrame) -> DataFrame:
+def batch_history_rows(backlog: DataFrame, judged: DataFrame, counts: KeyCounts | None = None) -> DataFrame:
     """The rows that the runs add to the history, given ``judge_batches``; each keeps its ``batch_date``."""
-    return history_rows(fan_out(backlog, judged, per=["batch_date"]), batch_stamp(), keep=["batch_date"])
+    changed = fan_out(backlog, judged.where(F.size("changes") > 0), per=["batch_date"], counts=counts)
+    return history_rows(changed, batch_stamp(), keep=["batch_date"])
 
 
 def change_notices(backlog: DataFrame, current: DataFrame, dates: Sequence[date]) -> DataFrame:

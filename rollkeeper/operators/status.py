@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollkeeper.functions.ordering import status_rank
 from rollkeeper.functions.status import KNOWN_STATUSES, derived_status, flag_counts, has_key, member_changes
 from rollkeeper.operators.feed import conform_feed
+from rollkeeper.plans.hot_keys import KeyCounts
 from rollkeeper.plans.joins import salted_lookup
 from rollkeeper.schemas import KEY, STATUS_COLUMNS
 
@@ -90,12 +91,14 @@ def changed_records(feed: DataFrame, current: DataFrame) -> DataFrame:
     return fan_out(feed, changed_members(judge_feed(feed, current)))
 
 
-def fan_out(feed: DataFrame, changed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def fan_out(feed: DataFrame, changed: DataFrame, per: Sequence[str] = (), counts: KeyCounts | None = None) -> DataFrame:
     """Pair each record with each of the ``changes`` of its key and ``per``, of which there are at most three.
 
-    The records keep ``per`` and those of their columns that the status tables have.
+    The records keep ``per`` and those of their columns that the status tables have. ``counts`` is as in
+    ``salted_lookup``.
     """
     on, feed = [*KEY, *per], conform_feed(feed)
     keyed = feed.where(has_key()).select(*(name for name in feed.columns if name in (*STATUS_COLUMNS, *per)))
     changes = changed.select(*on, F.col("changes").alias("_changes"))
-    return salted_lookup(keyed, changes, on, "inner").withColumn("status", F.explode("_changes")).drop("_changes")
+    paired = salted_lookup(keyed, changes, on, "inner", counts=counts)
+    return paired.withColumn("status", F.explode("_changes")).drop("_changes")

@@ -1,7 +1,7 @@
 """Finding the keys that have too many rows for one task, such as placeholder ids.
 
-A sample decides which keys are hot. That only decides how work is divided: every plan that uses
-the answer gives the same rows whichever keys it names.
+A sample decides which keys are hot, unless an earlier step has counted them. That only decides how work is
+divided: every plan that uses the answer gives the same rows whichever keys it names.
 """
 
 from collections.abc import Sequence
@@ -28,6 +28,11 @@ def work_shares(spark: SparkSession) -> int:
     return min(2 * tasks, MAX_SHARES)
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    """Only a key with more rows than this can be hot."""
+    return int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+
+
 def key_hash(key: Sequence[str]) -> Column:
     """One number per key, never null."""
     return F.xxhash64(*key) if key else F.lit(0)
@@ -44,6 +49,27 @@ def row_salt(rows: DataFrame) -> Column:
     return F.pmod(F.hash(F.spark_partition_id(), *values), work_shares(rows.sparkSession))
 
 
+@dataclass(frozen=True)
+class KeyCounts:
+    """What an earlier step has counted of a table: its ``total`` of rows, and the ``most`` that share a ``key``.
+
+    The ``saved`` table has at least the keys with more than ``min_hot_rows``, and their rows in the column ``size``.
+    """
+
+    saved: DataFrame
+    key: Sequence[str]
+    size: str
+    total: int
+    most: int
+
+    def hashes_over(self, rows: int) -> list[int]:
+        """The hashes of the keys with more than so many rows. If there are none, nothing is read."""
+        if self.most <= rows:
+            return []
+        large = self.saved.where(F.col(self.size) > rows).select(key_hash(self.key)).distinct()
+        return sorted(hashed for (hashed,) in large.collect())
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys with more than ``share_rows`` rows, as hashes. False if there are none."""
@@ -53,19 +79,22 @@ class HotKeys:
     share_rows: int = DEFAULT_MIN_ROWS
 
     @classmethod
-    def find(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
+    def find(cls, rows: DataFrame, key: Sequence[str], counts: KeyCounts | None = None) -> "HotKeys":
         """The keys that hold more than one of the ``work_shares``, so at most that many.
 
         This scans the key columns once. Where ``rows`` are costly to compute, pass the plain table from
-        which they derive. A stream can't be sampled and is left to adaptive execution.
+        which they derive. Their ``counts``, by the key or a part of it, spare the scan. A stream can't be
+        sampled and is left to adaptive execution.
         """
         if rows.isStreaming:
             return cls(key)
         spark = rows.sparkSession
-        shares = work_shares(spark)
-        min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-        rate = min(SAMPLE_HITS / min_rows, 1.0)
+        shares, min_rows = work_shares(spark), min_hot_rows(spark)
+        if counts:
+            share_rows = max(min_rows, round(counts.total / shares))
+            return cls(counts.key, counts.hashes_over(share_rows), share_rows)
 
+        rate = min(SAMPLE_HITS / min_rows, 1.0)
         sample = rows.select(key_hash(key).alias("hash")).sample(rate, seed=0)
         hits = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(shares + 1))
         share_rows = max(min_rows, round(hits.pop(None, 0) / rate / shares))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeeper.plans.hot_keys import HotKeys, row_salt, work_shares
+from rollkeeper.plans.hot_keys import HotKeys, KeyCounts, row_salt, work_shares
 
 # Filtering a table by a batch's keys pays only if the table is this many times larger.
 NARROWING_RATIO = 10
@@ -36,17 +36,19 @@ def salted_lookup(
     how: str = "left",
     *,
     like: DataFrame | None = None,
+    counts: KeyCounts | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
     """A ``lookup`` that spreads hot keys itself, whatever their size and the session's settings.
 
     Facts that are small enough to be broadcast leave the rows where they are. Otherwise it samples ``rows``,
     or the cheaper table ``like`` them, gives a hot key's rows a salt, and repeats its fact once per salt.
+    With the ``counts`` of the rows, it needs no sample.
     """
     if _fits_broadcast(facts):
         return lookup(rows, facts, on, how, nulls_match=nulls_match)
     facts = facts if nulls_match else narrowed(facts, rows, on)
-    hot = HotKeys.find(rows if like is None else like, on)
+    hot = HotKeys.find(rows if like is None else like, on, counts)
     if not hot:
         return lookup(rows, facts, on, how, nulls_match=nulls_match)
     salts = F.when(hot.is_hot(), work_shares(rows.sparkSession)).otherwise(1)

@@ -1,6 +1,6 @@
 """Services that keep members' statuses up to date as deliveries and writes arrive."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,8 +76,8 @@ def start_change_notices(
 ) -> StreamingQuery:
     """Append to a ``notice_store`` one notice per ``batch_date`` and member whose status changes."""
 
-    def work(run: Run, records: DataFrame, dates: Sequence[date]) -> None:
-        if run.add(NOTICES, change_notices(records, run.read(CURRENT), dates)):
+    def work(run: Run, records: DataFrame, sizes: Mapping[date, int]) -> None:
+        if run.add(NOTICES, change_notices(records, run.read(CURRENT), list(sizes))):
             members = run.receipt.written_rows(NOTICES).groupBy(*KEY)
             run.add(CURRENT, members.agg(F.max_by("new_status", "batch_date").alias("status")))
 

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from rollkeeper.plans.hot_keys import MIN_ROWS_SETTING
+from rollkeeper.plans.hot_keys import MIN_ROWS_SETTING, HotKeys
 from rollkeeper.session import build_session
 from rollkeeper.sources.status_tables import import_tables, status_store
 from tests.odd_tables import odd_tables, write_data_folder
@@ -55,6 +55,19 @@ def small_keys_are_hot(spark):
         yield
 
 
+@pytest.fixture
+def hot_keys_found(monkeypatch):
+    """The result of each search for hot keys during the test, in order."""
+    found, find = [], HotKeys.find
+
+    def recorded(*arguments):
+        found.append(find(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr(HotKeys, "find", recorded)
+    return found
+
+
 @pytest.fixture
 def new_store(spark, tmp_path):
     """Creates a status store below the test's folder, filled with the given current and history rows."""

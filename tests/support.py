@@ -90,6 +90,17 @@ def failing_once(rows):
     return rows.mapInArrow(pass_on, rows.schema)
 
 
+def counting_scans(rows):
+    """The same rows, and an accumulator of how often they have been read to their end."""
+    scans = rows.sparkSession.sparkContext.accumulator(0)
+
+    def pass_on(batches):
+        yield from batches
+        scans.add(1)
+
+    return rows.coalesce(1).mapInArrow(pass_on, rows.schema), scans
+
+
 def plan_text(rows):
     """The physical plan, without abbreviations."""
     with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):

@@ -12,7 +12,17 @@ from rollkeeper.operators.backlog import batch_dates, change_notices
 from rollkeeper.schemas import BACKLOG_SCHEMA
 from rollkeeper.sources.status_tables import CURRENT, HISTORY, working_copy
 from tests.odd_tables import BATCH_DATES
-from tests.support import bag, files_below, frame, read_rows, record, session_settings, status_by_id
+from tests.support import (
+    bag,
+    counting_scans,
+    files_below,
+    frame,
+    read_rows,
+    record,
+    session_settings,
+    status_by_id,
+    status_row,
+)
 
 
 def test_a_replay_equals_the_runs_one_by_one(spark, odd_dir):
@@ -38,6 +48,22 @@ def test_a_small_backlog_is_judged_alike_against_a_table_filtered_by_its_keys(sp
     assert "LeftSemi" in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("small_keys_are_hot")
+def test_hot_members_are_known_from_judging_them_even_without_changes(spark, new_store, hot_keys_found):
+    first, second = date(2024, 1, 8), date(2024, 1, 15)
+    records = [record(member, "false", batch_date=first) for member in ("ended", "unchanged", None)] * 40
+    records += [record("ended", "true", batch_date=second)] * 30 + [record("rare", None, batch_date=second)]
+    backlog, scans = counting_scans(frame(spark, BACKLOG_SCHEMA, records))
+    store = new_store([status_row("ended", "claimed"), status_row("unchanged", "claimed")])
+    [receipt] = replay_backlog(store, backlog)
+
+    assert scans.value == 3
+    [hot] = hot_keys_found
+    assert bag(backlog.where(hot.is_hot()), "platform_id") == {("ended",): 70, ("unchanged",): 40}
+    assert receipt.report == {"history_rows": 31, "current_rows": 2}
+    assert status_by_id(store.read(CURRENT)) == {"ended": "terminated", "unchanged": "claimed", "rare": None}
+
+
 def test_no_date_is_applied_twice(spark, new_store, tmp_path):
     # With both flags in one delivery, the status flips each time that the delivery is applied.
     first, second = date(2024, 1, 8), date(2024, 1, 15)

@@ -65,6 +65,21 @@ def test_the_status_job_applies_a_redelivered_batch_once(new_store, deliveries,
     assert bag(store.read(HISTORY), "status") == {("terminated",): 2, (None,): 2}
 
 
+@pytest.mark.usefixtures("small_keys_are_hot")
+@pytest.mark.parametrize("copies", [2, 60], ids=["even keys", "hot key"])
+def test_the_status_job_reads_a_batch_only_to_size_judge_and_pair_it(new_store, deliveries, copies):
+    store = new_store([status_row("a", "claimed"), status_row("b", "claimed")])
+    records = [record("a", "true", batch_date=MONDAY)] * copies
+    records += [record(member, "false", batch_date=NEXT_MONDAY) for member in ("b", "", None)]
+    deliveries.add(*records)
+    query = status.start_status_job(deliveries.stream, store, availableNow=True)
+    query.awaitTermination()
+
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == 3 * len(records)
+    assert status_by_id(store.read(CURRENT)) == {"a": "terminated", "b": "claimed", "": "unclaimed"}
+    assert bag(store.read(HISTORY), "platform_id") == {("a",): copies, ("",): 1}
+
+
 def test_records_that_come_after_their_date_was_applied_are_kept(spark, new_store, deliveries, tmp_path):
     store = new_store()
     deliveries.add(record("on time", "false", batch_date=MONDAY))

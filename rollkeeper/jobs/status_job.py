@@ -12,7 +12,7 @@ from rollkeeper.operators.feed import conform_feed
 from rollkeeper.operators.reports import DONE, SKIPPED
 from rollkeeper.operators.rows import Stamp, current_rows, history_rows, one_change_per_member
 from rollkeeper.operators.status import changed_members, fan_out, judge_feed
-from rollkeeper.plans.hot_keys import KeyCounts
+from rollkeeper.plans.hot_keys import KeyCounts, min_hot_rows
 from rollkeeper.plans.scratch import observed
 from rollkeeper.schemas import KEY
 from rollkeeper.sources.feed_lines import LINE_PARSERS, RECORD_FIELDS, read_lines
@@ -62,7 +62,8 @@ def run_feed_job(
 
 def id_unless_empty(run_id: str, feed: DataFrame) -> str | None:
     """A run on an empty feed goes unrecorded, so that the real delivery can still come under its id."""
-    return None if feed.isEmpty() else run_id
+    # Unlike isEmpty, which starts a task on every split of the feed, this stops once it has found a record.
+    return run_id if feed.select().take(1) else None
 
 
 def run_file_job(
@@ -100,7 +101,7 @@ def apply_feed(
     With ``preview_rows``, that many stored rows and changes are printed before either table is written. An
     ``undoable`` run keeps the ``undo_rows`` that ``recovery.undo_run`` needs.
     """
-    changes = _stage_changes(run, feed, stored)
+    changes = changed_members(_stage_changes(run, feed, stored))
     if preview_rows:
         stored.orderBy(*KEY).show(preview_rows, truncate=False)
         changes.select(*KEY, F.explode("changes").alias("status")).orderBy(*KEY, "status").show(preview_rows, False)
@@ -110,7 +111,8 @@ def apply_feed(
     # With unique stored keys, every record gets exactly one status.
     run.report(outcome=DONE if feed_rows else SKIPPED, derived_rows=feed_rows, history_rows=0, current_rows=0)
     if run.receipt.report["changed_members"]:
-        run.add(HISTORY, history_rows(with_arguments(fan_out(feed, changes)), stamp))
+        changed = fan_out(feed, changes, counts=record_counts(run, feed_rows))
+        run.add(HISTORY, history_rows(with_arguments(changed), stamp))
         members = one_change_per_member(run.receipt.written_rows(HISTORY))
         run.add(CURRENT, current_rows(with_arguments(members), stamp))
     if undoable:
@@ -136,7 +138,8 @@ def record_counts(run: Run, total: int) -> KeyCounts | None:
 def _stage_changes(run: Run, feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The changed members, saved; the same pass counts both tables and checks the stored keys.
 
-    Saved, the changes have a known size. While it is small, the wide feed records are never shuffled.
+    Saved, the changes have a known size. While it is small, the wide feed records are never shuffled. Members
+    with enough records to be a hot key are saved even without changes, so the feed needn't be sampled for them.
     """
     judged, totals = observed(
         judge_feed(feed, stored),
@@ -152,4 +155,5 @@ def _stage_changes(run: Run, feed: DataFrame, stored: DataFrame) -> DataFrame:
             raise ValueError(f"The current table holds {repeated} key(s) more than once")
         return figures
 
-    return run.stage(CHANGES, changed_members(judged), checked_totals)
+    is_needed = (F.size("changes") > 0) | (F.col("feed_rows") > min_hot_rows(feed.sparkSession))
+    return stage_members(run, judged.where(has_key() & is_needed).drop("stored_rows"), checked_totals)

@@ -8,12 +8,23 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from rollkeeper.jobs.drills import OutageError, with_outage
-from rollkeeper.jobs.status_job import QUARANTINED_LINES, run_feed_job, run_file_job, run_sponsor_job
+from rollkeeper.jobs.status_job import (
+    CHANGES,
+    QUARANTINED_LINES,
+    apply_feed,
+    id_unless_empty,
+    run_feed_job,
+    run_file_job,
+    run_sponsor_job,
+)
+from rollkeeper.maintenance.recovery import UNDO_ROWS
+from rollkeeper.operators.rows import Stamp
+from rollkeeper.operators.status import changed_members, judge_feed
 from rollkeeper.schemas import STATUS_SCHEMA
 from rollkeeper.sources.feed_lines import CSV_HEADER
 from rollkeeper.sources.status_tables import CURRENT, HISTORY, status_store
 from rollkeeper.sources.tables import KEYED_APPEND, Table
-from tests.support import RUN_TIME, bag, feed_of, files_below, record, status_by_id, status_row
+from tests.support import RUN_TIME, bag, counting_scans, feed_of, files_below, record, status_by_id, status_row
 
 STORED = [status_row("stays", "claimed"), status_row("leaves", "claimed"), status_row("other", "claimed", None, "s2")]
 AFTER = {"stays": "claimed", "leaves": "terminated", "joins": "unclaimed", "other": "claimed"}
@@ -148,6 +159,49 @@ def test_each_table_can_have_its_own_format_and_location(spark, feed, tmp_path):
     assert list(tmp_path.glob("now/*.orc")) and list(tmp_path.glob("past/*.json"))
 
 
+@pytest.mark.usefixtures("small_keys_are_hot")
+@pytest.mark.parametrize(("copies", "hot_members"), [(2, set()), (40, {("stays",), ("leaves",)})])
+def test_the_feed_is_read_only_to_judge_and_pair_it(spark, new_store, hot_keys_found, copies, hot_members):
+    records = [record("stays", "false"), record("leaves", "true"), record(None, "true")] * copies + [record("", None)]
+    store, (feed, scans) = new_store(STORED), counting_scans(feed_of(spark, *records))
+    receipt = store.apply("ev-1", lambda run: apply_feed(run, feed, run.read(CURRENT), Stamp.of("ev-1"), undoable=True))
+
+    assert scans.value == 2
+    [hot] = hot_keys_found
+    assert set(bag(feed.where(hot.is_hot()), "platform_id")) == hot_members
+    assert status_by_id(store.read(CURRENT, "s1")) == {"stays": "claimed", "leaves": "terminated", "": None}
+    assert bag(store.read(HISTORY), "platform_id") == {("leaves",): copies, ("",): 1}
+    assert ("stays",) not in bag(receipt.saved_rows(UNDO_ROWS), "platform_id")
+
+
+def test_a_feed_is_seen_to_have_records_from_its_first_split(spark):
+    spark.sparkContext.setJobGroup("probe", "Looking for a record")
+    try:
+        assert id_unless_empty("run", spark.range(8, numPartitions=8)) == "run"
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = [stage for job in tracker.getJobIdsForGroup("probe") for stage in tracker.getJobInfo(job).stageIds]
+    assert [tracker.getStageInfo(stage).numTasks for stage in stages] == [1]
+    assert id_unless_empty("run", spark.range(8, numPartitions=8).where("id = 7")) == "run"
+    assert id_unless_empty("run", spark.range(8, numPartitions=8).where("id = 8")) is None
+
+
+@pytest.mark.usefixtures("small_keys_are_hot")
+def test_a_run_resumes_from_changes_that_were_saved_without_counts(new_store, feed):
+    def stop_after_judging(run):
+        figures = {"feed_rows": 5, "stored_rows": 3, "changed_members": 2}
+        run.stage(CHANGES, changed_members(judge_feed(feed, run.read(CURRENT))), lambda: figures)
+        raise OutageError("A failure that is made up for the test")
+
+    store = new_store(STORED)
+    with pytest.raises(OutageError):
+        store.apply("status 'ev-1'", stop_after_judging)
+    assert "feed_rows" not in run_feed_job(store, feed, "ev-1", RUN_TIME).saved_rows(CHANGES).columns
+    assert status_by_id(store.read(CURRENT)) == AFTER
+
+
 def keyed_connector():
     """A stand-in for a database's connector: one file per row, named after the key if the table has one."""
     names = STATUS_SCHEMA.names

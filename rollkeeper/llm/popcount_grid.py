simhash_near_dedup: shrink the shuffle of grid cells

Symptom: Grouping near duplicates shuffled 0.92 times its input, although only fingerprints are moved.
Evidence: One exchange wrote 447 of the 467 MB: 23.3 million rows, 99 for each fingerprint, each under a hash that does not compress.
Fix: Send only what the grid join needs: on half of each grid's axes a point steps only towards the middle count, which still brings every pair in range together, and an ordinary cell travels under its own small number.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 489 -> 344 s, shuffle 0.66 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 202 -> 168 MB; at 6 GB of input CPU 1905 -> 1599 s, shuffle 6.71 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 6.38 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 168 -> 269 MB; with hot keys, at 0.6 GB of input CPU 365 -> 318 s, shuffle 0.53 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 169 -> 168 MB.

@@ -10,11 +10,15 @@ be a thousand cells for each point. Instead the axes form groups, and there is a
 groups. The grid that leaves out the groups in which two points differ most sees only part of their
 distance, so a much shorter reach is enough. Within a cell, pairs must pass the Manhattan bound over all
 axes and then the exact Hamming distance.
+
+Three grids of two groups need fewer cells still. Take the groups in a circle: if two points are at most 4
+apart, then some group and the next have differences of at most (2, 0) or at most (1, 1). So in a grid's second
+group only one of the two ever has to take a step, and that is left to the one farther from the middle count.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +32,7 @@ from rollkeeper.plans.scratch import materialize
 # How often a cell that fills one block is expected to appear in the sample that finds crowded cells.
 SAMPLE_HITS = 16
 
-# A point becomes a hundred rows, so the size of its file is no guide to the size of a task.
+# A point becomes dozens of rows, so the size of its file is no guide to the size of a task.
 POINTS_PER_TASK = 200_000
 
 
@@ -36,7 +40,7 @@ POINTS_PER_TASK = 200_000
 class PopcountGrid:
     """The join's radius, ``max_distance``, and its layout, which affects only the cost.
 
-    With the defaults a point enters about 100 cells, and two unrelated ones meet about once in 500,000 times.
+    With the defaults a point enters about 67 cells, and two unrelated ones meet about once in 700,000 times.
     Wider segments blur more: with 8 bits, one unrelated pair in 200 passes even the full Manhattan bound.
     For a larger radius, choose groups that keep ``reach`` at 1. Cells of over ``block_rows`` points are split.
     """
@@ -72,14 +76,20 @@ class PopcountGrid:
     def _shifts(self) -> np.ndarray:
         return np.arange(0, 64, self.segment_bits, dtype=np.uint64)[:, None]
 
-    def enter_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each fingerprint and each ``cell``, on any grid, within reach of its point."""
+    def _grids(self) -> list[tuple[np.ndarray, set[int]]]:
+        """The axes of each grid, and those of them on which points step only towards the middle count."""
         groups = np.array_split(np.arange(64 // self.segment_bits), self.axis_groups)
-        grids = [np.concatenate(chosen) for chosen in combinations(groups, self.groups_per_grid)]
+        if (self.axis_groups, self.groups_per_grid, self.reach) == (3, 2, 1):
+            return [(np.concatenate([first, second]), set(second)) for first, second in pairwise([*groups, groups[0]])]
+        return [(np.concatenate(chosen), set()) for chosen in combinations(groups, self.groups_per_grid)]
+
+    def enter_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each fingerprint and each ``cell``, on any grid, in which it may have to meet another."""
+        grids, middle = self._grids(), self.segment_bits // 2
         for batch in batches:
             fingerprints = batch["fingerprint"].to_numpy()
             points = self.points(fingerprints)
-            for number, axes in enumerate(grids):
+            for number, (axes, inward_only) in enumerate(grids):
                 strides = len(grids) * (self.segment_bits + 1) ** np.arange(len(axes))
                 home = number + strides @ points[axes]
                 for step in _steps(len(axes), self.reach):
@@ -88,6 +98,8 @@ class PopcountGrid:
                         moved = points[axes[axis]] + move
                         cells = cells + move * strides[axis]
                         exists &= (moved >= 0) & (moved <= self.segment_bits)
+                        if axes[axis] in inward_only:
+                            exists &= (moved <= middle) if move > 0 else (moved >= middle)
                     yield pa.record_batch({"cell": cells[exists], "fingerprint": fingerprints[exists]})
 
     def link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,5 +174,7 @@ def _tiled(cells: DataFrame) -> DataFrame:
     blocks = F.coalesce("blocks", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), blocks).alias("own")
     paired = cells.select("*", own, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    tile = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
-    return paired.where(F.isnull("blocks") | (F.col("own") != F.col("other"))).select(tile, "fingerprint")
+    two_blocks = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
+    # A cell's own number is small, so as the last column it compresses in the shuffle, which a hash wouldn't.
+    tile = F.when(F.isnull("blocks"), F.col("cell")).otherwise(two_blocks).alias("tile")
+    return paired.where(F.isnull("blocks") | (F.col("own") != F.col("other"))).select("fingerprint", tile)

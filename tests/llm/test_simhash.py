@@ -2,8 +2,11 @@
 
 import random
 import re
+from collections import defaultdict
+from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -30,6 +33,14 @@ def plain_groups(fingerprints, max_distance):
     return dict(enumerate(least.tolist()))
 
 
+def cells_of(fingerprints, grid):
+    points, cells = pa.record_batch({"fingerprint": np.array(fingerprints, np.uint64).view(np.int64)}), defaultdict(set)
+    for batch in grid.enter_cells([points]):
+        for fingerprint, cell in zip(batch["fingerprint"].to_pylist(), batch["cell"].to_pylist()):
+            cells[fingerprint % 2**64].add(cell)
+    return cells
+
+
 def test_fingerprints_equal_the_plain_definition(spark):
     texts = [None, "", " \n", "one", "A b\tC", "a b c d", "a b c d e", "É\xa0é x\x1cy", "a b " * 9, prose(0, 70_000)]
     found = numbered(spark, texts).orderBy("doc_id").select(simhash(F.col("text"))).collect()
@@ -65,6 +76,24 @@ def test_groups_equal_those_of_all_pairs(spark, grid):
     assert dict(groups.select("doc_id", "component_id").collect()) == plain_groups(fingerprints, grid.max_distance)
 
 
+@pytest.mark.parametrize(("max_distance", "segment_bits"), [(2, 2), (3, 2), (4, 2), (4, 4), (4, 16), (5, 8)])
+def test_fingerprints_in_range_share_a_cell_wherever_they_differ(max_distance, segment_bits):
+    dice, pairs = random.Random(2), []
+    groups = [bits.ravel().tolist() for bits in np.array_split(np.arange(64).reshape(-1, segment_bits), 3)]
+    for distance in range(1, max_distance + 1):
+        for places in combinations_with_replacement(groups, distance):
+            for base in [0, 2**64 - 1, 2**64 // 3, *(dice.getrandbits(64) for _ in range(200))]:
+                pairs.append((base, base ^ sum({1 << dice.choice(bits) for bits in places})))
+    cells = cells_of([end for pair in pairs for end in pair], PopcountGrid(max_distance, segment_bits))
+    assert all(cells[a] & cells[b] for a, b in pairs)
+
+
+def test_a_fingerprint_enters_about_67_cells():
+    dice = random.Random(3)
+    cells = cells_of([dice.getrandbits(64) for _ in range(2000)], PopcountGrid())
+    assert sum(map(len, cells.values())) / len(cells) < 68
+
+
 def test_the_report_on_the_sample_data(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     ids, texts = zip(*sorted((row["doc_id"], row["text"]) for row in read_rows(data_dir, "documents")))
